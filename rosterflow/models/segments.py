@@ -37,8 +37,9 @@ def member_segments(spark: SparkSession, source: str, *, segments: int = 5, rest
     position = [(F.log1p(measure) - mean) / (spread or 1.0) for measure, (mean, spread) in zip(MEASURES, moments, strict=True)]
 
     points = materialize(members.groupBy(*MEASURES).count().select(feature_vector(position).alias("features"), "count"))
-    starts = [KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=0.003) for seed in range(restarts)]
-    models = side_by_side(spark, *(partial(start.fit, points) for start in starts))
+    # The default block solver fails when there are fewer distinct points than segments.
+    k_means = partial(KMeans, k=segments, weightCol="count", maxIter=100, tol=0.003, solver="row")
+    models = side_by_side(spark, *(partial(k_means(seed=seed).fit, points) for seed in range(restarts)))
     centres = sorted(min(models, key=lambda model: model.summary.trainingCost).clusterCenters(), key=sum)
 
     distances = [sum((axis - float(at)) ** 2 for axis, at in zip(position, centre, strict=True)) for centre in centres]

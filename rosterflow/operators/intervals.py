@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.times import calendar_date
@@ -35,3 +35,18 @@ class TimeWindows:
         daily = self.table.derive(self.table.rows.withColumn("_day", days), growth=self.max_length.days + 2)
         holds = F.expr(f"date({time}) = _day AND window_start <= {time} AND {time} < window_end")
         return points.join(daily.for_join, holds if condition is None else holds & condition, how).drop("_day")
+
+    def coarsen(self, points: DataFrame, time: str, name: str) -> DataFrame:
+        """Add `name`: the time moved back to midnight or to the last start or end of a window, whichever is nearer.
+
+        It lies in exactly the same windows as the time itself but takes few values, so points can be tallied by
+        it before they are joined.
+        """
+        stretches = (
+            self.table.rows.selectExpr("explode(array(window_start, window_end)) AS _from")
+            .withColumn("_day", calendar_date("_from"))
+            .withColumn("_until", F.lead("_from").over(Window.partitionBy("_day").orderBy("_from")))
+        )
+        holds = F.expr(f"date({time}) = _day AND _from <= {time} AND coalesce({time} < _until, true)")
+        placed = points.join(self.table.derive(stretches, growth=2).for_join, holds, "left")
+        return placed.select(*points.columns, F.coalesce("_from", calendar_date(time).cast("timestamp_ntz")).alias(name))

@@ -41,7 +41,7 @@ class SideTable:
 
 
 def lookup(facts: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join facts, in which a key may be hot, to a table with one row per key. Null keys match each other.
+    """Join facts, in which a key may be hot, to a table with few rows per key. Null keys match each other.
 
     Adaptive execution splits a hot join partition only if both sides come straight from a shuffle, which is
     not so when `per_key` was just grouped by the same keys. A null-safe join is partitioned differently from

@@ -72,10 +72,10 @@ def latest_rows(
 
 
 def _widening_bounds(rows: DataFrame, seconds: str, limit: int) -> Iterator[int]:
-    """Ever earlier full hours that have at least 2, 8, 32, ... times `limit` rows from them on."""
+    """Ever earlier full hours with a quarter more than `limit` rows from them on, then four times as many, and so on."""
     hour = F.col(seconds) - F.col(seconds) % _SECONDS_PER_HOUR
     histogram = rows.where(F.col(seconds) >= 0).groupBy(hour.alias("hour")).count()
-    wanted, seen = 2 * limit, 0
+    wanted, seen = limit + limit // 4, 0
     for start, count in histogram.orderBy(F.desc("hour")).take(_HISTOGRAM_HOURS):
         seen += count
         if seen >= wanted:

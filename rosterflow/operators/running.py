@@ -11,13 +11,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterflow.operators.joins import SideTable, lookup
+from rosterflow.operators.partitioning import shuffle_tasks
 
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 16
+MIN_SLICE_ROWS = 10_000
 MAX_SLICES = 50_000
 
 Aggregates = Mapping[str, Column]
@@ -34,19 +36,23 @@ class OrderedGroups:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    has_hot_keys: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = min(SLICES_PER_TASK * tasks, MAX_SLICES)
+        count = rows.count()
+        slices = min(SLICES_PER_TASK * shuffle_tasks(rows.sparkSession), count // MIN_SLICE_ROWS, MAX_SLICES)
         placed = rows.withColumn("_place", F.struct(*order))
-        sliced = lookup(placed, _cuts(placed, keys, slices).for_join, keys, "left")
-        sliced = sliced.selectExpr("*", "_cuts IS NOT NULL AS _hot", "0 AS _slice")
+        cuts = _cuts(placed, keys, min(1.0, slices * SAMPLES_PER_SLICE / count)) if slices > 1 else None
+        if cuts is None or cuts.rows.isEmpty():
+            return cls(rows.selectExpr("*", "false AS _hot", "0 AS _slice"), keys, order, has_hot_keys=False)
+
+        sliced = lookup(placed, cuts.for_join, keys, "left").selectExpr("*", "_cuts IS NOT NULL AS _hot", "0 AS _slice")
         # A binary search for the number of cuts before the row, unrolled so that it stays in generated code.
         for step in (1 << bit for bit in reversed(range(slices.bit_length()))):
             further = f"IF(get(_cuts, _slice + {step - 1}) < _place, _slice + {step}, _slice)"
             sliced = sliced.withColumn("_slice", F.expr(further))
-        return cls(sliced.drop("_place", "_cuts"), keys, order)
+        return cls(sliced.drop("_place", "_cuts"), keys, order, has_hot_keys=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -55,34 +61,41 @@ class OrderedGroups:
     def preceding(self, sums: Aggregates | None = None, maxima: Aggregates | None = None) -> OrderedGroups:
         """Add sums (0 at first) and maxima (null at first) over the rows before each row in its group."""
         sums, maxima = sums or {}, maxima or {}
+        earlier_rows = _before(Window.partitionBy(*self.keys, "_hot", "_slice").orderBy(*self.order))
+        in_slice = self.sliced.withColumns(
+            {name: F.coalesce(F.sum(value).over(earlier_rows), F.lit(0)) for name, value in sums.items()}
+            | {name: F.max(value).over(earlier_rows) for name, value in maxima.items()}
+        )
+        if not self.has_hot_keys:
+            return replace(self, sliced=in_slice)
+
+        # One carried row per slice of a hot key: about 2 * MAX_SLICES at most, whatever the size of the data.
+        carried = F.broadcast(self._before_each_slice(sums, maxima))
+        totals = lookup(in_slice, carried, [*self.keys, "_slice"], "left").withColumns(
+            {name: F.expr(f"{name} + coalesce(_carried.{name}, 0)") for name in sums}
+            | {name: F.greatest(name, f"_carried.{name}") for name in maxima}
+        )
+        return replace(self, sliced=totals.drop("_carried"))
+
+    def _before_each_slice(self, sums: Aggregates, maxima: Aggregates) -> DataFrame:
         measures = [(name, F.sum, value) for name, value in sums.items()]
         measures += [(name, F.max, value) for name, value in maxima.items()]
-
-        earlier_slices = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        carried = (
+        earlier_slices = _before(Window.partitionBy(*self.keys).orderBy("_slice"))
+        carried = F.struct(*(combine(name).over(earlier_slices).alias(name) for name, combine, _ in measures))
+        return (
             self.sliced.where("_hot")
             .groupBy(*self.keys, "_slice")
             .agg(*(combine(value).alias(name) for name, combine, value in measures))
-            .select(
-                *self.keys,
-                "_slice",
-                *(combine(name).over(earlier_slices).alias(f"_carried_{name}") for name, combine, _ in measures),
-            )
+            .select(*self.keys, "_slice", carried.alias("_carried"))
         )
-        in_slice = Window.partitionBy(*self.keys, "_hot", "_slice").orderBy(*self.order)
-        earlier_rows = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-        local = self.sliced.withColumns({name: combine(value).over(earlier_rows) for name, combine, value in measures})
 
-        totals = {name: F.expr(f"coalesce({name}, 0) + coalesce(_carried_{name}, 0)") for name in sums}
-        totals |= {name: F.greatest(name, f"_carried_{name}") for name in maxima}
-        # One carried row per slice of a hot key: about 2 * MAX_SLICES at most, whatever the size of the data.
-        joined = lookup(local, F.broadcast(carried), [*self.keys, "_slice"], "left")
-        return replace(self, sliced=joined.withColumns(totals).drop(*(f"_carried_{name}" for name in totals)))
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _cuts(placed: DataFrame, keys: Sequence[str], slices: int) -> SideTable:
-    """For each key holding more than about 1 / `slices` of the rows, the sorted places at which to cut it."""
-    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(placed.count(), 1))
+def _cuts(placed: DataFrame, keys: Sequence[str], fraction: float) -> SideTable:
+    """For each key with more than about one slice of rows, the sorted places at which to cut it."""
     sampled = F.sort_array(F.collect_list("_place"))
     return SideTable.of(
         placed.select(*keys, "_place")

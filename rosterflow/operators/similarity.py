@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.operators.partitioning import spread
+
 _SIGNATURES = """
     array_distinct(transform(sequence(0, length(text)), i -> xxhash64(left(text, i) || substring(text, i + 2))))
 """
@@ -39,6 +41,6 @@ def one_edit_pairs(left: DataFrame, right: DataFrame | None = None) -> DataFrame
 
 def _signatures(texts: DataFrame, name: str) -> DataFrame:
     """Two hashes per row, so that the texts themselves are not shuffled once per character."""
-    hashed = texts.withColumn(name, F.xxhash64("text"))
-    # Spark's size estimate ignores the explosion, so it must not choose a broadcast by it.
+    # Spark sizes tasks and broadcasts by the bytes before the explosion, so neither choice is left to it.
+    hashed = spread(texts.withColumn(name, F.xxhash64("text")), name)
     return hashed.select(name, F.explode(F.expr(_SIGNATURES)).alias("signature")).hint("merge")

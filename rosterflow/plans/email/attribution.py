@@ -2,12 +2,15 @@
 
 An event matches every campaign whose window holds it and whose message ID or name it carries. If a campaign has
 no match of one kind at all, every event of that kind in its window counts instead: the fallback.
+
+Matching looks only at an event's label, and millions of events share one. So the distinct labels are matched
+against the campaigns, and each event then needs a single lookup.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,13 +20,16 @@ from rosterflow.concurrency import side_by_side
 from rosterflow.functions.text import names_overlap
 from rosterflow.functions.times import WINDOW_AFTER, WINDOW_BEFORE, seconds_between
 from rosterflow.operators.intervals import TimeWindows
-from rosterflow.operators.joins import SideTable, attach_counts
+from rosterflow.operators.joins import SideTable, attach_counts, lookup
 from rosterflow.plans.email.campaigns import prepare_campaigns, sent_campaigns
 from rosterflow.plans.email.events import each_once, kind_counts, metric_ids, opens_and_clicks, with_tags
 from rosterflow.settings import AS_OF
 from rosterflow.sources.tables import read_tables
 from rosterflow.storage.scratch import materialize
 
+# `moment` is the event's time, coarsened so that it stays in the same campaign windows.
+LABEL = ("kind", "moment", "message_id", "campaign_name")
+
 
 def matched_by() -> Column:
     """For an event beside a campaign: `message` if its message ID fits, else `name` if the names overlap, else null."""
@@ -51,45 +57,61 @@ class Catalog:
     def windows(self) -> TimeWindows:
         return TimeWindows(self.campaigns, WINDOW_BEFORE + WINDOW_AFTER)
 
-    def tagged_events(self, email_events: DataFrame, *columns: str) -> DataFrame:
-        """The distinct opens and clicks in the campaigns' time span, with what matching needs and `columns`."""
-        events = self.windows.prune(opens_and_clicks(email_events, self.metrics), "ts")
-        tags = ("message_id", "campaign_name")
-        return each_once(with_tags(events, *tags), "kind", "ts", *tags, *columns)
-
-    def in_windows(self, tagged: DataFrame) -> DataFrame:
-        """One row per event and campaign whose window holds it, with `matched_by`."""
-        return self.windows.join(tagged, "ts").withColumn("matched_by", matched_by())
-
-    def match_counts(self, tagged: DataFrame) -> DataFrame:
-        """Per campaign and kind with events, the `window_events` and `matched_events`, whoever they are from."""
-        counts = [F.expr("count(*) AS window_events"), F.expr("count(matched_by) AS matched_events")]
-        return self.in_windows(tagged).groupBy("campaign_id", "kind").agg(*counts)
-
-    def attribute(self, email_events: DataFrame) -> Attribution:
-        """Settle the fallback in a first pass, so that the second shuffles only the events that count."""
-        tagged = materialize(self.tagged_events(email_events, "profile_id").drop("event_id"))
-        counts = SideTable.of(self.match_counts(tagged))
-        counted = (
-            self.in_windows(tagged.where("profile_id IS NOT NULL"))
-            .join(counts.for_join, ["campaign_id", "kind"])
-            .where(~F.col("events_failed") & (F.col("matched_by").isNotNull() | uses_fallback()))
-        )
-        return Attribution(counted.select("campaign_id", "kind", "profile_id", "ts", "matched_by"), counts.rows)
+    def labelled_events(self, email_events: DataFrame, *columns: str) -> DataFrame:
+        """The distinct opens and clicks in the campaigns' time span, with `event_id`, `LABEL` and `columns`."""
+        return self.label(self.windows.prune(email_events, "ts"), *columns)
 
+    def label(self, email_events: DataFrame, *columns: str) -> DataFrame:
+        """Like `labelled_events`, but also for events that no window holds."""
+        tagged = with_tags(opens_and_clicks(email_events, self.metrics), "message_id", "campaign_name")
+        return each_once(self.windows.coarsen(tagged, "ts", "moment"), *LABEL, *columns)
 
-@dataclass(frozen=True)
-class Attribution:
-    """The `events` that count, once per campaign, and the `match_counts` that decided the fallback."""
+    def in_windows(self, labelled: DataFrame) -> DataFrame:
+        """Each row once per campaign whose window holds it, with the campaign's columns and `matched_by`."""
+        return self.windows.join(labelled, "moment").withColumn("matched_by", matched_by())
+
+    def matches(self, labelled: DataFrame) -> SideTable:
+        """Each label that occurs, once per campaign it matches, with `campaign_id`, `anchor` and `matched_by`."""
+        pairs = self.in_windows(labelled.select(*LABEL).distinct()).where("matched_by IS NOT NULL")
+        return SideTable.of(pairs.select(*LABEL, "campaign_id", "anchor", "matched_by"))
+
+    def matched_events(self, email_events: DataFrame, *columns: str) -> DataFrame:
+        """Each distinct event once per campaign it matches."""
+        events = materialize(self.labelled_events(email_events, *columns))
+        return lookup(events, self.matches(events).for_join, LABEL)
+
+    def per_kind(self, name: str = "kind") -> DataFrame:
+        """Each campaign once per kind of event that has a metric."""
+        return self.campaigns.rows.withColumn(name, F.explode(F.lit(list(self.metrics)).cast("array<string>")))
 
-    events: DataFrame
-    match_counts: DataFrame
+
+class Attribution:
+    """The events that count for each campaign. Campaigns whose event request failed get none."""
+
+    def __init__(self, catalog: Catalog, email_events: DataFrame):
+        fetched = replace(catalog, campaigns=catalog.campaigns.derive(catalog.campaigns.rows.where("NOT events_failed")))
+        self._events = materialize(fetched.labelled_events(email_events, "profile_id").drop("event_id"))
+        self._matches = fetched.matches(self._events)
+        # Settled before events without a profile are dropped: one anonymous match switches the fallback off.
+        matched_kinds = self._matches.rows.selectExpr("campaign_id", "kind AS lacking").distinct()
+        unmatched = fetched.per_kind("lacking").join(matched_kinds, ["campaign_id", "lacking"], "left_anti")
+        self._fallback_windows = replace(fetched.windows, table=fetched.campaigns.derive(unmatched, growth=2))
+
+    def fallback_events(self) -> DataFrame:
+        events = self._fallback_windows.join(self._events, "moment", F.expr("kind = lacking"))
+        return events.selectExpr("campaign_id", "kind", "profile_id", "'fallback' AS matched_by")
+
+    def events(self) -> DataFrame:
+        """One row per campaign and counted event with a profile; `matched_by` is message, name or fallback."""
+        fallback = self.fallback_events()
+        matched = lookup(self._events, self._matches.for_join, LABEL).select(*fallback.columns)
+        return matched.unionByName(fallback).where("profile_id IS NOT NULL")
 
     def per_profile(self) -> DataFrame:
-        return self.events.groupBy("campaign_id", "profile_id").agg(*kind_counts())
+        return self.events().groupBy("campaign_id", "profile_id").agg(*kind_counts())
 
 
-def read_catalog_and_events(spark: SparkSession, source: str, as_of: datetime) -> tuple[Catalog, DataFrame]:
+def read_catalog_and_events(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> tuple[Catalog, DataFrame]:
     """The catalogue of all sent email campaigns, and the event history."""
     catalog_pages, email_events = read_tables(spark, source, "catalog_pages", "email_events")
     return Catalog.of(sent_campaigns(catalog_pages), catalog_pages, as_of), email_events
@@ -98,23 +120,24 @@ def read_catalog_and_events(spark: SparkSession, source: str, as_of: datetime) -
 def event_campaign_matches(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Link opens and clicks to every sent campaign whose window holds them and whose message or name they carry."""
     catalog, email_events = read_catalog_and_events(spark, source, as_of)
-    pairs = catalog.in_windows(catalog.tagged_events(email_events))
-    return pairs.where("matched_by IS NOT NULL").select("campaign_id", "event_id", "kind", "matched_by")
+    return catalog.matched_events(email_events).select("campaign_id", "event_id", "kind", "matched_by")
 
 
 def attribution_match_counts(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Show per campaign and kind how many window events match, and where the fallback inflates the counts."""
     catalog, email_events = read_catalog_and_events(spark, source, as_of)
-    kinds = F.lit(list(catalog.metrics)).cast("array<string>")
-    grid = catalog.campaigns.rows.select("campaign_id", F.explode(kinds).alias("kind"))
-    counts = catalog.match_counts(catalog.tagged_events(email_events))
+    counts = (
+        catalog.in_windows(catalog.labelled_events(email_events).groupBy(*LABEL).count())
+        .groupBy("campaign_id", "kind")
+        .agg(F.expr("sum(count) AS window_events"), F.expr("sum(IF(matched_by IS NULL, 0, count)) AS matched_events"))
+    )
+    grid = catalog.per_kind().select("campaign_id", "kind")
     return attach_counts(grid, counts, ["campaign_id", "kind"]).withColumn("uses_fallback", uses_fallback())
 
 
 def campaign_profile_engagement(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Count the attributed opens and clicks per sent campaign and profile, recipient or not."""
-    catalog, email_events = read_catalog_and_events(spark, source, as_of)
-    return catalog.attribute(email_events).per_profile()
+    return Attribution(*read_catalog_and_events(spark, source, as_of)).per_profile()
 
 
 def single_campaign_attribution(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:
@@ -123,15 +146,14 @@ def single_campaign_attribution(spark: SparkSession, source: str, *, as_of: date
     A message match beats a name match; then the latest campaign wins, then the lowest ID.
     """
     catalog, email_events = read_catalog_and_events(spark, source, as_of)
-    tagged = catalog.tagged_events(email_events)
-    rank = F.expr("IF(campaign_id IS NULL, NULL, struct(matched_by != 'message', ts - anchor, campaign_id, matched_by))")
-    return (
-        catalog.windows.join(tagged, "ts", matched_by().isNotNull(), "left")
-        .withColumn("matched_by", matched_by())
-        # Grouping by all of the event's columns reuses the partitioning in which its repeats were dropped.
-        .groupBy(*tagged.columns)
-        .agg(F.min(rank).alias("best"), F.expr("count(campaign_id) AS candidates"))
-        .select("event_id", "kind", "best.campaign_id", "best.matched_by", "candidates")
+    events = materialize(catalog.label(email_events))
+    matches = catalog.matches(events)
+    best = matches.rows.groupBy(*LABEL).agg(
+        F.expr("min(struct(matched_by != 'message', moment - anchor, campaign_id, matched_by)) AS best"),
+        F.expr("count(*) AS candidates"),
+    )
+    return lookup(events, matches.derive(best).for_join, LABEL, "left").selectExpr(
+        "event_id", "kind", "best.campaign_id", "best.matched_by", "coalesce(candidates, 0) AS candidates"
     )
 
 
@@ -143,10 +165,10 @@ def approx_open_delay_quantiles(
     Each estimate is a real delay whose rank is off by at most about 1 / `accuracy` of the opens.
     """
     catalog, email_events = read_catalog_and_events(spark, source, as_of)
-    opens = catalog.in_windows(catalog.tagged_events(email_events)).where("kind = 'opened' AND matched_by IS NOT NULL")
+    opens = catalog.matched_events(email_events.where(F.col("metric_id") == catalog.metrics.get("opened")), "ts")
     delays = F.percentile_approx(seconds_between("anchor", "ts"), [0.5, 0.9, 0.99], accuracy)
     return (
         opens.groupBy("campaign_id")
-        .agg(F.count("*").alias("opens"), delays.alias("delays"))
-        .selectExpr("campaign_id", "opens", "delays[0] AS p50_seconds", "delays[1] AS p90_seconds", "delays[2] AS p99_seconds")
+        .agg(F.count("*").alias("opens"), delays.alias("at"))
+        .selectExpr("campaign_id", "opens", "at[0] AS p50_seconds", "at[1] AS p90_seconds", "at[2] AS p99_seconds")
     )

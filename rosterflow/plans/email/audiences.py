@@ -132,6 +132,11 @@ class Mailing:
         return self._included.derive(self._included.rows.where("NOT skipped").selectExpr(*columns)).for_join
 
 
+def read_mailing(spark: SparkSession, source: str) -> Mailing:
+    """The mailing of all sent email campaigns."""
+    return Mailing(read_sent_campaigns(spark, source, AS_OF), read_table(spark, source, "feed_pages"))
+
+
 def resolve_audiences(spark: SparkSession, source: str) -> DataFrame:
     """Decide whether each audience is a segment or a list, telling missing, empty and failed ones apart."""
     feed_pages = read_table(spark, source, "feed_pages")
@@ -142,7 +147,7 @@ def resolve_audiences(spark: SparkSession, source: str) -> DataFrame:
 
 def campaign_recipients(spark: SparkSession, source: str) -> DataFrame:
     """Expand every sent email campaign into its recipients, and mark the email that gets each profile's events."""
-    return Mailing(read_sent_campaigns(spark, source, AS_OF), read_table(spark, source, "feed_pages")).recipients()
+    return read_mailing(spark, source).recipients()
 
 
 def audience_overlap(spark: SparkSession, source: str) -> DataFrame:

@@ -17,7 +17,7 @@ from rosterflow.functions.text import mail_domain
 from rosterflow.operators.intervals import TimeWindows
 from rosterflow.operators.joins import attach_counts, lookup
 from rosterflow.plans.accounts import account_emails
-from rosterflow.plans.email.attribution import Attribution, Catalog, read_catalog_and_events, uses_fallback
+from rosterflow.plans.email.attribution import Attribution, Catalog, read_catalog_and_events
 from rosterflow.plans.email.audiences import Mailing
 from rosterflow.plans.email.campaigns import read_sent_campaigns, sent_campaigns, take_latest
 from rosterflow.plans.logins.attempts import successes
@@ -43,7 +43,7 @@ class Engagement:
 
     @classmethod
     def of(cls, catalog: Catalog, feed_pages: DataFrame, email_events: DataFrame) -> Engagement:
-        steps = (lambda: Mailing(catalog.campaigns, feed_pages), lambda: catalog.attribute(email_events))
+        steps = (lambda: Mailing(catalog.campaigns, feed_pages), lambda: Attribution(catalog, email_events))
         return cls(catalog, *side_by_side(feed_pages.sparkSession, *steps))
 
     def credited(self) -> DataFrame:
@@ -83,13 +83,14 @@ class Engagement:
 
     def log_caveats(self) -> None:
         """Warn about each of the few chosen campaigns whose numbers are missing or inflated."""
-        fallbacks = self.attribution.match_counts.where(uses_fallback()).withColumn("fetch_state", F.lit("ok"))
+        fallbacks = self.attribution.fallback_events().groupBy("campaign_id", "kind").count()
+        fallbacks = fallbacks.selectExpr("campaign_id", "'ok' AS fetch_state", "kind", "count AS events")
         states = self.fetch_states().join(fallbacks, ["campaign_id", "fetch_state"], "left")
         for row in states.where("fetch_state != 'ok' OR kind IS NOT NULL").collect():
             caveat = {
                 "recipients_failed": "skipped, because an audience could not be fetched",
                 "engagement_failed": "counted as zero, because its event request failed",
-                "ok": f"no {row.kind} event matches, so the fallback counts all {row.window_events} in its window",
+                "ok": f"no {row.kind} event matches, so the fallback counts all {row.events} in its window",
             }
             log.warning("campaign %s (%s): %s", row.campaign_id, row.name, caveat[row.fetch_state])
 
@@ -117,6 +118,12 @@ def require_reportable(catalog: Catalog, catalog_pages: DataFrame, search: str)
         raise InputError(f"no sent campaign matches {search!r}")
 
 
+def read_all_engagement(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> Engagement:
+    """Engagement with every sent email campaign."""
+    catalog, email_events = read_catalog_and_events(spark, source, as_of)
+    return Engagement.of(catalog, read_table(spark, source, "feed_pages"), email_events)
+
+
 def read_latest_engagement(
     spark: SparkSession,
     source: str,
@@ -197,8 +204,7 @@ def domain_engagement(
 
 def campaign_performance(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Report every sent email campaign's reach, opens and clicks; rates are left out where a fetch failed."""
-    catalog, email_events = read_catalog_and_events(spark, source, as_of)
-    engagement = Engagement.of(catalog, read_table(spark, source, "feed_pages"), email_events)
+    engagement = read_all_engagement(spark, source, as_of)
     mailing = engagement.mailing
     reach = mailing.per_campaign(mailing.emails()).groupBy("campaign_id").agg(F.count("*").alias("recipients"))
     response = (

@@ -6,12 +6,13 @@ A job that can meet unusable input writes it to a second table, `quarantine`, in
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.text import null_if_empty
-from rosterflow.functions.times import month_start
+from rosterflow.functions.times import calendar_date, month_start
 from rosterflow.operators.documents import with_nested_object
 from rosterflow.operators.joins import SideTable
 from rosterflow.plans.email.events import each_once, with_tags
@@ -95,8 +96,8 @@ def read_event_pages(spark: SparkSession, source: str, output: str | None = None
 def tag_email_events(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish the event history without repeats, with each event's message ID and campaign name.
 
-    The table has a folder per `event_month`, sorted by time within, so that a filter on a range of days reads
-    only those months' files and, in them, only those days' row groups.
+    The table has a folder per `event_month`, sorted by time within, so that `read_tagged_events` opens only the
+    files of the months it is asked for, and reads only the wanted days in them.
     """
     tagged = with_tags(read_table(spark, source, "email_events"), "message_id", "campaign_name")
     profile = null_if_empty("profile_id").alias("profile_id")
@@ -105,6 +106,13 @@ def tag_email_events(spark: SparkSession, source: str, output: str | None = None
     return stored.drop("event_month")
 
 
+def read_tagged_events(spark: SparkSession, output: str, first_day: date, last_day: date) -> DataFrame:
+    """The events of a range of days from the table that `tag_email_events` published."""
+    in_months = F.col("event_month").between(first_day.replace(day=1), last_day)
+    in_days = calendar_date("ts").between(first_day, last_day)
+    return StoredTable(spark, output).read().where(in_months & in_days).drop("event_month")
+
+
 def merge_pull(store: StoredTable, pulled: DataFrame) -> None:
     """Insert a pull's new events, and mark those of the history that it repeats as coming from both.
 

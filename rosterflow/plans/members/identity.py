@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.text import comparable_email, null_if_empty
 from rosterflow.operators.graphs import star_edges, with_components
 from rosterflow.operators.joins import attach_counts, lookup
+from rosterflow.operators.partitioning import spread
 from rosterflow.operators.similarity import one_edit_pairs
 from rosterflow.plans.subscriptions.terms import read_terms
 from rosterflow.sources.feeds import audience_members
@@ -46,7 +47,7 @@ def duplicate_accounts(spark: SparkSession, source: str) -> DataFrame:
     return (
         matches.join(blocks.selectExpr("email AS text_a", "block AS block_a", "ids AS ids_a"), "text_a")
         .join(blocks.selectExpr("email AS text_b", "block AS block_b", "ids AS ids_b"), "text_b")
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "text_a", "block_a", "text_b", "block_b")
+        .transform(spread, "text_a", "block_a", "text_b", "block_b")
         .selectExpr("explode(ids_a) AS a", "ids_b", "distance")
         .selectExpr("a", "explode(ids_b) AS b", "distance")
         .where("distance = 1 OR a < b")

@@ -1,3 +1,3 @@
--- uses: ledger_entries
-SELECT date, email, points, status FROM ledger_entries
+-- uses: full_ledger
+SELECT date, email, points, status FROM full_ledger
 ORDER BY transaction_date DESC NULLS LAST, email, points, status LIMIT 1499999

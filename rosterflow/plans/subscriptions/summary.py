@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.labels import payment_plan_label, subscription_status_label
@@ -83,6 +83,11 @@ def lowest_names(user_meta: DataFrame) -> DataFrame:
     )
 
 
+def cancel_count() -> Column:
+    """For `customer_totals` beside `lowest_names`: the cancelled rows, once per combination of names."""
+    return F.expr("cancelled * coalesce(name_copies, 1) AS cancel_count")
+
+
 def summarize_subscribers(users: DataFrame, user_meta: DataFrame, posts: DataFrame, post_meta: DataFrame) -> DataFrame:
     """The report's rows, with `user_id`. Any paid subscription qualifies a customer, but the first is shown."""
     return (
@@ -97,7 +102,7 @@ def summarize_subscribers(users: DataFrame, user_meta: DataFrame, posts: DataFra
             default_if_blank("name", "N/A").alias("name"),
             subscription_status_label("first.post_status").alias("status"),
             payment_plan_label("first.period").alias("payment_plan"),
-            F.expr("cancelled * coalesce(name_copies, 1) AS cancel_count"),
+            cancel_count(),
         )
     )
 

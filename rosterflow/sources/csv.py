@@ -11,7 +11,7 @@ from __future__ import annotations
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterflow.errors import InputError
@@ -24,8 +24,8 @@ _CELL = rf'"{_QUOTED_TEXT}"[^,]*+|(?!")[^,]*+'
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_CELL}),)*+"{_QUOTED_TEXT}\z'
 _QUOTED_CELL = rf'(?s)\A"({_QUOTED_TEXT})"(.*)\z'
 
-_SPLIT = ["file", "offset"]
-_OUTSIDE, _INSIDE = _CASES = (0, 1)
+# The two states in which a split can begin.
+_OUTSIDE, _INSIDE = _STATES = (0, 1)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -36,65 +36,71 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     if not Location(spark, path).exists():
         raise InputError(f"{path} does not exist")
-    lines = materialize(_lines_in_both_cases(spark, path))
-    numbered = lines.join(_split_starts(lines, path), _SPLIT).selectExpr(
-        "records_before + records[begins] AS row_no", "inside_before[begins] + inside_after[begins] = 0 AS whole", "id", "line"
+    lines = materialize(_lines_for_both_states(spark, path))
+    numbered = lines.join(_split_starts(lines, path), ["file", "offset"]).selectExpr(
+        f"records_before + IF(begins = {_INSIDE}, records_1, records_0) AS row_no",
+        f"IF(begins = {_INSIDE}, before_1 + after_1, before_0 + after_0) = 0 AS is_whole_record",
+        "id",
+        "line",
     )
     joined = (
-        numbered.where("NOT whole")
+        numbered.where("NOT is_whole_record")
         .groupBy("row_no")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("id", "line")))["line"], "\n").alias("line"))
     )
-    return _split_cells(numbered.where("whole").select("row_no", "line").unionByName(joined))
+    records = numbered.where("is_whole_record").select("row_no", "line").unionByName(joined)
+    return records.select("row_no", _cells(F.col("line")).alias("cells"))
 
 
-def _lines_in_both_cases(spark: SparkSession, path: str) -> DataFrame:
-    """Per line, and per case for its split: whether it starts and ends inside quotes, and the records so far."""
-    line = F.col("line")
+def _lines_for_both_states(spark: SparkSession, path: str) -> DataFrame:
+    """Per line and state `s` of its split: the states `before_s` and `after_s` the line, and `records_s` so far."""
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS offset",
         "monotonically_increasing_id() AS id",
         "value AS line",
     )
-    ends = [
-        F.when(line.contains('"'), F.concat(F.lit('"' * case), line).rlike(_ENDS_INSIDE_QUOTES).cast("int")).otherwise(case)
-        for case in _CASES
-    ]
-    # A line keeps the state, flips it, or sets it whatever it was. The state is the last one set, flipped since.
-    so_far = Window.partitionBy(*_SPLIT).orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+
+    def ends_in(state: int) -> Column:
+        ends_inside = F.concat(F.lit('"' if state == _INSIDE else ""), "line").rlike(_ENDS_INSIDE_QUOTES)
+        return F.when(F.col("line").contains('"'), ends_inside.cast("int")).otherwise(state)
+
+    so_far = Window.partitionBy("file", "offset").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
     earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    # A line keeps the state, flips it, or sets it whatever it was. The state is the last one set, flipped since.
     return (
-        lines.withColumn("ends", F.array(*ends))
-        .withColumn("flips", F.count_if(F.expr("ends[0] > ends[1]")).over(earlier))
-        .withColumn("last_set", F.last(F.expr("IF(ends[0] = ends[1], ends[0] + flips, NULL)"), True).over(earlier))
-        .withColumn("inside_before", F.array(*(F.expr(f"int((coalesce(last_set, {case}) + flips) & 1)") for case in _CASES)))
-        .withColumn("inside_after", F.array(*(F.expr(f"ends[inside_before[{case}]]") for case in _CASES)))
-        .withColumn("records", F.array(*(F.count_if(F.expr(f"inside_before[{case}] = 0")).over(so_far) for case in _CASES)))
-        .drop("ends", "flips", "last_set")
+        lines.withColumns({f"ends_{s}": ends_in(s) for s in _STATES})
+        .withColumn("flips", F.expr("count_if(ends_0 > ends_1)").over(earlier))
+        .withColumn("last_set", F.expr("last(IF(ends_0 = ends_1, ends_0 + flips, NULL), true)").over(earlier))
+        .withColumns({f"before_{s}": F.expr(f"int((coalesce(last_set, {s}) + flips) & 1)") for s in _STATES})
+        .withColumns({f"after_{s}": F.expr(f"IF(before_{s} = {_INSIDE}, ends_1, ends_0)") for s in _STATES})
+        .withColumns({f"records_{s}": F.expr(f"count_if(before_{s} = {_OUTSIDE})").over(so_far) for s in _STATES})
+        .drop("ends_0", "ends_1", "flips", "last_set")
     )
 
 
 def _split_starts(lines: DataFrame, path: str) -> DataFrame:
-    """Per split, the case in which it `begins` and the number of `records_before` it."""
-    last_lines = lines.groupBy(*_SPLIT).agg(F.max_by(F.struct("inside_after", "records"), "id").alias("last")).collect()
-    if not last_lines:
+    """Per split, the state in which it `begins` and the number of `records_before` it."""
+    last_line = [F.expr(f"max_by({name}_{s}, id)") for name in ("after", "records") for s in _STATES]
+    splits = lines.groupBy("file", "offset").agg(F.array(*last_line[:2]), F.array(*last_line[2:])).collect()
+    if not splits:
         raise InputError(f"{path} is empty")
-    starts, state_of_file, records = [], {}, 0
-    for file, offset, last in sorted(last_lines, key=lambda split: (unquote(split.file), split.offset)):
-        case = state_of_file.get(file, _OUTSIDE)
-        starts.append({"file": file, "offset": offset, "begins": case, "records_before": records})
-        state_of_file[file] = last.inside_after[case]
-        records += last.records[case]
+    starts, state_of_file, total = [], {}, 0
+    for file, offset, after, records in sorted(splits, key=lambda split: (unquote(split.file), split.offset)):
+        state = state_of_file.get(file, _OUTSIDE)
+        starts.append({"file": file, "offset": offset, "begins": state, "records_before": total})
+        state_of_file[file] = after[state]
+        total += records[state]
     if _INSIDE in state_of_file.values():
         raise InputError(f"{path} is cut off inside a quoted cell")
-    return lines.sparkSession.createDataFrame(pa.Table.from_pylist(starts)).withColumn("begins", F.col("begins").cast("int"))
+    return lines.sparkSession.createDataFrame(pa.Table.from_pylist(starts))
 
 
-def _split_cells(records: DataFrame) -> DataFrame:
-    def unquoted(cell):
+def _cells(record: Column) -> Column:
+    def unquoted(cell: Column) -> Column:
         inner = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
         return F.when(cell.startswith('"'), F.concat(inner, F.regexp_extract(cell, _QUOTED_CELL, 2))).otherwise(cell)
 
-    text = F.concat(F.lit(","), F.regexp_replace("line", r"\r\z", ""))
-    return records.select("row_no", F.transform(F.regexp_extract_all(text, F.lit(f",({_CELL})")), unquoted).alias("cells"))
+    text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    with_quotes = F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_CELL})")), unquoted)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(text, ","))

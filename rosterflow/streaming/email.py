@@ -139,7 +139,7 @@ class LiveCampaignEngagement(LiveTable):
         self._tallies = StoredTable(spark, f"{output}/tallies", ["campaign_id", "kind", "profile_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        pairs = self._catalog.in_windows(self._catalog.tagged_events(stream, "profile_id")).where("NOT events_failed")
+        pairs = self._catalog.in_windows(self._catalog.labelled_events(stream, "profile_id")).where("NOT events_failed")
         return pairs.groupBy("campaign_id", "kind", "profile_id").agg(
             F.expr("count(*) AS in_window"), F.expr("count(matched_by) AS matched")
         )

@@ -12,6 +12,7 @@ from rosterflow.plans.logins.attempts import failures
 from rosterflow.plans.logins.report import labelled_attempts
 from rosterflow.settings import LOGINS_SINCE
 from rosterflow.sources.tables import read_table
+from rosterflow.storage.files import Location
 from rosterflow.streaming.base import LiveTable, count_distinct_so_far
 
 
@@ -34,7 +35,8 @@ class LiveLoginReport(LiveTable):
         return writer.format("parquet").option("path", f"{self.output}/table")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.columns).parquet(f"{self.output}/table")
+        table = Location(self.spark, f"{self.output}/table")
+        return self.spark.read.schema(self.columns).parquet(table.path) if table.exists() else super().read()
 
 
 class FailedLoginAlerts(LiveTable):

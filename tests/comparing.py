@@ -36,7 +36,8 @@ def _same(a: object, b: object) -> bool:
     return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) if isinstance(a, float) and isinstance(b, float) else a == b
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, source: str) -> None:
+def assert_matches_sql(frame: DataFrame, sql: str, source: str) -> list[tuple]:
+    """Compare columns and rows, and return the rows."""
     with connect(source) as connection:
         result = connection.execute(sql)
         columns, expected = [column[0] for column in result.description], in_order(result.fetchall())
@@ -44,3 +45,9 @@ def assert_matches_sql(frame: DataFrame, sql: str, source: str) -> None:
     actual = rows_of(frame)
     differing = [pair for pair in zip(actual, expected) if pair[0] != pair[1] and not all(map(_same, *pair))]
     assert (len(actual), differing[:3]) == (len(expected), [])
+    return actual
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; once the frame has been collected, the one that adaptive execution settled on."""
+    return frame._jdf.queryExecution().executedPlan().toString()
