@@ -23,6 +23,7 @@ from rosterflow.sinks.csv import current_export
 from rosterflow.sinks.tables import publish_table
 from rosterflow.sources.database import Database
 from rosterflow.sources.tables import stream_table
+from rosterflow.storage.versions import VersionedFolder
 from rosterflow.streaming.base import LiveTable
 
 _SOURCE_HELP = "folder with one <table>.parquet per raw table"
@@ -77,6 +78,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command("current", current_export, lambda spark, args: print(current_export(spark, args.output)))
     sub.add_argument("--output", required=True, help="output folder of an export or snapshot")
+
+    sub = command("superseded", VersionedFolder.superseded, _run_superseded)
+    sub.add_argument("--output", required=True, help="folder of an export, snapshot, table or tab")
     return parser
 
 
@@ -125,3 +129,8 @@ def _run_publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_extract(spark: SparkSession, args: argparse.Namespace) -> None:
     extract_database(spark, Database(**json.loads(args.database.read_text())), args.output).show(100)
+
+
+def _run_superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in VersionedFolder(spark, args.output).superseded():
+        print(folder)

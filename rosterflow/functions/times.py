@@ -82,6 +82,11 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.floor((as_column(end) - as_column(start)).cast("decimal(18,6)")).cast("bigint")
 
 
+def time_slot(time: ColumnOrName, length: timedelta) -> Column:
+    """The number of the slot, of a length in whole seconds and counted from 1970, that holds the time."""
+    return F.floor(seconds_between(time_literal(EPOCH), time) / length.total_seconds())
+
+
 def send_anchor(send_time: ColumnOrName, as_of: datetime) -> Column:
     """The clock time, in whole seconds, that a campaign's window hangs on.
 

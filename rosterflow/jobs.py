@@ -47,6 +47,7 @@ _BATCH_JOBS = (
     retention.subscription_survival,
     products.live_product_mix,
     products.product_revenue_monthly,
+    products.subscription_revenue,
     subscription_steps.subscription_owners,
     subscription_steps.subscription_periods,
     subscription_steps.first_subscriptions,
@@ -115,6 +116,8 @@ _BATCH_JOBS = (
     snapshot.source_snapshot,
     audits.orphan_audit,
     audits.repeated_meta_audit,
+    audits.double_entry_audit,
+    audits.late_arrival_audit,
     churn.churn_risk,
     opens.open_propensity,
     opens.automated_open_detection,

@@ -50,13 +50,20 @@ def subscriber_snapshots(terms: DataFrame, snapshots: Snapshots) -> DataFrame:
 
 
 def churn_risk(
-    spark: SparkSession, source: str, *, cutoff: datetime = datetime(2025, 4, 1), days: int = 90, training_periods: int = 8
+    spark: SparkSession,
+    source: str,
+    *,
+    cutoff: datetime = datetime(2025, 4, 1),
+    days: int = 90,
+    training_periods: int = 8,
 ) -> DataFrame:
     """Learn from earlier periods how likely each subscriber at the cutoff is to be gone some days later."""
     login_log, user_points = read_tables(spark, source, "login_log", "user_points")
     snapshots = Snapshots(cutoff, days, training_periods)
     logins = successes(login_log).selectExpr("user_id", "login_time AS time", "true AS is_login")
-    unlocks = redemptions(user_points).select("user_id", epoch_time("transaction_date").alias("time"), F.lit(False).alias("is_login"))
+    unlocks = redemptions(user_points).select(
+        "user_id", epoch_time("transaction_date").alias("time"), F.lit(False).alias("is_login")
+    )
     kinds = {"logins": F.col("is_login"), "unlocks": ~F.col("is_login")}
     activity = snapshots.activity(logins.unionByName(unlocks), "user_id", "time", kinds, ACTIVITY_SPANS)
     examples = materialize(
@@ -69,4 +76,5 @@ def churn_risk(
         *map(F.col, ("yearly", "bound")),
     ]
     risk = fit_probability(examples.where("snapshot > 0"), features, "churned")
-    return with_reported_quality(examples.where("snapshot = 0").select("user_id", risk.alias("risk"), "churned"), "risk", "churned")
+    scored = examples.where("snapshot = 0").select("user_id", risk.alias("risk"), "churned")
+    return with_reported_quality(scored, "risk", "churned")

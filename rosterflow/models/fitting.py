@@ -44,7 +44,8 @@ def area_under_roc(scored: DataFrame, score: str, label: str) -> float | None:
     total, positive = scored.selectExpr("count(*)", f"count_if({label})").first()
     if positive in (0, total):
         return None
-    return BinaryClassificationEvaluator().evaluate(scored.selectExpr(f"{score} AS rawPrediction", f"double({label}) AS label"))
+    pairs = scored.selectExpr(f"{score} AS rawPrediction", f"double({label}) AS label")
+    return BinaryClassificationEvaluator().evaluate(pairs)
 
 
 def with_reported_quality(scored: DataFrame, score: str, label: str, held_out: Column | str = "true") -> DataFrame:

@@ -27,7 +27,8 @@ class Snapshots:
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Each row once per `snapshot`, with the snapshot's time as `now`."""
         repeated = rows.withColumn("snapshot", F.explode(F.sequence(F.lit(0), F.lit(self.earlier))))
-        return repeated.withColumn("now", time_literal(self.cutoff) - F.col("snapshot") * F.lit(timedelta(self.step_days)))
+        step = F.lit(timedelta(days=self.step_days))
+        return repeated.withColumn("now", time_literal(self.cutoff) - F.col("snapshot") * step)
 
     def activity(
         self, events: DataFrame, key: str, time: str, kinds: Mapping[str, Column], spans: Sequence[int]

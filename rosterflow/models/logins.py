@@ -28,7 +28,12 @@ PRIOR_LOGINS = 4
 
 
 def login_forecast(
-    spark: SparkSession, source: str, *, cutoff: datetime = datetime(2025, 6, 1), days: int = 28, history_weeks: int = 26
+    spark: SparkSession,
+    source: str,
+    *,
+    cutoff: datetime = datetime(2025, 6, 1),
+    days: int = 28,
+    history_weeks: int = 26,
 ) -> DataFrame:
     """Forecast successful logins per day from the cutoff's day on, by weekday and trend, beside the actual counts."""
     first_day = calendar_date(time_literal(cutoff))
@@ -50,7 +55,8 @@ def login_forecast(
     )
     model = LinearRegression(weightCol="weight", solver="normal", regParam=1e-6).fit(training)
     forecast = F.greatest(F.expm1(linear_score(features, model.coefficients.toArray(), model.intercept)), F.lit(0.0))
-    return series.where("day >= 0").select(F.date_add(first_day, "day").alias("login_day"), forecast.alias("forecast"), "actual")
+    login_day = F.date_add(first_day, "day")
+    return series.where("day >= 0").select(login_day.alias("login_day"), forecast.alias("forecast"), "actual")
 
 
 def login_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
@@ -87,7 +93,8 @@ def login_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
 def _address_chance() -> Column:
     """Witten-Bell estimate from the other logins: a new address is as likely as first uses have been so far."""
     others = F.greatest(F.expr("addresses - int(from_address = 1)"), F.lit(1))
-    return F.when(F.col("from_address") > 1, F.col("from_address") - 1).otherwise(others) / (F.col("logins") - 1 + others)
+    weight = F.when(F.col("from_address") > 1, F.col("from_address") - 1).otherwise(others)
+    return weight / (F.col("logins") - 1 + others)
 
 
 def _bits(chance: Column) -> Column:

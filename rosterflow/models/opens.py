@@ -18,13 +18,19 @@ ACTIVITY_SPANS = (7, 30, 90, 180)
 
 
 def open_propensity(
-    spark: SparkSession, source: str, *, cutoff: datetime = datetime(2025, 6, 1), days: int = 30, training_periods: int = 4
+    spark: SparkSession,
+    source: str,
+    *,
+    cutoff: datetime = datetime(2025, 6, 1),
+    days: int = 30,
+    training_periods: int = 4,
 ) -> DataFrame:
     """Learn from earlier periods how likely each known profile is to open any mail in the days after the cutoff."""
     snapshots = Snapshots(cutoff, days, training_periods)
     events = read_opens_and_clicks(spark, source).where("profile_id IS NOT NULL")
     kinds = {"opens": F.col("kind") == "opened", "clicks": F.col("kind") == "clicked"}
-    activity = snapshots.activity(each_once(events, "profile_id", "kind", "ts"), "profile_id", "ts", kinds, ACTIVITY_SPANS)
+    distinct = each_once(events, "profile_id", "kind", "ts")
+    activity = snapshots.activity(distinct, "profile_id", "ts", kinds, ACTIVITY_SPANS)
     opened = (
         snapshots.repeat(events.where(kinds["opens"]))
         .where((F.col("ts") >= F.col("now")) & (F.col("ts") < F.col("now") + F.lit(timedelta(days))))
@@ -45,12 +51,13 @@ def automated_open_detection(
     """Score each open and click by how much its profile behaved like a mail scanner that day.
 
     The platform marks only some events as `machine_open`, true or false. Those before `holdout_from` are the
-    training labels, and the later ones measure the result. The model sees behaviour alone, so it also judges the
-    unmarked events. Events without a profile have no behaviour to judge, and get no score.
+    training labels, and the later ones measure the result. The model sees behaviour alone, so it also scores the
+    unmarked events. Events without a profile have no behaviour to go by, and get no score.
     """
     tagged = with_tags(read_opens_and_clicks(spark, source), "message_id", "machine_open")
     flag = F.col("machine_open").try_cast("boolean").alias("platform_flag")
-    events = materialize(each_once(tagged, "profile_id", "kind", "ts", calendar_date("ts").alias("day"), "message_id", flag))
+    day = calendar_date("ts").alias("day")
+    events = materialize(each_once(tagged, "profile_id", "kind", "ts", day, "message_id", flag))
     behaviour = (
         events.where("profile_id IS NOT NULL")
         .groupBy("profile_id", "day")
@@ -70,6 +77,8 @@ def automated_open_detection(
     labelled = F.expr("profile_id IS NOT NULL AND platform_flag IS NOT NULL")
     is_recent = F.col("day") >= calendar_date(time_literal(holdout_from))
     probability = fit_probability(examples.where(labelled & ~is_recent), features, "platform_flag")
-    scored = examples.select("event_id", "profile_id", "kind", "day", "platform_flag", probability.alias("machine_score"))
+    score = probability.alias("machine_score")
+    scored = examples.select("event_id", "profile_id", "kind", "day", "platform_flag", score)
     scored = with_reported_quality(scored, "machine_score", "platform_flag", held_out=labelled & is_recent)
-    return scored.withColumn("automated", F.coalesce("platform_flag", F.col("machine_score") >= threshold, F.lit(False)))
+    automated = F.coalesce("platform_flag", F.col("machine_score") >= threshold, F.lit(False))
+    return scored.withColumn("automated", automated)

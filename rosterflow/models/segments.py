@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.concurrency import side_by_side
@@ -31,10 +32,9 @@ def member_segments(spark: SparkSession, source: str, *, segments: int = 5, rest
         .select("user_id", *MEASURES)
         .fillna(0)
     )
-    count, *moments = members.selectExpr("count(*)", *(f"struct(avg(log1p({m})), stddev_pop(log1p({m})))" for m in MEASURES)).first()
-    if not count:
+    if members.isEmpty():
         return members.withColumn("segment", F.lit(0))
-    position = [(F.log1p(measure) - mean) / (spread or 1.0) for measure, (mean, spread) in zip(MEASURES, moments, strict=True)]
+    position = _standardized(members, [F.log1p(measure) for measure in MEASURES])
 
     points = materialize(members.groupBy(*MEASURES).count().select(feature_vector(position).alias("features"), "count"))
     # The default block solver fails when there are fewer distinct points than segments.
@@ -45,3 +45,9 @@ def member_segments(spark: SparkSession, source: str, *, segments: int = 5, rest
     distances = [sum((axis - float(at)) ** 2 for axis, at in zip(position, centre, strict=True)) for centre in centres]
     nearest = F.expr("int(array_position(distances, array_min(distances))) - 1")
     return members.withColumn("distances", F.array(*distances)).withColumn("segment", nearest).drop("distances")
+
+
+def _standardized(rows: DataFrame, values: Sequence[Column]) -> list[Column]:
+    """Each value scaled to mean 0 and standard deviation 1 over the rows; 0 if it is constant."""
+    moments = rows.select(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in values)).first()
+    return [(value - mean) / (spread or 1.0) for value, (mean, spread) in zip(values, moments, strict=True)]

@@ -16,7 +16,10 @@ def attribute_rows(meta: DataFrame, entity: str, key: str, name: str) -> DataFra
 def attach_meta(rows: DataFrame, meta: DataFrame, entity: str, names: Mapping[str, str]) -> DataFrame:
     """Add one column per key (`names` maps key to column), null if missing. A repeated key multiplies rows."""
     for key, name in names.items():
-        rows = rows.join(attribute_rows(meta, entity, key, name), entity, "left")
+        values = attribute_rows(meta, entity, key, name)
+        # A left join in two halves, because Spark cannot split a hot key on the right side of an outer join.
+        without = rows.join(values.select(entity).distinct(), entity, "left_anti")
+        rows = rows.join(values, entity).unionByName(without, allowMissingColumns=True)
     return rows
 
 

@@ -12,6 +12,12 @@ from rosterflow.functions.times import calendar_date
 from rosterflow.operators.joins import SideTable
 
 
+def time_span(rows: DataFrame, start: str, end: str) -> tuple[Column, Column]:
+    """The earliest `start` and latest `end` as literals, so that filters on them reach a scan. Null without rows."""
+    first, last = rows.selectExpr(f"string(min({start}))", f"string(max({end}))").first()
+    return F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")
+
+
 @dataclass(frozen=True)
 class TimeWindows:
     """Rows with an inclusive `window_start` and an exclusive `window_end` at most `max_length` apart."""
@@ -20,10 +26,8 @@ class TimeWindows:
     max_length: timedelta
 
     def prune(self, points: DataFrame, time: str) -> DataFrame:
-        """Keep the points between the first start and the last end, by literal bounds that reach the scan."""
-        span = self.table.rows.selectExpr("string(min(window_start))", "string(max(window_end))").first()
-        first, last = (F.lit(bound).cast("timestamp_ntz") for bound in span)
-        return points.where((F.col(time) >= first) & (F.col(time) < last))
+        """Keep the points between the first start and the last end; the others are not even read."""
+        return points.where(F.col(time).between(*time_span(self.table.rows, "window_start", "window_end")))
 
     def join(self, points: DataFrame, time: str, condition: Column | None = None, how: str = "inner") -> DataFrame:
         """Pair each point with every window that holds it and meets `condition`.
@@ -49,4 +53,5 @@ class TimeWindows:
         )
         holds = F.expr(f"date({time}) = _day AND _from <= {time} AND coalesce({time} < _until, true)")
         placed = points.join(self.table.derive(stretches, growth=2).for_join, holds, "left")
-        return placed.select(*points.columns, F.coalesce("_from", calendar_date(time).cast("timestamp_ntz")).alias(name))
+        midnight = calendar_date(time).cast("timestamp_ntz")
+        return placed.select(*points.columns, F.coalesce("_from", midnight).alias(name))

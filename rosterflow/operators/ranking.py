@@ -72,7 +72,7 @@ def latest_rows(
 
 
 def _widening_bounds(rows: DataFrame, seconds: str, limit: int) -> Iterator[int]:
-    """Ever earlier full hours with a quarter more than `limit` rows from them on, then four times as many, and so on."""
+    """Ever earlier full hours: the first with 1.25 * `limit` rows from it on, each next with four times as many."""
     hour = F.col(seconds) - F.col(seconds) % _SECONDS_PER_HOUR
     histogram = rows.where(F.col(seconds) >= 0).groupBy(hour.alias("hour")).count()
     wanted, seen = limit + limit // 4, 0

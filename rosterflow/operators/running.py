@@ -45,7 +45,7 @@ class OrderedGroups:
         placed = rows.withColumn("_place", F.struct(*order))
         cuts = _cuts(placed, keys, min(1.0, slices * SAMPLES_PER_SLICE / count)) if slices > 1 else None
         if cuts is None or cuts.rows.isEmpty():
-            return cls(rows.selectExpr("*", "false AS _hot", "0 AS _slice"), keys, order, has_hot_keys=False)
+            return cls.unsliced(rows, keys, order)
 
         sliced = lookup(placed, cuts.for_join, keys, "left").selectExpr("*", "_cuts IS NOT NULL AS _hot", "0 AS _slice")
         # A binary search for the number of cuts before the row, unrolled so that it stays in generated code.
@@ -54,6 +54,11 @@ class OrderedGroups:
             sliced = sliced.withColumn("_slice", F.expr(further))
         return cls(sliced.drop("_place", "_cuts"), keys, order, has_hot_keys=True)
 
+    @classmethod
+    def unsliced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """For groups that are known to be of bounded size. The input is read only once."""
+        return cls(rows.selectExpr("*", "false AS _hot", "0 AS _slice"), keys, order, has_hot_keys=False)
+
     @property
     def rows(self) -> DataFrame:
         return self.sliced.drop("_hot", "_slice")
@@ -133,19 +138,13 @@ def as_of_join(
     return scanned.where("_is_probe").select(*probes.columns, *maxima)
 
 
-def number_sessions(
-    rows: DataFrame, keys: Sequence[str], start: str, end: str, row_id: str, gap: timedelta = timedelta(0)
-) -> DataFrame:
-    """Chain intervals into sessions; a new one begins more than `gap` after the end of all earlier intervals.
+def number_sessions(intervals: OrderedGroups, end: str, gap: timedelta = timedelta(0)) -> DataFrame:
+    """Chain intervals, ordered by their start, into sessions. For points in time, `end` is the start column.
 
-    Adds `session_no`, from 1 per key, and `previous_end`, the latest end among the earlier rows. For points in
-    time, pass the same column as `start` and `end`.
+    A new session begins more than `gap` after the end of all earlier intervals. Adds `session_no`, from 1 per
+    key, and `previous_end`, the latest end among the earlier rows.
     """
-    continues = F.col(start) - F.lit(gap) <= F.col("previous_end")
+    continues = F.col(intervals.order[0]) - F.lit(gap) <= F.col("previous_end")
     opens = F.when(continues, 0).otherwise(1)
-    return (
-        OrderedGroups.of(rows, keys, [start, row_id])
-        .preceding(maxima={"previous_end": F.col(end)})
-        .preceding(sums={"session_no": opens})
-        .rows.withColumn("session_no", F.col("session_no") + opens)
-    )
+    counted = intervals.preceding(maxima={"previous_end": F.col(end)}).preceding(sums={"session_no": opens})
+    return counted.rows.withColumn("session_no", F.col("session_no") + opens)

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 from functools import partial, reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow import settings
 from rosterflow.concurrency import side_by_side
 from rosterflow.plans.email.engagement import engagement_horizons, horizon_name
 from rosterflow.plans.logins.report import login_report
 from rosterflow.plans.points.completion import completion_report
 from rosterflow.plans.points.ledger import points_ledger
 from rosterflow.plans.subscriptions.summary import subscriber_summary
-from rosterflow.settings import BATCH_ROWS, HORIZONS
 from rosterflow.sinks.csv import current_export
 from rosterflow.sinks.tabs import Workbook
 from rosterflow.storage.scratch import output_path, scratch_scope
@@ -24,21 +25,17 @@ from rosterflow.storage.scratch import output_path, scratch_scope
 log = logging.getLogger(__name__)
 
 
-class Report(NamedTuple):
-    """An export job, and for each tab that it feeds, the place of the tab's CSV within the export."""
-
-    export: Callable[[SparkSession, str, str], DataFrame]
-    tabs: Mapping[str, str]
-
-
-REPORTS = {
-    "logins": Report(login_report, {"logins": ""}),
-    "subscribers": Report(subscriber_summary, {"subscribers": ""}),
-    "points": Report(points_ledger, {"points": ""}),
-    "completion": Report(completion_report, {"completion": ""}),
-    "engagement": Report(engagement_horizons, {horizon_name(n): horizon_name(n) for n in HORIZONS}),
+# Report -> its tabs, each with the place of its CSV within the report's export.
+REPORT_TABS = {
+    "logins": {"logins": ""},
+    "subscribers": {"subscribers": ""},
+    "points": {"points": ""},
+    "completion": {"completion": ""},
+    "engagement": {horizon_name(n): horizon_name(n) for n in settings.HORIZONS},
 }
-TABS = tuple(tab for report in REPORTS.values() for tab in report.tabs)
+TABS = tuple(tab for tabs in REPORT_TABS.values() for tab in tabs)
+
+Failures = dict[str, Exception]
 
 
 class RefreshError(RuntimeError):
@@ -53,7 +50,20 @@ def dashboard_tabs(spark: SparkSession, output: str) -> Workbook:
     return Workbook(spark, f"{output}/tabs")
 
 
-def dashboard_refresh(spark: SparkSession, source: str, output: str | None = None, *, tabs: Sequence[str] = TABS) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    tabs: Sequence[str] = TABS,
+    since: datetime = settings.LOGINS_SINCE,
+    limit: int = settings.LEDGER_LIMIT,
+    zone: str = "UTC",
+    product_ids: Sequence[str] = settings.PRODUCT_IDS,
+    excluded_ids: Sequence[int] = settings.EXCLUDED_MODULE_IDS,
+    search: str = settings.CAMPAIGN_SEARCH,
+    as_of: datetime = settings.AS_OF,
+) -> DataFrame:
     """Refresh all tabs, or the chosen ones, from the raw tables, and describe them as read back.
 
     Reports run side by side, and one that fails does not hold up the others.
@@ -61,30 +71,47 @@ def dashboard_refresh(spark: SparkSession, source: str, output: str | None = Non
     if not tabs or set(tabs) - set(TABS):
         raise ValueError(f"tabs must be some of {', '.join(TABS)}")
     output = output_path(spark, output)
-    workbook = dashboard_tabs(spark, output)
-    failures: dict[str, Exception] = {}
-
-    def attempt(affected: Sequence[str], step: Callable[[], object]) -> bool:
-        try:
-            with scratch_scope(spark):
-                step()
-        except Exception as error:
-            log.exception("could not refresh %s", ", ".join(affected))
-            failures.update(dict.fromkeys(affected, error))
-            return False
-        return True
-
-    def refresh(name: str, report: Report) -> None:
-        chosen, exports = [tab for tab in report.tabs if tab in tabs], f"{output}/exports/{name}"
-        if chosen and attempt(chosen, partial(report.export, spark, source, exports)):
-            folder = current_export(spark, exports)
-            uploads = {tab: partial(workbook.publish_csv, tab, f"{folder}/{report.tabs[tab]}") for tab in chosen}
-            side_by_side(spark, *(partial(attempt, [tab], upload) for tab, upload in uploads.items()))
-
-    side_by_side(spark, *(partial(refresh, name, report) for name, report in REPORTS.items()))
+    exports = {
+        "logins": partial(login_report, spark, source, since=since),
+        "subscribers": partial(subscriber_summary, spark, source),
+        "points": partial(points_ledger, spark, source, limit=limit, zone=zone),
+        "completion": partial(completion_report, spark, source, product_ids=product_ids, excluded_ids=excluded_ids),
+        "engagement": partial(engagement_horizons, spark, source, search=search, as_of=as_of),
+    }
+    refreshes = [partial(_refresh_report, spark, output, report, export, tabs) for report, export in exports.items()]
+    failures = ChainMap(*side_by_side(spark, *refreshes))
     if failures:
         raise RefreshError(failures)
-    return describe_tabs(workbook, sorted(set(tabs)))
+    return describe_tabs(dashboard_tabs(spark, output), sorted(set(tabs)))
+
+
+def _refresh_report(
+    spark: SparkSession, output: str, report: str, export: Callable[[str], DataFrame], wanted: Sequence[str]
+) -> Failures:
+    """Export one report and publish those of its tabs that are wanted."""
+    tabs = {tab: place for tab, place in REPORT_TABS[report].items() if tab in wanted}
+    if not tabs:
+        return {}
+    exports = f"{output}/exports/{report}"
+    if failures := _attempt(spark, list(tabs), partial(export, exports)):
+        return failures
+    folder, workbook = current_export(spark, exports), dashboard_tabs(spark, output)
+    uploads = [
+        partial(_attempt, spark, [tab], partial(workbook.publish_csv, tab, f"{folder}/{place}"))
+        for tab, place in tabs.items()
+    ]
+    return dict(ChainMap(*side_by_side(spark, *uploads)))
+
+
+def _attempt(spark: SparkSession, tabs: Sequence[str], step: Callable[[], object]) -> Failures:
+    """Run a step on which `tabs` depend, and return its error for each of them instead of raising it."""
+    try:
+        with scratch_scope(spark):
+            step()
+    except Exception as error:
+        log.exception("could not refresh %s", ", ".join(tabs))
+        return dict.fromkeys(tabs, error)
+    return {}
 
 
 def describe_tabs(workbook: Workbook, tabs: Sequence[str]) -> DataFrame:
@@ -98,7 +125,9 @@ def describe_tabs(workbook: Workbook, tabs: Sequence[str]) -> DataFrame:
     )
 
 
-def publish_csv(spark: SparkSession, file: str, target: str, tab: str, *, batch_rows: int = BATCH_ROWS) -> DataFrame:
+def publish_csv(
+    spark: SparkSession, file: str, target: str, tab: str, *, batch_rows: int = settings.BATCH_ROWS
+) -> DataFrame:
     """Publish a CSV file, or a folder of them, as a tab under `target`, and return the tab as read back."""
     workbook = Workbook(spark, target)
     workbook.publish_csv(tab, file, batch_rows)

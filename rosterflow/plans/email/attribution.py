@@ -89,7 +89,8 @@ class Attribution:
     """The events that count for each campaign. Campaigns whose event request failed get none."""
 
     def __init__(self, catalog: Catalog, email_events: DataFrame):
-        fetched = replace(catalog, campaigns=catalog.campaigns.derive(catalog.campaigns.rows.where("NOT events_failed")))
+        campaigns = catalog.campaigns
+        fetched = replace(catalog, campaigns=campaigns.derive(campaigns.rows.where("NOT events_failed")))
         self._events = materialize(fetched.labelled_events(email_events, "profile_id").drop("event_id"))
         self._matches = fetched.matches(self._events)
         # Settled before events without a profile are dropped: one anonymous match switches the fallback off.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.functions.columns import ColumnOrName
 from rosterflow.functions.text import normalize_email
 from rosterflow.operators.joins import SideTable, attach_counts, lookup
 from rosterflow.operators.overlap import shared_holders
@@ -45,12 +46,12 @@ def members_of(audiences: SideTable, feed_pages: DataFrame) -> DataFrame:
 class Mailing:
     """Who a set of campaigns, given with `campaign_id` and `audience_ids`, was sent to.
 
-    Many campaigns share a few audiences, so people are deduplicated once, each with the set of audiences that
+    Many campaigns share a few audiences, so people are deduplicated once, each with the set of `audiences` that
     list them, and multiplied by campaigns only at the end, without a shuffle.
     """
 
     def __init__(self, campaigns: SideTable, feed_pages: DataFrame):
-        self._included = included = SideTable.of(
+        self._included = SideTable.of(
             campaigns.rows.selectExpr("campaign_id", "audience_ids", "posexplode(audience_ids) AS (place, audience_id)")
             .join(audience_outcomes(feed_pages), "audience_id")
             .selectExpr(
@@ -62,74 +63,76 @@ class Mailing:
                 "bool_or(outcome = 'failed') OVER (PARTITION BY campaign_id) AS skipped",
             )
         )
-        members = members_of(included.derive(included.rows.where("NOT skipped")), feed_pages).where("email != ''")
+        self.audiences = self._included.derive(self._included.rows.where("NOT skipped"))
+        members = members_of(self.audiences, feed_pages).where("email != ''")
         self.listings = materialize(
             members.selectExpr("audience_id", "arrival", "coalesce(profile_id, '') AS profile_id", "email AS raw_email")
         )
-        self._addresses = materialize(
-            self.listings.groupBy("profile_id", "raw_email").agg(F.collect_set("audience_id").alias("audiences"))
-        )
 
     def skipped_campaigns(self) -> DataFrame:
         """The campaigns that reach nobody because one of their audiences could not be fetched."""
         return self._included.rows.where("skipped").select("campaign_id").distinct()
 
+    def people(self, *identity: ColumnOrName) -> DataFrame:
+        """The distinct values of some columns of `listings`, each with its `audiences`."""
+        return self.listings.groupBy(*identity).agg(F.collect_set("audience_id").alias("audiences"))
+
     def emails(self) -> DataFrame:
-        """Each lower-cased `email` with the `audiences` that list it."""
-        email = normalize_email("raw_email").alias("email")
-        return self.listings.groupBy(email).agg(F.collect_set("audience_id").alias("audiences"))
+        return self.people(normalize_email("raw_email").alias("email"))
 
     def per_campaign(self, people: DataFrame) -> DataFrame:
-        """Repeat each row once for every campaign that includes one of its `audiences`: through the first of them."""
+        """Each row once for every `campaign_id` that includes one of its `audiences`: through the first of them."""
         return (
             people.withColumn("audience_id", F.explode("audiences"))
-            .join(self._usable("audience_id", "campaign_id", "earlier_audiences"), "audience_id")
+            .join(self.audiences.for_join, "audience_id")
             .where("NOT arrays_overlap(audiences, earlier_audiences)")
-            .drop("audience_id", "earlier_audiences")
+            .select("campaign_id", *people.columns)
         )
 
     def where_reached(self, rows: DataFrame) -> DataFrame:
         """The rows whose `campaign_id` includes one of their `audiences`."""
-        usable = self._usable("campaign_id AS sender", "audience_id")
-        return rows.join(usable, F.expr("campaign_id = sender AND array_contains(audiences, audience_id)"), "left_semi")
+        included = self.audiences.for_join.selectExpr("campaign_id AS sender", "audience_id")
+        reaches = F.expr("campaign_id = sender AND array_contains(audiences, audience_id)")
+        return rows.join(included, reaches, "left_semi")
 
-    def recipients(self) -> DataFrame:
-        """Per campaign, each distinct profile and email as listed, and whether it is `credited` with its events."""
-        return self.per_campaign(self._addresses_with_winners()).select(
-            "campaign_id", "profile_id", "raw_email", normalize_email("raw_email").alias("email"), F.expr(f"{_CREDITED} AS credited")
-        )
 
-    def credit(self, per_profile: DataFrame) -> DataFrame:
-        """Add to rows per `campaign_id` and `profile_id` the `email` that they count for; drop non-recipients."""
-        addressed = per_profile.join(self._addresses_with_winners().where("profile_id != ''"), "profile_id").where(_CREDITED)
-        return self.where_reached(addressed).select(*per_profile.columns, normalize_email("raw_email").alias("email"))
+class Recipients:
+    """Which email gets a profile's events in each campaign of a mailing.
 
-    def first_listings(self, listings: DataFrame) -> DataFrame:
-        """Per campaign, profile and email as listed, the `position` of the first of the given listings."""
-        return (
-            listings.join(self._usable("audience_id", "campaign_id", "place"), "audience_id")
-            .groupBy("campaign_id", "profile_id", "raw_email")
-            .agg(F.expr("min(struct(place, arrival)) AS position"))
-        )
+    If a profile is listed with several emails, it is the one whose first listing comes last. Order matters for
+    nothing else, so it is worked out for these few profiles only.
+    """
 
-    def _addresses_with_winners(self) -> DataFrame:
-        """Each profile and email with its `audiences` and, if the profile has several emails, who gets its events.
+    def __init__(self, mailing: Mailing):
+        self.mailing = mailing
+        addresses = mailing.people("profile_id", "raw_email").withColumn("email", normalize_email("raw_email"))
+        self._addresses = materialize(lookup(addresses, self._winners(), "profile_id", "left"))
 
-        In each campaign that is the email whose first listing comes last. Order matters for nothing else, so it
-        is worked out for these few profiles only.
-        """
-        contested = self._addresses.where("profile_id != ''").groupBy("profile_id").count().where("count > 1")
-        winners = (
-            self.first_listings(lookup(self.listings, contested, "profile_id", "left_semi"))
+    def _winners(self) -> DataFrame:
+        """For each profile with several emails, a map of `winners` from campaign to email."""
+        listings = self.mailing.listings.where("profile_id != ''")
+        contested = listings.groupBy("profile_id").agg(F.expr("min(raw_email) != max(raw_email) AS several"))
+        return (
+            lookup(listings, contested.where("several"), "profile_id", "left_semi")
+            .join(self.mailing.audiences.for_join, "audience_id")
+            .groupBy("campaign_id", "profile_id", "raw_email")
+            .agg(F.expr("min(struct(place, arrival)) AS first_listed"))
             .groupBy("campaign_id", "profile_id")
-            .agg(F.expr("max_by(raw_email, position) AS winner"))
+            .agg(F.expr("max_by(raw_email, first_listed) AS winner"))
             .groupBy("profile_id")
             .agg(F.expr("map_from_entries(collect_list(struct(campaign_id, winner))) AS winners"))
         )
-        return lookup(self._addresses, winners, "profile_id", "left")
 
-    def _usable(self, *columns: str) -> DataFrame:
-        return self._included.derive(self._included.rows.where("NOT skipped").selectExpr(*columns)).for_join
+    def per_campaign(self) -> DataFrame:
+        """Each campaign's distinct profiles and emails as listed, and whether the email is the `credited` one."""
+        return self.mailing.per_campaign(self._addresses).selectExpr(
+            "campaign_id", "profile_id", "raw_email", "email", f"{_CREDITED} AS credited"
+        )
+
+    def credit(self, per_profile: DataFrame) -> DataFrame:
+        """Add to rows per `campaign_id` and `profile_id` the `email` that they count for; drop non-recipients."""
+        addressed = per_profile.join(self._addresses, "profile_id").where(_CREDITED)
+        return self.mailing.where_reached(addressed).select(*per_profile.columns, "email")
 
 
 def read_mailing(spark: SparkSession, source: str) -> Mailing:
@@ -142,12 +145,13 @@ def resolve_audiences(spark: SparkSession, source: str) -> DataFrame:
     feed_pages = read_table(spark, source, "feed_pages")
     outcomes = SideTable.of(audience_outcomes(feed_pages))
     members = members_of(outcomes.derive(outcomes.rows.where("outcome = 'ok'")), feed_pages)
-    return attach_counts(outcomes.rows, members.groupBy("audience_id").agg(F.count("*").alias("members")), "audience_id")
+    sizes = members.groupBy("audience_id").agg(F.count("*").alias("members"))
+    return attach_counts(outcomes.rows, sizes, "audience_id")
 
 
 def campaign_recipients(spark: SparkSession, source: str) -> DataFrame:
     """Expand every sent email campaign into its recipients, and mark the email that gets each profile's events."""
-    return read_mailing(spark, source).recipients()
+    return Recipients(read_mailing(spark, source)).per_campaign()
 
 
 def audience_overlap(spark: SparkSession, source: str) -> DataFrame:
@@ -157,12 +161,13 @@ def audience_overlap(spark: SparkSession, source: str) -> DataFrame:
     audiences = SideTable.of(number_rows(usable, ["audience_id"], "item", start=0))
     members = members_of(audiences, feed_pages).where("email != ''").join(audiences.for_join, "audience_id")
     shared = materialize(shared_holders(members.withColumn("email", normalize_email("email")), "email", "item"))
-    sizes = attach_counts(audiences.rows, shared.where("item_a = item_b").selectExpr("item_a AS item", "shared AS size"), "item")
-    grid = (
-        sizes.where("item > 0")
-        .selectExpr("item AS item_b", "audience_id AS audience_b", "size AS size_b", "explode(sequence(0, item - 1)) AS item_a")
-        .join(sizes.selectExpr("item AS item_a", "audience_id AS audience_a", "size AS size_a"), "item_a")
-    )
-    return attach_counts(grid, shared, ["item_a", "item_b"]).selectExpr(
-        "audience_a", "audience_b", "size_a", "size_b", "shared", "try_divide(shared, size_a + size_b - shared) AS jaccard"
+
+    own_sizes = shared.where("item_a = item_b").selectExpr("item_a AS item", "shared AS size")
+    sized = attach_counts(audiences.rows, own_sizes, "item")
+    a, b = (sized.selectExpr(f"item AS item_{s}", f"audience_id AS audience_{s}", f"size AS size_{s}") for s in "ab")
+    grid = b.where("item_b > 0").withColumn("item_a", F.expr("explode(sequence(0, item_b - 1))")).join(a, "item_a")
+    return (
+        attach_counts(grid, shared, ["item_a", "item_b"])
+        .select("audience_a", "audience_b", "size_a", "size_b", "shared")
+        .withColumn("jaccard", F.expr("try_divide(shared, size_a + size_b - shared)"))
     )

@@ -44,7 +44,8 @@ def with_windows(campaigns: DataFrame, catalog_pages: DataFrame, as_of: datetime
         campaigns.drop("send_time")
         .join(campaign_details(catalog_pages), "campaign_id", "left")
         .withColumn("anchor", send_anchor("send_time", as_of))
-        .withColumns({"window_start": start, "window_end": end, "message_ids": message_id_set("message_ids", "campaign_id")})
+        .withColumns({"window_start": start, "window_end": end})
+        .withColumn("message_ids", message_id_set("message_ids", "campaign_id"))
     )
 
 

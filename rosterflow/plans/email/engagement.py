@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.concurrency import side_by_side
@@ -18,8 +18,9 @@ from rosterflow.operators.intervals import TimeWindows
 from rosterflow.operators.joins import attach_counts, lookup
 from rosterflow.plans.accounts import account_emails
 from rosterflow.plans.email.attribution import Attribution, Catalog, read_catalog_and_events
-from rosterflow.plans.email.audiences import Mailing
+from rosterflow.plans.email.audiences import Mailing, Recipients
 from rosterflow.plans.email.campaigns import read_sent_campaigns, sent_campaigns, take_latest
+from rosterflow.plans.email.events import METRIC_NAMES
 from rosterflow.plans.logins.attempts import successes
 from rosterflow.settings import AS_OF, CAMPAIGN_COUNT, CAMPAIGN_SEARCH, HORIZONS
 from rosterflow.sinks.csv import CsvLayout, export_report, write_csv
@@ -30,7 +31,7 @@ from rosterflow.storage.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
-ENGAGEMENT_CSV = CsvLayout({"email": "email", "opened": "opened", "clicked": "clicked"}, order=["email"], line_end="\r\n")
+ENGAGEMENT_CSV = CsvLayout({name: name for name in ("email", "opened", "clicked")}, order=["email"], line_end="\r\n")
 
 
 @dataclass(frozen=True)
@@ -38,17 +39,25 @@ class Engagement:
     """The recipients of some campaigns, and the events attributed to those campaigns."""
 
     catalog: Catalog
-    mailing: Mailing
+    recipients: Recipients
     attribution: Attribution
 
     @classmethod
     def of(cls, catalog: Catalog, feed_pages: DataFrame, email_events: DataFrame) -> Engagement:
-        steps = (lambda: Mailing(catalog.campaigns, feed_pages), lambda: Attribution(catalog, email_events))
-        return cls(catalog, *side_by_side(feed_pages.sparkSession, *steps))
+        recipients, attribution = side_by_side(
+            feed_pages.sparkSession,
+            lambda: Recipients(Mailing(catalog.campaigns, feed_pages)),
+            lambda: Attribution(catalog, email_events),
+        )
+        return cls(catalog, recipients, attribution)
+
+    @property
+    def mailing(self) -> Mailing:
+        return self.recipients.mailing
 
     def credited(self) -> DataFrame:
         """`opened` and `clicked` per campaign and active recipient profile, with the `email` they count for."""
-        return self.mailing.credit(self.attribution.per_profile())
+        return self.recipients.credit(self.attribution.per_profile())
 
     def per_email(self) -> DataFrame:
         """Every recipient's `opened` and `clicked` over all the campaigns, with zeros for the inactive."""
@@ -58,16 +67,17 @@ class Engagement:
         """`per_email` over the latest `n` campaigns, for several `n` in one aggregation."""
         campaigns = self.catalog.campaigns
         recency = campaigns.derive(campaigns.rows.select("campaign_id", "recency")).for_join
-        reached = self.mailing.per_campaign(self.mailing.emails()).selectExpr("campaign_id", "email", "0 AS opened", "0 AS clicked")
-        totals = ", ".join(
-            f"struct({n:d} AS n, sum(IF(recency <= {n}, opened, 0)) AS opened, sum(IF(recency <= {n}, clicked, 0)) AS clicked)"
-            for n in horizons
-        )
+        reached = self.mailing.per_campaign(self.mailing.emails()).drop("audiences")
+
+        def within(n: int) -> Column:
+            sums = (F.expr(f"sum(IF(recency <= {n}, coalesce({kind}, 0), 0)) AS {kind}") for kind in METRIC_NAMES)
+            return F.struct(F.lit(n).alias("n"), *sums)
+
         return (
-            reached.unionByName(self.credited().drop("profile_id"))
+            reached.unionByName(self.credited(), allowMissingColumns=True)
             .join(recency, "campaign_id")
             .groupBy("email")
-            .agg(F.expr("min(recency) AS reached_from"), F.expr(f"array({totals}) AS totals"))
+            .agg(F.min("recency").alias("reached_from"), F.array(*map(within, horizons)).alias("totals"))
             .selectExpr("email", "reached_from", "inline(totals)")
             .where("n >= reached_from")
             .select("n", "email", "opened", "clicked")
@@ -125,22 +135,14 @@ def read_all_engagement(spark: SparkSession, source: str, as_of: datetime = AS_O
 
 
 def read_latest_engagement(
-    spark: SparkSession,
-    source: str,
-    count: int = CAMPAIGN_COUNT,
-    search: str = CAMPAIGN_SEARCH,
-    as_of: datetime = AS_OF,
-    for_export: bool = False,
+    spark: SparkSession, source: str, count: int, search: str, as_of: datetime, checked: bool = False
 ) -> Engagement:
-    """Engagement with the latest matching campaigns. For an export, the catalogue is checked and caveats logged."""
-    catalog_pages, feed_pages, email_events = read_tables(spark, source, "catalog_pages", "feed_pages", "email_events")
+    """Engagement with the latest matching campaigns; if `checked`, only from a catalogue fit to report on."""
+    catalog_pages = read_table(spark, source, "catalog_pages")
     catalog = latest_catalog(catalog_pages, count, search, as_of)
-    if for_export:
+    if checked:
         require_reportable(catalog, catalog_pages, search)
-    engagement = Engagement.of(catalog, feed_pages, email_events)
-    if for_export:
-        engagement.log_caveats()
-    return engagement
+    return Engagement.of(catalog, *read_tables(spark, source, "feed_pages", "email_events"))
 
 
 def campaign_engagement(
@@ -153,8 +155,11 @@ def campaign_engagement(
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Export each recipient's opens and clicks over the latest sent campaigns whose name contains a search text."""
-    engagement = read_latest_engagement(spark, source, count, search, as_of, for_export=True)
-    return export_report(engagement.per_email(), ENGAGEMENT_CSV, output)
+    engagement = read_latest_engagement(spark, source, count, search, as_of, checked=True)
+    report, _ = side_by_side(
+        spark, lambda: export_report(engagement.per_email(), ENGAGEMENT_CSV, output), engagement.log_caveats
+    )
+    return report
 
 
 def horizon_name(n: int) -> str:
@@ -174,17 +179,23 @@ def engagement_horizons(
     horizons = sorted(set(horizons))
     if not horizons or horizons[0] < 0:
         raise ValueError(f"horizons must be one or more numbers that are not negative, got {horizons}")
-    engagement = read_latest_engagement(spark, source, horizons[-1], search, as_of, for_export=True)
-    report = materialize(engagement.per_horizon(horizons))
+    engagement = read_latest_engagement(spark, source, horizons[-1], search, as_of, checked=True)
+    report, _ = side_by_side(spark, lambda: materialize(engagement.per_horizon(horizons)), engagement.log_caveats)
     with VersionedFolder(spark, output_path(spark, output)).replacing() as folder:
-        writes = [partial(write_csv, report.where(F.col("n") == n), ENGAGEMENT_CSV, folder / horizon_name(n)) for n in horizons]
+        parts = {horizon_name(n): report.where(F.col("n") == n) for n in horizons}
+        writes = [partial(write_csv, rows, ENGAGEMENT_CSV, folder / name) for name, rows in parts.items()]
         side_by_side(spark, *writes)
     log.info("exported %s", folder.path)
     return report
 
 
 def domain_engagement(
-    spark: SparkSession, source: str, *, count: int = CAMPAIGN_COUNT, search: str = CAMPAIGN_SEARCH, as_of: datetime = AS_OF
+    spark: SparkSession,
+    source: str,
+    *,
+    count: int = CAMPAIGN_COUNT,
+    search: str = CAMPAIGN_SEARCH,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Compare the recipient report across mail domains, to spot those where mail is not getting through."""
     return (
@@ -252,4 +263,5 @@ def campaign_login_response(spark: SparkSession, source: str, *, hours: int = 72
             F.expr("count_if(after AND NOT before) AS activated"),
         )
     )
-    return attach_counts(attach_counts(campaigns.rows.select("campaign_id"), reach, "campaign_id"), response, "campaign_id")
+    with_reach = attach_counts(campaigns.rows.select("campaign_id"), reach, "campaign_id")
+    return attach_counts(with_reach, response, "campaign_id")

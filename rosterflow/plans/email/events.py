@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.columns import ColumnOrName
 from rosterflow.functions.text import first_nonblank, null_if_empty
+from rosterflow.operators.distinct import distinct_rows
 from rosterflow.operators.documents import with_flat_object
 from rosterflow.sources.catalog import listed_metrics, metric_pages
 from rosterflow.sources.pages import failed_request
@@ -81,9 +82,7 @@ def each_once(events: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
     Taking the columns first keeps the properties out of the shuffle.
     """
-    chosen = events.select("event_id", *columns)
-    # A stream remembers less by ID; a batch is faster with `distinct`, which hashes where the other would sort.
-    return chosen.dropDuplicates(["event_id"]) if events.isStreaming else chosen.distinct()
+    return distinct_rows(events.select("event_id", *columns), identity=["event_id"])
 
 
 def kind_counts(opened: str = "opened", clicked: str = "clicked") -> list[Column]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.text import null_if_empty
 from rosterflow.functions.times import calendar_date, month_start
 from rosterflow.operators.documents import with_nested_object
+from rosterflow.operators.intervals import time_span
 from rosterflow.operators.joins import SideTable
 from rosterflow.plans.email.events import each_once, with_tags
 from rosterflow.sinks.tables import StoredTable, publish_table
@@ -40,8 +41,11 @@ def _quarantine(rejects: DataFrame, output: str) -> None:
 
 
 def validate_pages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Judge every stored answer of the email platform, and set aside those that cannot be used."""
-    catalog, feed = (read_table(spark, source, name).withColumn("source_table", F.lit(name)) for name in ("catalog_pages", "feed_pages"))
+    """Check every stored answer of the email platform, and set aside those that cannot be used."""
+    catalog, feed = (
+        read_table(spark, source, table).withColumn("source_table", F.lit(table))
+        for table in ("catalog_pages", "feed_pages")
+    )
     pages = catalog.unionByName(feed).groupBy("source_table", *PAGE_KEY).agg(
         F.expr("count(*) AS copies"), F.expr("first(http_status) AS http_status"), F.expr("first(body) AS body")
     )
@@ -116,19 +120,22 @@ def read_tagged_events(spark: SparkSession, output: str, first_day: date, last_d
 def merge_pull(store: StoredTable, pulled: DataFrame) -> None:
     """Insert a pull's new events, and mark those of the history that it repeats as coming from both.
 
-    Only these rows are written, in one commit. Merging the same pull again finds nothing to write.
+    Only these rows are written, in one commit, and merging the same pull again finds none. The store is searched
+    by its narrow columns; properties are read only for the time span of the events found.
     """
     pulled = materialize(pulled.select("event_id", "metric_id", "profile_id", "ts", "props"))
-    known = materialize(store.read().join(SideTable.of(pulled.select("event_id")).for_join, "event_id", "left_semi"))
+    stored = store.read(only=SideTable.of(pulled.select("event_id")))
+    known = materialize(stored.select("event_id", "ts"))
     new = pulled.join(known, "event_id", "left_anti").withColumn("origin", F.lit("pull"))
-    store.upsert(new.unionByName(known.where("origin = 'history'").withColumn("origin", F.lit("both"))))
+    repeated = stored.where(F.col("ts").between(*time_span(known, "ts", "ts")) & (F.col("origin") == "history"))
+    store.upsert(new.unionByName(repeated.withColumn("origin", F.lit("both"))))
 
 
 def merge_email_events(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge the newest pull of event pages into the event store, which starts out as the event history."""
     output = output_path(spark, output)
     email_events, feed_pages = read_tables(spark, source, "email_events", "feed_pages")
-    store = StoredTable(spark, output, key=["event_id"])
+    store = StoredTable(spark, output, key=["event_id"], sort_by=["ts"])
     if not store.exists():
         store.replace(email_events.distinct().withColumn("origin", F.lit("history")))
     pull = pulled_events(feed_pages)

@@ -73,9 +73,13 @@ def event_property_drift(spark: SparkSession, source: str) -> DataFrame:
     properties = (
         shapes.withColumn("property", F.explode("keys"))
         .groupBy("month_start", "metric_id", "property")
-        .agg(F.expr("sum(events) AS present"), F.expr("sum(IF(array_contains(blank_keys, property), events, 0)) AS blank"))
+        .agg(
+            F.expr("sum(events) AS present"),
+            F.expr("sum(IF(array_contains(blank_keys, property), events, 0)) AS blank"),
+        )
     )
-    return lookup(properties, totals, ["month_start", "metric_id"]).withColumn("coverage", F.expr("present / total")).drop("total")
+    with_totals = lookup(properties, totals, ["month_start", "metric_id"])
+    return with_totals.withColumn("coverage", F.expr("present / total")).drop("total")
 
 
 def daily_reach_sketches(email_events: DataFrame) -> DataFrame:

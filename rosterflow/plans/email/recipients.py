@@ -17,7 +17,7 @@ from rosterflow.sinks.csv import CsvLayout, export_report
 from rosterflow.sources.feeds import audience_members
 from rosterflow.sources.tables import read_table
 
-UNENGAGED_CSV = CsvLayout({"email": "email", "last_activity": "last_activity", "audiences": "audiences"}, order=["email"])
+UNENGAGED_CSV = CsvLayout({name: name for name in ("email", "last_activity", "audiences")}, order=["email"])
 
 
 def _listings(spark: SparkSession, source: str) -> DataFrame:
@@ -26,7 +26,7 @@ def _listings(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _activity_before(spark: SparkSession, source: str, as_of: datetime) -> DataFrame:
-    return read_opens_and_clicks(spark, source).where(F.col("profile_id").isNotNull() & (F.col("ts") < time_literal(as_of)))
+    return read_opens_and_clicks(spark, source).where("profile_id IS NOT NULL").where(F.col("ts") < time_literal(as_of))
 
 
 def engagement_by_weeks(
@@ -61,6 +61,6 @@ def unengaged_recipients(
         lookup(_listings(spark, source), last_seen, "profile_id", "left")
         .groupBy("email")
         .agg(F.expr("max(ts) AS last_activity"), F.expr("count(DISTINCT audience_id) AS audiences"))
-        .where(F.col("last_activity").isNull() | (F.col("last_activity") < time_literal(as_of - timedelta(days=idle_days))))
+        .where(F.col("last_activity").isNull() | (F.col("last_activity") < time_literal(as_of - timedelta(idle_days))))
     )
     return export_report(idle, UNENGAGED_CSV, output)

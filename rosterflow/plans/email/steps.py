@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.plans.email.attribution import Attribution, read_catalog_and_events
-from rosterflow.plans.email.audiences import read_mailing
+from rosterflow.plans.email.audiences import Recipients, read_mailing
 from rosterflow.plans.email.engagement import latest_catalog, read_all_engagement, sum_per_email
 from rosterflow.settings import AS_OF, CAMPAIGN_COUNT, CAMPAIGN_SEARCH
 from rosterflow.sources.tables import read_tables
@@ -45,7 +45,8 @@ def email_totals(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -
 
 def credited_emails(spark: SparkSession, source: str) -> DataFrame:
     """Show the one email that stands for each recipient profile in each sent campaign."""
-    return read_mailing(spark, source).recipients().where("credited").select("campaign_id", "profile_id", "email")
+    recipients = Recipients(read_mailing(spark, source)).per_campaign()
+    return recipients.where("credited").select("campaign_id", "profile_id", "email")
 
 
 def mailed_emails(spark: SparkSession, source: str) -> DataFrame:

@@ -63,7 +63,8 @@ def rolling_active_members(spark: SparkSession, source: str) -> DataFrame:
         .agg(*(F.expr(f"sum(IF(age < {days}, members, 0)) AS active_{days}d") for days in TRAILING_DAYS))
     )
     calendar = tallies.selectExpr("explode(sequence(min(day), max(day))) AS login_day")
-    return attach_counts(calendar, active, "login_day").withColumn("stickiness", F.try_divide("active_1d", "active_28d"))
+    stickiness = F.try_divide("active_1d", "active_28d")
+    return attach_counts(calendar, active, "login_day").withColumn("stickiness", stickiness)
 
 
 def login_streaks(spark: SparkSession, source: str) -> DataFrame:

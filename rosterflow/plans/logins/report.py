@@ -16,7 +16,7 @@ from rosterflow.sources.tables import read_table, read_tables
 from rosterflow.storage.scratch import output_path
 
 LOGIN_CSV = CsvLayout(
-    {"date": "Date", "email": "Email", "logged_in": "Logged In"}, order=["login_time", "email", "logged_in"]
+    {"date": "Date", "email": "Email", "logged_in": "Logged In"}, order=["login_time", "email", "logged_in", "id"]
 )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.labels import login_succeeded
 from rosterflow.functions.text import empty_if_null, fold
-from rosterflow.functions.times import EPOCH, seconds_between, time_literal
+from rosterflow.functions.times import time_slot
 from rosterflow.operators.graphs import star_edges, with_components
 from rosterflow.operators.joins import SideTable, lookup
 from rosterflow.operators.running import OrderedGroups, number_sessions
@@ -20,12 +20,15 @@ from rosterflow.sources.tables import read_table, read_tables
 from rosterflow.storage.scratch import materialize
 
 
-def failed_login_bursts(spark: SparkSession, source: str, *, gap_seconds: int = 300, min_failures: int = 5) -> DataFrame:
+def failed_login_bursts(
+    spark: SparkSession, source: str, *, gap_seconds: int = 300, min_failures: int = 5
+) -> DataFrame:
     """Find runs of failures against one login name in which each follows the last within a few minutes."""
     failed = failures(read_table(spark, source, "login_log")).where("login_time IS NOT NULL")
     named = failed.select("id", empty_if_null(fold("user_login")).alias("login_name"), "login_time", "ip")
+    in_order = OrderedGroups.of(named, ["login_name"], ["login_time", "id"])
     return (
-        number_sessions(named, ["login_name"], "login_time", "login_time", "id", timedelta(seconds=gap_seconds))
+        number_sessions(in_order, "login_time", timedelta(seconds=gap_seconds))
         .groupBy("login_name", "session_no")
         .agg(
             F.expr("min(login_time) AS started_at"),
@@ -73,7 +76,7 @@ def success_after_failures(
 
 def _near_failures(logins: DataFrame, failed: DataFrame, seconds: int, min_failures: int) -> DataFrame:
     """Leave out the logins, nearly all of them, whose time slot and the one before have too few failures."""
-    slot = F.floor(seconds_between(time_literal(EPOCH), "login_time") / seconds)
+    slot = time_slot("login_time", timedelta(seconds=seconds))
     busy = SideTable.of(
         failed.select("ip", F.explode(F.array(slot, slot + 1)).alias("slot"))
         .groupBy("ip", "slot")
@@ -87,10 +90,14 @@ def failed_name_matches(spark: SparkSession, source: str) -> DataFrame:
     """Trace names typed in failed logins to the accounts they equal or, failing that, are one slip away from."""
     login_log, users = read_tables(spark, source, "login_log", "users")
     typed = materialize(
-        failures(login_log).groupBy(fold("user_login").alias("text")).agg(F.count("*").alias("failures")).where("text != ''")
+        failures(login_log)
+        .groupBy(fold("user_login").alias("text"))
+        .agg(F.count("*").alias("failures"))
+        .where("text != ''")
     )
     own_names = F.array_distinct(F.array(fold("user_login"), fold("user_email")))
-    names = materialize(users.select(F.col("id").alias("user_id"), F.explode(own_names).alias("text")).where("text != ''"))
+    names = users.select(F.col("id").alias("user_id"), F.explode(own_names).alias("text"))
+    names = materialize(names.where("text != ''"))
 
     exact = typed.join(names, "text").withColumn("distance", F.lit(0))
     unknown = materialize(typed.join(names.select("text").distinct(), "text", "left_anti"))
@@ -110,7 +117,8 @@ def shared_address_groups(spark: SparkSession, source: str, *, max_members_per_a
     An address with more members than the limit is taken to be a public proxy, and links nobody.
     """
     login_log, users = read_tables(spark, source, "login_log", "users")
-    used = materialize(of_accounts(dated_successes(login_log).where("ip != ''").select("user_id", "ip").distinct(), users))
+    addresses = dated_successes(login_log).where("ip != ''").select("user_id", "ip").distinct()
+    used = materialize(of_accounts(addresses, users))
     edges = star_edges(used, "ip", "user_id", max_size=max_members_per_address)
     members = materialize(with_components(used.select("user_id").distinct(), "user_id", edges))
     groups = members.groupBy("component").agg(F.expr("min(user_id) AS group_id"), F.expr("count(*) AS group_size"))
@@ -127,7 +135,8 @@ def approx_heavy_failure_sources(spark: SparkSession, source: str, *, min_share:
         empty_if_null(fold("user_login")).alias("name"), empty_if_null("ip").alias("ip")
     )
     names, ips = sources.freqItems(["name", "ip"], support=min_share / 2).first()
-    is_candidate = F.when(F.col("source_kind") == "name", F.col("source").isin(names)).otherwise(F.col("source").isin(ips))
+    is_name = F.col("source_kind") == "name"
+    is_candidate = F.when(is_name, F.col("source").isin(names)).otherwise(F.col("source").isin(ips))
     return (
         sources.unpivot([], ["name", "ip"], "source_kind", "source")
         .where(is_candidate & (F.col("source") != ""))

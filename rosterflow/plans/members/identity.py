@@ -21,7 +21,8 @@ ACCOUNTS_PER_BLOCK = 500
 
 def _accounts(spark: SparkSession, source: str) -> DataFrame:
     users = read_table(spark, source, "users")
-    return users.select(F.col("id").alias("user_id"), comparable_email("user_email").alias("email")).where("email IS NOT NULL")
+    accounts = users.select(F.col("id").alias("user_id"), comparable_email("user_email").alias("email"))
+    return accounts.where("email IS NOT NULL")
 
 
 def _listings(spark: SparkSession, source: str) -> DataFrame:
@@ -38,7 +39,8 @@ def duplicate_accounts(spark: SparkSession, source: str) -> DataFrame:
     accounts = _accounts(spark, source)
     emails = materialize(accounts.groupBy("email").agg(F.count("*").alias("accounts")))
     slips = one_edit_pairs(emails.selectExpr("email AS text")).withColumn("distance", F.lit(1))
-    matches = slips.unionByName(emails.where("accounts > 1").selectExpr("email AS text_a", "email AS text_b", "0 AS distance"))
+    shared = emails.where("accounts > 1").selectExpr("email AS text_a", "email AS text_b", "0 AS distance")
+    matches = slips.unionByName(shared)
     blocks = materialize(
         lookup(accounts, emails, "email")
         .groupBy("email", F.expr(f"pmod(xxhash64(user_id), ceil(accounts / {ACCOUNTS_PER_BLOCK})) AS block"))
@@ -61,7 +63,7 @@ def duplicate_account_groups(spark: SparkSession, source: str) -> DataFrame:
     slips = one_edit_pairs(materialize(accounts.selectExpr("email AS text").distinct()))
     grouped = materialize(with_components(accounts, "email", slips.selectExpr("text_a AS a", "text_b AS b")))
     groups = grouped.groupBy("component").agg(F.expr("min(user_id) AS group_id"), F.expr("count(*) AS group_size"))
-    return lookup(grouped, groups.where("group_size > 1"), "component").select("user_id", "email", "group_id", "group_size")
+    return lookup(grouped, groups.where("group_size > 1"), "component").drop("component")
 
 
 def mailing_list_gaps(spark: SparkSession, source: str) -> DataFrame:
@@ -83,7 +85,8 @@ def mailing_list_gaps(spark: SparkSession, source: str) -> DataFrame:
 
 def identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     """Group the emails of one person through shared mailing profiles, across any number of address changes."""
-    listed = materialize(_listings(spark, source).select("email", null_if_empty("profile_id").alias("profile_id")).distinct())
+    listings = _listings(spark, source).select("email", null_if_empty("profile_id").alias("profile_id"))
+    listed = materialize(listings.distinct())
     profiles = listed.where("profile_id IS NOT NULL")
     accounts = (
         _accounts(spark, source)

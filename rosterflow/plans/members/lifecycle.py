@@ -28,7 +28,9 @@ def member_funnel(spark: SparkSession, source: str) -> DataFrame:
         "unlocked": redemptions(user_points).select("user_id", epoch_time("transaction_date").alias("time")),
     }
     members = users.where("user_registered IS NOT NULL").select(
-        F.col("id").alias("user_id"), month_start("user_registered").alias("cohort"), F.col("user_registered").alias("reached_at")
+        F.col("id").alias("user_id"),
+        month_start("user_registered").alias("cohort"),
+        F.col("user_registered").alias("reached_at"),
     )
     funnel = members.groupBy("cohort").agg(F.count("*").alias("registered"))
     for stage, moments in stages.items():

@@ -1,7 +1,8 @@
 -- uses: subscription_terms, member_logins
 WITH a AS (
     SELECT u.id, user_registered,
-           (SELECT min(started_at) FROM subscription_terms WHERE user_id = u.id AND started_at >= user_registered) AS began
+           (SELECT min(started_at) FROM subscription_terms
+            WHERE user_id = u.id AND started_at >= user_registered) AS began
     FROM users u WHERE user_registered IS NOT NULL
 ), b AS (
     SELECT *, (SELECT min(login_time) FROM member_logins WHERE user_id = a.id AND login_time >= began) AS came FROM a

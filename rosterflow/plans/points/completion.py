@@ -45,7 +45,11 @@ def complete_members(user_points: DataFrame, point_rules: DataFrame, excluded_id
 
 
 def live_product_lines(
-    posts: DataFrame, post_meta: DataFrame, order_items: DataFrame, order_item_meta: DataFrame, product_ids: Sequence[str]
+    posts: DataFrame,
+    post_meta: DataFrame,
+    order_items: DataFrame,
+    order_item_meta: DataFrame,
+    product_ids: Sequence[str],
 ) -> DataFrame:
     """One row per live subscription, owner attribute and line with one of the products; repeats multiply."""
     lines = product_lines(order_items, order_item_meta).where(F.col("product_id").isin(*map(str, product_ids)))
@@ -64,10 +68,13 @@ def completion_report(
     users, user_points, point_rules = read_tables(spark, source, "users", "user_points", "point_rules")
     shop_tables = read_tables(spark, source, "posts", "post_meta", "order_items", "order_item_meta")
     complete = complete_members(user_points, point_rules, excluded_ids).join(account_emails(users), "user_id")
-    return export_report(lookup(live_product_lines(*shop_tables, product_ids), complete, "user_id"), COMPLETION_CSV, output)
+    lines = lookup(live_product_lines(*shop_tables, product_ids), complete, "user_id")
+    return export_report(lines, COMPLETION_CSV, output)
 
 
-def unlock_progress(spark: SparkSession, source: str, *, excluded_ids: Sequence[int] = EXCLUDED_MODULE_IDS) -> DataFrame:
+def unlock_progress(
+    spark: SparkSession, source: str, *, excluded_ids: Sequence[int] = EXCLUDED_MODULE_IDS
+) -> DataFrame:
     """Show which required modules each member lacks, and where counting alone misjudges them."""
     users, user_points, point_rules = read_tables(spark, source, "users", "user_points", "point_rules")
     required = required_modules(point_rules, excluded_ids)
@@ -83,6 +90,7 @@ def unlock_progress(spark: SparkSession, source: str, *, excluded_ids: Sequence[
     return (
         of_accounts(per_member, users)
         .withColumn("needed", required.selectExpr("sort_array(collect_list(module_id))").scalar())
-        .selectExpr("user_id", "unlocked", "bigint(size(needed)) AS required", "array_except(needed, held) AS missing_modules")
+        .withColumn("missing_modules", F.array_except("needed", "held"))
+        .selectExpr("user_id", "unlocked", "bigint(size(needed)) AS required", "missing_modules")
         .selectExpr("*", "unlocked = required AS complete_by_count", "size(missing_modules) = 0 AS complete_by_modules")
     )

@@ -17,7 +17,7 @@ from rosterflow.storage.scratch import output_path, scratch_scope
 
 LEDGER_CSV = CsvLayout(
     {"date": "Date", "email": "Email", "points": "Points", "status": "Status"},
-    order=["transaction_date", "email", "points", "status"],
+    order=["transaction_date", "email", "points", "status", "id"],
 )
 _TIES = ["email", "points", "status", "id"]
 

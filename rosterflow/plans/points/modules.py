@@ -34,7 +34,8 @@ def unlock_steps(unlocks: DataFrame) -> DataFrame:
     return (
         with_previous(unlocks, ["user_id"], ["unlocked_at", "module_id"])
         .where("previous IS NOT NULL")
-        .selectExpr("previous.module_id AS from_module", "module_id AS to_module", "unlocked_at - previous.unlocked_at AS seconds")
+        .withColumn("seconds", F.expr("unlocked_at - previous.unlocked_at"))
+        .selectExpr("previous.module_id AS from_module", "module_id AS to_module", "seconds")
     )
 
 

@@ -1,4 +1,4 @@
-"""Broken links, which make rows vanish from the reports, and repeated attributes, which multiply them."""
+"""What distorts the reports: broken links, repeated attributes, and rows that are stored twice or late."""
 
 from __future__ import annotations
 
@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.text import parse_id
+from rosterflow.functions.times import epoch_time
 from rosterflow.operators.joins import SideTable, attach_counts
+from rosterflow.operators.running import OrderedGroups
 from rosterflow.plans.subscriptions.posts import OWNER_KEY
 from rosterflow.sinks.tables import publish_table
-from rosterflow.sources.tables import primary_key, read_table
+from rosterflow.sources.tables import primary_key, read_table, read_tables
 
 
 class Link(NamedTuple):
@@ -49,10 +51,11 @@ def _linking_rows(spark: SparkSession, source: str, link: Link) -> DataFrame:
     rows = read_table(spark, source, link.table).withColumn("row_key", F.col(primary_key(link.table)))
     if link.is_attribute:
         rows = rows.where(F.col("meta_key") == link.field).withColumn("target_id", parse_id("meta_value"))
-        return rows.selectExpr("row_key", "meta_value AS value", "target_id", "coalesce(meta_value, '') = '' OR target_id <=> 0 AS unset")
-    return rows.selectExpr(
-        "row_key", f"string({link.field}) AS value", f"{link.field} AS target_id", f"coalesce({link.field}, 0) = 0 AS unset"
-    )
+        value, unset = "meta_value", "coalesce(meta_value, '') = '' OR target_id <=> 0"
+    else:
+        rows = rows.withColumn("target_id", F.col(link.field))
+        value, unset = "string(target_id)", "coalesce(target_id, 0) = 0"
+    return rows.selectExpr("row_key", f"{value} AS value", "target_id", f"{unset} AS unset")
 
 
 def orphan_audit(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -65,7 +68,8 @@ def orphan_audit(spark: SparkSession, source: str, output: str | None = None) ->
         broken.append(
             rows.where("NOT unset")
             .join(targets, "target_id", "left_anti")
-            .selectExpr(f"'{link.name}' AS link", "row_key", "value", "IF(target_id IS NULL, 'malformed', 'orphaned') AS reason")
+            .withColumn("reason", F.expr("IF(target_id IS NULL, 'malformed', 'orphaned')"))
+            .select(F.lit(link.name).alias("link"), "row_key", "value", "reason")
         )
     findings = (
         publish_table(reduce(DataFrame.unionByName, broken), output)
@@ -83,7 +87,7 @@ def repeated_meta_audit(spark: SparkSession, source: str) -> DataFrame:
     """
     key = ["table_name", "entity_id", "meta_key"]
     tables = (
-        read_table(spark, source, table).selectExpr(f"'{table}' AS table_name", f"{entity} AS entity_id", "meta_key", "meta_id", "meta_value")
+        read_table(spark, source, table).withColumnRenamed(entity, "entity_id").withColumn("table_name", F.lit(table))
         for table, entity in META_ENTITIES.items()
     )
     attributes = reduce(DataFrame.unionByName, tables).where("meta_key IS NOT NULL")
@@ -100,3 +104,34 @@ def repeated_meta_audit(spark: SparkSession, source: str) -> DataFrame:
             F.expr("min_by(meta_value, meta_id) AS kept_value"),
         )
     )
+
+
+def double_entry_audit(spark: SparkSession, source: str) -> DataFrame:
+    """List the login attempts and points transactions that are stored more than once under different IDs."""
+
+    def doubles(table: str) -> DataFrame:
+        rows = read_table(spark, source, table)
+        return (
+            rows.groupBy(*rows.drop("id").columns)
+            .agg(F.expr("min(id) AS first_id"), F.expr("max(id) AS last_id"), F.expr("count(*) AS copies"))
+            .where("copies > 1")
+            .select(F.lit(table).alias("table_name"), "first_id", "last_id", "copies")
+        )
+
+    return doubles("login_log").unionByName(doubles("user_points"))
+
+
+def late_arrival_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Count dated log rows by how many days they lag the newest row stored before them.
+
+    This tells how far back an export that goes by date has to be repeated.
+    """
+    login_log, user_points = read_tables(spark, source, "login_log", "user_points")
+    attempts = login_log.selectExpr("'login_log' AS table_name", "id", "login_time AS time")
+    transactions = user_points.where("transaction_date > 0").select(
+        F.lit("user_points").alias("table_name"), "id", epoch_time("transaction_date").alias("time")
+    )
+    dated = attempts.unionByName(transactions).where("time IS NOT NULL")
+    arrivals = OrderedGroups.of(dated, ["table_name"], ["id"]).preceding(maxima={"newest": F.col("time")}).rows
+    days_late = F.expr("greatest(datediff(newest, time), 0) AS days_late")
+    return arrivals.groupBy("table_name", days_late).agg(F.count("*").alias("row_count"))

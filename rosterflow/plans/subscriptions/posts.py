@@ -17,6 +17,8 @@ CANCELLED = "wc-cancelled"
 OWNER_KEY = "_customer_user"
 PERIOD_KEY = "_billing_period"
 PREDECESSOR_KEY = "_subscription_resubscribe"
+RENEWAL_KEY = "_subscription_renewal"
+ORDER_TOTAL_KEY = "_order_total"
 PRODUCT_KEY = "_product_id"
 LINE_TOTAL_KEY = "_line_total"
 
@@ -52,5 +54,5 @@ def with_paid(subscriptions: DataFrame, posts: DataFrame) -> DataFrame:
 
 def product_lines(order_items: DataFrame, order_item_meta: DataFrame) -> DataFrame:
     """`post_id` and `product_id` for every filled product attribute of every line, repeats included."""
-    products = attribute_rows(order_item_meta, "order_item_id", PRODUCT_KEY, "product_id").where("product_id IS NOT NULL")
+    products = attribute_rows(order_item_meta, "order_item_id", PRODUCT_KEY, "product_id").dropna(subset="product_id")
     return order_items.join(products, "order_item_id").selectExpr("order_id AS post_id", "order_item_id", "product_id")

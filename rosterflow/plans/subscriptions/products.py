@@ -1,23 +1,27 @@
-"""What is subscribed to and what is sold, by product."""
+"""What is subscribed to, and what products and subscriptions bring in."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.functions.text import first_nonblank, parse_amount
+from rosterflow.functions.text import first_nonblank, parse_amount, parse_id
 from rosterflow.functions.times import month_start
 from rosterflow.operators.attributes import shown_attributes
 from rosterflow.plans.accounts import of_accounts
 from rosterflow.plans.subscriptions.posts import (
     LINE_TOTAL_KEY,
+    ORDER_TOTAL_KEY,
     PRODUCT_KEY,
+    RENEWAL_KEY,
+    all_subscriptions,
     completed_orders,
     live_subscriptions,
     owner_rows,
     product_lines,
 )
 from rosterflow.sources.tables import read_tables
+from rosterflow.storage.scratch import materialize
 
 
 def live_product_mix(spark: SparkSession, source: str) -> DataFrame:
@@ -49,14 +53,43 @@ def product_revenue_monthly(spark: SparkSession, source: str) -> DataFrame:
     attributes = shown_attributes(order_item_meta, "order_item_id", {PRODUCT_KEY: "product", LINE_TOTAL_KEY: "total"})
     return (
         order_items.where("order_item_type = 'line_item'")
-        .join(orders.select(F.col("post_id").alias("order_id"), month_start("post_date").alias("month_start")), "order_id")
+        .join(orders.selectExpr("post_id AS order_id", "post_date"), "order_id")
+        .withColumn("month_start", month_start("post_date"))
         .join(attributes, "order_item_id", "left")
         .withColumn("amount", parse_amount("total"))
         .groupBy("month_start", first_nonblank("product", F.lit("unknown")).alias("product_id"))
         .agg(
             F.expr("count(*) AS line_count"),
             F.expr("count(DISTINCT order_id) AS order_count"),
-            F.expr("CAST(coalesce(sum(amount), 0) AS decimal(28, 2)) AS revenue"),
-            F.expr("count_if(amount IS NULL) AS bad_totals"),
+            *_revenue_totals(),
         )
     )
+
+
+def subscription_revenue(spark: SparkSession, source: str) -> DataFrame:
+    """Sum each subscription's completed orders: the one it began with, and those that renewed it."""
+    posts, post_meta = read_tables(spark, source, "posts", "post_meta")
+    attributes = shown_attributes(post_meta, "post_id", {RENEWAL_KEY: "renews", ORDER_TOTAL_KEY: "amount"})
+    orders = materialize(
+        completed_orders(posts)
+        .join(attributes, "post_id", "left")
+        .withColumns({"renews": parse_id("renews"), "amount": parse_amount("amount")})
+        .selectExpr("post_id AS order_id", "post_date", "renews", "amount")
+    )
+    subscriptions = all_subscriptions(posts).selectExpr(
+        "post_id AS subscription_id", "IF(post_parent > 0, post_parent, NULL) AS first_order"
+    )
+    first_orders = subscriptions.join(orders, F.expr("order_id = first_order"))
+    renewals = subscriptions.join(orders, F.expr("renews = subscription_id AND NOT order_id <=> first_order"))
+    return (
+        first_orders.unionByName(renewals)
+        .groupBy("subscription_id")
+        .agg(F.expr("count(*) AS orders"), F.expr("max(post_date) AS last_paid_at"), *_revenue_totals())
+    )
+
+
+def _revenue_totals() -> list[Column]:
+    return [
+        F.expr("CAST(coalesce(sum(amount), 0) AS decimal(28, 2)) AS revenue"),
+        F.expr("count_if(amount IS NULL) AS bad_totals"),
+    ]

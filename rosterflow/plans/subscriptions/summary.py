@@ -33,7 +33,7 @@ SUBSCRIBER_CSV = CsvLayout(
         "payment_plan": "Payment Plan",
         "cancel_count": "Number of Cancels",
     },
-    order=["date", "email"],
+    order=["date", "email", "user_id"],
 )
 SUMMARY_TABLES = ("users", "user_meta", "posts", "post_meta")
 
@@ -45,7 +45,7 @@ def owned_subscriptions(posts: DataFrame, post_meta: DataFrame) -> DataFrame:
         .groupBy("post_id")
         .agg(F.expr("min(coalesce(period, '')) AS period"), F.expr("count(*) AS period_copies"))
     )
-    owned = begun_subscriptions(posts).join(owner_rows(post_meta), "post_id").join(periods, "post_id", "left")
+    owned = lookup(begun_subscriptions(posts).join(owner_rows(post_meta), "post_id"), periods, "post_id", "left")
     return with_paid(owned.fillna(1, ["period_copies"]), posts)
 
 

@@ -4,7 +4,8 @@ WITH base AS (
     SELECT 'fresh' AS version, * FROM subscription_combinations
     UNION ALL
     SELECT 'stored', c.* REPLACE (c.paid AND coalesce(parent.post_date < TIMESTAMP '2025-01-01', true) AS paid)
-    FROM subscription_combinations c JOIN posts p ON p.id = c.post_id LEFT JOIN posts parent ON parent.id = p.post_parent
+    FROM subscription_combinations c
+    JOIN posts p ON p.id = c.post_id LEFT JOIN posts parent ON parent.id = p.post_parent
     WHERE coalesce(c.post_date < TIMESTAMP '2025-01-01', true)
 )
 SELECT version, user_id, post_date::DATE AS date, email,

@@ -12,7 +12,7 @@ from rosterflow.functions.times import time_literal
 from rosterflow.operators.attributes import shown_attributes
 from rosterflow.operators.graphs import chain_roots
 from rosterflow.operators.joins import lookup, with_share
-from rosterflow.operators.running import number_sessions, with_previous
+from rosterflow.operators.running import OrderedGroups, number_sessions, with_previous
 from rosterflow.plans.subscriptions.posts import (
     CANCELLED,
     LIVE_STATUSES,
@@ -82,9 +82,8 @@ def current_subscription(spark: SparkSession, source: str) -> DataFrame:
             F.expr("count(*) AS term_count"),
             F.count_if(F.col("status") == CANCELLED).alias("cancel_count"),
         )
-        .select(
-            "user_id", "term.subscription_id", "term.status", "term.plan", "first_started_at", "term_count", "cancel_count"
-        )
+        .withColumns({name: F.col("term")[name] for name in ("subscription_id", "status", "plan")})
+        .select("user_id", "subscription_id", "status", "plan", "first_started_at", "term_count", "cancel_count")
     )
 
 
@@ -94,7 +93,7 @@ def membership_spells(spark: SparkSession, source: str) -> DataFrame:
         read_owned_terms(spark, source).select("user_id", "subscription_id", "started_at", "ended_at")
     ).withColumn("until", runs_until())
     return (
-        number_sessions(terms, ["user_id"], "started_at", "until", "subscription_id")
+        number_sessions(OrderedGroups.of(terms, ["user_id"], ["started_at", "subscription_id"]), "until")
         .groupBy("user_id", F.expr("int(session_no) AS spell_no"))
         .agg(
             F.expr("min(started_at) AS started_at"),

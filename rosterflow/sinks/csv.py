@@ -26,7 +26,10 @@ _NEEDS_QUOTES = ',"\r\n'
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The columns of an export with their titles, the columns that order it, and its line end."""
+    """The columns of an export with their titles, the columns that order it, and its line end.
+
+    End `order` with a unique column: the sort can then spread look-alike rows over tasks, however many there are.
+    """
 
     titles: Mapping[str, str]
     order: Sequence[str] = ()
@@ -59,14 +62,15 @@ def export_csv(rows: DataFrame, layout: CsvLayout, output: str) -> str:
     """Make `rows` the current export under `output`, and return the folder that holds it."""
     with VersionedFolder(rows.sparkSession, output).replacing() as folder:
         write_csv(rows, layout, folder)
-    log.info("exported %s", folder.path)
     return folder.path
 
 
 def export_report(rows: DataFrame, layout: CsvLayout, output: str | None) -> DataFrame:
     """Export a report and return its shown columns. It is computed once for the sort, the file and the caller."""
     report = materialize(rows.select(*dict.fromkeys([*layout.titles, *layout.order])))
-    export_csv(report, layout, output_path(rows.sparkSession, output))
+    folder = export_csv(report, layout, output_path(rows.sparkSession, output))
+    if log.isEnabledFor(logging.INFO):
+        log.info("exported %d rows to %s", report.count(), folder)
     return report.select(*layout.titles)
 
 

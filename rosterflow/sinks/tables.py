@@ -16,21 +16,32 @@ from rosterflow.storage.versions import Manifest, VersionedFolder
 # A boolean column of this name in an upsert removes the rows in which it is true.
 DELETED = "_deleted"
 
-# Upserts are folded into the table's main files after this many, which keeps reading cheap.
+# After this many upserts they are merged into one, which keeps reading cheap. The whole table is rewritten only
+# if they have grown to this share of its size, so that the cost of rewriting follows the size of the changes.
 MAX_PENDING_UPSERTS = 32
+REWRITE_SHARE = 0.25
 
 
 class StoredTable:
     """A table under `path`. An upsert writes only the changed rows; reading lays them over the rest by `key`.
 
+    Filters skip folders by `partition_by` and row groups by `sort_by`. Readers need only the path.
+
     A change may carry a `progress` number, such as a batch ID. It is committed with the rows, so a job that
     restarts can tell exactly what it has already applied.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ):
         self._spark = spark
         self._versions = VersionedFolder(spark, path)
-        self._key = list(key)
+        self._key, self._partition_by, self._sort_by = list(key), partition_by, sort_by
 
     def exists(self) -> bool:
         return self._versions.current() is not None
@@ -48,13 +59,12 @@ class StoredTable:
         schema, key = StructType.fromJson(manifest["schema"]), manifest["key"]
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows.join(only.for_join, only.rows.columns, "left_semi").select(*rows.columns) if only else rows
+            return lookup(rows, only.for_join, only.rows.columns, "left_semi") if only else rows
 
         rows = wanted(self._scan(manifest["folders"], schema))
         if not manifest["upserts"]:
             return rows
-        change_schema = StructType([*schema]).add(DELETED, "boolean").add("_upsert", "integer")
-        changes = wanted(self._scan(manifest["upserts"], change_schema))
+        changes = wanted(self._changes(manifest))
         latest = first_per_key(changes, key, [F.desc("_upsert")]).where(~F.col(DELETED))
         return lookup(rows, changes.select(*key), key, "left_anti").unionByName(latest.select(*schema.names))
 
@@ -62,56 +72,66 @@ class StoredTable:
         """The stored rows, or no rows of the given schema before the first write."""
         return self.read() if self.exists() else self._scan([], schema)
 
-    def replace(
-        self, rows: DataFrame, progress: int | None = None, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
-    ) -> None:
-        """Make `rows` the whole table. Filters later skip folders by `partition_by` and row groups by `sort_by`."""
-        layout = {"partition_by": list(partition_by), "sort_by": list(sort_by)}
-        self._rewrite(rows, self._empty(rows) | {"layout": layout, "progress": progress})
+    def replace(self, rows: DataFrame, progress: int | None = None) -> None:
+        """Make `rows` the whole table."""
+        self._rewrite(rows, self._new_manifest(rows.schema) | {"progress": progress})
 
     def upsert(self, rows: DataFrame, progress: int | None = None) -> None:
         """Insert `rows`, which are unique by key, or put them in place of the stored rows with their keys."""
-        manifest = self._versions.current() or self._empty(rows.drop(DELETED))
+        manifest = self._versions.current() or self._new_manifest(rows.drop(DELETED).schema)
         if not manifest["key"]:
             raise ValueError(f"{self._versions.path} has no key to upsert by")
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        changes = rows.select(
-            *(F.col(field.name).cast(field.dataType.simpleString()) for field in StructType.fromJson(manifest["schema"])),
-            deleted.alias(DELETED),
-            F.lit(len(manifest["upserts"])).alias("_upsert"),
-        )
-        manifest |= {"upserts": [*manifest["upserts"], self._write(changes)], "progress": progress}
+        changes = rows.withColumns({DELETED: deleted, "_upsert": F.lit(len(manifest["upserts"]))})
+        typed = (F.col(field.name).cast(field.dataType.simpleString()) for field in _change_schema(manifest))
+        manifest |= {"upserts": [*manifest["upserts"], self._write(changes.select(*typed))], "progress": progress}
         self._versions.commit(manifest)
         if len(manifest["upserts"]) >= MAX_PENDING_UPSERTS:
+            self._compact(manifest)
+
+    def _compact(self, manifest: Manifest) -> None:
+        if self._versions.size(manifest["upserts"]) >= REWRITE_SHARE * self._versions.size(manifest["folders"]):
             self._rewrite(self.read(), manifest)
+        else:
+            latest = first_per_key(self._changes(manifest), manifest["key"], [F.desc("_upsert")])
+            self._versions.commit(manifest | {"upserts": [self._write(latest.withColumn("_upsert", F.lit(0)))]})
 
     def _rewrite(self, rows: DataFrame, manifest: Manifest) -> None:
-        self._versions.commit(manifest | {"folders": [self._write(rows, **manifest["layout"])], "upserts": []})
+        self._versions.commit(manifest | {"folders": [self._write(rows, self._partition_by)], "upserts": []})
 
-    def _empty(self, like: DataFrame) -> Manifest:
-        return {"schema": like.schema.jsonValue(), "key": self._key, "layout": {}, "folders": [], "upserts": []}
+    def _new_manifest(self, schema: StructType) -> Manifest:
+        return {"schema": schema.jsonValue(), "key": self._key, "folders": [], "upserts": []}
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> str:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         if partition_by:
             # One file per partition value, but several for a value that is too large for one task.
             rows = rows.hint("rebalance", *partition_by)
-        if sort_by:
-            rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*partition_by, *self._sort_by)
         with self._versions.staging() as folder:
             rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
         return folder.name
 
+    def _changes(self, manifest: Manifest) -> DataFrame:
+        return self._scan(manifest["upserts"], _change_schema(manifest))
+
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
-            return self._spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self._spark.range(0).where("false").select(*nulls)
         paths = [f"{self._versions.path}/{folder}" for folder in folders]
         return self._spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
 
+def _change_schema(manifest: Manifest) -> StructType:
+    return StructType.fromJson(manifest["schema"]).add(DELETED, "boolean").add("_upsert", "integer")
+
+
 def publish_table(
     rows: DataFrame, output: str | None, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
 ) -> DataFrame:
     """Create the table at `output` or replace its contents, and return it as read back."""
-    table = StoredTable(rows.sparkSession, output_path(rows.sparkSession, output))
-    table.replace(rows, partition_by=partition_by, sort_by=sort_by)
+    spark = rows.sparkSession
+    table = StoredTable(spark, output_path(spark, output), partition_by=partition_by, sort_by=sort_by)
+    table.replace(rows)
     return table.read()

@@ -47,7 +47,7 @@ class Workbook:
         if not shape.rows:
             raise InputError(f"there are no rows to publish to the tab {tab}")
         padded = fit_columns(records, shape.columns).select("row_no", batch_no.alias("batch_no"), "cells")
-        table.replace(padded, partition_by=["batch_no"], sort_by=["row_no"])
+        table.replace(padded)
         log.info("published %d rows of %d columns to the tab %s", *shape, tab)
         return shape
 
@@ -59,7 +59,7 @@ class Workbook:
     def _table(self, tab: str) -> StoredTable:
         if not _TAB_NAME.fullmatch(tab):
             raise ValueError(f"{tab!r} cannot name a tab")
-        return StoredTable(self._spark, f"{self._target}/{tab}")
+        return StoredTable(self._spark, f"{self._target}/{tab}", partition_by=["batch_no"], sort_by=["row_no"])
 
 
 def measure(records: DataFrame) -> TabShape:

@@ -10,7 +10,10 @@ from rosterflow.operators.ranking import first_per_key
 from rosterflow.sources.pages import entries, numbered_entries, pages_of, parse_pages
 from rosterflow.storage.scratch import materialize
 
-_CAMPAIGN_LIST = "array<struct<id:string,attributes:struct<name:string,status:string,send_time:string,created_at:string>>>"
+_CAMPAIGN_LIST = """array<struct<
+    id:string,
+    attributes:struct<name:string,status:string,send_time:string,created_at:string>
+>>"""
 _CAMPAIGN_DETAIL = """struct<
     attributes:struct<send_time:string,audiences:struct<included:array<string>>>,
     relationships:struct<`campaign-messages`:struct<data:array<struct<id:string>>>>

@@ -7,14 +7,15 @@ New data goes to a new folder, and a small manifest, written last, makes it curr
     output/v00000002-<random>/...
 
 A run that stops before the manifest changes nothing for readers. No data is renamed, so this is as cheap and
-safe on an object store as on HDFS. Earlier versions stay, for running readers and for rollback; expiring them
-is left to the storage's retention rules. Each output takes one writer at a time.
+safe on an object store as on HDFS. Earlier versions stay, for running readers and for rollback; `superseded`
+lists them for whoever manages the storage. Each output takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -25,6 +26,8 @@ from rosterflow.storage.files import Location, OwnFolder
 
 Manifest = dict[str, Any]
 
+_VERSION_FOLDER = re.compile(r"v(\d{8})-[0-9a-f]{16}")
+
 
 class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
@@ -33,7 +36,8 @@ class VersionedFolder:
         self.path = self._root.path
 
     def _latest_number(self) -> int:
-        return max((int(name.removesuffix(".json")) for name in self._manifests.names() if name[0].isdigit()), default=0)
+        name = self._manifests.last_name("[0-9]*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def current(self) -> Manifest | None:
         """The manifest of the current version, if there is one."""
@@ -68,3 +72,12 @@ class VersionedFolder:
 
     def current_folder(self) -> str:
         return f"{self.path}/{self.require_current()['folder']}"
+
+    def size(self, folders: Iterable[str]) -> int:
+        return sum((self._root / folder).size() for folder in folders)
+
+    def superseded(self) -> list[str]:
+        """The data folders that neither the current version nor a write under way needs."""
+        latest, in_use = self._latest_number(), json.dumps(self.current())
+        folders = filter(None, map(_VERSION_FOLDER.fullmatch, self._root.names()))
+        return [f"{self.path}/{name[0]}" for name in folders if int(name[1]) <= latest and name[0] not in in_use]

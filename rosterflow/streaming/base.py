@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -24,12 +23,13 @@ class LiveTable:
     follows: ClassVar[str]
     columns: ClassVar[str]
     key: ClassVar[Sequence[str]]
+    sort_by: ClassVar[Sequence[str]] = ()
 
     def __init__(self, spark: SparkSession, source: str, output: str):
         self.spark = spark
         self.source = source
         self.output = output
-        self.table = StoredTable(spark, f"{output}/table", self.key)
+        self.table = StoredTable(spark, f"{output}/table", self.key, sort_by=self.sort_by)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream
@@ -66,18 +66,3 @@ class LiveTable:
         path = scratch_path(self.spark, "batch")
         batch.write.parquet(path)
         return self.spark.read.schema(batch.schema).parquet(path)
-
-
-def count_distinct_so_far(stream: DataFrame, keys: Sequence[str], counted: Mapping[str, Column]) -> DataFrame:
-    """Exact running counts of the distinct non-null values of several columns, which streams lack.
-
-    Each value is a state entry of its own, so a key with many values spreads over all tasks.
-    """
-    facts = F.array(*(F.struct(F.lit(index).alias("measure"), value.cast("string").alias("value")) for index, value in enumerate(counted.values())))
-    return (
-        stream.select(*keys, F.inline(facts))
-        .where("value IS NOT NULL")
-        .dropDuplicates()
-        .groupBy(*keys)
-        .agg(*(F.count_if(F.col("measure") == index).alias(name) for index, name in enumerate(counted)))
-    )

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.text import null_if_empty
-from rosterflow.functions.times import calendar_date
+from rosterflow.functions.times import calendar_date, time_slot
+from rosterflow.operators.distinct import count_distinct_so_far
+from rosterflow.operators.intervals import time_span
 from rosterflow.operators.joins import SideTable, lookup
-from rosterflow.operators.running import number_sessions
+from rosterflow.operators.running import OrderedGroups, number_sessions
 from rosterflow.plans.email.attribution import uses_fallback
-from rosterflow.plans.email.audiences import Mailing
+from rosterflow.plans.email.audiences import Mailing, Recipients
 from rosterflow.plans.email.engagement import latest_catalog, sum_per_email, zero_fill
 from rosterflow.plans.email.events import each_once, kind_counts, metric_ids, opens_and_clicks
 from rosterflow.plans.email.loading import quarantine_path
@@ -21,7 +23,7 @@ from rosterflow.sinks.tables import DELETED, StoredTable
 from rosterflow.sources.feeds import pulled_events
 from rosterflow.sources.tables import read_table
 from rosterflow.storage.scratch import materialize
-from rosterflow.streaming.base import LiveTable, count_distinct_so_far
+from rosterflow.streaming.base import LiveTable
 
 
 class EventIngest(LiveTable):
@@ -44,7 +46,8 @@ class EventIngest(LiveTable):
         if not self.table.exists():
             return pull.events
         events = materialize(pull.events)
-        stored = self.table.read(only=SideTable.of(events.select("event_id"))).selectExpr("event_id", "arrival AS stored")
+        known = self.table.read(only=SideTable.of(events.select("event_id")))
+        stored = known.selectExpr("event_id", "arrival AS stored")
         return events.join(stored, "event_id", "left").where("stored IS NULL OR arrival < stored").drop("stored")
 
 
@@ -71,6 +74,7 @@ class ReadingSessions(LiveTable):
     follows = "email_events"
     columns = "profile_id string, started_at timestamp_ntz, ended_at timestamp_ntz, opens bigint, clicks bigint"
     key = ("profile_id", "started_at", "ended_at")
+    sort_by = ("ended_at",)
 
     def __init__(self, spark: SparkSession, source: str, output: str, *, gap_minutes: int = 30):
         super().__init__(spark, source, output)
@@ -82,34 +86,37 @@ class ReadingSessions(LiveTable):
 
     def changes(self, batch: DataFrame) -> DataFrame:
         events = self.settle(batch)
-        moments = events.groupBy("profile_id", "ts").agg(*kind_counts("opens", "clicks"))
-        pieces = materialize(
-            moments.selectExpr("profile_id", "ts AS started_at", "ts AS ended_at", "opens", "clicks", "false AS stored")
-            .unionByName(self._sessions_near(events).withColumn("stored", F.lit(True)))
+        # Events in one slot as long as the gap share a session, so a reader has few pieces however many events.
+        fresh = (
+            events.groupBy("profile_id", time_slot("ts", self._gap).alias("slot"))
+            .agg(F.expr("min(ts) AS started_at"), F.expr("max(ts) AS ended_at"), *kind_counts("opens", "clicks"))
+            .selectExpr(*self.key, "opens", "clicks", "false AS stored")
         )
-        merged = materialize(
-            number_sessions(pieces, ["profile_id"], "started_at", "ended_at", "stored", self._gap)
-            .groupBy("profile_id", "session_no")
-            .agg(
-                F.expr("min(started_at) AS started_at"),
-                F.expr("max(ended_at) AS ended_at"),
-                F.expr("sum(opens) AS opens"),
-                F.expr("sum(clicks) AS clicks"),
-                F.expr("bool_and(stored) AS stored"),
-            )
-            .drop("session_no")
+        pieces = fresh.unionByName(self._sessions_near(events).withColumn("stored", F.lit(True)))
+        in_order = OrderedGroups.unsliced(pieces, ["profile_id"], ["started_at", "stored"])
+        numbered = materialize(number_sessions(in_order, "ended_at", self._gap).drop("previous_end"))
+        merged = numbered.groupBy("profile_id", "session_no").agg(
+            F.expr("min(started_at) AS started_at"),
+            F.expr("max(ended_at) AS ended_at"),
+            F.expr("sum(opens) AS opens"),
+            F.expr("sum(clicks) AS clicks"),
+            F.expr("bool_and(stored) AS stored"),
         )
-        superseded = pieces.where("stored").join(merged, list(self.key), "left_anti").withColumn(DELETED, F.lit(True))
-        return merged.where("NOT stored").withColumn(DELETED, F.lit(False)).unionByName(superseded).drop("stored")
+        superseded = numbered.where("stored").join(merged, list(self.key), "left_anti")
+        changes = merged.where("NOT stored").unionByName(superseded)
+        return changes.drop("session_no").withColumnRenamed("stored", DELETED)
 
     def _sessions_near(self, events: DataFrame) -> DataFrame:
         if not self.table.exists():
             return self.read()
         gap = F.lit(self._gap)
-        spans = SideTable.of(events.groupBy("profile_id").agg((F.min("ts") - gap).alias("first"), (F.max("ts") + gap).alias("last")))
+        reach = [(F.min("ts") - gap).alias("earliest"), (F.max("ts") + gap).alias("latest")]
+        spans = SideTable.of(events.groupBy("profile_id").agg(*reach))
+        earliest, latest = time_span(spans.rows, "earliest", "latest")
         stored = self.table.read(only=spans.derive(spans.rows.select("profile_id")))
-        near = lookup(stored, spans.for_join, "profile_id").where("ended_at >= first AND started_at <= last")
-        return near.drop("first", "last")
+        in_span = stored.where((F.col("ended_at") >= earliest) & (F.col("started_at") <= latest))
+        near = lookup(in_span, spans.for_join, "profile_id").where("ended_at >= earliest AND started_at <= latest")
+        return near.drop("earliest", "latest")
 
 
 class LiveCampaignEngagement(LiveTable):
@@ -135,7 +142,9 @@ class LiveCampaignEngagement(LiveTable):
     ):
         super().__init__(spark, source, output)
         self._catalog = latest_catalog(read_table(spark, source, "catalog_pages"), count, search, as_of)
-        self._mailing = Mailing(self._catalog.campaigns, read_table(spark, source, "feed_pages"))
+        mailing = Mailing(self._catalog.campaigns, read_table(spark, source, "feed_pages"))
+        self._recipients = Recipients(mailing)
+        self._emails = materialize(mailing.emails().select("email"))
         self._tallies = StoredTable(spark, f"{output}/tallies", ["campaign_id", "kind", "profile_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -150,7 +159,7 @@ class LiveCampaignEngagement(LiveTable):
 
     def read(self) -> DataFrame:
         """Before the first event, the report is every recipient with zeros."""
-        return self.table.read() if self.table.exists() else zero_fill(self._mailing.emails(), super().read())
+        return self.table.read() if self.table.exists() else zero_fill(self._emails, super().read())
 
     def _report(self, tallies: DataFrame) -> DataFrame:
         totals = tallies.groupBy("campaign_id", "kind").agg(
@@ -160,6 +169,7 @@ class LiveCampaignEngagement(LiveTable):
             tallies.join(self._catalog.campaigns.derive(totals, growth=2).for_join, ["campaign_id", "kind"])
             .withColumn("events", F.when(uses_fallback(), F.col("in_window")).otherwise(F.col("matched")))
             .where("events > 0")
-            .selectExpr("campaign_id", "profile_id", "IF(kind = 'opened', events, 0) AS opened", "IF(kind = 'clicked', events, 0) AS clicked")
+            .withColumns({kind: F.expr(f"IF(kind = '{kind}', events, 0)") for kind in ("opened", "clicked")})
+            .select("campaign_id", "profile_id", "opened", "clicked")
         )
-        return zero_fill(self._mailing.emails(), sum_per_email(self._mailing.credit(per_profile)))
+        return zero_fill(self._emails, sum_per_email(self._recipients.credit(per_profile)))

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from rosterflow.operators.distinct import count_distinct_so_far
 from rosterflow.plans.logins.attempts import failures
 from rosterflow.plans.logins.report import labelled_attempts
 from rosterflow.settings import LOGINS_SINCE
 from rosterflow.sources.tables import read_table
 from rosterflow.storage.files import Location
-from rosterflow.streaming.base import LiveTable, count_distinct_so_far
+from rosterflow.streaming.base import LiveTable
 
 
 class LiveLoginReport(LiveTable):
@@ -47,7 +48,14 @@ class FailedLoginAlerts(LiveTable):
     key = ("ip", "window_start")
 
     def __init__(
-        self, spark: SparkSession, source: str, output: str, *, min_failures: int = 10, minutes: int = 10, slide_minutes: int = 5
+        self,
+        spark: SparkSession,
+        source: str,
+        output: str,
+        *,
+        min_failures: int = 10,
+        minutes: int = 10,
+        slide_minutes: int = 5,
     ):
         super().__init__(spark, source, output)
         self._min_failures = min_failures

@@ -45,7 +45,9 @@ class CompletionMilestones(LiveTable):
     columns = "user_id bigint, completed_at timestamp_ntz, unlocked bigint"
     key = ("user_id",)
 
-    def __init__(self, spark: SparkSession, source: str, output: str, *, excluded_ids: Sequence[int] = EXCLUDED_MODULE_IDS):
+    def __init__(
+        self, spark: SparkSession, source: str, output: str, *, excluded_ids: Sequence[int] = EXCLUDED_MODULE_IDS
+    ):
         super().__init__(spark, source, output)
         self._excluded_ids = excluded_ids
         self._required = required_modules(read_table(spark, source, "point_rules"), excluded_ids).count()

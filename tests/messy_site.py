@@ -61,7 +61,22 @@ class _Dice(random.Random):
 
 def messy_tables(seed: int) -> dict[str, list]:
     dice = _Dice(seed)
-    return _accounts(dice) | _shop(dice) | _activity(dice) | _catalog(dice) | _feeds(dice) | _events(dice)
+    tables = _accounts(dice) | _shop(dice) | _activity(dice) | _catalog(dice) | _feeds(dice) | _events(dice)
+    _add_quiet_members(tables)
+    return tables
+
+
+def _add_quiet_members(tables: dict[str, list]) -> None:
+    """Old subscribers and recipients whose only activity lies on, just before or far beyond the idle limits."""
+    tables["posts"].append((9000, "shop_order", "wc-completed"))
+    for number, shift in enumerate([timedelta(0), timedelta(microseconds=-1), timedelta(days=90)], 9001):
+        now, email = datetime(2025, 7, 1) + shift, f"quiet.{number}@z.example"
+        tables["users"].append((number, email))
+        tables["posts"].append((number, "shop_subscription", "wc-active", "2024-01-01", 9000))
+        tables["post_meta"].append((number, number, "_customer_user", str(number)))
+        tables["login_log"].append((number, number, None, now - timedelta(days=60), 1))
+        tables["feed_pages"].append(page("list", "Q", [member(f"Q{number}", email)], number))
+        tables["email_events"].append((f"Q{number}", "mc", f"Q{number}", now - timedelta(days=90)))
 
 
 def _accounts(dice: _Dice) -> dict[str, list]:
@@ -90,6 +105,9 @@ def _shop(dice: _Dice) -> dict[str, list]:
     }
     attributes = [(dice.randrange(95, 300), key, values[key]()) for key in dice.choices(list(values), [5, 3, 3], k=900)]
     amounts = ["19.00", "19", "-19.5", "0.01", "19,00", " 19", "19.001", "19.", "1" * 13, "19\n", "", None]
+    for _ in range(60):
+        attributes.append((dice.randrange(40), "_order_total", dice.choice(amounts)))
+        attributes.append((dice.randrange(40), "_subscription_renewal", dice.id_text(dice.randrange(90, 130))))
     products = ["170209", "170209", "729842", "0170209", "170209 ", "7", "", None]
     fields = [("_product_id", product) for product in products] + [("_line_total", amount) for amount in amounts]
     return {
@@ -120,8 +138,8 @@ def _activity(dice: _Dice) -> dict[str, list]:
 
     unlock = "wlm_add_to_membership"
     return {
-        "login_log": numbered(*(attempt() for _ in range(900))),
-        "user_points": numbered(*(transaction() for _ in range(700))),
+        "login_log": numbered(*dice.with_copies([attempt() for _ in range(800)])),
+        "user_points": numbered(*dice.with_copies([transaction() for _ in range(700)])),
         "point_rules": [*((number, unlock, 10) for number in (1, 2, 5, 63, 64)), (3, unlock, None), (4, "other", 10)],
     }
 
@@ -130,7 +148,8 @@ def _catalog(dice: _Dice) -> dict[str, list]:
     def listed():
         campaign_id = dice.choice([None, "", *(f"C{number}" for number in range(24))])
         status = dice.choice(["Sent"] * 6 + ["sent", "Draft", None])
-        return campaign(campaign_id, dice.choice(CAMPAIGN_NAMES), dice.choice(SEND_TIMES), status, dice.choice(SEND_TIMES))
+        send_time, created_at = dice.choices(SEND_TIMES, k=2)
+        return campaign(campaign_id, dice.choice(CAMPAIGN_NAMES), send_time, status, created_at)
 
     def detail(number):
         audiences = dice.choices([*"AABBCCDEFG", "unknown", None], k=dice.randrange(4))
@@ -173,7 +192,7 @@ def _feeds(dice: _Dice) -> dict[str, list]:
         *(error_page("segment", "F", 404), error_page("list", "F", 404)),
         *(members("segment", "G", 0), error_page("segment", "G", 404, 1), error_page("segment", "G", 500, 2)),
         *(("segment", "A", 3, 200, None), ("segment", "A", 4, 200, "[]"), page("segment", "A", {"id": "P1"}, 5)),
-        *(page("events", name, [pulled() for _ in range(25)], page_no) for name in ("mc", "mo") for page_no in range(4)),
+        *(page("events", name, [pulled() for _ in range(25)], number) for name in ("mc", "mo") for number in range(4)),
         *(("events", "mo", 7, 200, "<html>"), error_page("events", "mo", 429, 8), page("events", "mo", "text", 9)),
     ]
     return {"feed_pages": dice.with_copies(pages)}
@@ -183,7 +202,8 @@ def _events(dice: _Dice) -> dict[str, list]:
     def props():
         messages = ["", None, "C2", "stale", *(f"M{number}" for number in range(0, 21, 2))]
         tags = {key: dice.choice(messages) for key in ("$message", "$attributed_message", "Message ID", "message_id")}
-        tags |= {key: dice.choice(["Newsletter 10", "Fwd: Offer", "", None]) for key in ("Campaign Name", "Campaign Name ")}
+        names = ["Newsletter 10", "Fwd: Offer", "", None]
+        tags |= {key: dice.choice(names) for key in ("Campaign Name", "Campaign Name ")}
         tags |= {"URL": dice.choice(["u1", "u2", "U2", "u3", "u4", ""]), "extra": {"$message": "M1"}, "a/b": 0}
         text = json.dumps({key: value for key, value in tags.items() if dice.random() < 0.35})
         return dice.choice([text] * 20 + [text[:-1], text + "x", f"[{text}]", "null", "", None])

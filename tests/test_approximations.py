@@ -57,7 +57,8 @@ def test_delay_quantiles_are_real_delays_near_the_right_rank(spark, source):
 def test_heavy_sources_are_found_in_a_tail_far_longer_than_the_sketch(spark, source):
     names = [" Admin"] * 5000 + ["edge"] * 40 + ["light"] * 39 + [None] * 921 + [f"n{n}" for n in range(14_000)]
     random.Random(3).shuffle(names)
-    attempts = [(0, name, None, None, "ip" if name == "edge" else "") for name in names] + [(1, "ok", None, 1, "x")] * 500
+    attempts = [(0, name, None, None, "ip" if name == "edge" else "") for name in names]
+    attempts += [(1, "successful", None, 1, "home")] * 500
     assert rows_of(approx_heavy_failure_sources(spark, source(login_log=numbered(*attempts)))) == [
         ("ip", "ip", 40),
         ("name", "admin", 5000),

@@ -14,19 +14,21 @@ ATTEMPTS = [(1, 0, "old", "2024-01-01", 0), (2, 0, "new", "2025-01-01", 0)]
 
 def test_every_command_explains_itself(capsys):
     parser = build_parser()
-    for command in [*BATCH_JOBS, *LIVE_TABLES, "publish_csv", "extract_database", "current"]:
+    for command in [*BATCH_JOBS, *LIVE_TABLES, "publish_csv", "extract_database", "current", "superseded"]:
         with pytest.raises(SystemExit) as stop:
             parser.parse_args([command, "--help"])
         assert stop.value.code == 0 and command in capsys.readouterr().out
 
 
 def test_list_options_take_the_type_of_their_items():
-    args = build_parser().parse_args("completion_report --source s --output o --product-ids 01 --excluded-ids 5 6".split())
+    command = "completion_report --source s --output o --product-ids 01 --excluded-ids 5 6"
+    args = build_parser().parse_args(command.split())
     assert (args.product_ids, args.excluded_ids) == (["01"], [5, 6])
 
 
 def test_an_export(spark, source, output, capsys):
-    assert main(["login_report", "--source", source(login_log=ATTEMPTS), "--output", output, "--since", "2024-06-01"]) == 0
+    folder = source(login_log=ATTEMPTS)
+    assert main(["login_report", "--source", folder, "--output", output, "--since", "2024-06-01"]) == 0
     assert export_text(spark, output) == "Date,Email,Logged In\n2025-01-01,new,Failed\n"
     assert main(["current", "--output", output]) == 0
     assert capsys.readouterr().out.splitlines()[-1].startswith(f"{output}/v00000001")

@@ -18,14 +18,16 @@ def test_components_of_a_long_path_a_star_a_ring_and_random_edges(spark):
         expected.update(dict.fromkeys(merged, merged))
 
     found = {}
-    for node, component in with_components(spark.range(800), "id", spark.createDataFrame(edges, "a long, b long")).collect():
+    labelled = with_components(spark.range(800), "id", spark.createDataFrame(edges, "a long, b long"))
+    for node, component in labelled.collect():
         found.setdefault(component, set()).add(node)
     assert set(map(frozenset, found.values())) == set(expected.values())
     assert all(component in nodes for component, nodes in found.items())
 
 
 def test_star_edges_are_linear_and_skip_groups_over_the_limit(spark):
-    rows = [(group, node) for group, nodes in {"one": [1], "three": [2, 3, 4], "four": [5, 6, 7, 8]}.items() for node in nodes]
+    groups = {"one": [1], "three": [2, 3, 4], "four": [5, 6, 7, 8]}
+    rows = [(group, node) for group, nodes in groups.items() for node in nodes]
     members = spark.createDataFrame(rows, "name string, node int")
     assert rows_of(star_edges(members, "name", "node", max_size=3)) == [(2, 3), (2, 4)]
 

@@ -16,7 +16,7 @@ from tests.comparing import plan_of, rows_of
 def test_a_side_table_is_broadcast_only_while_it_is_small(spark, set_conf, monkeypatch):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 100_000)
-    small, repetitive = (SideTable.of(spark.range(rows).selectExpr("1L AS id", "'same' AS text")) for rows in (9, 50_000))
+    small, repetitive = (SideTable.of(spark.range(n).selectExpr("1L AS id", "'same' AS text")) for n in (9, 50_000))
     assert "BroadcastHashJoin" in plan_of(spark.range(9).join(small.for_join, "id"))
     assert "BroadcastHashJoin" not in plan_of(spark.range(9).join(small.derive(small.rows, growth=999).for_join, "id"))
     assert "BroadcastHashJoin" not in plan_of(spark.range(9).join(repetitive.for_join, "id"))
@@ -28,7 +28,7 @@ def test_lookup_against_an_aggregate_splits_a_hot_key(spark, set_conf):
     set_conf("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    facts = spark.range(90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
+    facts = spark.range(90_000, numPartitions=8).selectExpr("IF(id < 30000, 0, id) AS key", "md5(id || '') AS payload")
     joined = lookup(facts, facts.groupBy("key").count(), "key").selectExpr("count(*)", "max(count)", "max(payload)")
     assert joined.collect()[0][:2] == (90_000, 30_000)
     assert "skew=true" in plan_of(joined)
@@ -46,7 +46,8 @@ def test_repeated_attributes_multiply_rows_or_yield_to_the_first(spark):
         "meta_id int, id bigint, meta_key string, meta_value string",
     )
     names = {"a": "a", "b": "b"}
-    assert rows_of(attach_meta(spark.range(2), meta, "id", names)) == [(0, None, None), (1, None, "x"), (1, "later", "x")]
+    attached = attach_meta(spark.range(2), meta, "id", names)
+    assert rows_of(attached) == [(0, None, None), (1, None, "x"), (1, "later", "x")]
     assert rows_of(shown_attributes(meta, "id", names)) == [(1, None, "x")]
 
 
@@ -55,7 +56,7 @@ def test_points_and_their_coarsened_times_meet_the_same_windows(spark, monkeypat
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     dice = random.Random(1)
     hours = [at("2025-03-07") + timedelta(hours=3 * step) for step in range(50)]
-    spans = [(number, start, start + timedelta(hours=dice.choice([0, 3, 48]))) for number, start in enumerate(hours[:30])]
+    spans = [(n, start, start + timedelta(hours=dice.choice([0, 3, 48]))) for n, start in enumerate(hours[:30])]
     spans += [(99, *spans[5][1:])]
     points = [(hour + timedelta(microseconds=shift),) for hour in hours for shift in (-1, 0, 1)]
     expected = sorted((time, number) for (time,) in points for number, start, end in spans if start <= time < end)

@@ -107,7 +107,8 @@ def test_recommendations(spark, sample, altered):
     for user, _, module, score in suggestions:
         suggested.setdefault(user, {})[module] = score
     unlocks = """SELECT user_id, make_timestamp(min(transaction_date) * 1000000), module_id FROM user_points
-                 WHERE points_flag = 'redeemed' AND transaction_date > 0 AND user_id + module_id IS NOT NULL GROUP BY ALL"""
+                 WHERE points_flag = 'redeemed' AND transaction_date > 0 AND user_id + module_id IS NOT NULL
+                 GROUP BY ALL"""
     for user, time, module in query(sample, unlocks):
         if time < at("2025-01-01"):
             held.setdefault(user, set()).add(module)
@@ -133,7 +134,8 @@ def test_recommendations_run_out_only_when_the_modules_do(spark, source):
 def test_the_forecast_beats_the_recent_mean(spark):
     folder = data_folder("sf0.1")
     days, forecast, actual = zip(*rows_of(login_forecast(spark, folder)), strict=True)
-    counts = dict(connect(folder).execute("SELECT login_time::DATE, count(*) FROM login_log WHERE login_result = 1 GROUP BY 1").fetchall())
+    per_day = "SELECT login_time::DATE, count(*) FROM login_log WHERE login_result = 1 GROUP BY 1"
+    counts = dict(connect(folder).execute(per_day).fetchall())
     baseline = np.mean([counts[days[0] - timedelta(back)] for back in range(1, 29)])
     assert list(actual) == [counts[at("2025-06-01").date() + timedelta(ahead)] for ahead in range(28)]
     assert np.abs(np.subtract(forecast, actual)).sum() < 0.4 * np.abs(baseline - np.array(actual)).sum()
@@ -152,7 +154,8 @@ def test_a_scanner_that_the_platform_never_marked_is_recognised(spark, source):
 
     rows = [event for day in range(8) for event in events("marked scanner", day, range(0, 24, 2), True)]
     rows += [event for n in range(60) for event in events(f"person {n}", n % 8, range(9, 10 + n % 2), False)]
-    rows += [*events("new scanner", 3, range(14), None), *events("new person", 3, [9], None), *events("", 3, range(20), None)]
+    for profile, hours in {"new scanner": range(14), "new person": [9], "": range(20)}.items():
+        rows += events(profile, 3, hours, None)
     scored = automated_open_detection(spark, source(catalog_pages=[METRICS_PAGE], email_events=rows * 2)).collect()
     assert len(scored) == len(rows)
     assert {row.profile_id for row in scored if row.automated} == {"marked scanner", "new scanner"}

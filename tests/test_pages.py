@@ -23,7 +23,8 @@ NOT_OBJECTS = [
 
 @pytest.mark.parametrize("parse", [with_flat_object, with_nested_object])
 def test_only_whole_objects_are_read(spark, parse):
-    objects = {' {"a": "x"}\n': ("x",), '{"a": 7}': ("7",), '{"A": 1, "b": {"a": 1}}': (None,), '{"a": 1, "a": 2}': ("2",)}
+    values = {' {"a": "x"}\n': "x", '{"a": 7}': "7", '{"A": 1, "b": {"a": 1}}': None, '{"a": 1, "a": 2}': "2"}
+    objects = {text: (value,) for text, value in values.items()}
     texts = spark.createDataFrame([(text,) for text in [*objects, *NOT_OBJECTS]], "text string")
     assert dict(parse(texts, "text", "struct<a:string>", "parsed").collect()) == objects | dict.fromkeys(NOT_OBJECTS)
 
@@ -50,7 +51,10 @@ def test_damaged_pages_are_set_aside_with_their_bodies(spark, source, output):
 
 def test_an_event_comes_from_its_first_valid_entry_and_the_invalid_ones_are_set_aside(spark, source, output):
     first = [pulled_event("E", "yesterday", "p0"), pulled_event(None, "2025-01-01T00:00:00Z"), None]
-    later = [pulled_event("E", "2025-01-01T00:30:00+01:00", "p1", {"a": None}), pulled_event("E", "2025-01-02T00:00:00Z")]
+    later = [
+        pulled_event("E", "2025-01-01T00:30:00+01:00", "p1", {"a": None}),
+        pulled_event("E", "2025-01-02T00:00:00Z"),
+    ]
     pages = [page("events", "mo", later, 10), page("events", "mo", first, 2), ("events", "mo", 3, 200, None)]
 
     events = loading.read_event_pages(spark, source(feed_pages=pages), output)

@@ -45,6 +45,6 @@ def test_latest_rows_rejects_a_negative_limit(spark):
 def test_medians_are_exact(spark):
     dice = random.Random(3)
     groups = {key: [dice.randrange(40) for _ in range(size)] for key, size in enumerate([1, 2, 3, 4, 150, 151])}
-    rows = spark.createDataFrame([(key, value) for key, values in groups.items() for value in values], "key int, value int")
+    rows = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], "key int, value int")
     expected = [(key, len(values), statistics.median(values)) for key, values in groups.items()]
     assert rows_of(exact_medians(rows, ["key"], "value")) == expected

@@ -66,11 +66,13 @@ def test_sessions_chain_through_long_intervals(spark, gap):
         state[key] = number, max(reach or end, end)
         expected.append((id_, number))
     frame = spark.createDataFrame(rows, "key string, start timestamp_ntz, id int, end timestamp_ntz")
-    assert rows_of(number_sessions(frame, ["key"], "start", "end", "id", gap), "id", "session_no") == sorted(expected)
+    sessions = number_sessions(OrderedGroups.of(frame, ["key"], ["start", "id"]), "end", gap)
+    assert rows_of(sessions, "id", "session_no") == sorted(expected)
 
 
 def test_a_hot_key_is_cut_evenly_even_if_all_its_rows_share_one_time(spark, monkeypatch):
     monkeypatch.setattr(running, "SAMPLES_PER_SLICE", 16)
     rows = spark.range(90_000).selectExpr("IF(id < 30000, 0, id) AS key", "7 AS time", "id")
-    largest = OrderedGroups.of(rows, ["key"], ["time", "id"]).sliced.groupBy("key", "_slice").count().agg(F.max("count"))
+    slices = OrderedGroups.of(rows, ["key"], ["time", "id"]).sliced.groupBy("key", "_slice").count()
+    largest = slices.agg(F.max("count"))
     assert largest.first()[0] < 90_000 / 8

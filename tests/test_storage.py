@@ -50,7 +50,9 @@ def test_a_failed_write_takes_its_own_folder_away(spark, output):
     assert (versions.current(), list(Path(output).iterdir())) == (None, [])
 
 
-def test_upserts_insert_update_and_delete_before_and_after_they_are_folded_in(spark, output, monkeypatch):
+@pytest.mark.parametrize("rewrite_share", [0, 1000])
+def test_upserts_insert_update_and_delete_before_and_after_compaction(spark, output, monkeypatch, rewrite_share):
+    monkeypatch.setattr(tables, "REWRITE_SHARE", rewrite_share)
     monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 3)
     table, expected = StoredTable(spark, output, ["key"]), {1: "a", 2: "b", None: "c"}
     table.replace(spark.createDataFrame(list(expected.items()), "key int, value string"))
@@ -62,6 +64,14 @@ def test_upserts_insert_update_and_delete_before_and_after_they_are_folded_in(sp
         assert (dict(stored), len(stored), table.progress()) == (expected, len(expected), step)
 
 
+def test_only_folders_that_nothing_needs_are_listed_as_superseded(spark, output):
+    table, versions = StoredTable(spark, output, ["id"]), VersionedFolder(spark, output)
+    for change in (table.replace, table.replace, table.upsert):
+        change(spark.range(1))
+    with versions.staging():
+        assert [Path(folder).name[:9] for folder in versions.superseded()] == ["v00000001"]
+
+
 def test_an_upsert_needs_a_key(spark, output):
     with pytest.raises(ValueError, match="no key"):
         StoredTable(spark, output).upsert(spark.range(1))

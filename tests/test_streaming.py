@@ -76,12 +76,14 @@ def test_a_late_redemption_moves_the_milestone_earlier(spark, source, output, de
 
 def test_the_earliest_listed_copy_of_an_event_wins_whenever_it_lands(spark, empty_source, output, deliver):
     def copy(page_no, *more):
-        return page("events", "mo", [pulled_event("E", "2025-01-01T00:00:00Z", f"p{page_no}", {"a": 1}), *more], page_no)
+        event = pulled_event("E", "2025-01-01T00:00:00Z", f"p{page_no}", {"a": 1})
+        return page("events", "mo", [event, *more], page_no)
 
     job, with_bad_entry = EventIngest(spark, empty_source, output), copy(5, pulled_event("F", "soon"))
     deliver(job, with_bad_entry, ("events", "mo", 6, 200, None))
     deliver(job, copy(2))
-    assert [row[:5] for row in deliver(job, copy(9), with_bad_entry)] == [("E", "mo", "p2", at("2025-01-01"), '{"a":1}')]
+    events = deliver(job, copy(9), with_bad_entry)
+    assert [row[:5] for row in events] == [("E", "mo", "p2", at("2025-01-01"), '{"a":1}')]
     assert rows_of(job.quarantine.read(), "page_no", "reason") == [(5, "bad_time"), (6, "unreadable")]
 
 
