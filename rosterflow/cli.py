@@ -26,7 +26,7 @@ from rosterflow.sources.tables import stream_table
 from rosterflow.storage.versions import VersionedFolder
 from rosterflow.streaming.base import LiveTable
 
-_SOURCE_HELP = "folder with one <table>.parquet per raw table"
+_SOURCE_HELP = "folder with one <table>.parquet per raw table, or several separated by commas"
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -53,7 +53,7 @@ def live_product_lines(
 ) -> DataFrame:
     """One row per live subscription, owner attribute and line with one of the products; repeats multiply."""
     lines = product_lines(order_items, order_item_meta).where(F.col("product_id").isin(*map(str, product_ids)))
-    return live_subscriptions(posts).join(owner_rows(post_meta), "post_id").join(lines, "post_id")
+    return lookup(live_subscriptions(posts).join(owner_rows(post_meta), "post_id"), lines, "post_id")
 
 
 def completion_report(

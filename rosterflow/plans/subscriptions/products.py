@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.text import first_nonblank, parse_amount, parse_id
 from rosterflow.functions.times import month_start
 from rosterflow.operators.attributes import shown_attributes
+from rosterflow.operators.joins import lookup
 from rosterflow.plans.accounts import of_accounts
 from rosterflow.plans.subscriptions.posts import (
     LINE_TOTAL_KEY,
@@ -36,7 +37,7 @@ def live_product_mix(spark: SparkSession, source: str) -> DataFrame:
     lines = product_lines(*read_tables(spark, source, "order_items", "order_item_meta"))
     lines = lines.groupBy("post_id", "product_id").agg(F.count("*").alias("line_copies"))
     return (
-        owners.join(lines, "post_id")
+        lookup(owners, lines, "post_id")
         .groupBy("product_id", F.col("post_status").alias("status"))
         .agg(
             F.expr("sum(owner_copies * line_copies) AS line_rows"),

@@ -1,4 +1,8 @@
-"""The raw tables and their declared schemas. A source is a folder with one `<table>.parquet` per table."""
+"""The raw tables and their declared schemas.
+
+A source is a folder with one `<table>.parquet` per table, or several such folders separated by commas, such as a
+snapshot of the database and the folder of the email platform's tables.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterflow.errors import InputError
+from rosterflow.storage.files import Location
 
 # Tables of the site's database. The first column of each is its primary key.
 SITE_TABLES = {
@@ -51,8 +56,14 @@ def table_path(source: str, table: str) -> str:
     return f"{source}/{table}.parquet"
 
 
+def locate_table(spark: SparkSession, source: str, table: str) -> str:
+    """The table's path in the first of the source's folders that has it."""
+    *earlier, last = (table_path(folder, table) for folder in str(source).split(","))
+    return next((path for path in earlier if Location(spark, path).exists()), last)
+
+
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(source, table))
+    return spark.read.schema(SCHEMAS[table]).parquet(locate_table(spark, source, table))
 
 
 def read_tables(spark: SparkSession, source: str, *tables: str) -> list[DataFrame]:

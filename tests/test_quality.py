@@ -39,6 +39,13 @@ def test_a_snapshot_is_an_exact_copy_and_outlives_failed_loads(spark, messy_sour
         assert rows_of(read_table(spark, snapshot, table)) == rows_of(read_table(spark, messy_source, table))
 
 
+def test_a_snapshot_and_the_email_tables_form_one_source(spark, source, messy_source, output):
+    source_snapshot(spark, source(users=[(1,)]), output)
+    both = f"{current_snapshot(spark, output)},{messy_source}"
+    assert read_table(spark, both, "users").count() == 1
+    assert not read_table(spark, both, "email_events").isEmpty()
+
+
 def test_the_orphan_audit_publishes_the_broken_rows(spark, source, output):
     owners = numbered(*((5, "_customer_user", value) for value in (" 01", "2", "guest", "00", "")))
     orphan_audit(spark, source(users=[(1,)], posts=[(5,)], post_meta=owners, login_log=[(8, 3), (9, 0)]), output)
