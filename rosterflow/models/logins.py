@@ -76,7 +76,8 @@ def login_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
     known = with_total(habits, ["user_id"], "sum(count) AS logins", "count(DISTINCT ip) AS addresses")
     known = with_total(known, ["user_id", "ip"], "sum(count) AS from_address")
     known = with_total(known, ["user_id", "slot"], "sum(count) AS in_slot")
-    known = with_total(known, ["slot"], "sum(count) AS everybody_in_slot")
+    # The week has a fixed, small number of slots.
+    known = known.join(F.broadcast(habits.groupBy("slot").agg(F.expr("sum(count) AS everybody_in_slot"))), "slot")
     slot_share = F.col("everybody_in_slot") / habits.selectExpr("sum(count)").scalar()
     slot_chance = (F.col("in_slot") - 1 + PRIOR_LOGINS * slot_share) / (F.col("logins") - 1 + PRIOR_LOGINS)
     surprises = known.select(

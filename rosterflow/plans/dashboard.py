@@ -117,18 +117,20 @@ def _attempt(spark: SparkSession, tabs: Sequence[str], step: Callable[[], object
 def describe_tabs(workbook: Workbook, tabs: Sequence[str]) -> DataFrame:
     """Per tab: its `header` line, and its numbers of columns, data rows and batches."""
     rows = reduce(DataFrame.unionByName, (workbook.read(tab).withColumn("tab", F.lit(tab)) for tab in tabs))
-    return rows.groupBy("tab").agg(
-        F.expr("max(IF(row_no = 1, array_join(cells, ','), NULL)) AS header"),
-        F.expr("max(size(cells)) AS column_count"),
-        F.expr("count(*) - 1 AS data_rows"),
-        F.expr("max(batch_no) + 1 AS batches"),
+    headers = rows.where("batch_no = 0 AND row_no = 1").selectExpr(
+        "tab", "array_join(cells, ',') AS header", "size(cells) AS column_count"
     )
+    sizes = rows.groupBy("tab").agg(F.expr("count(*) - 1 AS data_rows"), F.expr("max(batch_no) + 1 AS batches"))
+    return headers.join(sizes, "tab")
 
 
 def publish_csv(
-    spark: SparkSession, file: str, target: str, tab: str, *, batch_rows: int = settings.BATCH_ROWS
+    spark: SparkSession, file: str, target: str, tab: str, *, batch_rows: int = settings.BATCH_ROWS, min_rows: int = 1
 ) -> DataFrame:
-    """Publish a CSV file, or a folder of them, as a tab under `target`, and return the tab as read back."""
-    workbook = Workbook(spark, target)
-    workbook.publish_csv(tab, file, batch_rows)
+    """Publish a CSV file, or a folder of them, as a tab under `target`, and return the tab as read back.
+
+    A file with fewer than `min_rows` records is refused. Make that 2 to keep a lone header from wiping the tab.
+    """
+    workbook = Workbook(spark, target, batch_rows, min_rows)
+    workbook.publish_csv(tab, file)
     return workbook.read(tab)

@@ -47,15 +47,15 @@ META_ENTITIES = {"user_meta": "user_id", "post_meta": "post_id", "order_item_met
 
 
 def _linking_rows(spark: SparkSession, source: str, link: Link) -> DataFrame:
-    """Each row's `row_key`, the stored `value`, the `target_id` it names, and whether it is `unset`."""
+    """Each row's `row_key`, its `text` if it is an attribute, the `target_id` it names, and whether it is `unset`."""
     rows = read_table(spark, source, link.table).withColumn("row_key", F.col(primary_key(link.table)))
     if link.is_attribute:
         rows = rows.where(F.col("meta_key") == link.field).withColumn("target_id", parse_id("meta_value"))
-        value, unset = "meta_value", "coalesce(meta_value, '') = '' OR target_id <=> 0"
+        text, unset = "meta_value", "coalesce(meta_value, '') = '' OR target_id <=> 0"
     else:
         rows = rows.withColumn("target_id", F.col(link.field))
-        value, unset = "string(target_id)", "coalesce(target_id, 0) = 0"
-    return rows.selectExpr("row_key", f"{value} AS value", "target_id", f"{unset} AS unset")
+        text, unset = "string(NULL)", "coalesce(target_id, 0) = 0"
+    return rows.selectExpr("row_key", f"{text} AS text", "target_id", f"{unset} AS unset")
 
 
 def orphan_audit(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -68,6 +68,7 @@ def orphan_audit(spark: SparkSession, source: str, output: str | None = None) ->
         broken.append(
             rows.where("NOT unset")
             .join(targets, "target_id", "left_anti")
+            .withColumn("value", F.expr("coalesce(text, string(target_id))"))
             .withColumn("reason", F.expr("IF(target_id IS NULL, 'malformed', 'orphaned')"))
             .select(F.lit(link.name).alias("link"), "row_key", "value", "reason")
         )

@@ -27,11 +27,13 @@ class TabShape(NamedTuple):
 
 
 class Workbook:
-    """A folder of tabs. Publishing one tab never touches another."""
+    """A folder of tabs. Publishing one never touches another, and needs at least `min_rows` rows, header included."""
 
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, target: str, batch_rows: int = BATCH_ROWS, min_rows: int = 1):
         self._spark = spark
         self._target = target
+        self._batch_no = batch_number("row_no", batch_rows).alias("batch_no")
+        self._min_rows = min_rows
 
     def has(self, tab: str) -> bool:
         return self._table(tab).exists()
@@ -40,21 +42,19 @@ class Workbook:
         """The tab's `row_no` (the header is row 1), `batch_no` and `cells`."""
         return self._table(tab).read()
 
-    def publish(self, tab: str, records: DataFrame, batch_rows: int = BATCH_ROWS) -> TabShape:
-        """Create the tab or replace all its contents with `records` (`row_no`, `cells`), unless there are none."""
-        table, batch_no = self._table(tab), batch_number("row_no", batch_rows)
-        shape = measure(records)
-        if not shape.rows:
-            raise InputError(f"there are no rows to publish to the tab {tab}")
-        padded = fit_columns(records, shape.columns).select("row_no", batch_no.alias("batch_no"), "cells")
-        table.replace(padded)
+    def publish(self, tab: str, records: DataFrame) -> TabShape:
+        """Create the tab or replace all its contents with `records` (`row_no`, `cells`)."""
+        table, shape = self._table(tab), measure(records)
+        if shape.rows < self._min_rows:
+            raise InputError(f"too few rows for the tab {tab}: {shape.rows} instead of at least {self._min_rows}")
+        table.replace(fit_columns(records, shape.columns).select("row_no", self._batch_no, "cells"))
         log.info("published %d rows of %d columns to the tab %s", *shape, tab)
         return shape
 
-    def publish_csv(self, tab: str, file: str, batch_rows: int = BATCH_ROWS) -> TabShape:
+    def publish_csv(self, tab: str, file: str) -> TabShape:
         """Publish a CSV file, or a folder of them. A missing, empty or cut-off file leaves the tab as it was."""
         with scratch_scope(self._spark):
-            return self.publish(tab, read_csv(self._spark, file), batch_rows)
+            return self.publish(tab, read_csv(self._spark, file))
 
     def _table(self, tab: str) -> StoredTable:
         if not _TAB_NAME.fullmatch(tab):

@@ -14,7 +14,7 @@ from rosterflow.sources.csv import read_csv
 from tests.building import export_text
 from tests.comparing import rows_of
 
-PIECES = ["", "a", " ", ",", '"', '""', "\n", "\r\n", "\r", "\t", "\\", "#", "NULL", "é😀", " "]
+PIECES = ["", "a", " ", ",", '"', '""', "\n", "\r\n", "\r", "\t", "\\", "#", "NULL", "é😀", "\u2028"]
 
 
 def random_cell(dice):
@@ -69,6 +69,11 @@ def test_one_ragged_file_in_many_splits_reads_like_the_csv_module(spark, tmp_pat
     assert rows_of(read_csv(spark, str(tmp_path / "in put.csv"))) == list(enumerate(expected, 1))
 
 
+def test_a_byte_order_mark_is_not_part_of_the_first_cell(spark, tmp_path):
+    (tmp_path / "marked.csv").write_text('"a",b\n', "utf-8-sig")
+    assert rows_of(read_csv(spark, str(tmp_path / "marked.csv"))) == [(1, ["a", "b"])]
+
+
 def test_a_very_long_cell_is_read_whole(spark, tmp_path):
     cell = 'x"' * 100_000
     (tmp_path / "long.csv").write_text('"' + cell.replace('"', '""') + '",end\n')

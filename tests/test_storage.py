@@ -78,14 +78,14 @@ def test_an_upsert_needs_a_key(spark, output):
 
 
 def test_a_tab_is_replaced_whole_and_alone(spark, tmp_path, output):
-    workbook, file = Workbook(spark, output), tmp_path / "tab.csv"
+    workbook, file = Workbook(spark, output, batch_rows=2), tmp_path / "tab.csv"
     file.write_text("1,2,3,4,5\n" * 9)
     workbook.publish_csv("2 Weeks", str(file))
     workbook.publish_csv("other", str(file))
 
     file.write_text("a,b\nc\nd,e,\n")
     for _ in range(2):
-        assert workbook.publish_csv("2 Weeks", str(file), batch_rows=2) == (3, 3)
+        assert workbook.publish_csv("2 Weeks", str(file)) == (3, 3)
     file.write_text("")
     with pytest.raises(InputError):
         workbook.publish_csv("2 Weeks", str(file))
@@ -94,10 +94,11 @@ def test_a_tab_is_replaced_whole_and_alone(spark, tmp_path, output):
     assert workbook.read("other").count() == 9
 
 
-def test_no_records_make_no_tab(spark, output):
-    workbook = Workbook(spark, output)
-    with pytest.raises(InputError, match="no rows"):
-        workbook.publish("tab", spark.createDataFrame([], "row_no bigint, cells array<string>"))
+@pytest.mark.parametrize("records", [[], [(1, ["header"])]])
+def test_too_few_records_make_no_tab(spark, output, records):
+    workbook = Workbook(spark, output, min_rows=len(records) + 1)
+    with pytest.raises(InputError, match="too few rows"):
+        workbook.publish("tab", spark.createDataFrame(records, "row_no bigint, cells array<string>"))
     assert not workbook.has("tab")
 
 
