@@ -91,7 +91,7 @@ def _keyword_parameters(target: Callable[..., Any]) -> list[inspect.Parameter]:
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     is_list = get_origin(parameter.annotation) is Sequence
-    kind = get_args(parameter.annotation)[0] if is_list else parameter.annotation
+    kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
     parser.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         type=datetime.fromisoformat if kind is datetime else kind,

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.times import epoch_time
-from rosterflow.models.fitting import fit_probability, with_reported_quality
+from rosterflow.models.fitting import fit_probability, report_quality
 from rosterflow.models.history import Snapshots
 from rosterflow.plans.logins.attempts import successes
 from rosterflow.plans.points.transactions import redemptions
@@ -77,4 +77,5 @@ def churn_risk(
     ]
     risk = fit_probability(examples.where("snapshot > 0"), features, "churned")
     scored = examples.where("snapshot = 0").select("user_id", risk.alias("risk"), "churned")
-    return with_reported_quality(scored, "risk", "churned")
+    report_quality(scored, "risk", "churned")
+    return scored

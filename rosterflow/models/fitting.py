@@ -11,8 +11,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.storage.scratch import materialize
-
 log = logging.getLogger(__name__)
 
 
@@ -48,9 +46,7 @@ def area_under_roc(scored: DataFrame, score: str, label: str) -> float | None:
     return BinaryClassificationEvaluator().evaluate(pairs)
 
 
-def with_reported_quality(scored: DataFrame, score: str, label: str, held_out: Column | str = "true") -> DataFrame:
-    """Materialize the scores, and log how well they separate the outcome in the rows that training never saw."""
-    scored = materialize(scored)
-    area = area_under_roc(scored.where(held_out), score, label)
+def report_quality(held_out: DataFrame, score: str, label: str) -> None:
+    """Log how well a score separates an outcome that training never saw."""
+    area = area_under_roc(held_out, score, label)
     log.info("area under the ROC curve of %s against held-out %s: %s", score, label, area)
-    return scored

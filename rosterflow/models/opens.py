@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.times import calendar_date, time_literal
-from rosterflow.models.fitting import fit_probability, with_reported_quality
+from rosterflow.models.fitting import fit_probability, report_quality
 from rosterflow.models.history import Snapshots
 from rosterflow.operators.joins import lookup
 from rosterflow.plans.email.events import each_once, read_opens_and_clicks, with_tags
@@ -42,7 +42,8 @@ def open_propensity(
     features = [F.log1p(name) for name in (*counts, "idle_days", "known_days")]
     propensity = fit_probability(examples.where("snapshot > 0"), features, "opened_next")
     scored = examples.where("snapshot = 0").select("profile_id", propensity.alias("propensity"), "opened_next")
-    return with_reported_quality(scored, "propensity", "opened_next")
+    report_quality(scored, "propensity", "opened_next")
+    return scored
 
 
 def automated_open_detection(
@@ -56,29 +57,30 @@ def automated_open_detection(
     """
     tagged = with_tags(read_opens_and_clicks(spark, source), "message_id", "machine_open")
     flag = F.col("machine_open").try_cast("boolean").alias("platform_flag")
-    day = calendar_date("ts").alias("day")
-    events = materialize(each_once(tagged, "profile_id", "kind", "ts", day, "message_id", flag))
-    behaviour = (
+    day, hour = calendar_date("ts").alias("day"), F.hour("ts").alias("hour")
+    events = materialize(each_once(tagged, "profile_id", "kind", day, hour, "message_id", flag))
+    behaviour = materialize(
         events.where("profile_id IS NOT NULL")
         .groupBy("profile_id", "day")
         .agg(
             F.expr("count(*) AS events"),
             F.expr("count(DISTINCT message_id) AS messages"),
-            F.expr("bit_count(bit_or(shiftleft(1, hour(ts)))) AS active_hours"),
+            F.expr("bit_count(bit_or(shiftleft(1, hour))) AS active_hours"),
             F.expr("avg(int(kind = 'clicked')) AS click_share"),
+            F.expr("avg(int(platform_flag)) > 0.5 AS marked_machine"),
         )
     )
-    examples = materialize(lookup(events, behaviour, ["profile_id", "day"], "left"))
     features = [
         *map(F.log1p, ("events", "messages", "active_hours")),
         F.expr("ln(events / greatest(messages, 1))"),
         F.col("click_share"),
     ]
-    labelled = F.expr("profile_id IS NOT NULL AND platform_flag IS NOT NULL")
-    is_recent = F.col("day") >= calendar_date(time_literal(holdout_from))
-    probability = fit_probability(examples.where(labelled & ~is_recent), features, "platform_flag")
-    score = probability.alias("machine_score")
-    scored = examples.select("event_id", "profile_id", "kind", "day", "platform_flag", score)
-    scored = with_reported_quality(scored, "machine_score", "platform_flag", held_out=labelled & is_recent)
+    marked = behaviour.where("marked_machine IS NOT NULL")
+    is_held_out = F.col("day") >= calendar_date(time_literal(holdout_from))
+    score = fit_probability(marked.where(~is_held_out), features, "marked_machine").alias("machine_score")
+    report_quality(marked.where(is_held_out).select(score, "marked_machine"), "machine_score", "marked_machine")
+
     automated = F.coalesce("platform_flag", F.col("machine_score") >= threshold, F.lit(False))
-    return scored.withColumn("automated", automated)
+    return lookup(events, behaviour.select("profile_id", "day", score), ["profile_id", "day"], "left").select(
+        "event_id", "profile_id", "kind", "day", "platform_flag", "machine_score", automated.alias("automated")
+    )

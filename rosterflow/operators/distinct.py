@@ -3,40 +3,58 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_WATERMARK = "_event_time"
 
-def distinct_rows(rows: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
-    """Drop repeated rows. If some columns identify a row, a stream needs to remember only those.
 
-    A batch `distinct` drops copies in each task before it shuffles, but a stream would send them all to one
-    state partition. So a stream's rows are thinned out first, one Arrow batch at a time.
-    """
-    if not rows.isStreaming:
-        return rows.distinct()
+class Expiry(NamedTuple):
+    """Lets a stream forget rows, and ignore new ones, whose `time` lags the newest by more than `days`, if given."""
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+    time: str
+    days: int | None
 
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(identity or rows.columns))
 
+def distinct_rows(rows: DataFrame, identity: Sequence[str] | None = None, expiry: Expiry | None = None) -> DataFrame:
+    """Drop repeated rows. If some columns identify a row, a stream needs to remember only those."""
+    return _first_seen(rows, identity or rows.columns, expiry).drop(_WATERMARK) if rows.isStreaming else rows.distinct()
 
-def count_distinct_so_far(rows: DataFrame, keys: Sequence[str], counted: Mapping[str, Column]) -> DataFrame:
+
+def count_distinct_so_far(
+    stream: DataFrame, keys: Sequence[str], counted: Mapping[str, Column], expiry: Expiry | None = None
+) -> DataFrame:
     """Exact counts of the distinct non-null values of several columns, which Spark does not offer for streams.
 
     Each value is a state entry of its own, so a key with many values spreads over all tasks.
     """
-    facts = (
+    values = (
         F.struct(F.lit(index).alias("measure"), value.cast("string").alias("value"))
         for index, value in enumerate(counted.values())
     )
-    return (
-        distinct_rows(rows.select(*keys, F.inline(F.array(*facts))).where("value IS NOT NULL"))
-        .groupBy(*keys)
-        .agg(*(F.count_if(F.col("measure") == index).alias(name) for index, name in enumerate(counted)))
-    )
+    facts = stream.select(*keys, F.inline(F.array(*values))).where("value IS NOT NULL")
+    new_facts = _first_seen(facts, facts.columns, expiry)
+    counts = (F.count_if(F.col("measure") == index).alias(name) for index, name in enumerate(counted))
+    return new_facts.groupBy(*new_facts.drop("measure", "value").columns).agg(*counts).drop(_WATERMARK)
+
+
+def _first_seen(stream: DataFrame, identity: Sequence[str], expiry: Expiry | None) -> DataFrame:
+    """A batch `distinct` drops copies in each task before it shuffles, but a stream sends them all to one task.
+
+    So the rows are thinned out first, one Arrow batch at a time.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
+    thinned = stream.mapInArrow(thin_out, stream.schema)
+    if expiry is None or expiry.days is None:
+        return thinned.dropDuplicates(list(identity))
+    timed = thinned.withColumn(_WATERMARK, F.col(expiry.time).cast("timestamp"))
+    # The extra day is for times that were cut to the start of their day or window.
+    return timed.withWatermark(_WATERMARK, f"{expiry.days + 1} days").dropDuplicates([*identity, _WATERMARK])

@@ -7,14 +7,15 @@ depends on length and alphabet, not on the size of the table. Every candidate is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.operators.partitioning import spread
 
-_SIGNATURES = """
-    array_distinct(transform(sequence(0, length(text)), i -> xxhash64(left(text, i) || substring(text, i + 2))))
-"""
+# One signature per character takes time quadratic in the length. Texts from this length on are matched by leaving
+# out one of a few blocks instead, which finds every pair just the same.
+LONG_TEXT = 512
+BLOCKS = 32
 
 
 def one_edit_pairs(left: DataFrame, right: DataFrame | None = None) -> DataFrame:
@@ -43,4 +44,17 @@ def _signatures(texts: DataFrame, name: str) -> DataFrame:
     """Two hashes per row, so that the texts themselves are not shuffled once per character."""
     # Spark sizes tasks and broadcasts by the bytes before the explosion, so neither choice is left to it.
     hashed = spread(texts.withColumn(name, F.xxhash64("text")), name)
-    return hashed.select(name, F.explode(F.expr(_SIGNATURES)).alias("signature")).hint("merge")
+    return hashed.select(name, F.explode(_signature_list()).alias("signature")).hint("merge")
+
+
+def _signature_list() -> Column:
+    without_character = "transform(sequence(0, length(text)), i -> xxhash64(left(text, i) || substring(text, i + 2)))"
+    # Blocks are laid out for the length n of the shorter text of a pair, which may be this one or the other.
+    without_block = f"""
+        flatten(transform(array(length(text) - 1, length(text)), n -> transform(sequence(0L, {BLOCKS - 1}L), block ->
+            xxhash64(n, block, left(text, block * n div {BLOCKS}), right(text, n - (block + 1) * n div {BLOCKS}))
+        )))
+    """
+    short = F.expr(f"IF(length(text) <= {LONG_TEXT}, {without_character}, array())")
+    long = F.expr(f"IF(length(text) >= {LONG_TEXT}, {without_block}, array())")
+    return F.array_distinct(F.concat(short, long))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.text import normalize_email
-from rosterflow.operators.joins import lookup
 
 
 def account_emails(users: DataFrame) -> DataFrame:
@@ -16,7 +15,7 @@ def account_emails(users: DataFrame) -> DataFrame:
 
 def with_email(rows: DataFrame, users: DataFrame) -> DataFrame:
     """Add the `email` of each row's `user_id`; rows without an account vanish."""
-    return lookup(rows, account_emails(users), "user_id")
+    return rows.join(account_emails(users), "user_id")
 
 
 def of_accounts(rows: DataFrame, users: DataFrame) -> DataFrame:

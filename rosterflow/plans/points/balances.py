@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.labels import points_status_label
-from rosterflow.functions.times import epoch_day, epoch_time, format_month, time_literal
+from rosterflow.functions.times import epoch_day, epoch_time, format_month, month_start, time_literal
 from rosterflow.operators.running import running_sum
 from rosterflow.plans.points.transactions import amount, balance_change, granted, spent
 from rosterflow.settings import AS_OF
@@ -25,11 +25,13 @@ def points_running_balance(spark: SparkSession, source: str) -> DataFrame:
 
 def points_monthly_totals(spark: SparkSession, source: str) -> DataFrame:
     """Total the transactions, members and points by month and status, with subtotals and a grand total."""
-    period = F.coalesce(format_month(epoch_time("transaction_date")), F.lit("unknown"))
     per_member = materialize(
         read_table(spark, source, "user_points")
-        .groupBy(period.alias("period"), points_status_label("points_status").alias("status"), "user_id")
+        .groupBy(month_start(epoch_time("transaction_date")).alias("month"), "points_status", "user_id")
         .agg(F.count("*").alias("transactions"), F.sum(amount()).alias("points"))
+        .withColumn("period", F.coalesce(format_month("month"), F.lit("unknown")))
+        .withColumn("status", points_status_label("points_status"))
+        .drop("month", "points_status")
     )
     totals = [
         F.expr("coalesce(sum(transactions), 0) AS transactions"),

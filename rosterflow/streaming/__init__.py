@@ -1,5 +1,6 @@
 """Stored tables that Structured Streaming keeps current.
 
-Rows count however late they come, so no watermark is set and state is kept for good. Run these jobs with the
-RocksDB state store, as `rosterflow.session` does, so that state lives on disk rather than on the heap.
+By default a row counts however late it comes, so state is kept for good. The jobs that remember every row take
+`max_late_days`, which bounds their state and ignores rows that come later than that; choose it before the first
+run. Use the RocksDB state store, as `rosterflow.session` does, so that state lives on disk and not on the heap.
 """

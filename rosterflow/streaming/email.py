@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.text import null_if_empty
 from rosterflow.functions.times import calendar_date, time_slot
-from rosterflow.operators.distinct import count_distinct_so_far
+from rosterflow.operators.distinct import Expiry, count_distinct_so_far, distinct_rows
 from rosterflow.operators.intervals import time_span
 from rosterflow.operators.joins import SideTable, lookup
 from rosterflow.operators.running import OrderedGroups, number_sessions
 from rosterflow.plans.email.attribution import uses_fallback
 from rosterflow.plans.email.audiences import Mailing, Recipients
 from rosterflow.plans.email.engagement import latest_catalog, sum_per_email, zero_fill
-from rosterflow.plans.email.events import each_once, kind_counts, metric_ids, opens_and_clicks
+from rosterflow.plans.email.events import kind_counts, metric_ids, opens_and_clicks
 from rosterflow.plans.email.loading import quarantine_path
 from rosterflow.settings import AS_OF, CAMPAIGN_COUNT, CAMPAIGN_SEARCH
 from rosterflow.sinks.tables import DELETED, StoredTable
@@ -58,10 +58,15 @@ class DailyEmailActivity(LiveTable):
     columns = "event_day date, metric_id string, event_count bigint, readers bigint, anonymous bigint"
     key = ("event_day", "metric_id")
 
+    def __init__(self, spark: SparkSession, source: str, output: str, *, max_late_days: int | None = None):
+        super().__init__(spark, source, output)
+        self._expiry = Expiry("event_day", max_late_days)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         event, reader = F.col("event_id"), null_if_empty("profile_id")
         counted = {"event_count": event, "readers": reader, "anonymous": F.when(reader.isNull(), event)}
-        return count_distinct_so_far(stream.withColumn("event_day", calendar_date("ts")), self.key, counted)
+        dated = stream.withColumn("event_day", calendar_date("ts"))
+        return count_distinct_so_far(dated, self.key, counted, self._expiry)
 
 
 class ReadingSessions(LiveTable):
@@ -76,13 +81,17 @@ class ReadingSessions(LiveTable):
     key = ("profile_id", "started_at", "ended_at")
     sort_by = ("ended_at",)
 
-    def __init__(self, spark: SparkSession, source: str, output: str, *, gap_minutes: int = 30):
+    def __init__(
+        self, spark: SparkSession, source: str, output: str, *, gap_minutes: int = 30, max_late_days: int | None = None
+    ):
         super().__init__(spark, source, output)
         self._gap = timedelta(minutes=gap_minutes)
+        self._expiry = Expiry("ts", max_late_days)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         events = opens_and_clicks(stream, metric_ids(read_table(self.spark, self.source, "catalog_pages")))
-        return each_once(events.where("profile_id IS NOT NULL"), "profile_id", "kind", "ts")
+        readings = events.where("profile_id IS NOT NULL").select("event_id", "profile_id", "kind", "ts")
+        return distinct_rows(readings, ["event_id"], self._expiry)
 
     def changes(self, batch: DataFrame) -> DataFrame:
         events = self.settle(batch)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rosterflow.operators.distinct import count_distinct_so_far
+from rosterflow.operators.distinct import Expiry, count_distinct_so_far
 from rosterflow.plans.logins.attempts import failures
 from rosterflow.plans.logins.report import labelled_attempts
 from rosterflow.settings import LOGINS_SINCE
@@ -56,12 +56,15 @@ class FailedLoginAlerts(LiveTable):
         min_failures: int = 10,
         minutes: int = 10,
         slide_minutes: int = 5,
+        max_late_days: int | None = None,
     ):
         super().__init__(spark, source, output)
         self._min_failures = min_failures
+        self._expiry = Expiry("window_start", max_late_days)
         self._window = F.window("login_time", f"{minutes} minutes", f"{slide_minutes} minutes")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         windowed = failures(stream).where("ip != ''").withColumn("window_start", self._window["start"])
-        counts = count_distinct_so_far(windowed, self.key, {"failures": F.col("id"), "names": F.col("user_login")})
+        counted = {"failures": F.col("id"), "names": F.col("user_login")}
+        counts = count_distinct_so_far(windowed, self.key, counted, self._expiry)
         return counts.where(F.col("failures") >= self._min_failures)

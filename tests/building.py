@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -36,6 +37,16 @@ def write_source(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
     return str(folder)
 
 
+def write_scattered_source(folder: Path, tables: Mapping[str, Sequence[Sequence]], files: int = 3) -> str:
+    """Like `write_source`, but with each table's rows in random order over several files, and so several tasks."""
+    for table in SCHEMAS:
+        rows = random.Random(0).sample(tables[table], len(tables[table]))
+        (folder / f"{table}.parquet").mkdir()
+        for part in range(files):
+            write_rows(folder / f"{table}.parquet" / f"{part}.parquet", table, rows[part::files])
+    return str(folder)
+
+
 def numbered(*rows: Sequence) -> list[tuple]:
     """The rows with IDs from 1 put in front."""
     return [(number, *row) for number, row in enumerate(rows, 1)]

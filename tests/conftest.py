@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from rosterflow.operators import running
 from rosterflow.session import build_session
-from tests.building import write_source
+from tests.building import write_scattered_source, write_source
 from tests.messy_site import messy_tables
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -44,7 +44,7 @@ def output(tmp_path) -> str:
 
 @pytest.fixture(scope="session")
 def messy_source(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_source(tmp_path_factory.mktemp("messy"), messy_tables(seed=1))
+    return write_scattered_source(tmp_path_factory.mktemp("messy"), messy_tables(seed=1))
 
 
 @pytest.fixture(scope="session")

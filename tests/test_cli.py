@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from rosterflow.cli import build_parser, main
@@ -20,6 +22,11 @@ def test_every_command_explains_itself(capsys):
         assert stop.value.code == 0 and command in capsys.readouterr().out
 
 
+def test_every_job_is_in_the_documented_list():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in [*BATCH_JOBS, *LIVE_TABLES] if f"| `{name}` |" not in documented] == []
+
+
 def test_list_options_take_the_type_of_their_items():
     command = "completion_report --source s --output o --product-ids 01 --excluded-ids 5 6"
     args = build_parser().parse_args(command.split())

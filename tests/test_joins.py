@@ -22,13 +22,16 @@ def test_a_side_table_is_broadcast_only_while_it_is_small(spark, set_conf, monke
     assert "BroadcastHashJoin" not in plan_of(spark.range(9).join(repetitive.for_join, "id"))
 
 
-def test_lookup_against_an_aggregate_splits_a_hot_key(spark, set_conf):
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_lookup_against_an_aggregate_splits_a_hot_key(spark, set_conf, hot_key):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf("spark.sql.shuffle.partitions", 32)
     set_conf("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    facts = spark.range(90_000, numPartitions=8).selectExpr("IF(id < 30000, 0, id) AS key", "md5(id || '') AS payload")
+    facts = spark.range(90_000, numPartitions=8).selectExpr(
+        f"IF(id < 30000, {hot_key}, id) AS key", "md5(string(id)) AS payload"
+    )
     joined = lookup(facts, facts.groupBy("key").count(), "key").selectExpr("count(*)", "max(count)", "max(payload)")
     assert joined.collect()[0][:2] == (90_000, 30_000)
     assert "skew=true" in plan_of(joined)

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from itertools import combinations, combinations_with_replacement, product
 
+import pytest
+
+from rosterflow.operators import similarity
 from rosterflow.operators.overlap import shared_holders
 from rosterflow.operators.similarity import one_edit_pairs
 from rosterflow.plans.members import identity
@@ -29,7 +32,10 @@ def frame_of(spark, texts):
     return spark.createDataFrame([(text,) for text in texts], "text string")
 
 
-def test_pairs_within_one_list(spark):
+@pytest.mark.parametrize("long_text", [3, similarity.LONG_TEXT])
+def test_pairs_within_one_list(spark, monkeypatch, long_text):
+    monkeypatch.setattr(similarity, "LONG_TEXT", long_text)
+    monkeypatch.setattr(similarity, "BLOCKS", 2)
     texts = random_texts(1)
     expected = [pair for pair in combinations(texts, 2) if edit_distance(*pair) == 1]
     assert rows_of(one_edit_pairs(frame_of(spark, texts))) == expected

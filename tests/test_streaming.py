@@ -96,6 +96,19 @@ def test_daily_activity_ignores_repeats_and_updates_old_days(spark, empty_source
     ]
 
 
+def test_with_a_lateness_limit_old_state_is_forgotten(spark, empty_source, output, deliver):
+    job = DailyEmailActivity(spark, empty_source, output, max_late_days=10)
+    deliver(job, ("a", "m", "p", "2025-01-01"), ("b", "m", "p", "2025-06-11"))
+    assert deliver(job, ("too late", "m", "q", "2025-01-01"), ("just in time", "m", "q", "2025-06-01")) == [
+        (date(2025, 1, 1), "m", 1, 1, 0),
+        (date(2025, 6, 1), "m", 1, 1, 0),
+        (date(2025, 6, 11), "m", 1, 1, 0),
+    ]
+    for operator in (0, 1):
+        state = spark.read.format("statestore").option("operatorId", operator).load(f"{output}/progress")
+        assert state.selectExpr("min(key.event_day)").first()[0] == date(2025, 6, 1)
+
+
 def test_a_late_event_joins_two_sessions(spark, source, output, deliver):
     def minute(number):
         return at("2025-03-09 01:45") + timedelta(minutes=number)
