@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +20,9 @@ from rosterflow.storage.scratch import materialize
 # A day of history counts half as much in the forecast after this many days.
 HALF_LIFE_DAYS = 42
 
+# A shorter history is padded with days without logins, so that every weekday is in it.
+MIN_HISTORY_DAYS = 14
+
 # The week is cut into working days and weekend, each in spans of this many hours.
 HOURS_PER_SLOT = 3
 
@@ -28,24 +31,17 @@ PRIOR_LOGINS = 4
 
 
 def login_forecast(
-    spark: SparkSession,
-    source: str,
-    *,
-    cutoff: datetime = datetime(2025, 6, 1),
-    days: int = 28,
-    history_weeks: int = 26,
+    spark: SparkSession, source: str, *, cutoff: datetime = datetime(2025, 6, 1), days: int = 28
 ) -> DataFrame:
     """Forecast successful logins per day from the cutoff's day on, by weekday and trend, beside the actual counts."""
     first_day = calendar_date(time_literal(cutoff))
-    history_days = 7 * history_weeks
-    counts = (
+    counts = materialize(
         dated_successes(read_table(spark, source, "login_log"))
-        .where(F.col("login_time") >= time_literal(cutoff - timedelta(history_days + 1)))
         .groupBy(F.datediff("login_time", first_day).alias("day"))
         .agg(F.count("*").alias("actual"))
     )
-    calendar = spark.range(-history_days, days, numPartitions=1).selectExpr("int(id) AS day")
-    series = materialize(attach_counts(calendar, counts, "day"))
+    calendar = counts.selectExpr(f"explode(sequence(least(min(day), -{MIN_HISTORY_DAYS}), {days - 1:d})) AS day")
+    series = attach_counts(calendar, counts, "day")
 
     features = [F.col("day"), *(F.pmod("day", F.lit(7)) == weekday for weekday in range(1, 7))]
     training = series.where("day < 0").select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rosterflow.storage.files import Location
 from rosterflow.storage.scratch import materialize, scratch_path
 
-BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Without compression and dictionaries, the size of the files is the size of the values in them.
 _PLAIN_PARQUET = {"compression": "uncompressed", "parquet.enable.dictionary": "false"}

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rosterflow.operators.joins import SideTable, lookup
 from rosterflow.operators.partitioning import shuffle_tasks
 
+# Slices are a fraction of a shuffle task's share of the rows, so that they spread evenly over the tasks.
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 16
 MIN_SLICE_ROWS = 10_000
@@ -46,13 +47,8 @@ class OrderedGroups:
         cuts = _cuts(placed, keys, min(1.0, slices * SAMPLES_PER_SLICE / count)) if slices > 1 else None
         if cuts is None or cuts.rows.isEmpty():
             return cls.unsliced(rows, keys, order)
-
-        sliced = lookup(placed, cuts.for_join, keys, "left").selectExpr("*", "_cuts IS NOT NULL AS _hot", "0 AS _slice")
-        # A binary search for the number of cuts before the row, unrolled so that it stays in generated code.
-        for step in (1 << bit for bit in reversed(range(slices.bit_length()))):
-            further = f"IF(get(_cuts, _slice + {step - 1}) < _place, _slice + {step}, _slice)"
-            sliced = sliced.withColumn("_slice", F.expr(further))
-        return cls(sliced.drop("_place", "_cuts"), keys, order, has_hot_keys=True)
+        sliced = _number_slices(lookup(placed, cuts.for_join, keys, "left"), slices)
+        return cls(sliced, keys, order, has_hot_keys=True)
 
     @classmethod
     def unsliced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -111,6 +107,19 @@ def _cuts(placed: DataFrame, keys: Sequence[str], fraction: float) -> SideTable:
     )
 
 
+def _number_slices(rows: DataFrame, max_cuts: int) -> DataFrame:
+    """Turn `_place` and `_cuts` into `_hot` and `_slice`, the number of cuts before the row.
+
+    The binary search is unrolled, so that it stays in generated code and never copies the cuts. It ends in a
+    generator, which keeps the optimizer from substituting its steps into one another.
+    """
+    searched = rows.selectExpr("*", "_cuts IS NOT NULL AS _hot", "0 AS _passed")
+    for step in (1 << bit for bit in reversed(range(max_cuts.bit_length()))):
+        further = f"_passed + IF(get(_cuts, _passed + {step - 1}) < _place, {step}, 0)"
+        searched = searched.withColumn("_passed", F.expr(further))
+    return searched.drop("_place", "_cuts").withColumn("_slice", F.explode(F.array("_passed"))).drop("_passed")
+
+
 def running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add `name`: the sum of the non-null column `value` up to and including each row."""
     before = OrderedGroups.of(rows, keys, order).preceding(sums={name: F.col(value)}).rows

@@ -23,7 +23,7 @@ from rosterflow.plans.email.campaigns import read_sent_campaigns, sent_campaigns
 from rosterflow.plans.email.events import METRIC_NAMES
 from rosterflow.plans.logins.attempts import successes
 from rosterflow.settings import AS_OF, CAMPAIGN_COUNT, CAMPAIGN_SEARCH, HORIZONS
-from rosterflow.sinks.csv import CsvLayout, export_report, write_csv
+from rosterflow.sinks.csv import CsvLayout, export_csv, write_csv
 from rosterflow.sources.pages import failed_request
 from rosterflow.sources.tables import read_table, read_tables
 from rosterflow.storage.scratch import materialize, output_path
@@ -156,9 +156,8 @@ def campaign_engagement(
 ) -> DataFrame:
     """Export each recipient's opens and clicks over the latest sent campaigns whose name contains a search text."""
     engagement = read_latest_engagement(spark, source, count, search, as_of, checked=True)
-    report, _ = side_by_side(
-        spark, lambda: export_report(engagement.per_email(), ENGAGEMENT_CSV, output), engagement.log_caveats
-    )
+    report, _ = side_by_side(spark, lambda: materialize(engagement.per_email()), engagement.log_caveats)
+    export_csv(report, ENGAGEMENT_CSV, output_path(spark, output))
     return report
 
 

@@ -59,18 +59,18 @@ def csv_field(name: str) -> Column:
 
 
 def export_csv(rows: DataFrame, layout: CsvLayout, output: str) -> str:
-    """Make `rows` the current export under `output`, and return the folder that holds it."""
+    """Make `rows`, which are read more than once, the current export under `output`, and return its folder."""
     with VersionedFolder(rows.sparkSession, output).replacing() as folder:
         write_csv(rows, layout, folder)
+        if log.isEnabledFor(logging.INFO):
+            log.info("wrote %d rows to %s", rows.count(), folder.path)
     return folder.path
 
 
 def export_report(rows: DataFrame, layout: CsvLayout, output: str | None) -> DataFrame:
     """Export a report and return its shown columns. It is computed once for the sort, the file and the caller."""
     report = materialize(rows.select(*dict.fromkeys([*layout.titles, *layout.order])))
-    folder = export_csv(report, layout, output_path(rows.sparkSession, output))
-    if log.isEnabledFor(logging.INFO):
-        log.info("exported %d rows to %s", report.count(), folder)
+    export_csv(report, layout, output_path(rows.sparkSession, output))
     return report.select(*layout.titles)
 
 

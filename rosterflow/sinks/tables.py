@@ -84,10 +84,10 @@ class StoredTable:
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         changes = rows.withColumns({DELETED: deleted, "_upsert": F.lit(len(manifest["upserts"]))})
         typed = (F.col(field.name).cast(field.dataType.simpleString()) for field in _change_schema(manifest))
-        manifest |= {"upserts": [*manifest["upserts"], self._write(changes.select(*typed))], "progress": progress}
-        self._versions.commit(manifest)
-        if len(manifest["upserts"]) >= MAX_PENDING_UPSERTS:
-            self._compact(manifest)
+        upserts = [*manifest["upserts"], self._write(changes.select(*typed))]
+        committed = self._versions.commit(manifest | {"upserts": upserts, "progress": progress})
+        if len(upserts) >= MAX_PENDING_UPSERTS:
+            self._compact(committed)
 
     def _compact(self, manifest: Manifest) -> None:
         if self._versions.size(manifest["upserts"]) >= REWRITE_SHARE * self._versions.size(manifest["folders"]):

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.operators.documents import with_nested_object
+from rosterflow.operators.joins import SideTable
 from rosterflow.operators.running import running_sum
+from rosterflow.storage.scratch import materialize
 
 PAGE_KEY = ["resource", "resource_id", "page_no"]
 HTTP_OK = 200
@@ -46,12 +48,13 @@ def entries(parsed: DataFrame) -> DataFrame:
 def numbered_entries(parsed: DataFrame) -> DataFrame:
     """Like `entries`, plus `seq`, which counts the entries of one resource ID from 0 in arrival order.
 
-    Only pages are put in order; entries follow from the sizes of the pages before them. `parsed` should be
-    materialized.
+    Only the sizes of the pages are put in order, not their entries. `parsed` should be materialized.
     """
-    sized = parsed.selectExpr(*PAGE_KEY, "data", "size(data) AS size").where("size > 0")
+    sizes = materialize(parsed.selectExpr(*PAGE_KEY, "size(data) AS size").where("size > 0"))
+    totals = running_sum(sizes, ["resource", "resource_id"], ["page_no"], "size", "through")
+    firsts = SideTable.of(totals.selectExpr(*PAGE_KEY, "through - size AS first"))
     return (
-        running_sum(sized, ["resource", "resource_id"], ["page_no"], "size", "through")
-        .selectExpr(*PAGE_KEY, "through - size AS first", "posexplode(data) AS (position, entry)")
+        parsed.join(firsts.for_join, PAGE_KEY)
+        .selectExpr(*PAGE_KEY, "first", "posexplode(data) AS (position, entry)")
         .selectExpr(*PAGE_KEY, "position", "entry", "first + position AS seq")
     )

@@ -60,8 +60,12 @@ class VersionedFolder:
             folder.remove()
             raise
 
-    def commit(self, manifest: Manifest) -> None:
-        (self._manifests / f"{self._latest_number() + 1:08d}.json").create_text(json.dumps(manifest))
+    def commit(self, manifest: Manifest) -> Manifest:
+        """Make a manifest current. One that was derived from `current` fails if another has been committed since."""
+        number = (manifest.get("version") or self._latest_number()) + 1
+        committed = manifest | {"version": number}
+        (self._manifests / f"{number:08d}.json").create_text(json.dumps(committed))
+        return committed
 
     @contextmanager
     def replacing(self) -> Iterator[OwnFolder]:

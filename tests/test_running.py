@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.operators import running
 from rosterflow.operators.running import OrderedGroups, as_of_join, number_sessions, running_sum, with_previous
+from rosterflow.storage.scratch import materialize
 from tests.building import at
 from tests.comparing import in_order, rows_of
 
@@ -76,3 +77,12 @@ def test_a_hot_key_is_cut_evenly_even_if_all_its_rows_share_one_time(spark, monk
     slices = OrderedGroups.of(rows, ["key"], ["time", "id"]).sliced.groupBy("key", "_slice").count()
     largest = slices.agg(F.max("count"))
     assert largest.first()[0] < 90_000 / 8
+
+
+def test_sessions_with_as_many_slices_as_the_largest_cluster_gets(spark, monkeypatch):
+    monkeypatch.setattr(running, "SLICES_PER_TASK", running.MAX_SLICES)
+    rows = spark.range(60_000).selectExpr(
+        "0 AS key", "id", "timestamp_ntz'2025-01-01' + id div 3 * INTERVAL 1 HOUR AS at"
+    )
+    sessions = number_sessions(OrderedGroups.of(materialize(rows), ["key"], ["at", "id"]), "at")
+    assert sessions.selectExpr("count_if(session_no = id div 3 + 1)").first()[0] == 60_000

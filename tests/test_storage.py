@@ -50,6 +50,15 @@ def test_a_failed_write_takes_its_own_folder_away(spark, output):
     assert (versions.current(), list(Path(output).iterdir())) == (None, [])
 
 
+def test_a_change_based_on_an_outdated_version_is_refused(spark, output):
+    versions = VersionedFolder(spark, output)
+    seen_by_both = versions.commit({"rows": 1})
+    versions.commit(seen_by_both | {"rows": 2})
+    with pytest.raises(FileExistsError, match="another job"):
+        versions.commit(seen_by_both | {"rows": 3})
+    assert versions.current() == {"rows": 2, "version": 2}
+
+
 @pytest.mark.parametrize("rewrite_share", [0, 1000])
 def test_upserts_insert_update_and_delete_before_and_after_compaction(spark, output, monkeypatch, rewrite_share):
     monkeypatch.setattr(tables, "REWRITE_SHARE", rewrite_share)
