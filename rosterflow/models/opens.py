@@ -11,7 +11,7 @@ from rosterflow.functions.times import calendar_date, time_literal
 from rosterflow.models.fitting import fit_probability, report_quality
 from rosterflow.models.history import Snapshots
 from rosterflow.operators.joins import lookup
-from rosterflow.plans.email.events import each_once, read_opens_and_clicks, with_tags
+from rosterflow.plans.email.events import each_once, read_opens_and_clicks
 from rosterflow.storage.scratch import materialize
 
 ACTIVITY_SPANS = (7, 30, 90, 180)
@@ -55,7 +55,7 @@ def automated_open_detection(
     training labels, and the later ones measure the result. The model sees behaviour alone, so it also scores the
     unmarked events. Events without a profile have no behaviour to go by, and get no score.
     """
-    tagged = with_tags(read_opens_and_clicks(spark, source), "message_id", "machine_open")
+    tagged = read_opens_and_clicks(spark, source, "message_id", "machine_open")
     flag = F.col("machine_open").try_cast("boolean").alias("platform_flag")
     day, hour = calendar_date("ts").alias("day"), F.hour("ts").alias("hour")
     events = materialize(each_once(tagged, "profile_id", "kind", day, hour, "message_id", flag))

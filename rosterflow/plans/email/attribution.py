@@ -22,9 +22,9 @@ from rosterflow.functions.times import WINDOW_AFTER, WINDOW_BEFORE, seconds_betw
 from rosterflow.operators.intervals import TimeWindows
 from rosterflow.operators.joins import SideTable, attach_counts, lookup
 from rosterflow.plans.email.campaigns import prepare_campaigns, sent_campaigns
-from rosterflow.plans.email.events import each_once, kind_counts, metric_ids, opens_and_clicks, with_tags
+from rosterflow.plans.email.events import each_once, kind_counts, metric_ids, opens_and_clicks, read_events, with_tags
 from rosterflow.settings import AS_OF
-from rosterflow.sources.tables import read_tables
+from rosterflow.sources.tables import read_table
 from rosterflow.storage.scratch import materialize
 
 # `moment` is the event's time, coarsened so that it stays in the same campaign windows.
@@ -114,8 +114,8 @@ class Attribution:
 
 def read_catalog_and_events(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> tuple[Catalog, DataFrame]:
     """The catalogue of all sent email campaigns, and the event history."""
-    catalog_pages, email_events = read_tables(spark, source, "catalog_pages", "email_events")
-    return Catalog.of(sent_campaigns(catalog_pages), catalog_pages, as_of), email_events
+    catalog_pages = read_table(spark, source, "catalog_pages")
+    return Catalog.of(sent_campaigns(catalog_pages), catalog_pages, as_of), read_events(spark, source)
 
 
 def event_campaign_matches(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:

@@ -20,7 +20,7 @@ from rosterflow.plans.accounts import account_emails
 from rosterflow.plans.email.attribution import Attribution, Catalog, read_catalog_and_events
 from rosterflow.plans.email.audiences import Mailing, Recipients
 from rosterflow.plans.email.campaigns import read_sent_campaigns, sent_campaigns, take_latest
-from rosterflow.plans.email.events import METRIC_NAMES
+from rosterflow.plans.email.events import METRIC_NAMES, read_events
 from rosterflow.plans.logins.attempts import successes
 from rosterflow.settings import AS_OF, CAMPAIGN_COUNT, CAMPAIGN_SEARCH, HORIZONS
 from rosterflow.sinks.csv import CsvLayout, export_csv, write_csv
@@ -142,7 +142,7 @@ def read_latest_engagement(
     catalog = latest_catalog(catalog_pages, count, search, as_of)
     if checked:
         require_reportable(catalog, catalog_pages, search)
-    return Engagement.of(catalog, *read_tables(spark, source, "feed_pages", "email_events"))
+    return Engagement.of(catalog, read_table(spark, source, "feed_pages"), read_events(spark, source))
 
 
 def campaign_engagement(

@@ -11,6 +11,7 @@ from rosterflow.functions.columns import ColumnOrName
 from rosterflow.functions.text import first_nonblank, null_if_empty
 from rosterflow.operators.distinct import distinct_rows
 from rosterflow.operators.documents import with_flat_object
+from rosterflow.plans.published import read_published
 from rosterflow.sources.catalog import listed_metrics, metric_pages
 from rosterflow.sources.pages import failed_request
 from rosterflow.sources.tables import read_table
@@ -65,13 +66,23 @@ def opens_and_clicks(email_events: DataFrame, metrics: Mapping[str, str]) -> Dat
     return chosen.withColumns({"kind": kind, "profile_id": null_if_empty("profile_id")})
 
 
-def read_opens_and_clicks(spark: SparkSession, source: str) -> DataFrame:
+def read_events(spark: SparkSession, source: str, *tags: str) -> DataFrame:
+    """The event history: as published by `tag_email_events` if the source includes that and it has all `tags`."""
+    published = read_published(spark, source, "tag_email_events")
+    if published is not None and set(tags) <= set(published.columns):
+        return published
+    return read_table(spark, source, "email_events")
+
+
+def read_opens_and_clicks(spark: SparkSession, source: str, *tags: str) -> DataFrame:
     metrics = metric_ids(read_table(spark, source, "catalog_pages"))
-    return opens_and_clicks(read_table(spark, source, "email_events"), metrics)
+    return with_tags(opens_and_clicks(read_events(spark, source, *tags), metrics), *tags)
 
 
 def with_tags(events: DataFrame, *tags: str) -> DataFrame:
     """Add some of the `TAG_PROPERTIES` as columns: the first filled top-level property of each, else null."""
+    if set(tags) <= set(events.columns):
+        return events
     fields = ",".join(f"`{key}`:string" for tag in tags for key in TAG_PROPERTIES[tag])
     values = {tag: first_nonblank(*(F.col("_props")[key] for key in TAG_PROPERTIES[tag])) for tag in tags}
     return with_flat_object(events, "props", f"struct<{fields}>", "_props").withColumns(values).drop("_props")

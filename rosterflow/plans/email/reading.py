@@ -10,7 +10,7 @@ from rosterflow.operators.documents import with_flat_object
 from rosterflow.operators.joins import attach_counts, lookup
 from rosterflow.operators.ranking import top_per_key
 from rosterflow.operators.running import as_of_join
-from rosterflow.plans.email.events import each_once, kind_counts, read_opens_and_clicks, with_tags
+from rosterflow.plans.email.events import each_once, kind_counts, read_opens_and_clicks
 from rosterflow.sinks.tables import publish_table
 from rosterflow.sources.tables import read_table
 from rosterflow.storage.scratch import materialize
@@ -21,7 +21,7 @@ REACH_SKETCH_BITS = 14
 
 def click_open_lag(spark: SparkSession, source: str) -> DataFrame:
     """Pair each click with the same reader's latest open of that message up to then, and measure the delay."""
-    tagged = with_tags(read_opens_and_clicks(spark, source).where("profile_id IS NOT NULL"), "message_id")
+    tagged = read_opens_and_clicks(spark, source, "message_id").where("profile_id IS NOT NULL")
     events = materialize(each_once(tagged.where("message_id IS NOT NULL"), "profile_id", "message_id", "kind", "ts"))
     clicks, opens = events.where("kind = 'clicked'"), events.where("kind = 'opened'")
     paired = as_of_join(clicks, opens, ["profile_id", "message_id"], "ts", "event_id", {"opened_at": F.col("ts")})
@@ -46,7 +46,7 @@ def engagement_by_hour(spark: SparkSession, source: str) -> DataFrame:
 
 def top_links(spark: SparkSession, source: str, *, count: int = 3) -> DataFrame:
     """Rank the links of each message by the readers who clicked them, then by clicks, and keep the first few."""
-    clicks = with_tags(read_opens_and_clicks(spark, source).where("kind = 'clicked'"), "message_id", "url")
+    clicks = read_opens_and_clicks(spark, source, "message_id", "url").where("kind = 'clicked'")
     links = (
         each_once(clicks.where("message_id IS NOT NULL AND url IS NOT NULL"), "message_id", "url", "profile_id")
         .groupBy("message_id", "url")

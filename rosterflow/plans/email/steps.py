@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterflow.plans.email.attribution import Attribution, read_catalog_and_events
 from rosterflow.plans.email.audiences import Recipients, read_mailing
 from rosterflow.plans.email.engagement import latest_catalog, read_all_engagement, sum_per_email
+from rosterflow.plans.email.events import read_events
 from rosterflow.settings import AS_OF, CAMPAIGN_COUNT, CAMPAIGN_SEARCH
-from rosterflow.sources.tables import read_tables
+from rosterflow.sources.tables import read_table
 
 
 def report_window_events(
@@ -22,9 +23,8 @@ def report_window_events(
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """List every open and click in the windows of the report's campaigns, and whether and how it matches."""
-    catalog_pages, email_events = read_tables(spark, source, "catalog_pages", "email_events")
-    catalog = latest_catalog(catalog_pages, count, search, as_of)
-    events = catalog.in_windows(catalog.labelled_events(email_events, "profile_id", "ts"))
+    catalog = latest_catalog(read_table(spark, source, "catalog_pages"), count, search, as_of)
+    events = catalog.in_windows(catalog.labelled_events(read_events(spark, source), "profile_id", "ts"))
     return events.select("campaign_id", "event_id", "kind", "profile_id", "ts", "matched_by")
 
 

@@ -56,9 +56,13 @@ def table_path(source: str, table: str) -> str:
     return f"{source}/{table}.parquet"
 
 
+def source_folders(source: str) -> list[str]:
+    return str(source).split(",")
+
+
 def locate_table(spark: SparkSession, source: str, table: str) -> str:
     """The table's path in the first of the source's folders that has it."""
-    *earlier, last = (table_path(folder, table) for folder in str(source).split(","))
+    *earlier, last = (table_path(folder, table) for folder in source_folders(source))
     return next((path for path in earlier if Location(spark, path).exists()), last)
 
 
