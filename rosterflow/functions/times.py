@@ -48,7 +48,8 @@ def epoch_time(seconds: ColumnOrName) -> Column:
 
 def epoch_day(seconds: ColumnOrName, zone: str = "UTC") -> Column:
     """The calendar day of epoch seconds in a time zone."""
-    return calendar_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), epoch_time(seconds)))
+    time = epoch_time(seconds)
+    return calendar_date(time if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), time))
 
 
 def calendar_date(time: ColumnOrName) -> Column:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.columns import ColumnOrName
@@ -52,35 +53,51 @@ def latest_rows(
 ) -> DataFrame:
     """The `limit` newest rows by the epoch column `seconds` (nulls oldest); ties go to the lowest `ties`.
 
-    `orderBy().limit()` would pass `limit` rows of every partition through one task. Instead, a histogram gives a
-    time bound with enough rows above it, and only those are ranked. If `rows` is a join, pass the table it
-    filters as `superset`: the histogram then needs no join, and the bound prunes the join's scan.
+    `orderBy().limit()` would pass `limit` rows of every partition through one task. Instead, counts per hour show
+    in which hour the limit is reached; later rows are kept unsorted, and only that hour is ranked. If `rows` is a
+    join, pass the table it filters as `superset`, so that only its newest rows are joined at all.
     """
     if limit < 0:
         raise ValueError(f"limit must not be negative, got {limit}")
     superset = rows if superset is None else superset
     if superset.count() <= limit:
         return rows
-    for bound in _widening_bounds(superset, seconds, limit):
-        candidates = materialize(rows.where(F.col(seconds) >= bound))
-        if candidates.count() >= limit:
+    time = F.col(seconds)
+    for is_recent in _widening_filters(superset, time, limit):
+        candidates = materialize(rows.where(is_recent))
+        hours = _newest_hours(candidates, time)
+        overflowing = next((hour for hour in hours if hour.rows_since > limit), None)
+        if overflowing:
+            candidates = candidates.where(time >= overflowing.start)
             break
-    else:
-        candidates = rows
-    ranked = number_rows(candidates, [F.col(seconds).desc_nulls_last(), *ties], "_rank")
-    return ranked.where(F.col("_rank") <= limit).drop("_rank")
-
-
-def _widening_bounds(rows: DataFrame, seconds: str, limit: int) -> Iterator[int]:
-    """Ever earlier full hours: the first with 1.25 * `limit` rows from it on, each next with four times as many."""
-    hour = F.col(seconds) - F.col(seconds) % _SECONDS_PER_HOUR
-    histogram = rows.where(F.col(seconds) >= 0).groupBy(hour.alias("hour")).count()
-    wanted, seen = limit + limit // 4, 0
-    for start, count in histogram.orderBy(F.desc("hour")).take(_HISTOGRAM_HOURS):
-        seen += count
-        if seen >= wanted:
-            yield start
-            wanted = 4 * seen
+    fitting = [hour for hour in hours if hour.rows_since <= limit]
+    is_sure = F.coalesce(time >= fitting[-1].start, F.lit(False)) if fitting else F.lit(False)
+    places_left = limit - (fitting[-1].rows_since if fitting else 0)
+    ranked = number_rows(candidates.where(~is_sure), [time.desc_nulls_last(), *ties], "_rank")
+    return candidates.where(is_sure).unionByName(ranked.where(F.col("_rank") <= places_left).drop("_rank"))
+
+
+class _Hour(NamedTuple):
+    start: int
+    rows_since: int
+
+
+def _newest_hours(rows: DataFrame, seconds: Column) -> list[_Hour]:
+    """The hours that have rows, newest first. Rows that are undated or older than all of these are not counted."""
+    per_hour = rows.where(seconds >= 0).groupBy((seconds - seconds % _SECONDS_PER_HOUR).alias("start")).count()
+    hours = per_hour.orderBy(F.desc("start")).take(_HISTOGRAM_HOURS)
+    totals = accumulate(count for _, count in hours)
+    return [_Hour(start, total) for (start, _), total in zip(hours, totals, strict=True)]
+
+
+def _widening_filters(rows: DataFrame, seconds: Column, limit: int) -> Iterator[Column]:
+    """Time bounds that keep over 1.25 * `limit` rows, then four times as many each, and at last no bound."""
+    wanted = limit + limit // 4
+    for hour in _newest_hours(rows, seconds):
+        if hour.rows_since > wanted:
+            yield seconds >= hour.start
+            wanted = 4 * hour.rows_since
+    yield F.lit(True)
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -51,9 +51,9 @@ def success_after_failures(
     after those that have expired. No success is paired with its failures.
     """
     attempts = read_table(spark, source, "login_log").where("login_time IS NOT NULL AND ip != ''")
-    failed = failures(attempts).select("id", "ip", "login_time")
-    expired = failed.withColumn("login_time", F.col("login_time") + F.lit(timedelta(seconds=within_seconds)))
-    suspects = _near_failures(attempts.where(login_succeeded()), failed, within_seconds, min_failures)
+    within = timedelta(seconds=within_seconds)
+    suspects, failed = _close_in_time(attempts, within, min_failures)
+    expired = failed.withColumn("login_time", F.col("login_time") + F.lit(within))
     # At equal times the success comes first: a simultaneous failure is not yet counted, an expiring one still is.
     timeline = materialize(
         suspects.selectExpr("id", "uid", "ip", "login_time", "0 AS step")
@@ -74,16 +74,22 @@ def success_after_failures(
     )
 
 
-def _near_failures(logins: DataFrame, failed: DataFrame, seconds: int, min_failures: int) -> DataFrame:
-    """Leave out the logins, nearly all of them, whose time slot and the one before have too few failures."""
-    slot = time_slot("login_time", timedelta(seconds=seconds))
+def _close_in_time(attempts: DataFrame, within: timedelta, min_failures: int) -> tuple[DataFrame, DataFrame]:
+    """The few successes with enough failures in their address's time slot and the one before, and those failures."""
+    slotted = attempts.withColumn("slot", time_slot("login_time", within))
     busy = SideTable.of(
-        failed.select("ip", F.explode(F.array(slot, slot + 1)).alias("slot"))
+        failures(slotted)
+        .selectExpr("ip", "explode(array(slot, slot + 1)) AS slot")
         .groupBy("ip", "slot")
         .count()
         .where(F.col("count") >= min_failures)
     )
-    return logins.withColumn("slot", slot).join(busy.for_join, ["ip", "slot"], "left_semi")
+    suspects = SideTable.of(
+        slotted.where(login_succeeded()).drop("user_login").join(busy.for_join, ["ip", "slot"], "left_semi")
+    )
+    watched = suspects.rows.selectExpr("ip", "explode(array(slot - 1, slot)) AS slot").distinct()
+    failed = failures(slotted).join(suspects.derive(watched, growth=2).for_join, ["ip", "slot"], "left_semi")
+    return suspects.rows, failed.select("id", "ip", "login_time")
 
 
 def failed_name_matches(spark: SparkSession, source: str) -> DataFrame:

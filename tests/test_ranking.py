@@ -6,6 +6,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from rosterflow.operators import ranking
 from rosterflow.operators.ranking import exact_medians, first_per_key, latest_rows, number_rows
 from tests.comparing import in_order, plan_of, rows_of
 
@@ -25,8 +26,9 @@ def test_rows_are_numbered_across_partitions(spark, set_conf):
     assert len(numbered.inputFiles()) > 1
 
 
-@pytest.mark.parametrize("limit", [0, 1, 20, 95, 400])
-def test_latest_rows_widens_its_bound_when_the_newest_rows_are_filtered_out(spark, limit):
+@pytest.mark.parametrize(("limit", "hours"), [(0, 99), (1, 99), (20, 99), (20, 2), (95, 99), (250, 99), (400, 99)])
+def test_latest_rows_widens_its_bound_when_the_newest_rows_are_filtered_out(spark, monkeypatch, limit, hours):
+    monkeypatch.setattr(ranking, "_HISTOGRAM_HOURS", hours)
     dice = random.Random(2)
     everything = [(dice.choice([None, -5, *range(0, 400_000, 5000)]), id_) for id_ in range(300)]
     kept = [(time, id_) for time, id_ in everything if time is None or time < 130_000]
