@@ -58,6 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub = command(name, job, partial(_run_batch, job))
         sub.add_argument("--source", required=True, help=_SOURCE_HELP)
         sub.add_argument("--output", required=_writes_output(job), help="folder to write to")
+        sub.add_argument("--show", type=int, metavar="ROWS", help="also print this many rows of the result")
 
     for name, live_table in LIVE_TABLES.items():
         sub = command(name, live_table, partial(_run_stream, live_table))
@@ -111,11 +112,13 @@ def _writes_output(job: Callable[..., DataFrame]) -> bool:
 
 def _run_batch(job: Callable[..., DataFrame], spark: SparkSession, args: argparse.Namespace) -> None:
     """An analysis has no output of its own: it is published as a table, or shown if no folder is given."""
+    run = partial(job, spark, args.source, **_options(job, args))
     if _writes_output(job):
-        job(spark, args.source, args.output, **_options(job, args)).show()
-        return
-    rows = job(spark, args.source, **_options(job, args))
-    (publish_table(rows, args.output) if args.output else rows).show()
+        rows = run(args.output)
+    else:
+        rows = publish_table(run(), args.output) if args.output else run()
+    if args.show or not args.output:
+        rows.show(args.show or 20, truncate=60)
 
 
 def _run_stream(live_table: type[LiveTable], spark: SparkSession, args: argparse.Namespace) -> None:

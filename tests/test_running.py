@@ -86,3 +86,11 @@ def test_sessions_with_as_many_slices_as_the_largest_cluster_gets(spark, monkeyp
     )
     sessions = number_sessions(OrderedGroups.of(materialize(rows), ["key"], ["at", "id"]), "at")
     assert sessions.selectExpr("count_if(session_no = id div 3 + 1)").first()[0] == 60_000
+
+
+def test_running_sums_are_the_same_after_all_shuffle_output_is_lost(spark):
+    result = running_sum(spark.createDataFrame(random_rows(6), SCHEMA), ["key"], ["time", "id"], "value", "total")
+    before = rows_of(result)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(result) == before
