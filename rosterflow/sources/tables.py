@@ -67,7 +67,18 @@ def locate_table(spark: SparkSession, source: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(locate_table(spark, source, table))
+    return read_declared(spark, source, table, SCHEMAS[table])
+
+
+def read_declared(spark: SparkSession, source: str, table: str, schema: str) -> DataFrame:
+    """Read a table with a declared schema. A column that its files lack is an error; Spark would fill in nulls."""
+    path = locate_table(spark, source, table)
+    rows = spark.read.schema(schema).parquet(path)
+    stored = {name.lower() for name in spark.read.parquet(path).columns}
+    for name in rows.columns:
+        if name not in stored:
+            raise InputError(f"{table} lacks the column {name}")
+    return rows
 
 
 def read_tables(spark: SparkSession, source: str, *tables: str) -> list[DataFrame]:

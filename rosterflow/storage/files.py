@@ -45,12 +45,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_file(text.encode())
+
+    def create_file(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         folder, _, name = self.path.rpartition("/")
         draft = Location(self.spark, f"{folder}/_{name}.{uuid4().hex}")
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

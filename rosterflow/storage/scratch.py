@@ -27,7 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which is removed when it ends."""
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         folder = Location(spark, shared_folder(spark)).new_folder("rosterflow")
@@ -38,7 +39,7 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts until the application, or the enclosing `scratch_scope`, ends."""
-    return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid4().hex[:16]}"
+    return f"{_scope.get() or application_folder(spark)}/{label}-{uuid4().hex[:16]}"
 
 
 def output_path(spark: SparkSession, output: str | None) -> str:
@@ -49,7 +50,7 @@ def output_path(spark: SparkSession, output: str | None) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables of a block when it ends, so that long-running jobs do not pile them up."""
-    folder = Location(spark, _application_folder(spark)).new_folder("scope")
+    folder = Location(spark, application_folder(spark)).new_folder("scope")
     token = _scope.set(folder.path)
     try:
         yield
