@@ -28,6 +28,12 @@ class SparseRows(NamedTuple):
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, weights.take(self.columns) * self.values, self.count)
 
+    def scaled(self, factors: np.ndarray) -> SparseRows:
+        """Each column times its factor, without the columns whose factor is 0."""
+        kept, places = factors[self.columns] != 0, np.cumsum(factors != 0) - 1
+        columns = self.columns[kept]
+        return SparseRows(self.count, self.rows[kept], places[columns], self.values[kept] * factors[columns])
+
     def transposed_times(self, per_row: np.ndarray, width: int) -> np.ndarray:
         return np.bincount(self.columns, per_row.take(self.rows) * self.values, width)
 

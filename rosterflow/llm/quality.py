@@ -5,13 +5,15 @@ The model gives each text an expected grade, to rank by, and the probability of
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm.arrays import lists_of
+from rosterflow.llm.arrays import lists_of, scramble
 from rosterflow.llm.corpus import labelled_sample, read_corpus, whole_text, with_fields
 from rosterflow.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from rosterflow.llm.tasks import per_value
@@ -20,25 +22,54 @@ from rosterflow.operators.joins import SideTable
 
 FEATURE_BITS = 18
 SAMPLE_BYTES = 24 << 20
-PENALTY = 0.01
+PENALTY = 0.3
+MIN_EVIDENCE = 4
 MIN_PROBABILITY = 0.5
 
 # The grades that the quality and toxicity marks of the `labels` table stand for.
 JUNK, TOXIC, CLEAN = 0, 1, 2
 
 
-def hashed_words(texts: pa.Array) -> SparseRows:
-    """Rows of length 1 with the damped counts of each text's words, numbers and runs of symbols."""
+def hashed_features(texts: pa.Array) -> SparseRows:
+    """The damped counts of each text's words, numbers and runs of symbols.
+
+    Two more tokens tell what no single word shows: roughly how long the text is, and how much it repeats itself.
+    """
     words = Words.of(texts, (*LETTERS, Kind.DIGIT, Kind.SYMBOL))
-    cells = words.text_index << FEATURE_BITS | (words.hashes() >> 64 - FEATURE_BITS).view(np.int64)
-    cells, counts = np.unique(cells, return_counts=True)
-    rows, values = cells >> FEATURE_BITS, 1 + np.log(counts)
-    values /= np.sqrt(np.bincount(rows, values**2))[rows]
-    return SparseRows(len(texts), rows, cells & (1 << FEATURE_BITS) - 1, values)
+    hashes = words.hashes()
+    worded, lengths = np.unique(words.text_index, return_counts=True)
+    firsts = np.flatnonzero(words.text_index[:-2] == words.text_index[2:])
+    triples = words.span_hashes(words.starts[firsts], words.ends[firsts + 2])
+    owners, _, copies = _tally(words.text_index[firsts], triples, bits=40)
+    repeated = np.bincount(owners, copies - 1, len(texts))[worded] / lengths
+    shapes = scramble(np.concatenate([5 * repeated, 5 + np.log2(lengths)]).astype(np.uint64))
+    tokens = np.concatenate([words.text_index, worded, worded]), np.concatenate([hashes, shapes])
+    rows, columns, counts = _tally(*tokens, FEATURE_BITS)
+    return SparseRows(len(texts), rows, columns, 1 + np.log(counts))
+
+
+def _tally(rows: np.ndarray, hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a row and the top `bits` of a hash, and how often each occurs."""
+    cells, counts = np.unique(rows << bits | (hashes >> 64 - bits).view(np.int64), return_counts=True)
+    return cells >> bits, cells & (1 << bits) - 1, counts
+
+
+def _relevance(features: SparseRows, levels: np.ndarray) -> np.ndarray:
+    """How unevenly each feature is spread over the grades, from 0 to 1; 0 if a G-test puts that down to chance.
+
+    Scaling by it lets a few telling words outweigh the hundreds of neutral ones in a long text.
+    """
+    grades = levels.max(initial=0) + 1
+    seen = np.bincount(levels[features.rows] << FEATURE_BITS | features.columns, minlength=grades << FEATURE_BITS)
+    seen = seen.reshape(grades, -1)
+    expected = np.outer(seen.sum(axis=1).clip(1), seen.sum(axis=0).clip(1)) / max(seen.sum(), 1)
+    evidence = 2 * (seen * np.log(seen.clip(1) / expected)).sum(axis=0)
+    strength = np.sqrt((evidence / seen.sum(axis=0).clip(1) / 4).clip(0, 1))
+    return np.where(evidence > MIN_EVIDENCE + grades, strength, 0.0)
 
 
 def _feature_lists(texts: pa.Array) -> pa.Array:
-    features = hashed_words(texts)
+    features = hashed_features(texts)
     lengths = np.bincount(features.rows, minlength=features.count)
     columns, values = features.columns.astype(np.int32), features.values.astype(np.float32)
     return pa.StructArray.from_arrays([lists_of(lengths, columns), lists_of(lengths, values)], ["columns", "values"])
@@ -63,7 +94,10 @@ def learn_quality(rated: DataFrame, sample_bytes: int = SAMPLE_BYTES, penalty: f
     _, levels, sampled = np.unique(ratings, return_inverse=True, return_counts=True)
     stands_for = sample["class_rows"].to_numpy() / sampled[levels]
     importance = stands_for * len(sample) / max(stands_for.sum(), 1)
-    return fit_ordinal(matrix, 1 << FEATURE_BITS, ratings, importance, penalty)
+    relevance = _relevance(matrix, levels)
+    used = np.flatnonzero(relevance)
+    model = fit_ordinal(matrix.scaled(relevance), len(used), ratings, importance, penalty)
+    return replace(model, weights=relevance * np.bincount(used, model.weights, len(relevance)))
 
 
 def score_quality(
@@ -77,7 +111,7 @@ def score_quality(
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
-        grades, features = shared.value.grades, hashed_words(texts)
+        grades, features = shared.value.grades, hashed_features(texts)
         keep = np.bincount(features.rows, minlength=len(texts)) > 0
         expected = tail = pa.nulls(len(texts), pa.float64())
         if len(grades):
