@@ -6,7 +6,8 @@ that chain is equal, which puts both into one bucket; the longer chains then pru
 full Hamming check.
 
 A crowded bucket is split without losing a link: a chain with a budget of b differences has, among any b + 1 parts of
-its unsettled bits, one that is equal. So no task ever holds more than `bucket_limit` fingerprints of one bucket.
+its unsettled bits, one that is equal. That hardly separates a tight group of near copies, so what stays crowded is cut
+into tiles, which are compared two at a time. No task holds more than about twice `bucket_limit` of one bucket.
 """
 
 from __future__ import annotations
@@ -71,13 +72,13 @@ def _mask(bits: np.ndarray) -> int:
 def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
     """Edges (`a`, `b`) that connect the same groups as all pairs within `max_distance` bits would.
 
-    The column `fingerprint` must be distinct, and cheap to read twice. A bucket gives fewer edges than it has members.
+    The column `fingerprint` must be distinct, and cheap to read twice. A task gives fewer edges than it gets members.
     """
-    if max_distance < 0 or bucket_limit < 2**max_distance:
-        raise ValueError("max_distance must not be negative, and bucket_limit must be at least 2 ** max_distance")
-    ring = Ring(max_distance)
-    members = spread(reduce(DataFrame.unionByName, _bounded_buckets(fingerprints, ring, bucket_limit)), *_BUCKET)
-    buckets = members.groupBy(*_BUCKET).agg(F.collect_list("fingerprint").alias("members")).where("size(members) > 1")
+    if not 0 <= max_distance < BITS or bucket_limit < 1:
+        raise ValueError(f"max_distance must be from 0 to {BITS - 1}, and bucket_limit positive")
+    ring, key = Ring(max_distance), [*_BUCKET, "tile_pair"]
+    members = spread(reduce(DataFrame.unionByName, _bounded_buckets(fingerprints, ring, bucket_limit)), *key)
+    buckets = members.groupBy(*key).agg(F.collect_list("fingerprint").alias("members")).where("size(members) > 1")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,21 +89,33 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int
 
 
 def _bounded_buckets(fingerprints: DataFrame, ring: Ring, limit: int) -> Iterator[DataFrame]:
-    """The members of the buckets that are small enough, for one chain length after the other."""
+    """The members of the buckets that are not worth splitting further, for one chain length after the other."""
     first_segments = F.array(*(F.lit(ring.split(start, 0, 1)[0]).cast("long") for start in range(ring.segments)))
     members = fingerprints.select("fingerprint", F.posexplode(first_segments).alias("start", "settled"))
     for length in count(2):
         members = members.withColumn("value", F.expr("fingerprint & settled"))
-        crowded = SideTable.of(members.groupBy(*_BUCKET).count().where(F.col("count") > limit).drop("count"))
-        if crowded.rows.isEmpty():
-            yield members
+        sizes = members.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / limit).alias("tiles"))
+        crowded = SideTable.of(sizes.where("tiles > 1"))
+        # Tiling copies a member once per tile, and splitting once per part.
+        to_split = (F.col("tiles") > 2 * (ring.budget(length) + 1)) & F.lit(length <= ring.segments)
+        yield _in_tile_pairs(lookup(members, crowded.for_join, _BUCKET, "left").fillna(1, ["tiles"]).where(~to_split))
+        if crowded.rows.where(to_split).isEmpty():
             return
-        yield lookup(members, crowded.for_join, _BUCKET, "left_anti")
-        splits = SideTable.of(_with_splits(crowded.rows, ring, min(length, ring.segments)))
+        splits = SideTable.of(_with_splits(crowded.rows.where(to_split).drop("tiles"), ring, length))
         moved = lookup(members, splits.for_join, _BUCKET)
         members = materialize(moved.select("fingerprint", "start", F.explode("splits").alias("settled")))
 
 
+def _in_tile_pairs(members: DataFrame) -> DataFrame:
+    """Each member once for every other one of its bucket's `tiles`, or just once if there is no other."""
+    return (
+        members.withColumn("tile", F.expr("pmod(xxhash64(fingerprint), tiles)"))
+        .withColumn("other", F.expr("explode(sequence(0, tiles - 1))"))
+        .where("other != tile OR tiles = 1")
+        .selectExpr(*_BUCKET, "least(tile, other) * tiles + greatest(tile, other) AS tile_pair", "fingerprint")
+    )
+
+
 def _with_splits(buckets: DataFrame, ring: Ring, length: int) -> DataFrame:
     def add_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
