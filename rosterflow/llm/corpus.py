@@ -55,11 +55,12 @@ def labelled_sample(rows: DataFrame, label: str, max_bytes: int) -> DataFrame:
     """
     labelled = rows.select(F.col(label).alias("label"), "text", F.octet_length("text").alias("bytes"))
     labelled = labelled.where("label IS NOT NULL AND bytes > 0")
-    classes = SideTable.of(labelled.groupBy("label").agg(F.count("*").alias("class_rows"), F.sum("bytes").alias("all")))
+    draw = F.xxhash64("text") / 2.0**64
+    figures = F.count("*").alias("class_rows"), F.sum("bytes").alias("all"), F.min(draw).alias("lowest")
+    classes = SideTable.of(labelled.groupBy("label").agg(*figures))
     share = max_bytes / max(classes.rows.count(), 1)
-    draw = F.xxhash64("text") / 2.0**64 + 0.5
     drawn = labelled.join(classes.for_join, "label").where(
-        draw <= 2 * share / F.col("all") + _SPARE_ROWS / F.col("class_rows")
+        draw - F.col("lowest") <= 2 * share / F.col("all") + _SPARE_ROWS / F.col("class_rows")
     )
     taken_before = F.sum("bytes").over(Window.partitionBy("label").orderBy(draw, "text")) - F.col("bytes")
     sample = drawn.distinct().withColumn("taken", taken_before).where(F.col("taken") < share)
