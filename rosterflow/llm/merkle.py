@@ -69,7 +69,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The share of two trees' distinct paragraphs that both have, by length: 1 only for equal texts.
+    """The share of two texts that lies in paragraphs of both, by length (Dice): 1 only for equal texts.
 
     The root counts like a paragraph of one character, so that moving or repeating a paragraph makes a difference.
     """
@@ -82,10 +82,11 @@ def likeness(tree: Column, other: Column) -> Column:
     def weight(some: Column) -> Column:
         return F.aggregate(some, F.lit(0.0), lambda total, node: total + F.substring_index(node, ":", 1).cast("int"))
 
-    return _let(
+    jaccard = _let(
         F.array(nodes(tree), nodes(other)),
         lambda both: weight(F.array_intersect(both[0], both[1])) / weight(F.array_union(both[0], both[1])),
     )
+    return 2 - 2 / (1 + jaccard)
 
 
 def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
