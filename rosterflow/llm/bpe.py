@@ -8,25 +8,22 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from hashlib import sha256
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rosterflow.errors import InputError
 from rosterflow.llm.arrays import lists_of, offsets_of
 from rosterflow.llm.corpus import read_corpus
-from rosterflow.llm.tasks import map_batches, per_value
+from rosterflow.llm.tasks import per_value
 from rosterflow.llm.word_join import Positions, WordJoin
 from rosterflow.operators.joins import BROADCAST_BYTES
 
@@ -51,9 +48,9 @@ class Vocabulary:
         lines = filter(None, map(bytes.split, file.read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, split_pattern)
 
-    def token_bytes(self, spark: SparkSession) -> DataFrame:
+    def token_bytes(self) -> pa.RecordBatch:
         ids, tokens = pa.array(self.ranks.values(), pa.int32()), pa.array(self.ranks.keys(), pa.binary())
-        return spark.createDataFrame(pa.table({"id": ids, "bytes": tokens}))
+        return pa.record_batch({"id": ids, "bytes": tokens})
 
     def merge(self, words: pa.Array) -> pa.Array:
         """The token IDs of each pre-token."""
@@ -80,50 +77,32 @@ def _concatenate_ids(positions: Positions) -> list[pa.Array]:
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace `ids` by `decoded`, their bytes. A null or empty array has none; a null or unknown ID gives null.
+    """Add `decoded`, the bytes of the tokens in `ids`. A null or empty array has none; a null or unknown ID gives null.
 
-    The token table is broadcast, so the tokens of a row stay together and in order, and nothing is shuffled. The
-    other columns travel with the first token only.
+    This is a broadcast hash join with the token table. It runs on Arrow columns, so the tokens of a row stay together
+    and in order, and neither a shuffle nor a Spark row per token is needed.
     """
-    rows = encoded.select(F.struct("*").dropFields("ids", "decoded").alias("row"), "ids")
-    tokens = rows.select("row", F.posexplode_outer("ids").alias("position", "id"))
-    joined = tokens.join(F.broadcast(vocabulary.token_bytes(encoded.sparkSession)), "id", "left").select(
-        F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"),
-        F.when(F.isnull("position"), F.lit(b"")).otherwise(F.col("bytes")).alias("bytes"),
-    )
-    schema = StructType([joined.schema["row"]]).add("decoded", "binary")
-    return map_batches(joined, _concatenate_bytes, schema).select("row.*", "decoded")
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.token_bytes())
 
+    def join_bytes(ids: pa.Array) -> pa.Array:
+        tokens = shared.value["bytes"].take(pc.index_in(ids.flatten(), shared.value["id"]))
+        return pc.binary_join(lists_of(ids.value_lengths().fill_null(0), tokens), b"")
 
-def _concatenate_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the bytes from each non-null `row` up to the next. The last row of a batch may go on in later ones."""
-    open_row, open_parts = None, []
+    return encoded.withColumn("decoded", per_value(encoded.sparkSession, join_bytes, "binary")("ids"))
 
-    def close() -> pa.RecordBatch:
-        whole = pc.binary_join(lists_of([len(open_parts)], pa.concat_arrays(open_parts)), b"")
-        return pa.record_batch({"row": open_row, "decoded": whole})
 
-    for batch in batches:
-        firsts = np.flatnonzero(batch["row"].is_valid())
-        parts = pc.binary_join(lists_of([b - a for a, b in pairwise([0, *firsts, len(batch)])], batch["bytes"]), b"")
-        open_parts.append(parts[:1])
-        if len(firsts):
-            rows = batch["row"].take(firsts)
-            inner = pa.record_batch({"row": rows[:-1], "decoded": parts[1:-1]})
-            yield inner if open_row is None else pa.concat_batches([close(), inner])
-            open_row, open_parts = rows[-1:], [parts[-1:]]
-    if open_row is not None:
-        yield close()
+def _id_digests(ids: pa.Array) -> pa.Array:
+    listed = pc.binary_join(lists_of(ids.value_lengths(), ids.flatten().cast(pa.string())), ",")
+    return pa.array([sha256(text).hexdigest() for text in listed.cast(pa.binary()).to_pylist()], pa.string())
 
 
 def token_digests(spark: SparkSession, source: str, ranks_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests by which both results can be compared elsewhere."""
     vocabulary = Vocabulary.load(ranks_path)
-    encoded = encode(read_corpus(spark, source).select("doc_id", "text"), vocabulary).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256),
-        }
+    encoded = encode(read_corpus(spark, source).select("doc_id", "text"), vocabulary)
+    return decode(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        per_value(spark, _id_digests, "string")("ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    decoded = decode(encoded, vocabulary)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -53,7 +53,12 @@ def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def _by_bytes(values: pa.Array) -> Iterator[slice]:
-    return slices_by_size(pc.binary_length(values).fill_null(0).to_numpy() + 1, PIECE_BYTES)
+    """Pieces of an array of texts, binaries or lists of numbers."""
+    if pa.types.is_list(values.type):
+        lengths, width = values.value_lengths(), values.type.value_type.byte_width
+    else:
+        lengths, width = pc.binary_length(values), 1
+    return slices_by_size(lengths.fill_null(0).to_numpy() + 1, PIECE_BYTES // width)
 
 
 def pieces_of(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
