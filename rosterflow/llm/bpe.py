@@ -9,7 +9,7 @@ from __future__ import annotations
 import base64
 import os
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from hashlib import sha256
 from pathlib import Path
 
@@ -66,7 +66,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
     merge = per_value(spark, lambda words: shared.value.merge(words), "array<int>")
-    pre_tokens = WordJoin.of(docs, regex.compile(vocabulary.split_pattern).findall)
+    pre_tokens = WordJoin.of(docs, partial(regex.compile(vocabulary.split_pattern).findall, concurrent=False))
     encoded_words = pre_tokens.store(pre_tokens.distinct_words().withColumn("ids", merge("word")))
     return pre_tokens.reassemble(encoded_words, _concatenate_ids, "ids array<int>")
 
