@@ -31,6 +31,9 @@ from rosterflow.operators.joins import BROADCAST_BYTES
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# All token IDs of a block of this many pre-tokens are in a task's memory at once.
+BLOCK_PRE_TOKENS = 2_600_000
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -61,14 +64,18 @@ class Vocabulary:
         return tiktoken.Encoding("one pre-token", pat_str=r"(?s).+", mergeable_ranks=self.ranks, special_tokens={})
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace `text` by `ids`, the array of its token IDs. A null or empty text has none."""
+def encode(docs: DataFrame, vocabulary: Vocabulary, waves: int = 4) -> DataFrame:
+    """Replace `text` by `ids`, the array of its token IDs. A null or empty text has none.
+
+    More `waves` need less disk for the shuffles, and give the same result.
+    """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
     merge = per_value(spark, lambda words: shared.value.merge(words), "array<int>")
-    pre_tokens = WordJoin.of(docs, partial(regex.compile(vocabulary.split_pattern).findall, concurrent=False))
+    split = partial(regex.compile(vocabulary.split_pattern).findall, concurrent=False)
+    pre_tokens = WordJoin.of(docs, split, max_words=BLOCK_PRE_TOKENS)
     encoded_words = pre_tokens.store(pre_tokens.distinct_words().withColumn("ids", merge("word")))
-    return pre_tokens.reassemble(encoded_words, _concatenate_ids, "ids array<int>")
+    return pre_tokens.reassemble(encoded_words, _concatenate_ids, "ids array<int>", waves)
 
 
 def _concatenate_ids(positions: Positions) -> list[pa.Array]:

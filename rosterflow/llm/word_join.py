@@ -28,6 +28,7 @@ from rosterflow.llm.tasks import map_batches, pieces_of, slices_by_size
 from rosterflow.operators.partitioning import shuffle_tasks
 from rosterflow.storage.scratch import scratch_path
 
+# Larger blocks shuffle less, and take more memory.
 BLOCK_WORDS = 6_000_000
 BLOCK_BYTES = 64 << 20
 _PIECE_WORDS = 200_000
@@ -49,13 +50,18 @@ class Positions(NamedTuple):
         return self.values[name].take(self.slots)
 
 
+Summarizer = Callable[[Positions], Sequence[pa.Array | np.ndarray]]
+
+
 @dataclass(frozen=True)
 class WordJoin:
     blocks: DataFrame
     buckets: int
 
     @classmethod
-    def of(cls, docs: DataFrame, split: Splitter, counted: Column | None = None) -> WordJoin:
+    def of(
+        cls, docs: DataFrame, split: Splitter, counted: Column | None = None, max_words: int = BLOCK_WORDS
+    ) -> WordJoin:
         """Cut every text into words, once. Word counts cover the documents for which `counted` is true."""
         spark = docs.sparkSession
         rows = docs.select(
@@ -64,11 +70,10 @@ class WordJoin:
             F.lit(counted).eqNullSafe(True).alias("counted"),
         )
         schema = StructType.fromDDL(_BLOCK_COLUMNS).add("rows", ArrayType(rows.schema["row"].dataType))
-        max_words = BLOCK_WORDS
         blocks = map_batches(rows, lambda batches: _cut_blocks(batches, split, max_words), schema)
         buckets = min(shuffle_tasks(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
         numbered = blocks.withColumn("block", F.monotonically_increasing_id())
-        return cls(_store(numbered, "block", buckets, {"parquet.block.row.count.limit": "1"}), buckets)
+        return cls(_store([numbered], "block", buckets, {"parquet.block.row.count.limit": "1"}), buckets)
 
     def _occurrences(self, *columns: str) -> DataFrame:
         entries = self.blocks.select("block", F.posexplode(F.arrays_zip(*columns)).alias("slot", "entry"))
@@ -83,16 +88,17 @@ class WordJoin:
 
     def store(self, per_word: DataFrame) -> DataFrame:
         """Compute a table with one row per word once, laid out so that `reassemble` need not shuffle it."""
-        return _store(per_word, "word", self.buckets)
+        return _store([per_word], "word", self.buckets)
 
-    def reassemble(
-        self, per_word: DataFrame, summarize: Callable[[Positions], Sequence[pa.Array | np.ndarray]], columns: str
-    ) -> DataFrame:
+    def reassemble(self, per_word: DataFrame, summarize: Summarizer, columns: str, waves: int = 1) -> DataFrame:
         """The documents without their text, and with the `columns` that `summarize` derives from their words.
 
         `per_word` has one row for every distinct `word`; its other columns are the values that the positions get.
+        The join is made in `waves`, each over a share of the words, and only one wave's shuffle takes up disk.
         """
-        answers = _store(self._occurrences("words").join(per_word, "word").drop("word"))
+        joined = self._occurrences("words").join(per_word, "word")
+        shares = (joined.where(F.pmod(F.xxhash64("word"), F.lit(waves)) == wave).drop("word") for wave in range(waves))
+        answers = _store([share.repartition(self.buckets, "block") for share in shares], "block", self.buckets)
         added = StructType.fromDDL(columns)
         schema = StructType(list(added)).add("row", self.blocks.schema["rows"].dataType.elementType)
 
@@ -155,6 +161,7 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch], split: Splitter, max_words: i
             block = _Block(split)
     if block.lengths:
         yield block.to_row()
+    pa.default_memory_pool().release_unused()
 
 
 def _pack(slots: np.ndarray) -> bytes:
@@ -166,19 +173,18 @@ def _unpack(packed: pa.Buffer) -> np.ndarray:
     return np.frombuffer(packed, np.uint8).reshape(4, -1).T.ravel().view(np.uint32)
 
 
-def _store(
-    rows: DataFrame, key: str | None = None, buckets: int = 0, options: dict[str, str] | None = None
-) -> DataFrame:
-    """Write rows to scratch space, bucketed by `key` if there is one, and free the shuffle files that led to them.
+def _store(parts: Sequence[DataFrame], key: str, buckets: int, options: dict[str, str] | None = None) -> DataFrame:
+    """Write one part after the other to a scratch table bucketed by `key`, freeing the shuffle files of each.
 
     Spark keeps bucketing only in its catalog. The entry is needed just to plan the read, and is dropped at once.
     """
-    spark, name = rows.sparkSession, f"rosterflow_{uuid4().hex}"
-    writer = rows.write.format("parquet").options(path=scratch_path(spark, "words"), compression="zstd")
+    spark, name = parts[0].sparkSession, f"rosterflow_{uuid4().hex}"
+    options = {"path": scratch_path(spark, "words"), "compression": "zstd", **(options or {})}
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        (writer.bucketBy(buckets, key) if key else writer).options(**options or {}).saveAsTable(name)
+        for rows in parts:
+            rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", "append", **options)
         return spark.table(name)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
