@@ -6,6 +6,8 @@ snapshot of the database and the folder of the email platform's tables.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -71,13 +73,17 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 
 def read_declared(spark: SparkSession, source: str, table: str, schema: str) -> DataFrame:
-    """Read a table with a declared schema. A column that its files lack is an error; Spark would fill in nulls."""
-    path = locate_table(spark, source, table)
-    rows = spark.read.schema(schema).parquet(path)
-    stored = {name.lower() for name in spark.read.parquet(path).columns}
-    for name in rows.columns:
-        if name not in stored:
-            raise InputError(f"{table} lacks the column {name}")
+    """Read a table with a declared schema.
+
+    Spark would fill a missing column with nulls, so one that the first or last file lacks is an error here.
+    """
+    rows = spark.read.schema(schema).parquet(locate_table(spark, source, table))
+    files = rows._jdf.inputFiles()
+    for file in {files[0], files[len(files) - 1]} if len(files) else ():
+        stored = {name.lower() for name in Location(spark, unquote(file)).parquet_columns()}
+        for name in rows.columns:
+            if name not in stored and f"/{name}=" not in file.lower():
+                raise InputError(f"{table} lacks the column {name}")
     return rows
 
 

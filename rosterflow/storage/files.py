@@ -44,6 +44,16 @@ class Location:
         finally:
             stream.close()
 
+    def parquet_columns(self) -> list[str]:
+        """The top-level column names in this Parquet file's footer, which takes no Spark job to read."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(self._path, self._fs.getConf()))
+        try:
+            schema = reader.getFileMetaData().getSchema()
+            return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+        finally:
+            reader.close()
+
     def create_text(self, text: str) -> None:
         self.create_file(text.encode())
 
