@@ -7,15 +7,14 @@ depends on length and alphabet, not on the size of the table. Every candidate is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.operators.partitioning import spread
 
-# One signature per character takes time quadratic in the length. Texts from this length on are matched by leaving
-# out one of a few blocks instead, which finds every pair just the same.
-LONG_TEXT = 512
-BLOCKS = 32
+# Hashing a whole text once per character would take quadratic time. So it is cut into blocks, of at least this many
+# characters, and what lies outside a block is hashed once for all the deletions inside it.
+MIN_BLOCK = 64
 
 
 def one_edit_pairs(left: DataFrame, right: DataFrame | None = None) -> DataFrame:
@@ -27,10 +26,7 @@ def one_edit_pairs(left: DataFrame, right: DataFrame | None = None) -> DataFrame
     within = right is None
     right = left if within else right
     pairs = (
-        _signatures(left, "hash_a")
-        .join(_signatures(right, "hash_b"), "signature")
-        .where("hash_a != hash_b")
-        .select("hash_a", "hash_b")
+        candidate_pairs(left, right)
         .distinct()
         .join(left.selectExpr("xxhash64(text) AS hash_a", "text AS text_a"), "hash_a")
         .join(right.selectExpr("xxhash64(text) AS hash_b", "text AS text_b"), "hash_b")
@@ -40,21 +36,29 @@ def one_edit_pairs(left: DataFrame, right: DataFrame | None = None) -> DataFrame
     return pairs.where("text_a < text_b") if within else pairs
 
 
+def candidate_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The hashes (`hash_a`, `hash_b`) of different texts, once for each signature that they share."""
+    shared = _signatures(left, "hash_a").join(_signatures(right, "hash_b"), "signature")
+    return shared.where("hash_a != hash_b").select("hash_a", "hash_b")
+
+
 def _signatures(texts: DataFrame, name: str) -> DataFrame:
     """Two hashes per row, so that the texts themselves are not shuffled once per character."""
     # Spark sizes tasks and broadcasts by the bytes before the explosion, so neither choice is left to it.
     hashed = spread(texts.withColumn(name, F.xxhash64("text")), name)
-    return hashed.select(name, F.explode(_signature_list()).alias("signature")).hint("merge")
-
-
-def _signature_list() -> Column:
-    without_character = "transform(sequence(0, length(text)), i -> xxhash64(left(text, i) || substring(text, i + 2)))"
-    # Blocks are laid out for the length n of the shorter text of a pair, which may be this one or the other.
-    without_block = f"""
-        flatten(transform(array(length(text) - 1, length(text)), n -> transform(sequence(0L, {BLOCKS - 1}L), block ->
-            xxhash64(n, block, left(text, block * n div {BLOCKS}), right(text, n - (block + 1) * n div {BLOCKS}))
-        )))
-    """
-    short = F.expr(f"IF(length(text) <= {LONG_TEXT}, {without_character}, array())")
-    long = F.expr(f"IF(length(text) >= {LONG_TEXT}, {without_block}, array())")
-    return F.array_distinct(F.concat(short, long))
+    # Blocks are laid out for the length n of the signature, which is that of the text or one less.
+    blocks = (
+        hashed.selectExpr(name, "text", "posexplode(array(length(text), length(text) - 1)) AS (removed, n)")
+        .where("n >= 0")
+        .withColumn("width", F.expr(f"int(greatest({MIN_BLOCK}, sqrt(n)))"))
+        .withColumn("start", F.expr("explode(sequence(0, n, width))"))
+        .selectExpr(
+            name,
+            "removed",
+            "xxhash64(n, start, left(text, start), right(text, n - start - width)) AS outside",
+            "substring(text, start + 1, width + removed) AS inside",
+        )
+    )
+    each_removal = "transform(sequence(1, length(inside)), i -> left(inside, i - 1) || substring(inside, i + 1))"
+    rest = F.expr(f"explode(IF(removed = 1, array_distinct({each_removal}), array(inside)))")
+    return blocks.withColumn("rest", rest).select(name, F.xxhash64("outside", "rest").alias("signature")).hint("merge")

@@ -9,7 +9,7 @@ import pytest
 
 from rosterflow.operators import similarity
 from rosterflow.operators.overlap import shared_holders
-from rosterflow.operators.similarity import one_edit_pairs
+from rosterflow.operators.similarity import candidate_pairs, one_edit_pairs
 from rosterflow.plans.members import identity
 from tests.comparing import rows_of
 
@@ -32,10 +32,9 @@ def frame_of(spark, texts):
     return spark.createDataFrame([(text,) for text in texts], "text string")
 
 
-@pytest.mark.parametrize("long_text", [3, similarity.LONG_TEXT])
-def test_pairs_within_one_list(spark, monkeypatch, long_text):
-    monkeypatch.setattr(similarity, "LONG_TEXT", long_text)
-    monkeypatch.setattr(similarity, "BLOCKS", 2)
+@pytest.mark.parametrize("min_block", [1, 3, similarity.MIN_BLOCK])
+def test_pairs_within_one_list(spark, monkeypatch, min_block):
+    monkeypatch.setattr(similarity, "MIN_BLOCK", min_block)
     texts = random_texts(1)
     expected = [pair for pair in combinations(texts, 2) if edit_distance(*pair) == 1]
     assert rows_of(one_edit_pairs(frame_of(spark, texts))) == expected
@@ -56,6 +55,11 @@ def test_long_texts_are_compared_to_their_last_character(spark):
     }
 
 
+def test_long_texts_with_one_stem_give_few_candidates(spark):
+    texts = spark.range(2000).selectExpr("repeat('stem ', 121) || left(md5(string(id)), 8) AS text")
+    assert candidate_pairs(texts, texts).count() < 2000
+
+
 def test_accounts_sharing_an_email_are_all_paired_across_blocks(spark, source, monkeypatch):
     monkeypatch.setattr(identity, "ACCOUNTS_PER_BLOCK", 4)
     users = [(number, "desk@x.example" if number % 3 else " Disk@x.example") for number in range(30)]
