@@ -57,7 +57,11 @@ def churn_risk(
     days: int = 90,
     training_periods: int = 8,
 ) -> DataFrame:
-    """Learn from earlier periods how likely each subscriber at the cutoff is to be gone some days later."""
+    """Learn from earlier periods how likely each subscriber at the cutoff is to be gone some days later.
+
+    `training_periods` bounds the labelled examples: there is one per subscriber for each of so many periods of `days`
+    before the cutoff. Their features draw on all history, and every subscriber is scored.
+    """
     login_log, user_points = read_tables(spark, source, "login_log", "user_points")
     snapshots = Snapshots(cutoff, days, training_periods)
     logins = successes(login_log).selectExpr("user_id", "login_time AS time", "true AS is_login")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from rosterflow.functions.text import null_if_empty
 from rosterflow.functions.times import calendar_date, time_literal
 from rosterflow.models.fitting import feature_vector, linear_score
-from rosterflow.operators.joins import attach_counts, lookup
+from rosterflow.operators.joins import attach_counts
+from rosterflow.operators.running import OrderedGroups
 from rosterflow.plans.accounts import of_accounts
 from rosterflow.plans.logins.attempts import dated_successes
 from rosterflow.sources.tables import read_table, read_tables
@@ -25,10 +26,14 @@ MIN_HISTORY_DAYS = 14
 
 # The week is cut into working days and weekend, each in spans of this many hours.
 HOURS_PER_SLOT = 3
+_SLOTS = 2 * 24 // HOURS_PER_SLOT
 
-# Everybody's times of week weigh as much as this many of a member's own logins.
+# A member starts out as if with this many logins, spread evenly over the week.
 PRIOR_LOGINS = 4
 
+# A member's next new address is one of this many more than they have used so far.
+UNSEEN_ADDRESSES = 16
+
 
 def login_forecast(
     spark: SparkSession, source: str, *, cutoff: datetime = datetime(2025, 6, 1), days: int = 28
@@ -56,42 +61,46 @@ def login_forecast(
 
 
 def login_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Score each successful login by how surprising its address and its time of week are for that member, in bits.
+    """Score each successful login by how surprising its address and its time of week are for that member, in bits."""
+    return score_logins(*read_tables(spark, source, "login_log", "users"))
+
+
+def score_logins(attempts: DataFrame, users: DataFrame) -> DataFrame:
+    """Each dated success of an account with its `address_bits`, its `time_bits` and their sum, `score`.
 
-    Each login is judged by the member's other logins. Sparse habits are smoothed towards everybody's, so a new
-    member or one who often changes address is not flagged for it.
+    A login is judged by the member's earlier logins alone, so nothing that comes later can excuse it. An address is no
+    surprise if it is missing or the member's first.
     """
-    login_log, users = read_tables(spark, source, "login_log", "users")
     slot = F.expr(f"int(hour(login_time) div {HOURS_PER_SLOT}) + IF(weekday(login_time) < 5, 0, 24) AS slot")
-    logins = dated_successes(login_log).select("id", "user_id", "login_time", null_if_empty("ip").alias("ip"), slot)
-    habits = materialize(of_accounts(logins.groupBy("user_id", "ip", "slot").count(), users))
-
-    def with_total(rows: DataFrame, keys: list[str], *totals: str) -> DataFrame:
-        return lookup(rows, habits.groupBy(*keys).agg(*map(F.expr, totals)), keys)
-
-    known = with_total(habits, ["user_id"], "sum(count) AS logins", "count(DISTINCT ip) AS addresses")
-    known = with_total(known, ["user_id", "ip"], "sum(count) AS from_address")
-    known = with_total(known, ["user_id", "slot"], "sum(count) AS in_slot")
-    # The week has a fixed, small number of slots.
-    known = known.join(F.broadcast(habits.groupBy("slot").agg(F.expr("sum(count) AS everybody_in_slot"))), "slot")
-    slot_share = F.col("everybody_in_slot") / habits.selectExpr("sum(count)").scalar()
-    slot_chance = (F.col("in_slot") - 1 + PRIOR_LOGINS * slot_share) / (F.col("logins") - 1 + PRIOR_LOGINS)
-    surprises = known.select(
+    logins = dated_successes(attempts).select("id", "user_id", "login_time", null_if_empty("ip").alias("ip"), slot)
+
+    def count_earlier(rows: DataFrame, keys: list[str], **conditions: str) -> DataFrame:
+        counted = {name: F.expr(f"int({condition})") for name, condition in conditions.items()}
+        return OrderedGroups.of(materialize(rows), keys, ["login_time", "id"]).preceding(sums=counted).rows
+
+    known = count_earlier(of_accounts(logins, users), ["user_id", "ip"], from_address="true")
+    known = count_earlier(known, ["user_id", "slot"], in_slot="true")
+    known = count_earlier(
+        known, ["user_id"], logins="true", addressed="ip IS NOT NULL", addresses="ip IS NOT NULL AND from_address = 0"
+    )
+    slot_chance = (F.col("in_slot") + PRIOR_LOGINS / _SLOTS) / (F.col("logins") + PRIOR_LOGINS)
+    return known.select(
+        "id",
         "user_id",
+        "login_time",
         "ip",
-        "slot",
-        F.when(F.col("ip").isNull(), 0.0).otherwise(_bits(_address_chance())).alias("address_bits"),
+        F.when(F.expr("ip IS NULL OR addresses = 0"), 0.0).otherwise(_bits(_address_chance())).alias("address_bits"),
         _bits(slot_chance).alias("time_bits"),
-    )
-    scored = lookup(logins, surprises, ["user_id", "ip", "slot"]).drop("slot")
-    return scored.withColumn("score", F.col("address_bits") + F.col("time_bits"))
+    ).withColumn("score", F.col("address_bits") + F.col("time_bits"))
 
 
 def _address_chance() -> Column:
-    """Witten-Bell estimate from the other logins: a new address is as likely as first uses have been so far."""
-    others = F.greatest(F.expr("addresses - int(from_address = 1)"), F.lit(1))
-    weight = F.when(F.col("from_address") > 1, F.col("from_address") - 1).otherwise(others)
-    return weight / (F.col("logins") - 1 + others)
+    """Witten-Bell estimate: all new addresses together are as likely as first uses have been so far.
+
+    That chance is shared by more addresses than the member has used, so each is less likely than any known one.
+    """
+    unseen = F.col("addresses") / (F.col("addresses") + UNSEEN_ADDRESSES)
+    return F.greatest("from_address", unseen) / (F.col("addressed") + F.col("addresses"))
 
 
 def _bits(chance: Column) -> Column:

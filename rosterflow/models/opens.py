@@ -25,7 +25,11 @@ def open_propensity(
     days: int = 30,
     training_periods: int = 4,
 ) -> DataFrame:
-    """Learn from earlier periods how likely each known profile is to open any mail in the days after the cutoff."""
+    """Learn from earlier periods how likely each known profile is to open any mail in the days after the cutoff.
+
+    `training_periods` bounds the labelled examples: there is one per profile for each of so many periods of `days`
+    before the cutoff. Their features draw on all history, and every profile is scored.
+    """
     snapshots = Snapshots(cutoff, days, training_periods)
     events = read_opens_and_clicks(spark, source).where("profile_id IS NOT NULL")
     kinds = {"opens": F.col("kind") == "opened", "clicks": F.col("kind") == "clicked"}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.times import epoch_seconds
@@ -18,11 +18,13 @@ from rosterflow.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# A member's latest unlocks vote for what usually follows them, each older one with less weight.
-RECENT_UNLOCKS = 3
+# All of a member's unlocks vote for what usually follows them, each older one with less weight.
 DECAY = 0.7
 POPULARITY_WEIGHT = 0.05
 
+# Votes are summed as whole multiples of this, so that ties, and with them the order, do not depend on partitioning.
+_VOTE_UNIT = 2.0**-56
+
 
 def suggest_modules(unlocks: DataFrame, count: int) -> DataFrame:
     """Per member of materialized `first_unlocks`, the `count` best modules that they do not have yet.
@@ -32,8 +34,10 @@ def suggest_modules(unlocks: DataFrame, count: int) -> DataFrame:
     """
     steps = unlock_steps(unlocks).groupBy("from_module", "to_module").count()
     follows = SideTable.of(with_share(steps, "from_module", "count"))
-    recent = top_per_key(unlocks, ["user_id"], [F.desc("unlocked_at"), F.desc("module_id")], RECENT_UNLOCKS, "age")
-    by_sequence = recent.join(follows.for_join, F.col("module_id") == F.col("from_module")).selectExpr(
+    # A member has each module once, so the catalogue bounds this window.
+    newest_first = Window.partitionBy("user_id").orderBy(F.desc("unlocked_at"), F.desc("module_id"))
+    aged = unlocks.withColumn("age", F.row_number().over(newest_first))
+    by_sequence = aged.join(follows.for_join, F.col("module_id") == F.col("from_module")).selectExpr(
         "user_id", "to_module AS module_id", f"share * pow({DECAY}, age - 1) AS score"
     )
 
@@ -46,9 +50,9 @@ def suggest_modules(unlocks: DataFrame, count: int) -> DataFrame:
     )
 
     votes = by_sequence.unionByName(by_popularity).unionByName(unlocks, allowMissingColumns=True)
-    # Summing as decimals makes ties, and so the order, independent of how the rows are partitioned.
     candidates = votes.groupBy("user_id", "module_id").agg(
-        F.expr("double(sum(CAST(score AS decimal(8, 7)))) AS score"), F.expr("count(unlocked_at) AS held")
+        (F.sum((F.col("score") / _VOTE_UNIT).cast("long")) * _VOTE_UNIT).alias("score"),
+        F.count("unlocked_at").alias("held"),
     )
     best = top_per_key(candidates.where("held = 0"), ["user_id"], [F.desc("score"), "module_id"], count)
     return best.select("user_id", "place", "module_id", "score")

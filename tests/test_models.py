@@ -11,7 +11,7 @@ import pytest
 
 from rosterflow.definitions import LIBRARY, Definitions
 from rosterflow.models.churn import churn_risk
-from rosterflow.models.logins import login_anomaly_scores, login_forecast
+from rosterflow.models.logins import login_anomaly_scores, login_forecast, score_logins
 from rosterflow.models.opens import automated_open_detection, open_propensity
 from rosterflow.models.recommendations import module_recommendations
 from rosterflow.models.segments import member_segments
@@ -131,6 +131,14 @@ def test_recommendations_run_out_only_when_the_modules_do(spark, source):
     assert suggestions == [(user, module) for user in held for module in (1, 2, 3, 4) if module not in held[user]]
 
 
+def test_even_the_oldest_unlock_votes(spark, source):
+    paths = {1: [1, 9], 2: [2, 8], 3: [1, *range(10, 20)], 4: [2, *range(10, 20)]}
+    unlocks = ((user, day, 1, "", "redeemed", module) for user in paths for day, module in enumerate(paths[user], 1))
+    suggestions = module_recommendations(spark, source(user_points=numbered(*unlocks)))
+    scores = dict(rows_of(suggestions.where("module_id = 9"), "user_id", "score"))
+    assert scores[3] - scores[4] == pytest.approx(0.5 * 0.7**10)
+
+
 def test_the_forecast_beats_the_recent_mean(spark):
     folder = data_folder("sf0.1")
     days, forecast, actual = zip(*rows_of(login_forecast(spark, folder)), strict=True)
@@ -161,16 +169,32 @@ def test_a_scanner_that_the_platform_never_marked_is_recognised(spark, source):
     assert {row.profile_id for row in scored if row.automated} == {"marked scanner", "new scanner"}
 
 
-def test_a_night_login_from_a_new_address_stands_out_only_for_a_member_with_habits(spark, source):
-    mondays = [at("2025-01-06 09:30") + timedelta(weeks=week) for week in range(30)]
+def test_logins_are_judged_by_earlier_ones_and_a_stranger_outranks_any_known_address(spark, source):
+    mondays = [at("2024-01-01 09:30") + timedelta(weeks=week) for week in range(60)]
     attempts = numbered(
-        (1, "a", "2025-03-02 03:00", 1, "elsewhere"),
-        *((1, "a", time, 1, "home") for time in mondays),
-        *((2, "b", time, 1, f"hotel {time}") for time in mondays),
+        (1, "a", "2024-08-04 03:00", 1, "thief"),
+        (4, "d", mondays[59], 1, "stranger"),
+        (5, "e", mondays[59], 1, "hotel 3"),
+        *((1, "a", time, 1, "home") for time in mondays[:30]),
+        *((member, "b", time, 1, f"hotel {week}") for week, time in enumerate(mondays[:40]) for member in (4, 5)),
         (3, "c", mondays[0], 1, ""),
         *((1, "a", None, 1, "home"), (1, "a", mondays[0], 0, "home"), (9, "gone", mondays[0], 1, "home")),
     )
-    scored = login_anomaly_scores(spark, source(users=[(1,), (2,), (3,)], login_log=attempts))
-    (_, intruder), *usual = rows_of(scored, "id", "score")
-    assert len(usual) == 61
-    assert intruder > 10 and all(0 <= score < 2 for _, score in usual)
+    later = [(1000 + n, 1, "a", "2024-08-11 03:00", 1, "thief") for n in range(15)]
+    scores, with_later = (
+        dict(rows_of(login_anomaly_scores(spark, source(users=numbered(*[()] * 5), login_log=log)), "id", "score"))
+        for log in (attempts, attempts + later)
+    )
+    thief, stranger, known, *others = scores.values()
+    assert len(others) == 111 and scores.items() <= with_later.items()
+    assert thief > 15 and 8 > stranger > known and all(0 <= score < 8 for score in others) and scores[33] < 0.3
+
+
+def test_confirmed_takeovers_score_above_the_other_addresses_of_members(spark):
+    folder = data_folder("sf0.1")
+    attempts, users, cases = (
+        spark.read.parquet(f"{folder}/{table}.parquet") for table in ("app_logins", "users", "security_cases")
+    )
+    stolen = set(rows_of(cases.where("outcome = 'takeover'"), "user_id", "ip"))
+    highest = score_logins(attempts, users).dropna().groupBy("user_id", "ip").max("score").collect()
+    assert area_by_pairs([(ip, score, (user, ip) in stolen) for user, ip, score in highest]) > 0.75
