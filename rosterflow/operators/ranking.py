@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -38,14 +40,40 @@ def top_per_key(
     return numbered.where(F.col(place) <= count)
 
 
+@dataclass(frozen=True)
+class SortedRows:
+    """A stored range-partitioned sort. `firsts` has the number of each partition's first row, and the next number."""
+
+    placed: DataFrame
+    firsts: list[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, order: Sequence[ColumnOrName], start: int, path: str | None = None) -> SortedRows:
+        placed = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), path)
+        sizes = dict(placed.groupBy(F.shiftright("_id", _ROW_BITS)).count().collect())
+        in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))
+        return cls(placed, list(accumulate(in_order, initial=start)))
+
+    def __len__(self) -> int:
+        return self.firsts[-1] - self.firsts[0]
+
+    def numbered(self, name: str, only: range | None = None) -> DataFrame:
+        """The rows with their numbers. A range of numbers becomes a filter that reaches the scan."""
+        rows, place = self.placed, F.col("_id")
+        if only is not None:
+            rows = rows.where((place >= self._place(only.start)) & (place < self._place(only.stop)))
+        firsts = F.from_json(F.lit(json.dumps(self.firsts)), "array<bigint>")
+        number = F.get(firsts, F.shiftright(place, _ROW_BITS).cast("int")) + place.bitwiseAND((1 << _ROW_BITS) - 1)
+        return rows.withColumn(name, number).drop("_id")
+
+    def _place(self, number: int) -> int:
+        partition = max(bisect_right(self.firsts, number) - 1, 0)
+        return (partition << _ROW_BITS) + number - self.firsts[partition]
+
+
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "row_no", start: int = 1) -> DataFrame:
     """Number all rows without gaps: a range-partitioned sort, plus the sizes of the partitions before each."""
-    placed = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
-    partition = F.shiftright("_id", _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    first_of_partition = F.get(F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>"), partition)
-    return placed.withColumn(name, first_of_partition + F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1)).drop("_id")
+    return SortedRows.of(rows, order, start).numbered(name)
 
 
 def latest_rows(

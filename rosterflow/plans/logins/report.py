@@ -51,17 +51,23 @@ def login_report(
 
 
 def resume_batched_export(
-    spark: SparkSession, source: str, output: str | None = None, *, batch_rows: int = BATCH_ROWS
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    batch_rows: int = BATCH_ROWS,
+    batches_per_step: int | None = None,
 ) -> DataFrame:
     """Export the whole login history in time order and in batches, or finish such an export after a stop.
 
     A new export stops after its first batch, so that a destination that cannot be written fails early. The rest
-    is always written by picking the export up again from its stored progress.
+    is always written by picking the export up again from its stored progress, which is saved after every
+    `batches_per_step` batches: by default one per core.
     """
     path = output_path(spark, output)
     start_login_export(read_table(spark, source, "login_log"), path, batch_rows)
     export = BatchedExport(spark, path)
-    export.finish()
+    export.finish(batches_per_step)
     return export.read().select("id", "login_time", "row_no", "batch_no")
 
 

@@ -4,22 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterflow.errors import InputError
-from rosterflow.operators.ranking import number_rows
+from rosterflow.operators.ranking import SortedRows
 from rosterflow.settings import BATCH_ROWS
-from rosterflow.storage.scratch import materialize, scratch_scope
 from rosterflow.storage.versions import Manifest, VersionedFolder
 
 log = logging.getLogger(__name__)
 
-# Batches that are written in parallel and recorded together: the most work that a stop can lose.
-BATCHES_PER_STEP = 20_000
+# Row 1 is left for the header, so the first batch has one data row less.
+_FIRST_ROW = 2
 
 
 def batch_number(row_no: str, batch_rows: int) -> Column:
@@ -29,18 +27,12 @@ def batch_number(row_no: str, batch_rows: int) -> Column:
     return F.expr(f"({row_no} - 1) div {batch_rows:d}")
 
 
-def number_batches(rows: DataFrame, order: Sequence[str], batch_rows: int = BATCH_ROWS) -> DataFrame:
-    """Add `row_no` and `batch_no`. Row 1 is left for the header, so the first batch has one data row less."""
-    batch_no = batch_number("row_no", batch_rows)
-    return number_rows(rows, order, "row_no", start=2).withColumn("batch_no", batch_no)
-
-
 class BatchedExport:
     """An export under `path` with one Parquet folder per batch.
 
-    `begin` fixes the numbering by storing it, so rows that reach the source later cannot shift the batches of
-    an export under way. The manifest holds the header and the ranges of finished batches; whatever a stopped
-    step left behind is not in it, and is written anew.
+    `begin` fixes the numbering by storing the sorted rows, so rows that reach the source later cannot shift the
+    batches of an export under way. The manifest holds the header and the ranges of finished batches; whatever a
+    stopped step left behind is not in it, and is written anew.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -52,52 +44,61 @@ class BatchedExport:
         return range(manifest["finished"], manifest["batches"]) if manifest else range(0)
 
     def begin(self, rows: DataFrame, order: Sequence[str], batch_rows: int = BATCH_ROWS) -> None:
-        with self._versions.staging() as folder, scratch_scope(self._spark):
-            numbered = materialize(number_batches(rows, order, batch_rows), f"{folder.path}/rows")
-            batches = numbered.count() // batch_rows + 1
+        batch_no = batch_number("row_no", batch_rows)
+        with self._versions.staging() as folder:
+            in_order = SortedRows.of(rows, order, _FIRST_ROW, f"{folder.path}/rows")
         self._versions.commit(
             {
                 "header": rows.columns,
-                "schema": numbered.schema.jsonValue(),
-                "numbered": f"{folder.name}/rows",
-                "batches": batches,
+                "schema": in_order.numbered("row_no").withColumn("batch_no", batch_no).schema.jsonValue(),
+                "sorted": {"folder": f"{folder.name}/rows", "firsts": in_order.firsts},
+                "batch_rows": batch_rows,
+                "batches": len(in_order) // batch_rows + 1,
                 "finished": 0,
                 "steps": [],
             }
         )
 
-    def write_next(self, count: int = BATCHES_PER_STEP) -> None:
-        """Write the next `count` pending batches and record them as finished."""
-        batches = self.pending_batches()[:count]
+    def write_next(self, count: int | None = None) -> None:
+        """Write the next `count` pending batches, by default one per core, and record them as finished.
+
+        That is the most work that a stop can lose. Only their own part of the sorted rows is read, and not shuffled.
+        """
+        if count is not None and count < 1:
+            raise ValueError(f"a step needs at least one batch, got {count}")
+        batches = self.pending_batches()[: count or self._spark.sparkContext.defaultParallelism]
         if not batches:
             return
         manifest = self._versions.require_current()
-        rows = self._scan(manifest, manifest["numbered"]).where(F.col("batch_no").between(batches[0], batches[-1]))
+        stored, size = manifest["sorted"], manifest["batch_rows"]
+        in_order = SortedRows(self._spark.read.parquet(f"{self._versions.path}/{stored['folder']}"), stored["firsts"])
+        rows = in_order.numbered("row_no", only=range(batches.start * size + 1, batches.stop * size + 1))
         with self._versions.staging() as folder:
-            by_batch = rows.repartition("batch_no").sortWithinPartitions("batch_no", "row_no")
-            by_batch.write.mode("append").partitionBy("batch_no").parquet(folder.path)
+            by_batch = rows.withColumn("batch_no", batch_number("row_no", size))
+            by_batch.sortWithinPartitions("batch_no", "row_no").write.parquet(folder.path, "append", "batch_no")
         step = {"folder": folder.name, "first": batches[0], "last": batches[-1]}
         self._versions.commit(manifest | {"finished": batches.stop, "steps": [*manifest["steps"], step]})
         log.info("finished %d of %d batches", batches.stop, manifest["batches"])
 
-    def finish(self) -> None:
+    def finish(self, batches_per_step: int | None = None) -> None:
         while self.pending_batches():
-            self.write_next()
+            self.write_next(batches_per_step)
 
     def read_batch(self, batch_no: int) -> DataFrame:
         """One finished batch; no other batch's files are opened."""
         manifest = self._versions.require_current()
         for step in manifest["steps"]:
             if step["first"] <= batch_no <= step["last"]:
-                return self._scan(manifest, step["folder"]).where(F.col("batch_no") == batch_no)
+                return self._scan(manifest, [step]).where(F.col("batch_no") == batch_no)
         raise InputError(f"batch {batch_no} is not finished")
 
     def read(self) -> DataFrame:
         if self.pending_batches():
             raise InputError(f"the export under {self._versions.path} is not finished")
         manifest = self._versions.require_current()
-        return reduce(DataFrame.unionByName, (self._scan(manifest, step["folder"]) for step in manifest["steps"]))
+        rows = self._scan(manifest, manifest["steps"], recursiveFileLookup=True)
+        return rows.withColumn("batch_no", batch_number("row_no", manifest["batch_rows"]))
 
-    def _scan(self, manifest: Manifest, folder: str) -> DataFrame:
+    def _scan(self, manifest: Manifest, steps: Sequence[Manifest], **options: bool) -> DataFrame:
         reader = self._spark.read.schema(StructType.fromJson(manifest["schema"]))
-        return reader.parquet(f"{self._versions.path}/{folder}")
+        return reader.parquet(*(f"{self._versions.path}/{step['folder']}" for step in steps), **options)

@@ -134,3 +134,14 @@ def test_a_batched_export_keeps_finished_batches_and_redoes_the_stopped_step(spa
     assert resumed.read_batch(0).inputFiles() == first_files
     assert rows_of(resumed.read_batch(1), "id") == [(3,), (4,), (5,), (6,)]
     assert rows_of(resumed.read()) == [(id_, id_ + 2, (id_ + 1) // 4) for id_ in range(10)]
+
+
+def test_a_stop_in_the_middle_keeps_the_earlier_waves(spark, output, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    export, wave = BatchedExport(spark, output), spark.sparkContext.defaultParallelism
+    export.begin(spark.range(9 * wave).selectExpr("-id AS id"), ["id"], batch_rows=3)
+    with stop_at_commit(output, after_commit=True):
+        export.finish()
+    assert export.pending_batches() == range(wave, 3 * wave + 1)
+    export.finish()
+    assert rows_of(export.read()) == [(n + 1 - 9 * wave, n + 2, (n + 1) // 3) for n in range(9 * wave)]
