@@ -1,6 +1,6 @@
 """Ordered CSV exports.
 
-An export is a folder whose files, in name order, form one CSV: `header.csv`, then the parts that the executors
+An export is a folder whose files form one CSV: `header.csv`, then by number the parts that the executors
 wrote in parallel. Lines are rendered by an expression and written as text, because Spark's CSV writer drops a
 row whose only field is empty and rewrites line breaks inside fields.
 """

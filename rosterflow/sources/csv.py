@@ -8,10 +8,14 @@ split then settles which case holds.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from itertools import pairwise
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.errors import InputError
@@ -29,7 +33,7 @@ _OUTSIDE, _INSIDE = _STATES = (0, 1)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a UTF-8 CSV file, or of a folder's files in name order, as `row_no` (from 1) and `cells`.
+    """The records of a UTF-8 CSV file, or of a folder's files by name and number, as `row_no` (from 1) and `cells`.
 
     A header is a record like any other, records keep their own widths, and a blank line is one empty cell.
     Lines end in LF or CRLF. A missing path, no record at all, or a file cut off inside quotes is an error.
@@ -65,18 +69,36 @@ def _lines_for_both_states(spark: SparkSession, path: str) -> DataFrame:
         ends_inside = F.concat(F.lit('"' if state == _INSIDE else ""), "line").rlike(_ENDS_INSIDE_QUOTES)
         return F.when(F.col("line").contains('"'), ends_inside.cast("int")).otherwise(state)
 
-    so_far = Window.partitionBy("file", "offset").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    # A line keeps the state, flips it, or sets it whatever it was. The state is the last one set, flipped since.
-    return (
-        lines.withColumns({f"ends_{s}": ends_in(s) for s in _STATES})
-        .withColumn("flips", F.expr("count_if(ends_0 > ends_1)").over(earlier))
-        .withColumn("last_set", F.expr("last(IF(ends_0 = ends_1, ends_0 + flips, NULL), true)").over(earlier))
-        .withColumns({f"before_{s}": F.expr(f"int((coalesce(last_set, {s}) + flips) & 1)") for s in _STATES})
-        .withColumns({f"after_{s}": F.expr(f"IF(before_{s} = {_INSIDE}, ends_1, ends_0)") for s in _STATES})
-        .withColumns({f"records_{s}": F.expr(f"count_if(before_{s} = {_OUTSIDE})").over(so_far) for s in _STATES})
-        .drop("ends_0", "ends_1", "flips", "last_set")
-    )
+    def add_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task reads each of its splits in order, so the states are carried along without a shuffle."""
+        split, carried = None, {}
+        for batch in batches:
+            files, offsets = batch["file"].dictionary_encode().indices.to_numpy(), batch["offset"].to_numpy()
+            for start, stop in pairwise([0, *np.flatnonzero(np.diff(files) | np.diff(offsets)) + 1, len(batch)]):
+                run = batch[start:stop]
+                if split != (run["file"][0], run["offset"][0]):
+                    split, carried = (run["file"][0], run["offset"][0]), {state: (state, 0) for state in _STATES}
+                # A line keeps the state, flips it, or sets it. So the state is the last one set, flipped since.
+                outside, inside = (run[f"ends_{state}"].to_numpy() for state in _STATES)
+                flips = np.cumsum(outside > inside)
+                last_set = np.maximum.accumulate(np.where(outside == inside, np.arange(len(run)), -1))
+                for state, (first, count) in carried.items():
+                    after = (np.where(last_set < 0, first, (outside - flips)[last_set]) + flips) % 2
+                    before = np.concatenate([[first], after[:-1]])
+                    records = count + np.cumsum(before == _OUTSIDE)
+                    carried[state] = after[-1], records[-1]
+                    for name, values in (("before", before), ("after", after), ("records", records)):
+                        run = run.append_column(f"{name}_{state}", pa.array(values))
+                yield run
+
+    lines = lines.withColumns({f"ends_{state}": ends_in(state) for state in _STATES})
+    added = (f"{name}_{state} bigint" for state in _STATES for name in ("before", "after", "records"))
+    return lines.mapInArrow(add_states, ", ".join([lines.schema.toDDL(), *added])).drop("ends_0", "ends_1")
+
+
+def _natural_order(name: str) -> list[str | int]:
+    """Numbers in names compare as numbers, so that part 100000 comes after part 10001."""
+    return [int(part) if index % 2 else part for index, part in enumerate(re.split(r"([0-9]+)", name))]
 
 
 def _split_starts(lines: DataFrame, path: str) -> DataFrame:
@@ -86,7 +108,8 @@ def _split_starts(lines: DataFrame, path: str) -> DataFrame:
     if not splits:
         raise InputError(f"{path} is empty")
     starts, state_of_file, total = [], {}, 0
-    for file, offset, after, records in sorted(splits, key=lambda split: (unquote(split.file), split.offset)):
+    splits.sort(key=lambda split: (_natural_order(unquote(split.file)), split.file, split.offset))
+    for file, offset, after, records in splits:
         state = state_of_file.get(file, _OUTSIDE)
         starts.append({"file": file, "offset": offset, "begins": state, "records_before": total})
         state_of_file[file] = after[state]

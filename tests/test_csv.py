@@ -62,6 +62,7 @@ def test_an_export_in_many_files_reads_back_unchanged(spark, output, set_conf, l
 def test_one_ragged_file_in_many_splits_reads_like_the_csv_module(spark, tmp_path, set_conf):
     # Made-up text with stray quotes, blank lines, and a cell that spans several splits.
     set_conf("spark.sql.files.maxPartitionBytes", 150)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     noise = "".join(random.Random(2).choices(["a", "é", ",", ",", '"', "\n", "\r\n", " "], k=2500))
     text = 'first,"' + "line\n" * 100 + '"\n' + noise + 'a"\nlast,without line end'
     (tmp_path / "in put.csv").write_bytes(text.encode())
@@ -69,6 +70,13 @@ def test_one_ragged_file_in_many_splits_reads_like_the_csv_module(spark, tmp_pat
     assert rows_of(read_csv(spark, str(tmp_path / "in put.csv"))) == list(enumerate(expected, 1))
 
 
+def test_parts_are_read_in_the_order_of_their_numbers(spark, tmp_path):
+    names = ["header.csv", "part-10001-x.txt", "part-99999-x.txt", "part-100000-x.txt"]
+    for name in names:
+        (tmp_path / name).write_text(f"{name}\n")
+    assert rows_of(read_csv(spark, str(tmp_path))) == [(n, [name]) for n, name in enumerate(names, 1)]
+
+
 def test_a_byte_order_mark_is_not_part_of_the_first_cell(spark, tmp_path):
     (tmp_path / "marked.csv").write_text('"a",b\n', "utf-8-sig")
     assert rows_of(read_csv(spark, str(tmp_path / "marked.csv"))) == [(1, ["a", "b"])]
