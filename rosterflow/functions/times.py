@@ -39,11 +39,14 @@ def epoch_seconds(moment: datetime) -> int:
     return (utc(moment) - EPOCH) // timedelta(seconds=1)
 
 
+def in_calendar(seconds: ColumnOrName) -> Column:
+    """Whether epoch seconds lie in the years 1 to 9999. Milliseconds taken for seconds do not."""
+    return as_column(seconds).between(epoch_seconds(datetime.min), epoch_seconds(datetime.max))
+
+
 def epoch_time(seconds: ColumnOrName) -> Column:
-    """Epoch seconds as a UTC time; null outside the years 1 to 9999."""
-    seconds = as_column(seconds)
-    in_calendar = seconds.between(epoch_seconds(datetime.min), epoch_seconds(datetime.max))
-    return F.timestamp_add("SECOND", F.when(in_calendar, seconds), time_literal(EPOCH))
+    """Epoch seconds as a UTC time; null outside the calendar, where no date has the form yyyy-MM-dd."""
+    return F.timestamp_add("SECOND", F.when(in_calendar(seconds), as_column(seconds)), time_literal(EPOCH))
 
 
 def epoch_day(seconds: ColumnOrName, zone: str = "UTC") -> Column:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.operators.partitioning import shuffle_tasks
 from rosterflow.storage.files import Location
 from rosterflow.storage.scratch import materialize, scratch_path
 
@@ -53,6 +54,23 @@ def lookup(facts: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how:
     return facts.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def join_hot_keys_apart(facts: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """An inner join in which the facts of a key that would fill more than one task's share are not shuffled at all.
+
+    Adaptive execution goes by compressed bytes, so it overlooks a hot key whose rows are alike. Here rows are counted.
+    Fewer keys than there are tasks can be hot, and their rows of `per_key` are broadcast. Both sides are read more
+    than once.
+    """
+    counts = facts.groupBy(key).count()
+    share = counts.agg(F.sum("count") / shuffle_tasks(facts.sparkSession)).scalar()
+    hot_keys = SideTable.of(counts.where(F.col("count") > share).select(key).dropna())
+    if hot_keys.rows.isEmpty():
+        return lookup(facts.dropna(subset=key), per_key, key)
+    hot_rows = SideTable.of(per_key.join(hot_keys.for_join, key, "left_semi"))
+    others = facts.dropna(subset=key).join(hot_keys.for_join, key, "left_anti")
+    return lookup(others, per_key, key).unionByName(facts.join(hot_rows.for_join, key))
+
+
 def attach_counts(rows: DataFrame, counts: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Add the numbers in `counts` to the rows with the same keys, with 0 where there are none."""
     keys = [keys] if isinstance(keys, str) else list(keys)

@@ -37,22 +37,27 @@ def duplicate_accounts(spark: SparkSession, source: str) -> DataFrame:
     `duplicate_account_groups` gives the same information in one row per account.
     """
     accounts = _accounts(spark, source)
-    emails = materialize(accounts.groupBy("email").agg(F.count("*").alias("accounts")))
+    sizes = [F.count("*").alias("accounts"), F.ceil(F.count("*") / ACCOUNTS_PER_BLOCK).alias("blocks")]
+    emails = materialize(accounts.groupBy("email").agg(*sizes))
     slips = one_edit_pairs(emails.selectExpr("email AS text")).withColumn("distance", F.lit(1))
     shared = emails.where("accounts > 1").selectExpr("email AS text_a", "email AS text_b", "0 AS distance")
-    matches = slips.unionByName(shared)
     blocks = materialize(
         lookup(accounts, emails, "email")
-        .groupBy("email", F.expr(f"pmod(xxhash64(user_id), ceil(accounts / {ACCOUNTS_PER_BLOCK})) AS block"))
+        .groupBy("email", F.expr("pmod(xxhash64(user_id), blocks) AS block"))
         .agg(F.collect_list("user_id").alias("ids"))
     )
+    # Blocks are attached one side at a time, by their numbers, so that no task lists all of an email's block pairs.
+    pairs = slips.unionByName(shared)
+    for side in "ab":
+        pairs = pairs.join(emails.selectExpr(f"email AS text_{side}", f"blocks AS blocks_{side}"), f"text_{side}")
+    for side, first in (("a", "0"), ("b", "IF(distance = 0, block_a, 0)")):
+        key = [f"text_{side}", f"block_{side}"]
+        numbered = pairs.withColumn(f"block_{side}", F.expr(f"explode(sequence({first}, blocks_{side} - 1))"))
+        pairs = spread(numbered, *key).join(blocks.toDF(*key, f"ids_{side}"), key)
     return (
-        matches.join(blocks.selectExpr("email AS text_a", "block AS block_a", "ids AS ids_a"), "text_a")
-        .join(blocks.selectExpr("email AS text_b", "block AS block_b", "ids AS ids_b"), "text_b")
-        .transform(spread, "text_a", "block_a", "text_b", "block_b")
-        .selectExpr("explode(ids_a) AS a", "ids_b", "distance")
-        .selectExpr("a", "explode(ids_b) AS b", "distance")
-        .where("distance = 1 OR a < b")
+        pairs.selectExpr("explode(ids_a) AS a", "ids_b", "distance", "distance = 1 OR block_a < block_b AS apart")
+        .selectExpr("a", "explode(ids_b) AS b", "distance", "apart")
+        .where("apart OR a < b")
         .selectExpr("least(a, b) AS user_a", "greatest(a, b) AS user_b", "distance")
     )
 

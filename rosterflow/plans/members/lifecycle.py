@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.times import epoch_time, month_start, time_literal
-from rosterflow.operators.joins import attach_counts, lookup
+from rosterflow.operators.joins import attach_counts, join_hot_keys_apart
 from rosterflow.operators.running import as_of_join
 from rosterflow.plans.accounts import account_emails
 from rosterflow.plans.logins.attempts import dated_successes, login_totals
@@ -34,7 +34,7 @@ def member_funnel(spark: SparkSession, source: str) -> DataFrame:
     )
     funnel = members.groupBy("cohort").agg(F.count("*").alias("registered"))
     for stage, moments in stages.items():
-        in_order = lookup(moments, members, "user_id").where("time >= reached_at")
+        in_order = join_hot_keys_apart(moments, members, "user_id").where("time >= reached_at")
         members = materialize(in_order.groupBy("user_id", "cohort").agg(F.min("time").alias("reached_at")))
         funnel = attach_counts(funnel, members.groupBy("cohort").agg(F.count("*").alias(stage)), "cohort")
     return funnel

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.concurrency import side_by_side
 from rosterflow.functions.labels import points_status_label
-from rosterflow.functions.times import epoch_day
+from rosterflow.functions.times import epoch_day, in_calendar
+from rosterflow.operators.joins import join_hot_keys_apart
 from rosterflow.operators.ranking import latest_rows
-from rosterflow.plans.accounts import with_email
+from rosterflow.plans.accounts import account_emails, with_email
 from rosterflow.settings import LEDGER_LIMIT
 from rosterflow.sinks.csv import CsvLayout, export_report
 from rosterflow.sinks.tables import StoredTable
 from rosterflow.sources.tables import read_tables
 from rosterflow.storage.scratch import output_path, scratch_scope
 
+log = logging.getLogger(__name__)
+
 LEDGER_CSV = CsvLayout(
     {"date": "Date", "email": "Email", "points": "Points", "status": "Status"},
     order=["transaction_date", "email", "points", "status", "id"],
@@ -24,7 +30,11 @@ _TIES = ["email", "points", "status", "id"]
 
 def ledger_entries(user_points: DataFrame, users: DataFrame, zone: str = "UTC") -> DataFrame:
     """The transactions that have an account, as the ledger shows them, with `id` and `transaction_date`."""
-    return with_email(user_points, users).select(
+    return _as_entries(with_email(user_points, users), zone)
+
+
+def _as_entries(with_emails: DataFrame, zone: str = "UTC") -> DataFrame:
+    return with_emails.select(
         "id",
         "transaction_date",
         epoch_day("transaction_date", zone).alias("date"),
@@ -44,7 +54,14 @@ def points_ledger(
 ) -> DataFrame:
     """Export the newest points transactions, oldest first, dated by their day in the time zone `zone`."""
     user_points, users = read_tables(spark, source, "user_points", "users")
-    return export_report(newest_entries(user_points, users, limit, zone), LEDGER_CSV, output)
+    ledger, misdated = side_by_side(
+        spark,
+        lambda: export_report(newest_entries(user_points, users, limit, zone), LEDGER_CSV, output),
+        user_points.where(~in_calendar("transaction_date")).count,
+    )
+    if misdated:
+        log.warning("%d transactions show no date, as they lie outside the years 1 to 9999", misdated)
+    return ledger
 
 
 class RollingLedger:
@@ -64,10 +81,10 @@ class RollingLedger:
         if self.table.has_reached(through_id):
             return
         arrived = self.pending(user_points).where(F.col("id") <= through_id)
-        entries = ledger_entries(arrived, users)
-        kept = self.table.read_or_empty(entries.schema)
-        dates = arrived.select("transaction_date").unionByName(kept.select("transaction_date"))
         with scratch_scope(users.sparkSession):
+            entries = _as_entries(join_hot_keys_apart(arrived, account_emails(users), "user_id"))
+            kept = self.table.read_or_empty(entries.schema)
+            dates = arrived.select("transaction_date").unionByName(kept.select("transaction_date"))
             newest = latest_rows(kept.unionByName(entries), "transaction_date", _TIES, self._limit, superset=dates)
             self.table.replace(newest, progress=through_id)
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 import random
 from datetime import timedelta
 
@@ -8,7 +9,7 @@ import pytest
 from rosterflow.operators import joins
 from rosterflow.operators.attributes import attach_meta, shown_attributes
 from rosterflow.operators.intervals import TimeWindows
-from rosterflow.operators.joins import SideTable, attach_counts, lookup
+from rosterflow.operators.joins import SideTable, attach_counts, join_hot_keys_apart, lookup
 from tests.building import at
 from tests.comparing import plan_of, rows_of
 
@@ -69,3 +70,14 @@ def test_points_and_their_coarsened_times_meet_the_same_windows(spark, monkeypat
     frame = windows.prune(spark.createDataFrame([*points, (None,)], "time timestamp_ntz"), "time")
     assert rows_of(windows.join(frame, "time"), "time", "number") == expected
     assert rows_of(windows.join(windows.coarsen(frame, "time", "coarse"), "coarse"), "time", "number") == expected
+
+
+def test_identical_rows_of_a_hot_key_do_not_meet_in_one_task(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.shuffle.partitions", 12)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    facts = spark.range(0, 9000, 1, 6).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    joined = join_hot_keys_apart(facts, spark.range(9000).selectExpr("id AS key", "-id AS value"), "key")
+    rows = joined.selectExpr("key", "value", "spark_partition_id()").collect()
+    assert Counter(row[:2] for row in rows) == {(0, 0): 3000} | {(key, -key): 1 for key in range(1, 9000, 3)}
+    assert max(Counter(task for _, _, task in rows).values()) <= 500
