@@ -44,12 +44,12 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, source: str) -> Dat
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Replace `text` by `token_ids` and `n_tokens`, with `lossless` telling that the IDs decode to the same text."""
+    """Replace `text` by `token_ids` and `n_tokens`; `lossless` tells that the stored IDs decode to the same text."""
     vocabulary = Vocabulary.load()
     encoded = encode(docs.select(*DOCUMENT_COLUMNS, F.sha2(whole_text(), 256).alias("text_sha256")), vocabulary)
-    counted = encoded.withColumns({"token_ids": F.col("ids"), "n_tokens": F.size("ids").cast("long")})
-    decoded = decode(counted, vocabulary)
-    return decoded.withColumn("lossless", F.sha2("decoded", 256) == F.col("text_sha256")).drop("decoded")
+    checks = {"n_tokens": F.size("ids").cast("long"), "lossless": F.sha2("decoded", 256) == F.col("text_sha256")}
+    decoded = decode(materialize(encoded), vocabulary)
+    return decoded.withColumns(checks).drop("decoded").withColumnRenamed("ids", "token_ids")
 
 
 STAGES = [
