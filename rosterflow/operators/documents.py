@@ -2,40 +2,89 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from rosterflow.functions.columns import ColumnOrName
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark's parsers ignore whatever follows the first value. So a text is parsed as the first of two array elements, and
+# counts only if the second is an object with this key, which no text can know.
+_END_KEY = f"end_{uuid4().hex}"
+
+# Tagging turns the string "a" into ":a" and the number 1.0 into "1.0:". Any tagged value can be read as text and
+# parsed again, without rounding a number or taking a string for the object that it spells.
+_STRING_CONTENT = r'((?:[^"\\]++|\\.)*+)'
+_TAG = (rf'"{_STRING_CONTENT}"|(-?\d[\d.eE+-]*+)', '"$2:$1"')
+_UNTAG = (rf'(?:(")|"([^":]++)):{_STRING_CONTENT}"', "$1$2$3$1")
+
 
 def with_flat_object(rows: DataFrame, text: ColumnOrName, schema: str, name: str) -> DataFrame:
     """Add `name`: the top-level values of a JSON object as a struct or map of texts; null for anything else."""
-    return _with_first_of_pair(rows, F.from_json(_as_pair(text), f"array<{schema}>", _STRICT), name)
+    kind = DataType.fromDDL(schema)
+    return _with_object(rows, F.from_json(_as_pair(text), _pair_type(kind), _STRICT), kind, name)
 
 
-def with_nested_object(rows: DataFrame, text: ColumnOrName, schema: str, name: str) -> DataFrame:
-    """Add `name`: a JSON object as a nested struct; null for anything else.
+def with_nested_object(
+    rows: DataFrame, text: ColumnOrName, schema: str, name: str, objects: Collection[str] = ()
+) -> DataFrame:
+    """Add `name`: a JSON object as a nested struct of texts; null for anything else.
 
-    Going through a variant nulls only a value of the wrong type, where `from_json` would drop the whole array
-    around it. Variants reject repeated keys, though JSON allows them, so such objects are left to `from_json`.
+    A value of the wrong type is null by itself, and of a repeated key the last value counts. Fields that are named in
+    `objects` get the exact JSON text of their value if that is an object.
+
+    Variants do most of this in one pass, but they reject repeated keys and round long numbers. Where that would
+    matter, the text is taken apart level by level instead.
     """
-    pair, pair_schema = _as_pair(text), f"array<{schema}>"
-    well_formed = F.from_json(pair, "array<struct<>>", _STRICT).isNotNull()
-    parsed = F.coalesce(
-        F.try_variant_get(F.try_parse_json(pair), "$", pair_schema),
-        F.when(well_formed, F.from_json(pair, pair_schema, _STRICT)),
-    )
-    return _with_first_of_pair(rows, parsed, name)
+    kind = StructType.fromDDL(schema)
+    paired = rows.withColumn("_text", _as_pair(text))
+    well_formed = F.from_json("_text", "array<struct<>>", _STRICT).isNotNull()
+    pair = F.when(well_formed, F.expr(_read_tagged(_replace("_text", *_TAG), _pair_type(kind), objects)))
+    if not objects:
+        pair_ddl = f"array<struct<{_pair_type(kind).elementType.toDDL()}>>"
+        pair = F.coalesce(F.try_variant_get(F.try_parse_json("_text"), "$", pair_ddl), pair)
+    return _with_object(paired, pair, kind, name).drop("_text")
 
 
 def _as_pair(text: ColumnOrName) -> Column:
-    """Spark's parsers ignore whatever follows the first value; inside an array, that is a syntax error."""
-    return F.concat(F.lit("["), text, F.lit(",null]"))
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":""}}]'))
+
+
+def _pair_type(kind: DataType) -> ArrayType:
+    return ArrayType(StructType(list(kind)).add(_END_KEY, "string") if isinstance(kind, StructType) else kind)
 
 
-def _with_first_of_pair(rows: DataFrame, pair: Column, name: str) -> DataFrame:
+def _with_object(rows: DataFrame, pair: Column, kind: DataType, name: str) -> DataFrame:
     # Filters cannot be pushed through a generator, so none of them gets its own copy of the parser.
     parsed = rows.withColumn("_pair", F.explode(F.array(pair)))
-    return parsed.withColumn(name, F.expr("IF(size(_pair) = 2, _pair[0], NULL)")).drop("_pair")
+    first = F.col("_pair")[0].dropFields(_END_KEY) if isinstance(kind, StructType) else F.col("_pair")[0]
+    return parsed.withColumn(name, F.when(F.get("_pair", 1)[_END_KEY].isNotNull(), first)).drop("_pair")
+
+
+def _replace(text: str, pattern: str, replacement: str) -> str:
+    return f"regexp_replace({text}, r'{pattern}', r'{replacement}')"
+
+
+def _read_tagged(value: str, kind: DataType, objects: Collection[str]) -> str:
+    """SQL that gives the text of a tagged `value` its declared type."""
+    if isinstance(kind, ArrayType):
+        items = f"from_json(IF(startswith({value}, '['), {value}, NULL), 'array<string>')"
+        return f"transform({items}, item -> {_read_tagged('item', kind.elementType, objects)})"
+    if not isinstance(kind, StructType):
+        return f"IF(startswith({value}, ':'), substring({value}, 2), btrim({_replace(value, *_UNTAG)}, ':'))"
+
+    def read_field(name: str) -> str:
+        field = f"fields.`:{name}`"
+        if name in objects:
+            return f"IF(startswith({field}, '{{'), {_replace(field, *_UNTAG)}, NULL)"
+        return _read_tagged(field, kind[name].dataType, objects)
+
+    as_texts = ", ".join(f"`:{name}`: string" for name in kind.names)
+    typed = ", ".join(f"{read_field(name)} AS `{name}`" for name in kind.names)
+    struct = f"transform(array(from_json({value}, 'struct<{as_texts}>')), fields -> struct({typed}))[0]"
+    return f"IF(startswith({value}, '{{'), {struct}, NULL)"

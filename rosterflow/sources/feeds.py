@@ -17,7 +17,7 @@ AUDIENCE_KINDS = ("segment", "list")
 _MEMBER_LIST = "array<struct<id:string,attributes:struct<email:string>>>"
 _EVENT_LIST = """array<struct<
     id:string,
-    attributes:struct<datetime:string,event_properties:variant>,
+    attributes:struct<datetime:string,event_properties:string>,
     relationships:struct<profile:struct<data:struct<id:string>>>
 >>"""
 
@@ -54,34 +54,39 @@ class EventPull(NamedTuple):
     rejects: DataFrame
 
 
-def pulled_events(feed_pages: DataFrame) -> EventPull:
-    """Flatten the event pages. They are parsed once for both parts."""
-    listed = (
-        parse_pages(pages_of(feed_pages, "events"), _EVENT_LIST)
+def judged_entries(event_pages: DataFrame) -> DataFrame:
+    """One row per entry and per unusable page, with a `reason` and the `content` if it gives no valid event."""
+    reason = """CASE WHEN verdict != 'ok' THEN verdict
+                     WHEN coalesce(entry.id, '') = '' THEN 'missing_id'
+                     WHEN ts IS NULL THEN 'bad_time' END"""
+    return (
+        parse_pages(event_pages, _EVENT_LIST, objects=["event_properties"])
         .withColumn("body", F.expr("IF(verdict = 'ok', NULL, body)"))
         .selectExpr("resource_id", "page_no", "verdict", "body", "posexplode_outer(data) AS (position, entry)")
         .where("verdict != 'ok' OR position IS NOT NULL")
         .withColumn("ts", event_time("entry.attributes.datetime"))
-        .withColumn("properties", F.try_variant_get("entry.attributes.event_properties", "$", "map<string,variant>"))
-    )
-    reason = """CASE WHEN verdict != 'ok' THEN verdict
-                     WHEN coalesce(entry.id, '') = '' THEN 'missing_id'
-                     WHEN ts IS NULL THEN 'bad_time' END"""
-    judged = materialize(
-        listed.withColumn("reason", F.expr(reason)).selectExpr(
+        .withColumns({"props": F.col("entry.attributes.event_properties"), "reason": F.expr(reason)})
+        .selectExpr(
             "entry.id AS event_id",
             "resource_id AS metric_id",
             "entry.relationships.profile.data.id AS profile_id",
             "ts",
-            "IF(properties IS NULL, NULL, to_json(entry.attributes.event_properties)) AS props",
-            "coalesce(array_size(map_keys(properties)), 0) AS property_count",
+            "props",
+            "coalesce(array_size(array_distinct(json_object_keys(props))), 0) AS property_count",
             "struct(resource_id, page_no, position) AS arrival",
             "reason",
             "IF(reason IS NULL, NULL, coalesce(to_json(entry), body)) AS content",
         )
     )
-    valid = judged.where("reason IS NULL").drop("reason", "content")
-    return EventPull(
-        events=first_per_key(valid, ["event_id"], ["arrival"]),
-        rejects=judged.where("reason IS NOT NULL").select("arrival.*", "reason", "content"),
-    )
+
+
+def pulled_events(feed_pages: DataFrame) -> EventPull:
+    """Flatten the event pages. They are parsed once for both parts."""
+    valid, rejects = split_entries(materialize(judged_entries(pages_of(feed_pages, "events"))))
+    return EventPull(first_per_key(valid, ["event_id"], ["arrival"]), rejects)
+
+
+def split_entries(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid ones of some `judged_entries`, and the rejects."""
+    rejects = judged.where("reason IS NOT NULL").select("arrival.*", "reason", "content")
+    return judged.where("reason IS NULL").drop("reason", "content"), rejects

@@ -6,6 +6,8 @@ of `data`, and they arrive in the order of page number and position. Nothing is
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +30,13 @@ def pages_of(pages: DataFrame, *resources: str) -> DataFrame:
     return pages.where(F.col("resource").isin(*resources)).dropDuplicates(PAGE_KEY)
 
 
-def parse_pages(pages: DataFrame, data_schema: str) -> DataFrame:
-    """Add `data`, read by `data_schema`, and a `verdict`: ok, not_found, http_error or unreadable."""
-    parsed = with_nested_object(pages, F.when(~failed_request(), F.col("body")), f"struct<data:{data_schema}>", "_page")
+def parse_pages(pages: DataFrame, data_schema: str, objects: Collection[str] = ()) -> DataFrame:
+    """Add `data`, read by `data_schema`, and a `verdict`: ok, not_found, http_error or unreadable.
+
+    Fields that are named in `objects` are kept as JSON text.
+    """
+    body = F.when(~failed_request(), F.col("body"))
+    parsed = with_nested_object(pages, body, f"struct<data:{data_schema}>", "_page", objects)
     verdict = (
         F.when(F.col("http_status") == HTTP_NOT_FOUND, "not_found")
         .when(failed_request(), "http_error")

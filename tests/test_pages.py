@@ -12,12 +12,13 @@ from rosterflow.plans.email import loading
 from rosterflow.plans.email.events import resolve_metrics, with_tags
 from rosterflow.sinks.tables import StoredTable
 from rosterflow.sources.tables import read_table
-from tests.building import at, error_page, member, metric, page, pulled_event
+from tests.building import at, campaign, error_page, member, metric, page, pulled_event
 from tests.comparing import connect, data_folder, in_order, plan_of, rows_of
 
 NOT_OBJECTS = [
     *('{"a": "x"', '{"a": "x", "b": "y', '{"a": "x"} z', '{"a": "x"}}', '{"a": "x"}]', '{"a": "x"}, {}'),
     *("{'a': 'x'}", '{"a": "x", "b": NaN}', '{"a": "x", "b": [1 2]}', '[{"a": "x"}]', "null", "1", "<html>", "", None),
+    *('{"a": "x"},null] junk', '{"a": "x"},{}]', '{"a": 1, "a": 01}', '"{}"'),
 ]
 
 
@@ -78,6 +79,49 @@ def test_pulled_events_match_their_definition_up_to_json_spelling(spark, messy_s
     assert decoded(loading.read_event_pages(spark, folder).collect()) == decoded(expected)
 
 
+def with_repeated_key(stored):
+    """The page with a key repeated beside its data, and as a later page with junk after its body."""
+    *request, page_no, status, body = stored
+    repeated = '{"links": {"n": 1, "n": 2}, ' + body[1:]
+    return [(*request, page_no, status, repeated), (*request, 9, status, f"{body},null] junk")]
+
+
+def test_a_repeated_key_and_a_stray_entry_lose_nothing(spark, source):
+    def around_strays(first, last):
+        return [first, 7, json.dumps(last), [last], last]
+
+    time, messages = "2025-01-01T00:00:00Z", {"campaign-messages": {"data": around_strays({"id": "M"}, {"id": 1.5})}}
+    folder = source(
+        catalog_pages=[
+            *with_repeated_key(page("campaigns", "email", around_strays(*(campaign(c, 'é:"', None) for c in "AB")))),
+            *with_repeated_key(page("campaign", "A", {"attributes": 7, "relationships": messages})),
+            *with_repeated_key(page("metrics", "all", around_strays(OPENED, CLICKED))),
+        ],
+        feed_pages=[
+            *with_repeated_key(page("list", "L", around_strays(member("p", ":a:"), member("q", "")))),
+            *with_repeated_key(page("events", "o", around_strays(pulled_event("E", time), pulled_event("F", time)))),
+        ],
+    )
+    verdicts = rows_of(loading.validate_pages(spark, folder), "verdict", "entries")
+    assert verdicts == [("ok", 1), *[("ok", 5)] * 4, *[("unreadable", None)] * 5]
+    assert rows_of(loading.read_campaigns(spark, folder), "seq", "name") == [(0, 'é:"'), (4, 'é:"')]
+    assert rows_of(loading.read_campaign_details(spark, folder)) == [("A", None, [], ["M", "1.5"])]
+    assert rows_of(resolve_metrics(spark, folder)) == [("clicked", "c"), ("opened", "o")]
+    members = rows_of(loading.read_audience_members(spark, folder), "seq", "profile_id", "email")
+    assert members == [(0, "p", ":a:"), (1, None, None), (2, None, None), (3, None, None), (4, "q", "")]
+    assert rows_of(loading.read_event_pages(spark, folder), "event_id") == [("E",), ("F",)]
+
+
+def test_properties_are_kept_to_the_digit(spark, source):
+    kept = {'{"k":1,"k":2}': 1, f'{{"n":{"1234567" * 6},"x":[1e400,-0.1000000000000000000001,true]}}': 2, "{}": 0}
+    kept[r'{"":":","1:":"2:","q\"":"\\","j":"{\"a\":1}"}'] = 4
+    body = json.dumps({"data": [pulled_event("ID", "2025-01-01T00:00:00Z", None, "PROPS")]})
+    texts = [*kept, '"{}"', "[]", "1"]
+    pages = [("events", "o", n, 200, body.replace("ID", str(n)).replace('"PROPS"', t)) for n, t in enumerate(texts)]
+    events = rows_of(loading.read_event_pages(spark, source(feed_pages=pages)))
+    assert [event[4:] for event in events] == [*kept.items(), *[(None, 0)] * 3]
+
+
 OPENED, CLICKED = metric("o", "Opened Email"), metric("c", "Clicked Email")
 
 
