@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterflow.functions.times import calendar_date
+from rosterflow.functions.times import calendar_date, month_start
 from rosterflow.operators.joins import SideTable
 
 
@@ -25,9 +25,15 @@ class TimeWindows:
     table: SideTable
     max_length: timedelta
 
-    def prune(self, points: DataFrame, time: str) -> DataFrame:
-        """Keep the points between the first start and the last end; the others are not even read."""
-        return points.where(F.col(time).between(*time_span(self.table.rows, "window_start", "window_end")))
+    def prune(self, points: DataFrame, time: str, month: str | None = None) -> DataFrame:
+        """Keep the points between the first start and the last end; the others are not even read.
+
+        If the points have a partition column `month`, the files of other months are not opened either.
+        """
+        first, last = time_span(self.table.rows, "window_start", "window_end")
+        if month in points.columns:
+            points = points.where(F.col(month).between(month_start(first), month_start(last)))
+        return points.where(F.col(time).between(first, last))
 
     def join(self, points: DataFrame, time: str, condition: Column | None = None, how: str = "inner") -> DataFrame:
         """Pair each point with every window that holds it and meets `condition`.

@@ -17,6 +17,7 @@ from rosterflow.operators.documents import with_nested_object
 from rosterflow.operators.intervals import time_span
 from rosterflow.operators.joins import SideTable
 from rosterflow.plans.email.events import each_once, with_tags
+from rosterflow.plans.published import input_fingerprint
 from rosterflow.sinks.tables import StoredTable, publish_table
 from rosterflow.sources.catalog import campaign_details, listed_metrics, numbered_campaigns
 from rosterflow.sources.feeds import audience_pages, numbered_members, pulled_events
@@ -103,11 +104,12 @@ def tag_email_events(spark: SparkSession, source: str, output: str | None = None
     The table has a folder per `event_month`, sorted by time within, so that `read_tagged_events` opens only the
     files of the months it is asked for, and reads only the wanted days in them.
     """
+    made_from = input_fingerprint(spark, source, "tag_email_events")
     tagged = with_tags(read_table(spark, source, "email_events"), "message_id", "campaign_name")
     profile = null_if_empty("profile_id").alias("profile_id")
     events = each_once(tagged, "metric_id", profile, "ts", "message_id", "campaign_name")
-    stored = publish_table(events.withColumn("event_month", month_start("ts")), output, ["event_month"], sort_by=["ts"])
-    return stored.drop("event_month")
+    by_month = events.withColumn("event_month", month_start("ts"))
+    return publish_table(by_month, output, ["event_month"], sort_by=["ts"], progress=made_from).drop("event_month")
 
 
 def read_tagged_events(spark: SparkSession, output: str, first_day: date, last_day: date) -> DataFrame:

@@ -1,14 +1,40 @@
-"""Letting jobs start from a table that another job has published, instead of deriving it again."""
+"""Letting jobs start from a table that another job has published, as long as its raw tables have not changed."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.sinks.tables import StoredTable
-from rosterflow.sources.tables import source_folders
+from rosterflow.sources.tables import locate_table, source_folders
+from rosterflow.storage.files import Location
+
+log = logging.getLogger(__name__)
+
+# Job -> the raw tables that its published table is made from.
+RAW_TABLES = {"subscription_terms": ("posts", "post_meta", "users"), "tag_email_events": ("email_events",)}
+
+
+def input_fingerprint(spark: SparkSession, source: str, job: str) -> int | None:
+    """A hash of the names, sizes and modification times of the files that `job` reads; None if there are none."""
+    paths = [locate_table(spark, source, table) for table in RAW_TABLES[job]]
+    paths = [path for path in paths if Location(spark, path).exists()]
+    if not paths:
+        return None
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(substring_index(path, '/', -1), length, modificationTime))").first()[0]
 
 
 def read_published(spark: SparkSession, source: str, job: str) -> DataFrame | None:
-    """The table that `job` wrote with `<folder>/<job>` as its output, if one of the source's folders holds it."""
-    tables = (StoredTable(spark, f"{folder}/{job}") for folder in source_folders(source))
-    return next((table.read() for table in tables if table.exists()), None)
+    """The table that `job` wrote with `<folder>/<job>` as its output, if one of the source's folders holds it.
+
+    It is not used if the source has raw tables other than those it was made from.
+    """
+    for folder in source_folders(source):
+        table = StoredTable(spark, f"{folder}/{job}")
+        if table.exists():
+            if input_fingerprint(spark, source, job) in (None, table.progress()):
+                return table.read()
+            log.warning("%s/%s is not used, because the raw tables have changed since it was written", folder, job)
+    return None

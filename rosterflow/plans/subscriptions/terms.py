@@ -13,7 +13,7 @@ from rosterflow.operators.attributes import shown_attributes
 from rosterflow.operators.graphs import chain_roots
 from rosterflow.operators.joins import lookup, with_share
 from rosterflow.operators.running import OrderedGroups, number_sessions, with_previous
-from rosterflow.plans.published import read_published
+from rosterflow.plans.published import input_fingerprint, read_published
 from rosterflow.plans.subscriptions.posts import (
     CANCELLED,
     LIVE_STATUSES,
@@ -50,7 +50,7 @@ def clean_terms(posts: DataFrame, post_meta: DataFrame) -> DataFrame:
 
 
 def read_terms(spark: SparkSession, source: str) -> DataFrame:
-    """The published terms if the source includes them, else those of its posts."""
+    """The published terms if the source includes them and they are up to date, else those of its posts."""
     published = read_published(spark, source, "subscription_terms")
     return clean_terms(*read_tables(spark, source, "posts", "post_meta")) if published is None else published
 
@@ -67,11 +67,12 @@ def runs_until() -> Column:
 
 def subscription_terms(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish one clean row per subscription, with its owner, plan, start, end and whether it was paid."""
+    made_from = input_fingerprint(spark, source, "subscription_terms")
     posts, post_meta, users = read_tables(spark, source, "posts", "post_meta", "users")
     accounts = users.selectExpr("id AS user_id", "id AS account_id")
     terms = lookup(with_paid(clean_terms(posts, post_meta), posts), accounts, "user_id", "left")
     columns = ["subscription_id", "account_id AS user_id", "plan", "status", "started_at", "ended_at", "paid"]
-    return publish_table(terms.selectExpr(*columns), output)
+    return publish_table(terms.selectExpr(*columns), output, progress=made_from)
 
 
 def current_subscription(spark: SparkSession, source: str) -> DataFrame:

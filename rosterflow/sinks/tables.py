@@ -27,8 +27,8 @@ class StoredTable:
 
     Filters skip folders by `partition_by` and row groups by `sort_by`. Readers need only the path.
 
-    A change may carry a `progress` number, such as a batch ID. It is committed with the rows, so a job that
-    restarts can tell exactly what it has already applied.
+    A change may carry a `progress` number, such as a batch ID or a fingerprint of the input. It is committed
+    with the rows, so a job can tell exactly what the table already holds.
     """
 
     def __init__(
@@ -128,10 +128,14 @@ def _change_schema(manifest: Manifest) -> StructType:
 
 
 def publish_table(
-    rows: DataFrame, output: str | None, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    rows: DataFrame,
+    output: str | None,
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+    progress: int | None = None,
 ) -> DataFrame:
     """Create the table at `output` or replace its contents, and return it as read back."""
     spark = rows.sparkSession
     table = StoredTable(spark, output_path(spark, output), partition_by=partition_by, sort_by=sort_by)
-    table.replace(rows)
+    table.replace(rows, progress)
     return table.read()
