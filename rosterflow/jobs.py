@@ -9,14 +9,25 @@ from pyspark.sql import DataFrame
 from rosterflow.models import churn, opens, recommendations, segments
 from rosterflow.models import logins as login_models
 from rosterflow.plans import dashboard
-from rosterflow.plans.email import attribution, audiences, campaigns, engagement, events, loading, reading, recipients
+from rosterflow.plans.email import (
+    attribution,
+    audiences,
+    campaigns,
+    conversions,
+    engagement,
+    events,
+    loading,
+    reading,
+    recipients,
+    runs,
+)
 from rosterflow.plans.email import steps as email_steps
 from rosterflow.plans.logins import activity, report, security
 from rosterflow.plans.members import identity, lifecycle, profiles
 from rosterflow.plans.points import balances, completion, ledger, modules
 from rosterflow.plans.points import steps as points_steps
 from rosterflow.plans.quality import audits, snapshot
-from rosterflow.plans.subscriptions import products, retention, summary, terms
+from rosterflow.plans.subscriptions import products, recurring, retention, summary, terms
 from rosterflow.plans.subscriptions import steps as subscription_steps
 from rosterflow.streaming.base import LiveTable
 from rosterflow.streaming.email import DailyEmailActivity, EventIngest, LiveCampaignEngagement, ReadingSessions
@@ -48,6 +59,7 @@ _BATCH_JOBS = (
     products.live_product_mix,
     products.product_revenue_monthly,
     products.subscription_revenue,
+    recurring.recurring_revenue_movements,
     subscription_steps.subscription_owners,
     subscription_steps.subscription_periods,
     subscription_steps.first_subscriptions,
@@ -88,6 +100,8 @@ _BATCH_JOBS = (
     attribution.approx_open_delay_quantiles,
     engagement.campaign_engagement,
     engagement.engagement_horizons,
+    runs.engagement_run_summary,
+    conversions.campaign_conversions,
     engagement.domain_engagement,
     engagement.campaign_performance,
     engagement.campaign_login_response,

@@ -22,7 +22,7 @@ from rosterflow.functions.times import WINDOW_AFTER, WINDOW_BEFORE, seconds_betw
 from rosterflow.operators.intervals import TimeWindows
 from rosterflow.operators.joins import SideTable, attach_counts, lookup
 from rosterflow.plans.email.campaigns import prepare_campaigns, sent_campaigns
-from rosterflow.plans.email.events import each_once, kind_counts, metric_ids, opens_and_clicks, read_events, with_tags
+from rosterflow.plans.email.events import each_once, metric_ids, opens_and_clicks, read_events, with_tags
 from rosterflow.settings import AS_OF
 from rosterflow.sources.tables import read_table
 from rosterflow.storage.scratch import materialize
@@ -59,7 +59,7 @@ class Catalog:
 
     def labelled_events(self, email_events: DataFrame, *columns: str) -> DataFrame:
         """The distinct opens and clicks in the campaigns' time span, with `event_id`, `LABEL` and `columns`."""
-        return self.label(self.windows.prune(email_events, "ts"), *columns)
+        return self.label(self.windows.prune(email_events, "ts", "event_month"), *columns)
 
     def label(self, email_events: DataFrame, *columns: str) -> DataFrame:
         """Like `labelled_events`, but also for events that no window holds."""
@@ -80,36 +80,62 @@ class Catalog:
         events = materialize(self.labelled_events(email_events, *columns))
         return lookup(events, self.matches(events).for_join, LABEL)
 
+    def assigned_events(self, labelled: DataFrame) -> DataFrame:
+        """Add each event's one best `campaign_id` with `matched_by`, or nulls, and its number of `candidates`.
+
+        A message match beats a name match; then the latest campaign wins, then the lowest ID.
+        """
+        events = materialize(labelled)
+        matches = self.matches(events)
+        best = matches.rows.groupBy(*LABEL).agg(
+            F.expr("min(struct(matched_by != 'message', moment - anchor, campaign_id, matched_by)) AS best"),
+            F.expr("count(*) AS candidates"),
+        )
+        return lookup(events, matches.derive(best).for_join, LABEL, "left").selectExpr(
+            *events.columns, "best.campaign_id", "best.matched_by", "coalesce(candidates, 0) AS candidates"
+        )
+
     def per_kind(self, name: str = "kind") -> DataFrame:
         """Each campaign once per kind of event that has a metric."""
         return self.campaigns.rows.withColumn(name, F.explode(F.lit(list(self.metrics)).cast("array<string>")))
 
 
 class Attribution:
-    """The events that count for each campaign. Campaigns whose event request failed get none."""
+    """The events that count for each campaign. Campaigns whose event request failed get none.
+
+    Events are tallied by label, profile and any further columns in `details`, and only the tallies are kept.
+    """
 
-    def __init__(self, catalog: Catalog, email_events: DataFrame):
+    def __init__(self, catalog: Catalog, email_events: DataFrame, *details: str):
         campaigns = catalog.campaigns
         fetched = replace(catalog, campaigns=campaigns.derive(campaigns.rows.where("NOT events_failed")))
-        self._events = materialize(fetched.labelled_events(email_events, "profile_id").drop("event_id"))
-        self._matches = fetched.matches(self._events)
+        self._kept = ("profile_id", *details)
+        events = fetched.labelled_events(email_events, *(name for name in self._kept if name != "event_id"))
+        self._tallies = materialize(events.groupBy(*LABEL, *self._kept).agg(F.count("*").alias("events")))
+        self._matches = fetched.matches(self._tallies)
         # Settled before events without a profile are dropped: one anonymous match switches the fallback off.
         matched_kinds = self._matches.rows.selectExpr("campaign_id", "kind AS lacking").distinct()
         unmatched = fetched.per_kind("lacking").join(matched_kinds, ["campaign_id", "lacking"], "left_anti")
         self._fallback_windows = replace(fetched.windows, table=fetched.campaigns.derive(unmatched, growth=2))
 
-    def fallback_events(self) -> DataFrame:
-        events = self._fallback_windows.join(self._events, "moment", F.expr("kind = lacking"))
-        return events.selectExpr("campaign_id", "kind", "profile_id", "'fallback' AS matched_by")
+    def fallback_tallies(self) -> DataFrame:
+        tallies = self._fallback_windows.join(self._tallies, "moment", F.expr("kind = lacking"))
+        return tallies.selectExpr("campaign_id", "kind", *self._kept, "'fallback' AS matched_by", "events")
 
-    def events(self) -> DataFrame:
-        """One row per campaign and counted event with a profile; `matched_by` is message, name or fallback."""
-        fallback = self.fallback_events()
-        matched = lookup(self._events, self._matches.for_join, LABEL).select(*fallback.columns)
+    def tallies(self) -> DataFrame:
+        """Numbers of counted `events` that have a profile, by campaign; `matched_by` is message, name or fallback."""
+        fallback = self.fallback_tallies()
+        matched = lookup(self._tallies, self._matches.for_join, LABEL).select(*fallback.columns)
         return matched.unionByName(fallback).where("profile_id IS NOT NULL")
 
     def per_profile(self) -> DataFrame:
-        return self.events().groupBy("campaign_id", "profile_id").agg(*kind_counts())
+        return self.tallies().groupBy("campaign_id", "profile_id").agg(*kind_sums())
+
+
+def kind_sums(opened: str = "opened", clicked: str = "clicked") -> list[Column]:
+    """Aggregates that sum the `events` of each kind under the given names."""
+    names = {"opened": opened, "clicked": clicked}
+    return [F.expr(f"sum(IF(kind = '{kind}', events, 0)) AS {name}") for kind, name in names.items()]
 
 
 def read_catalog_and_events(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> tuple[Catalog, DataFrame]:
@@ -142,20 +168,10 @@ def campaign_profile_engagement(spark: SparkSession, source: str, *, as_of: date
 
 
 def single_campaign_attribution(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Give each open and click at most one campaign, and count the candidates that the reports credit it to.
-
-    A message match beats a name match; then the latest campaign wins, then the lowest ID.
-    """
+    """Give each open and click at most one campaign, and count the candidates that the reports credit it to."""
     catalog, email_events = read_catalog_and_events(spark, source, as_of)
-    events = materialize(catalog.label(email_events))
-    matches = catalog.matches(events)
-    best = matches.rows.groupBy(*LABEL).agg(
-        F.expr("min(struct(matched_by != 'message', moment - anchor, campaign_id, matched_by)) AS best"),
-        F.expr("count(*) AS candidates"),
-    )
-    return lookup(events, matches.derive(best).for_join, LABEL, "left").selectExpr(
-        "event_id", "kind", "best.campaign_id", "best.matched_by", "coalesce(candidates, 0) AS candidates"
-    )
+    assigned = catalog.assigned_events(catalog.label(email_events))
+    return assigned.select("event_id", "kind", "campaign_id", "matched_by", "candidates")
 
 
 def approx_open_delay_quantiles(

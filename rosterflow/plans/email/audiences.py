@@ -43,6 +43,11 @@ def members_of(audiences: SideTable, feed_pages: DataFrame) -> DataFrame:
     return audience_members(feed_pages.join(wanted.for_join, ["resource", "resource_id"], "left_semi"))
 
 
+def audience_sets(people: DataFrame) -> DataFrame:
+    """Each distinct set of `audiences` with the `count` of its people."""
+    return people.groupBy(F.sort_array("audiences").alias("audiences")).count()
+
+
 class Mailing:
     """Who a set of campaigns, given with `campaign_id` and `audience_ids`, was sent to.
 
@@ -89,6 +94,10 @@ class Mailing:
             .select("campaign_id", *people.columns)
         )
 
+    def reach(self, people: DataFrame, name: str) -> DataFrame:
+        """How many of the rows each `campaign_id` reaches. They are counted per set of audiences first."""
+        return self.per_campaign(audience_sets(people)).groupBy("campaign_id").agg(F.sum("count").alias(name))
+
     def where_reached(self, rows: DataFrame) -> DataFrame:
         """The rows whose `campaign_id` includes one of their `audiences`."""
         included = self.audiences.for_join.selectExpr("campaign_id AS sender", "audience_id")
@@ -129,6 +138,10 @@ class Recipients:
             "campaign_id", "profile_id", "raw_email", "email", f"{_CREDITED} AS credited"
         )
 
+    def counts(self) -> DataFrame:
+        """Each campaign's number of `recipients`: its distinct profiles and emails as listed."""
+        return self.mailing.reach(self._addresses, "recipients")
+
     def credit(self, per_profile: DataFrame) -> DataFrame:
         """Add to rows per `campaign_id` and `profile_id` the `email` that they count for; drop non-recipients."""
         addressed = per_profile.join(self._addresses, "profile_id").where(_CREDITED)

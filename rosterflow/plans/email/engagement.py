@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from rosterflow.functions.text import mail_domain
 from rosterflow.operators.intervals import TimeWindows
 from rosterflow.operators.joins import attach_counts, lookup
 from rosterflow.plans.accounts import account_emails
-from rosterflow.plans.email.attribution import Attribution, Catalog, read_catalog_and_events
-from rosterflow.plans.email.audiences import Mailing, Recipients
+from rosterflow.plans.email.attribution import Attribution, Catalog, kind_sums, read_catalog_and_events
+from rosterflow.plans.email.audiences import Mailing, Recipients, audience_sets
 from rosterflow.plans.email.campaigns import read_sent_campaigns, sent_campaigns, take_latest
 from rosterflow.plans.email.events import METRIC_NAMES, read_events
 from rosterflow.plans.logins.attempts import successes
@@ -83,26 +83,52 @@ class Engagement:
             .select("n", "email", "opened", "clicked")
         )
 
-    def fetch_states(self) -> DataFrame:
-        """Per campaign, its `name` and `fetch_state`: recipients_failed, engagement_failed or ok."""
+    def fetch_states(self, *columns: str) -> DataFrame:
+        """Per campaign, some of its `columns` and its `fetch_state`: recipients_failed, engagement_failed or ok."""
         skipped = self.mailing.skipped_campaigns().withColumn("skipped", F.lit(True))
         state = "CASE WHEN skipped THEN 'recipients_failed' WHEN events_failed THEN 'engagement_failed' ELSE 'ok' END"
         return self.catalog.campaigns.rows.join(skipped, "campaign_id", "left").selectExpr(
-            "campaign_id", "name", f"{state} AS fetch_state"
+            "campaign_id", *columns, f"{state} AS fetch_state"
+        )
+
+    def run_summary(self) -> DataFrame:
+        """For each of the few chosen campaigns: its recipients, the report rows it adds, and its fallback events."""
+        campaigns = self.catalog.campaigns
+        new_emails = (
+            self.mailing.per_campaign(audience_sets(self.mailing.emails()))
+            .join(campaigns.derive(campaigns.rows.select("campaign_id", "recency")).for_join, "campaign_id")
+            .groupBy("audiences", F.col("count").alias("new_emails"))
+            .agg(F.min_by("campaign_id", "recency").alias("campaign_id"))
+        )
+        parts = new_emails, self.recipients.counts(), self.attribution.fallback_tallies()
+        sums = (F.sum(name).alias(name) for name in ("recipients", "new_emails"))
+        counts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).groupBy("campaign_id")
+        states = self.fetch_states("channel", "recency", "name")
+        return attach_counts(states, counts.agg(*sums, *kind_sums()), "campaign_id").selectExpr(
+            *states.drop("channel").columns,
+            "IF(fetch_state = 'recipients_failed', NULL, recipients) AS recipients",
+            "new_emails",
+            "sum(new_emails) OVER (PARTITION BY channel ORDER BY recency) AS report_rows",
+            "IF(fetch_state = 'ok', opened, 0) AS fallback_opens",
+            "IF(fetch_state = 'ok', clicked, 0) AS fallback_clicks",
         )
 
-    def log_caveats(self) -> None:
-        """Warn about each of the few chosen campaigns whose numbers are missing or inflated."""
-        fallbacks = self.attribution.fallback_events().groupBy("campaign_id", "kind").count()
-        fallbacks = fallbacks.selectExpr("campaign_id", "'ok' AS fetch_state", "kind", "count AS events")
-        states = self.fetch_states().join(fallbacks, ["campaign_id", "fetch_state"], "left")
-        for row in states.where("fetch_state != 'ok' OR kind IS NOT NULL").collect():
-            caveat = {
-                "recipients_failed": "skipped, because an audience could not be fetched",
-                "engagement_failed": "counted as zero, because its event request failed",
-                "ok": f"no {row.kind} event matches, so the fallback counts all {row.events} in its window",
-            }
-            log.warning("campaign %s (%s): %s", row.campaign_id, row.name, caveat[row.fetch_state])
+
+def log_run(summary: DataFrame) -> None:
+    """Log each chosen campaign of a `run_summary`, with a warning if its numbers are missing or inflated."""
+    failures = {
+        "recipients_failed": "skipped, because an audience could not be fetched",
+        "engagement_failed": "counted as zero, because its event request failed",
+    }
+    for row in sorted(summary.collect(), key=lambda row: row.recency):
+        campaign = f"campaign {row.campaign_id} ({row.name})"
+        log.info("%s: %d recipients bring the report to %d rows", campaign, row.recipients or 0, row.report_rows)
+        if row.fetch_state in failures:
+            log.warning("%s: %s", campaign, failures[row.fetch_state])
+        for kind, events in (("opened", row.fallback_opens), ("clicked", row.fallback_clicks)):
+            if events:
+                caveat = f"no {kind} event matches, so the fallback counts all {events} in its window"
+                log.warning("%s: %s", campaign, caveat)
 
 
 def sum_per_email(credited: DataFrame) -> DataFrame:
@@ -145,6 +171,11 @@ def read_latest_engagement(
     return Engagement.of(catalog, read_table(spark, source, "feed_pages"), read_events(spark, source))
 
 
+def _compute_and_log(report: Callable[[], DataFrame], engagement: Engagement) -> DataFrame:
+    spark = engagement.mailing.listings.sparkSession
+    return side_by_side(spark, lambda: materialize(report()), lambda: log_run(engagement.run_summary()))[0]
+
+
 def campaign_engagement(
     spark: SparkSession,
     source: str,
@@ -156,7 +187,7 @@ def campaign_engagement(
 ) -> DataFrame:
     """Export each recipient's opens and clicks over the latest sent campaigns whose name contains a search text."""
     engagement = read_latest_engagement(spark, source, count, search, as_of, checked=True)
-    report, _ = side_by_side(spark, lambda: materialize(engagement.per_email()), engagement.log_caveats)
+    report = _compute_and_log(engagement.per_email, engagement)
     export_csv(report, ENGAGEMENT_CSV, output_path(spark, output))
     return report
 
@@ -179,7 +210,7 @@ def engagement_horizons(
     if not horizons or horizons[0] < 0:
         raise ValueError(f"horizons must be one or more numbers that are not negative, got {horizons}")
     engagement = read_latest_engagement(spark, source, horizons[-1], search, as_of, checked=True)
-    report, _ = side_by_side(spark, lambda: materialize(engagement.per_horizon(horizons)), engagement.log_caveats)
+    report = _compute_and_log(partial(engagement.per_horizon, horizons), engagement)
     with VersionedFolder(spark, output_path(spark, output)).replacing() as folder:
         parts = {horizon_name(n): report.where(F.col("n") == n) for n in horizons}
         writes = [partial(write_csv, rows, ENGAGEMENT_CSV, folder / name) for name, rows in parts.items()]
@@ -215,8 +246,7 @@ def domain_engagement(
 def campaign_performance(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Report every sent email campaign's reach, opens and clicks; rates are left out where a fetch failed."""
     engagement = read_all_engagement(spark, source, as_of)
-    mailing = engagement.mailing
-    reach = mailing.per_campaign(mailing.emails()).groupBy("campaign_id").agg(F.count("*").alias("recipients"))
+    reach = engagement.mailing.reach(engagement.mailing.emails(), "recipients")
     response = (
         engagement.credited()
         .groupBy("campaign_id", "email")
@@ -229,7 +259,7 @@ def campaign_performance(spark: SparkSession, source: str, *, as_of: datetime =
             F.expr("count_if(clicked > 0) AS clickers"),
         )
     )
-    campaigns = engagement.fetch_states().drop("name")
+    campaigns = engagement.fetch_states()
     return attach_counts(attach_counts(campaigns, reach, "campaign_id"), response, "campaign_id").selectExpr(
         "*",
         "IF(fetch_state = 'ok', try_divide(openers, recipients), NULL) AS open_rate",
@@ -243,7 +273,7 @@ def campaign_login_response(spark: SparkSession, source: str, *, hours: int = 72
     campaigns = read_sent_campaigns(spark, source, as_of)
     mailing = Mailing(campaigns, feed_pages)
     accounts = materialize(lookup(account_emails(users), mailing.emails(), "email").drop("email"))
-    reach = mailing.per_campaign(accounts).groupBy("campaign_id").agg(F.count("*").alias("accounts"))
+    reach = mailing.reach(accounts, "accounts")
 
     margin = timedelta(hours=hours)
     bounds = {"window_start": F.col("anchor") - F.lit(margin), "window_end": F.col("anchor") + F.lit(margin)}

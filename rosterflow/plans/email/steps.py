@@ -30,7 +30,8 @@ def report_window_events(
 
 def attributed_events(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """List the opens and clicks that count for each sent campaign, and whether by message, name or fallback."""
-    return Attribution(*read_catalog_and_events(spark, source, as_of)).events()
+    events = Attribution(*read_catalog_and_events(spark, source, as_of), "event_id", "ts").tallies()
+    return events.select("campaign_id", "event_id", "kind", "profile_id", "ts", "matched_by")
 
 
 def credited_engagement(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from rosterflow.sinks.batches import batch_number
 from rosterflow.sinks.tables import StoredTable
 from rosterflow.sources.csv import read_csv
 from rosterflow.storage.scratch import scratch_scope
+from rosterflow.storage.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -56,10 +58,17 @@ class Workbook:
         with scratch_scope(self._spark):
             return self.publish(tab, read_csv(self._spark, file))
 
+    def undone_on_failure(self, tab: str) -> AbstractContextManager[None]:
+        """For tabs that belong together: if the block fails, this one gets its present contents back."""
+        return VersionedFolder(self._spark, self._path(tab)).undone_on_failure()
+
     def _table(self, tab: str) -> StoredTable:
+        return StoredTable(self._spark, self._path(tab), partition_by=["batch_no"], sort_by=["row_no"])
+
+    def _path(self, tab: str) -> str:
         if not _TAB_NAME.fullmatch(tab):
             raise ValueError(f"{tab!r} cannot name a tab")
-        return StoredTable(self._spark, f"{self._target}/{tab}", partition_by=["batch_no"], sort_by=["row_no"])
+        return f"{self._target}/{tab}"
 
 
 def measure(records: DataFrame) -> TabShape:

@@ -34,15 +34,24 @@ class VersionedFolder:
         self._root = Location(spark, path)
         self._manifests = self._root / "_versions"
         self.path = self._root.path
+        self._known = 0
+
+    def _manifest(self, number: int) -> Location:
+        return self._manifests / f"{number:08d}.json"
 
     def _latest_number(self) -> int:
-        name = self._manifests.last_name("[0-9]*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        """Versions have no gaps, so the manifests are listed only until one is known, however many there are."""
+        if not self._known:
+            name = self._manifests.last_name("[0-9]*.json")
+            self._known = int(name.removesuffix(".json")) if name else 0
+        while self._known and self._manifest(self._known + 1).exists():
+            self._known += 1
+        return self._known
 
     def current(self) -> Manifest | None:
         """The manifest of the current version, if there is one."""
         number = self._latest_number()
-        return json.loads((self._manifests / f"{number:08d}.json").read_text()) if number else None
+        return json.loads(self._manifest(number).read_text()) if number else None
 
     def require_current(self) -> Manifest:
         manifest = self.current()
@@ -64,7 +73,7 @@ class VersionedFolder:
         """Make a manifest current. One that was derived from `current` fails if another has been committed since."""
         number = (manifest.get("version") or self._latest_number()) + 1
         committed = manifest | {"version": number}
-        (self._manifests / f"{number:08d}.json").create_text(json.dumps(committed))
+        self._manifest(number).create_text(json.dumps(committed))
         return committed
 
     @contextmanager
@@ -74,6 +83,17 @@ class VersionedFolder:
             yield folder
         self.commit({"folder": folder.name})
 
+    @contextmanager
+    def undone_on_failure(self) -> Iterator[None]:
+        """Make the present version, if there is one, current again should the block fail after a commit."""
+        before = self.current()
+        try:
+            yield
+        except BaseException:
+            if before and before["version"] != self._latest_number():
+                self.commit(before | {"version": None})
+            raise
+
     def current_folder(self) -> str:
         return f"{self.path}/{self.require_current()['folder']}"
 

@@ -1,4 +1,4 @@
-"""Jobs give the same rows from published intermediate tables as from the raw ones."""
+"""Jobs give the same rows from published intermediate tables as from the raw ones, and never use stale ones."""
 
 from __future__ import annotations
 
@@ -7,22 +7,40 @@ from functools import partial
 from rosterflow.concurrency import side_by_side
 from rosterflow.definitions import LIBRARY, Definitions
 from rosterflow.jobs import BATCH_JOBS
+from rosterflow.plans.email.attribution import read_catalog_and_events
+from rosterflow.plans.email.events import read_events
+from rosterflow.plans.subscriptions.terms import read_terms
 from tests.building import write_rows
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of, rows_of
 
 DEFINITIONS = Definitions(LIBRARY)
 
 
 def test_jobs_start_from_published_terms_and_tagged_events(spark, messy_source, tmp_path):
+    both = f"{tmp_path},{messy_source}"
+
     def check(name):
-        assert_matches_sql(BATCH_JOBS[name](spark, f"{tmp_path},{messy_source}"), DEFINITIONS.sql(name), messy_source)
+        assert_matches_sql(BATCH_JOBS[name](spark, both), DEFINITIONS.sql(name), messy_source)
 
     for name in ("subscription_terms", "tag_email_events"):
         BATCH_JOBS[name](spark, messy_source, str(tmp_path / name))
-    # Links are not among the published tags, so this job goes back to the raw events.
-    check("top_links")
+    catalog, events = read_catalog_and_events(spark, both)
+    for published in (events, read_terms(spark, both)):
+        assert {str(tmp_path) in file for file in published.inputFiles()} == {True}
+    assert "PartitionFilters: [isnotnull(event_month" in plan_of(catalog.labelled_events(events))
 
-    for hidden in ("post_meta", "email_events"):
-        write_rows(tmp_path / f"{hidden}.parquet", hidden, [])
-    names = ("monthly_subscription_flow", "login_subscription_state", "member_overview", "click_open_lag")
+    # Links are not among the published tags, so the last job goes back to the raw events.
+    names = ("monthly_subscription_flow", "login_subscription_state", "member_overview", "click_open_lag", "top_links")
     side_by_side(spark, *(partial(check, name) for name in names))
+
+
+def test_a_stale_table_is_passed_over_with_a_warning(spark, tmp_path, caplog):
+    raw, clean = tmp_path / "email_events.parquet", tmp_path / "clean"
+    raw.mkdir()
+    write_rows(raw / "first.parquet", "email_events", [("old", "mo", "p", "2025-01-01")])
+    BATCH_JOBS["tag_email_events"](spark, str(tmp_path), str(clean / "tag_email_events"))
+    write_rows(raw / "second.parquet", "email_events", [("new", "mo", "p", "2025-06-30")])
+
+    assert rows_of(read_events(spark, f"{clean},{tmp_path}"), "event_id") == [("new",), ("old",)]
+    assert "raw tables have changed" in caplog.text
+    assert rows_of(read_events(spark, str(clean)), "event_id") == [("old",)]
