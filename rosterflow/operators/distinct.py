@@ -25,36 +25,55 @@ def distinct_rows(rows: DataFrame, identity: Sequence[str] | None = None, expiry
 
 
 def count_distinct_so_far(
-    stream: DataFrame, keys: Sequence[str], counted: Mapping[str, Column], expiry: Expiry | None = None
+    stream: DataFrame,
+    keys: Sequence[str],
+    counted: Mapping[str, Column],
+    expiry: Expiry | None = None,
+    total: str | None = None,
 ) -> DataFrame:
     """Exact counts of the distinct non-null values of several columns, which Spark does not offer for streams.
 
-    Each value is a state entry of its own, so a key with many values spreads over all tasks.
+    Each value is a state entry of its own, so a key with many values spreads over all tasks. `total` names a further
+    count, of all rows, for which none of them is remembered.
     """
     values = (
         F.struct(F.lit(index).alias("measure"), value.cast("string").alias("value"))
         for index, value in enumerate(counted.values())
     )
     facts = stream.select(*keys, F.inline(F.array(*values))).where("value IS NOT NULL")
-    new_facts = _first_seen(facts, facts.columns, expiry)
-    counts = (F.count_if(F.col("measure") == index).alias(name) for index, name in enumerate(counted))
-    return new_facts.groupBy(*new_facts.drop("measure", "value").columns).agg(*counts).drop(_WATERMARK)
+    new_facts = _first_seen(facts, facts.columns, expiry).drop("value")
+    counts = [F.count_if(F.col("measure") == index).alias(name) for index, name in enumerate(counted)]
+    if total:
+        new_facts = new_facts.unionByName(_expiring(stream.select(*keys), expiry), allowMissingColumns=True)
+        counts.insert(0, F.count_if(F.isnull("measure")).alias(total))
+    return new_facts.groupBy(*new_facts.drop("measure").columns).agg(*counts).drop(_WATERMARK)
 
 
-def _first_seen(stream: DataFrame, identity: Sequence[str], expiry: Expiry | None) -> DataFrame:
-    """A batch `distinct` drops copies in each task before it shuffles, but a stream sends them all to one task.
+def thin_out(stream: DataFrame, least: str | None = None) -> DataFrame:
+    """Merge the rows of each Arrow batch that are equal, or equal but for the column `least`, whose minimum stays.
 
-    So the rows are thinned out first, one Arrow batch at a time.
+    A batch aggregation does this in each task before it shuffles, but stateful operators send all copies to one task.
     """
+    keys = [name for name in stream.columns if name != least]
+    minima = [(least, "min")] if least else []
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+            merged = pa.table(batch).group_by(keys, use_threads=False).aggregate(minima)
+            named = merged.rename_columns([*keys, *(name for name, _ in minima)])
+            yield from named.select(batch.schema.names).cast(batch.schema).to_batches()
+
+    return stream.mapInArrow(merge, stream.schema)
+
+
+def _first_seen(stream: DataFrame, identity: Sequence[str], expiry: Expiry | None) -> DataFrame:
+    rows = _expiring(thin_out(stream), expiry)
+    return rows.dropDuplicates([name for name in (*identity, _WATERMARK) if name in rows.columns])
+
 
-    thinned = stream.mapInArrow(thin_out, stream.schema)
+def _expiring(stream: DataFrame, expiry: Expiry | None) -> DataFrame:
     if expiry is None or expiry.days is None:
-        return thinned.dropDuplicates(list(identity))
-    timed = thinned.withColumn(_WATERMARK, F.col(expiry.time).cast("timestamp"))
+        return stream
+    timed = stream.withColumn(_WATERMARK, F.col(expiry.time).cast("timestamp"))
     # The extra day is for times that were cut to the start of their day or window.
-    return timed.withWatermark(_WATERMARK, f"{expiry.days + 1} days").dropDuplicates([*identity, _WATERMARK])
+    return timed.withWatermark(_WATERMARK, f"{expiry.days + 1} days")

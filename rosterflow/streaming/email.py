@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rosterflow.functions.text import null_if_empty
 from rosterflow.functions.times import calendar_date, time_slot
@@ -13,18 +14,21 @@ from rosterflow.operators.distinct import Expiry, count_distinct_so_far, distinc
 from rosterflow.operators.intervals import time_span
 from rosterflow.operators.joins import SideTable, lookup
 from rosterflow.operators.running import OrderedGroups, number_sessions
-from rosterflow.plans.email.attribution import uses_fallback
+from rosterflow.plans.email.attribution import kind_sums
 from rosterflow.plans.email.audiences import Mailing, Recipients
-from rosterflow.plans.email.engagement import latest_catalog, sum_per_email, zero_fill
+from rosterflow.plans.email.engagement import latest_catalog, zero_fill
 from rosterflow.plans.email.events import kind_counts, metric_ids, opens_and_clicks
 from rosterflow.plans.email.loading import quarantine_path
 from rosterflow.settings import AS_OF, CAMPAIGN_COUNT, CAMPAIGN_SEARCH
 from rosterflow.sinks.tables import DELETED, StoredTable
-from rosterflow.sources.feeds import pulled_events
+from rosterflow.sources.feeds import judged_entries, split_entries
 from rosterflow.sources.tables import read_table
 from rosterflow.storage.scratch import materialize
 from rosterflow.streaming.base import LiveTable
 
+# The fallback is on or off for a campaign and kind of event.
+_PAIR = ["campaign_id", "kind"]
+
 
 class EventIngest(LiveTable):
     """Load event pages as they land into a table that holds each event once, from its first valid entry."""
@@ -40,15 +44,17 @@ class EventIngest(LiveTable):
         super().__init__(spark, source, output)
         self.quarantine = StoredTable(spark, quarantine_path(output), ["resource_id", "page_no", "position"])
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """Keyed state holds each event's first entry, so a batch never reads the table. Rejects are keyed by place."""
+        entries = judged_entries(stream.where("resource = 'events'"))
+        key = map(F.expr, ("IF(reason IS NULL, event_id, NULL) AS valid", "IF(reason IS NULL, NULL, arrival) AS bad"))
+        first = F.min(F.struct("arrival", *entries.drop("arrival").columns))
+        return entries.groupBy(*key).agg(first.alias("first")).select(*(f"first.{name}" for name in entries.columns))
+
     def changes(self, batch: DataFrame) -> DataFrame:
-        pull = pulled_events(batch)
-        self.quarantine.upsert(pull.rejects)
-        if not self.table.exists():
-            return pull.events
-        events = materialize(pull.events)
-        known = self.table.read(only=SideTable.of(events.select("event_id")))
-        stored = known.selectExpr("event_id", "arrival AS stored")
-        return events.join(stored, "event_id", "left").where("stored IS NULL OR arrival < stored").drop("stored")
+        events, rejects = split_entries(self.settle(batch))
+        self.quarantine.upsert(rejects)
+        return events
 
 
 class DailyEmailActivity(LiveTable):
@@ -131,8 +137,8 @@ class ReadingSessions(LiveTable):
 class LiveCampaignEngagement(LiveTable):
     """Keep the recipient engagement report current, taking back fallback counts once a real match appears.
 
-    For each campaign, kind and profile, both the events in the window and the matching ones are tallied. Which
-    of the two counts is decided anew after every batch, without reading earlier events again.
+    For each campaign, kind and profile, both the events in the window and the matching ones are tallied. A batch
+    writes only the emails that it touches. Just the batch with a campaign's first match revisits all its readers.
     """
 
     follows = "email_events"
@@ -154,31 +160,45 @@ class LiveCampaignEngagement(LiveTable):
         mailing = Mailing(self._catalog.campaigns, read_table(spark, source, "feed_pages"))
         self._recipients = Recipients(mailing)
         self._emails = materialize(mailing.emails().select("email"))
-        self._tallies = StoredTable(spark, f"{output}/tallies", ["campaign_id", "kind", "profile_id"])
+        self._tallies = StoredTable(spark, f"{output}/tallies", ["email", "campaign_id", "kind", "profile_id"])
+        self._matched = StoredTable(spark, f"{output}/matched", _PAIR)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         pairs = self._catalog.in_windows(self._catalog.labelled_events(stream, "profile_id")).where("NOT events_failed")
-        return pairs.groupBy("campaign_id", "kind", "profile_id").agg(
+        return pairs.groupBy(*_PAIR, "profile_id").agg(
             F.expr("count(*) AS in_window"), F.expr("count(matched_by) AS matched")
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._tallies.upsert(batch)
-        self.table.replace(self._report(materialize(self._tallies.read())), progress=batch_id)
+        """The report is committed last, and the steps before it can be repeated."""
+        batch = self.settle(batch)
+        credited = materialize(self._recipients.credit(batch))
+        self._tallies.upsert(credited)
+        first_matches = batch.where("matched > 0").select(*_PAIR).distinct()
+        first_matches = materialize(first_matches.join(self._matched_pairs(), _PAIR, "left_anti"))
+        if not first_matches.isEmpty():
+            self._matched.upsert(first_matches.withColumn("since", F.lit(batch_id).cast("long")), progress=batch_id)
+
+        touched = credited.select("email")
+        if self._matched.has_reached(batch_id):
+            flipped = self._matched_pairs().where(F.col("since") == batch_id)
+            touched = touched.union(self._tallies.read().join(flipped, _PAIR, "left_semi").select("email"))
+        totals = self._totals(self._tallies.read(only=SideTable.of(touched.distinct())))
+        if self.table.exists():
+            self.table.upsert(totals, progress=batch_id)
+        else:
+            self.table.replace(zero_fill(self._emails, totals), progress=batch_id)
 
     def read(self) -> DataFrame:
         """Before the first event, the report is every recipient with zeros."""
         return self.table.read() if self.table.exists() else zero_fill(self._emails, super().read())
 
-    def _report(self, tallies: DataFrame) -> DataFrame:
-        totals = tallies.groupBy("campaign_id", "kind").agg(
-            F.expr("sum(in_window) AS window_events"), F.expr("sum(matched) AS matched_events")
-        )
-        per_profile = (
-            tallies.join(self._catalog.campaigns.derive(totals, growth=2).for_join, ["campaign_id", "kind"])
-            .withColumn("events", F.when(uses_fallback(), F.col("in_window")).otherwise(F.col("matched")))
-            .where("events > 0")
-            .withColumns({kind: F.expr(f"IF(kind = '{kind}', events, 0)") for kind in ("opened", "clicked")})
-            .select("campaign_id", "profile_id", "opened", "clicked")
-        )
-        return zero_fill(self._emails, sum_per_email(self._recipients.credit(per_profile)))
+    def _matched_pairs(self) -> DataFrame:
+        """The campaigns and kinds whose fallback is off, and `since` which batch."""
+        pairs = self._matched.read_or_empty(StructType.fromDDL("campaign_id string, kind string, since bigint"))
+        return self._catalog.campaigns.derive(pairs, growth=2).for_join
+
+    def _totals(self, tallies: DataFrame) -> DataFrame:
+        counted = tallies.join(self._matched_pairs(), _PAIR, "left")
+        events = F.expr("IF(since IS NULL, in_window, matched)")
+        return counted.withColumn("events", events).groupBy("email").agg(*kind_sums())

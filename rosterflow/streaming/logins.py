@@ -65,6 +65,5 @@ class FailedLoginAlerts(LiveTable):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         windowed = failures(stream).where("ip != ''").withColumn("window_start", self._window["start"])
-        counted = {"failures": F.col("id"), "names": F.col("user_login")}
-        counts = count_distinct_so_far(windowed, self.key, counted, self._expiry)
+        counts = count_distinct_so_far(windowed, self.key, {"names": F.col("user_login")}, self._expiry, "failures")
         return counts.where(F.col("failures") >= self._min_failures)

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rosterflow.functions.times import epoch_time
-from rosterflow.operators.joins import SideTable
-from rosterflow.operators.ranking import top_per_key
+from rosterflow.operators.distinct import thin_out
 from rosterflow.plans.points.completion import required_modules, without_modules
-from rosterflow.plans.points.transactions import balance_change, first_unlocks
+from rosterflow.plans.points.transactions import balance_change, redemptions
 from rosterflow.settings import EXCLUDED_MODULE_IDS
-from rosterflow.sinks.tables import StoredTable
 from rosterflow.sources.tables import read_table
-from rosterflow.storage.scratch import materialize
 from rosterflow.streaming.base import LiveTable
 
 
@@ -51,16 +50,30 @@ class CompletionMilestones(LiveTable):
         super().__init__(spark, source, output)
         self._excluded_ids = excluded_ids
         self._required = required_modules(read_table(spark, source, "point_rules"), excluded_ids).count()
-        self._unlocks = StoredTable(spark, f"{output}/unlocks", ["user_id", "module_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_unlocks(without_modules(stream, self._excluded_ids))
+        """Keyed state holds each member's earliest unlock of each module, and gives a row only if that changes."""
+        required = self._required
 
-    def changes(self, batch: DataFrame) -> DataFrame:
-        batch = self.settle(batch)
-        self._unlocks.upsert(batch)
-        touched = materialize(self._unlocks.read(only=SideTable.of(batch.select("user_id").distinct())))
-        earliest = top_per_key(touched, ["user_id"], ["unlocked_at"], self._required)
-        completing = earliest.where(F.col("place") == self._required)
-        totals = touched.groupBy("user_id").agg(F.count("*").alias("unlocked"))
-        return completing.select("user_id", epoch_time("unlocked_at").alias("completed_at")).join(totals, "user_id")
+        def advance(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            before = dict(zip(*state.get)) if state.exists else {}
+            earliest = dict(before)
+            for batch in batches:
+                for module, seconds in zip(batch["module_id"].tolist(), batch["transaction_date"].tolist()):
+                    earliest[module] = min(seconds, earliest.get(module, seconds))
+            if earliest != before:
+                state.update((list(earliest), list(earliest.values())))
+                if 0 < required <= len(earliest):
+                    reached = sorted(earliest.values())[required - 1]
+                    yield pd.DataFrame({"user_id": key, "seconds": reached, "unlocked": len(earliest)})
+
+        unlocks = redemptions(without_modules(stream, self._excluded_ids)).where("transaction_date > 0")
+        members = thin_out(unlocks.select("user_id", "module_id", "transaction_date"), least="transaction_date")
+        completed = members.groupBy("user_id").applyInPandasWithState(
+            advance,
+            outputStructType="user_id bigint, seconds bigint, unlocked bigint",
+            stateStructType="modules array<bigint>, seconds array<bigint>",
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+        return completed.select("user_id", epoch_time("seconds").alias("completed_at"), "unlocked")

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 from datetime import date, timedelta
+from pathlib import Path
+from unittest.mock import Mock
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 
 from rosterflow.sources.tables import stream_table
@@ -136,3 +139,43 @@ def test_the_first_match_takes_back_the_fallback_counts(spark, source, output, d
     assert deliver(job, unmatched, ("b", "mc", "p", "2025-06-02")) == [("p@x", 1, 1), ("q@x", 0, 0)]
     match = ("c", "mo", "q", "2025-06-01", json.dumps({"$message": "M"}))
     assert deliver(LiveCampaignEngagement(spark, site, output), unmatched, match) == [("p@x", 0, 1), ("q@x", 1, 0)]
+
+
+def test_alerts_remember_names_but_not_single_failures(spark, empty_source, output, deliver):
+    job = FailedLoginAlerts(spark, empty_source, output, max_late_days=50)
+    alerts = deliver(job, *((n, 0, f"name {n % 3}", "2025-01-01", 0, "ip") for n in range(500)))
+    assert [alert[2:] for alert in alerts] == [(500, 3)] * 2
+    states = (spark.read.format("statestore").option("operatorId", n).load(f"{output}/progress") for n in (0, 1))
+    assert sorted(state.count() for state in states) == [2, 6]
+
+
+def history_of(job, numbers):
+    """For each number, input that gives the job's table one more row, or changes one."""
+    if isinstance(job, EventIngest):
+        return [page("events", "mo", [pulled_event(f"E{n}", "2025-01-01T00:00:00Z")], n) for n in numbers]
+    if isinstance(job, CompletionMilestones):
+        return [(n, n, 10, 10, "deducted", "redeemed", 1) for n in numbers]
+    return [(f"E{n}", "mo", f"p{n}", "2025-06-02", json.dumps({"$message": "M"})) for n in numbers]
+
+
+@pytest.mark.parametrize("live_table", [EventIngest, CompletionMilestones, LiveCampaignEngagement])
+def test_a_small_batch_neither_reads_nor_rewrites_the_table(spark, source, output, deliver, monkeypatch, live_table):
+    sent = "2025-06-01T00:00:00Z"
+    site = source(
+        point_rules=[(1, "wlm_add_to_membership", 10)],
+        catalog_pages=[
+            page("campaigns", "email", [campaign("C", "Newsletter", sent)]),
+            detail_page("C", sent, ["A"], ["M"]),
+            METRICS_PAGE,
+        ],
+        feed_pages=[page("segment", "A", [member(f"p{n}", f"{n}@x") for n in range(301)])],
+    )
+    job = live_table(spark, site, output)
+    deliver(job, *history_of(job, range(300)))
+    earlier_files, read = set(Path(output).rglob("*.parquet")), Mock(wraps=job.table.read)
+    monkeypatch.setattr(job.table, "read", read)
+
+    assert len(deliver(job, *history_of(job, [300]))) == 301
+    written = sum(pq.read_metadata(file).num_rows for file in set(Path(output).rglob("*.parquet")) - earlier_files)
+    # The one read is that of the result.
+    assert 1 <= written <= 2 and read.call_count == 1
