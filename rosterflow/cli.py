@@ -8,13 +8,14 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
 from pathlib import Path
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterflow.functions.times import utc
 from rosterflow.jobs import BATCH_JOBS, LIVE_TABLES
 from rosterflow.plans.dashboard import RefreshError, publish_csv
 from rosterflow.plans.quality.snapshot import extract_database
@@ -93,12 +94,13 @@ def _keyword_parameters(target: Callable[..., Any]) -> list[inspect.Parameter]:
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     is_list = get_origin(parameter.annotation) is Sequence
     kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+    is_now = parameter.name == "as_of"
     parser.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         type=datetime.fromisoformat if kind is datetime else kind,
         nargs="*" if is_list else None,
-        default=parameter.default,
-        help="default: %(default)s",
+        default=utc(datetime.now(UTC)).replace(microsecond=0) if is_now else parameter.default,
+        help="default: the current time" if is_now else "default: %(default)s",
     )
 
 
@@ -131,7 +133,8 @@ def _run_publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_extract(spark: SparkSession, args: argparse.Namespace) -> None:
-    extract_database(spark, Database(**json.loads(args.database.read_text())), args.output).show(100)
+    database = Database(**json.loads(args.database.read_text()))
+    extract_database(spark, database, args.output, **_options(extract_database, args)).show(100)
 
 
 def _run_superseded(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -7,6 +7,7 @@ from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,17 +25,6 @@ from rosterflow.storage.scratch import output_path, scratch_scope
 
 log = logging.getLogger(__name__)
 
-
-# Report -> its tabs, each with the place of its CSV within the report's export.
-REPORT_TABS = {
-    "logins": {"logins": ""},
-    "subscribers": {"subscribers": ""},
-    "points": {"points": ""},
-    "completion": {"completion": ""},
-    "engagement": {horizon_name(n): horizon_name(n) for n in settings.HORIZONS},
-}
-TABS = tuple(tab for tabs in REPORT_TABS.values() for tab in tabs)
-
 Failures = dict[str, Exception]
 
 
@@ -50,12 +40,36 @@ def dashboard_tabs(spark: SparkSession, output: str) -> Workbook:
     return Workbook(spark, f"{output}/tabs")
 
 
+class Route(NamedTuple):
+    """The report that a tab shows, the `place` of its CSV within that export, and where it is published."""
+
+    report: str
+    place: str
+    workbook: Workbook
+    name: str
+
+
+def _routes(spark: SparkSession, output: str, horizons: Sequence[int], destinations: Sequence[str]) -> dict[str, Route]:
+    sources = {report: (report, "") for report in ("logins", "subscribers", "points", "completion")}
+    sources |= {tab: ("engagement", tab) for tab in map(horizon_name, horizons)}
+    routes = {tab: Route(*source, dashboard_tabs(spark, output), tab) for tab, source in sources.items()}
+    for destination in destinations:
+        tab, _, path = destination.partition("=")
+        target, _, name = path.rpartition("/")
+        if tab not in routes or not target:
+            raise ValueError(f"a destination must be <tab>=<folder>/<name> for one of {', '.join(routes)}")
+        routes[tab] = Route(*sources[tab], Workbook(spark, target), name)
+    return routes
+
+
 def dashboard_refresh(
     spark: SparkSession,
     source: str,
     output: str | None = None,
     *,
-    tabs: Sequence[str] = TABS,
+    tabs: Sequence[str] = (),
+    destinations: Sequence[str] = (),
+    horizons: Sequence[int] = settings.HORIZONS,
     since: datetime = settings.LOGINS_SINCE,
     limit: int = settings.LEDGER_LIMIT,
     zone: str = "UTC",
@@ -66,39 +80,44 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Refresh all tabs, or the chosen ones, from the raw tables, and describe them as read back.
 
+    The tabs are logins, subscribers, points, completion and engagement_<horizon>, all under `<output>/tabs`. A
+    destination such as "logins=/sheets/access/Logged In" gives one of them another folder and name.
+
     Reports run side by side, and one that fails does not hold up the others.
     """
-    if not tabs or set(tabs) - set(TABS):
-        raise ValueError(f"tabs must be some of {', '.join(TABS)}")
     output = output_path(spark, output)
+    routes = _routes(spark, output, horizons, destinations)
+    if set(tabs) - set(routes):
+        raise ValueError(f"tabs must be some of {', '.join(routes)}")
+    routes = {tab: routes[tab] for tab in tabs or routes}
     exports = {
         "logins": partial(login_report, spark, source, since=since),
         "subscribers": partial(subscriber_summary, spark, source),
         "points": partial(points_ledger, spark, source, limit=limit, zone=zone),
         "completion": partial(completion_report, spark, source, product_ids=product_ids, excluded_ids=excluded_ids),
-        "engagement": partial(engagement_horizons, spark, source, search=search, as_of=as_of),
+        "engagement": partial(engagement_horizons, spark, source, horizons=horizons, search=search, as_of=as_of),
     }
-    refreshes = [partial(_refresh_report, spark, output, report, export, tabs) for report, export in exports.items()]
+    refreshes = [partial(_refresh_report, spark, output, report, export, routes) for report, export in exports.items()]
     failures = ChainMap(*side_by_side(spark, *refreshes))
     if failures:
         raise RefreshError(failures)
-    return describe_tabs(dashboard_tabs(spark, output), sorted(set(tabs)))
+    return describe_tabs(routes)
 
 
 def _refresh_report(
-    spark: SparkSession, output: str, report: str, export: Callable[[str], DataFrame], wanted: Sequence[str]
+    spark: SparkSession, output: str, report: str, export: Callable[[str], DataFrame], routes: Mapping[str, Route]
 ) -> Failures:
     """Export one report and publish those of its tabs that are wanted."""
-    tabs = {tab: place for tab, place in REPORT_TABS[report].items() if tab in wanted}
+    tabs = {tab: route for tab, route in routes.items() if route.report == report}
     if not tabs:
         return {}
     exports = f"{output}/exports/{report}"
     if failures := _attempt(spark, list(tabs), partial(export, exports)):
         return failures
-    folder, workbook = current_export(spark, exports), dashboard_tabs(spark, output)
+    folder = current_export(spark, exports)
     uploads = [
-        partial(_attempt, spark, [tab], partial(workbook.publish_csv, tab, f"{folder}/{place}"))
-        for tab, place in tabs.items()
+        partial(_attempt, spark, [tab], partial(route.workbook.publish_csv, route.name, f"{folder}/{route.place}"))
+        for tab, route in tabs.items()
     ]
     return dict(ChainMap(*side_by_side(spark, *uploads)))
 
@@ -114,9 +133,10 @@ def _attempt(spark: SparkSession, tabs: Sequence[str], step: Callable[[], object
     return {}
 
 
-def describe_tabs(workbook: Workbook, tabs: Sequence[str]) -> DataFrame:
+def describe_tabs(routes: Mapping[str, Route]) -> DataFrame:
     """Per tab: its `header` line, and its numbers of columns, data rows and batches."""
-    rows = reduce(DataFrame.unionByName, (workbook.read(tab).withColumn("tab", F.lit(tab)) for tab in tabs))
+    tabs = (route.workbook.read(route.name).withColumn("tab", F.lit(tab)) for tab, route in routes.items())
+    rows = reduce(DataFrame.unionByName, tabs)
     headers = rows.where("batch_no = 0 AND row_no = 1").selectExpr(
         "tab", "array_join(cells, ',') AS header", "size(cells) AS column_count"
     )

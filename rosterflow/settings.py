@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-# "Now" for jobs that need one. It is never read from the clock, so that a rerun gives the same rows.
+# "Now" for jobs that are called from Python without one, so that a rerun gives the same rows. Commands use the clock.
 AS_OF = datetime(2025, 7, 1)
 
 # First moment shown in the login report.

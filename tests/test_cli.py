@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from rosterflow.cli import build_parser, main
 from rosterflow.jobs import BATCH_JOBS, LIVE_TABLES
+from rosterflow.plans.quality.snapshot import current_snapshot
 from rosterflow.sinks.tables import StoredTable
 from rosterflow.sinks.tabs import Workbook
 from tests.building import export_text, write_rows
@@ -60,3 +63,31 @@ def test_bad_input_gives_a_message_and_an_exit_code(spark, tmp_path, output, cap
     (tmp_path / "tab.csv").write_text("a,b\n")
     assert main(command) == 0
     assert rows_of(Workbook(spark, output).read("mine")) == [(1, 0, ["a", "b"])]
+
+
+def test_commands_take_the_current_time_unless_one_is_given():
+    command = ["dormant_subscribers", "--source", "s"]
+    assert abs(build_parser().parse_args(command).as_of.replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=1)
+    assert build_parser().parse_args([*command, "--as-of", "2020-02-03"]).as_of == datetime(2020, 2, 3)
+
+
+def test_a_renamed_column_stops_the_job_and_leaves_the_export(spark, source, output, capsys):
+    folder = source(login_log=ATTEMPTS)
+    command, file = ["login_report", "--source", folder, "--output", output], f"{folder}/login_log.parquet"
+    assert main(command) == 0
+    good = export_text(spark, output)
+    pq.write_table(pq.read_table(file).rename_columns({"login_time": "time"}), file)
+    assert main(command) == 1
+    assert "login_log lacks the column login_time" in capsys.readouterr().err and export_text(spark, output) == good
+
+
+def test_a_tab_from_a_partial_snapshot_goes_to_its_own_destination(spark, source, tmp_path, output):
+    folder, copy, sheet = source(login_log=ATTEMPTS), str(tmp_path / "copy"), str(tmp_path / "sheet")
+    assert main(["source_snapshot", "--source", folder, "--output", copy, "--tables", "users", "login_log"]) == 0
+    snapshot = current_snapshot(spark, copy)
+    assert sorted(path.stem for path in Path(snapshot).iterdir()) == ["login_log", "users"]
+
+    command = ["dashboard_refresh", "--source", snapshot, "--output", output, "--tabs", "logins", "--destinations"]
+    assert main([*command, "logins"]) == 1
+    assert main([*command, f"logins={sheet}/Logged In"]) == 0
+    assert Workbook(spark, sheet).read("Logged In").count() == 3 and not Path(output, "tabs").exists()
