@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from rosterflow.jobs import BATCH_JOBS
 from rosterflow.sources.tables import SCHEMAS, table_path
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -32,6 +37,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order((frame.select(*columns) if columns else frame).collect())
 
 
+def started_jobs(spark: SparkSession, source: str, names: Iterable[str]) -> Iterator[dict[str, Future]]:
+    """For a fixture: the future rows of some jobs, run several at a time, as each leaves most cores idle."""
+    with ThreadPoolExecutor(8) as pool:
+        yield {name: pool.submit(lambda job: rows_of(job(spark, source)), BATCH_JOBS[name]) for name in names}
+
+
 def _same(a: object, b: object) -> bool:
     return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) if isinstance(a, float) and isinstance(b, float) else a == b
 

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from rosterflow.definitions import LIBRARY, Definitions
 from rosterflow.jobs import BATCH_JOBS
@@ -15,7 +16,7 @@ from tests.comparing import assert_matches_sql, data_folder, plan_of
 DEFINITIONS = Definitions(LIBRARY)
 
 # These refuse to run without a matching campaign.
-NEED_CAMPAIGNS = ("campaign_engagement", "engagement_horizons", "dashboard_refresh")
+NEED_CAMPAIGNS = ("campaign_engagement", "engagement_horizons", "engagement_run_summary", "dashboard_refresh")
 
 CASES = [
     (tables, name)
@@ -30,19 +31,27 @@ UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|In
 @pytest.fixture(scope="module")
 def checks(request, spark, messy_source, empty_source, tiny_slices) -> Iterator[dict[tuple[str, str], Future]]:
     """Runs the selected cases several at a time, as each leaves most cores idle."""
-    sources = {"sample": data_folder("sf0.001"), "messy": messy_source, "empty": empty_source}
+    sources = {"messy": messy_source, "empty": empty_source}
+    start_writing = DataFrameWriter.__init__
+
+    def check_plan_and_write(writer: DataFrameWriter, rows: DataFrame) -> None:
+        """Every stored step has its plan checked too, not only what follows the last of them."""
+        assert not UNSCALABLE.search(plan_of(rows))
+        start_writing(writer, rows)
 
     def check(tables: str, name: str) -> None:
-        source = sources[tables]
+        source = sources.get(tables) or data_folder("sf0.001")
         result = BATCH_JOBS[name](spark, source)
         assert not UNSCALABLE.search(plan_of(result))
         rows = assert_matches_sql(result, DEFINITIONS.sql(name), source) if name in DEFINITIONS else result.collect()
         assert rows or tables != "messy", "the messy site gives this job nothing to do"
 
     selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
-    pool = ThreadPoolExecutor(8)
-    yield {(case["tables"], case["name"]): pool.submit(check, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", check_plan_and_write)
+        pool = ThreadPoolExecutor(8)
+        yield {(case["tables"], case["name"]): pool.submit(check, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("tables", "name"), CASES)
