@@ -21,31 +21,45 @@ from rosterflow.llm.words import LETTERS, Kind, Words
 from rosterflow.operators.joins import SideTable
 
 FEATURE_BITS = 18
+STEM_LENGTH = 4
 SAMPLE_BYTES = 24 << 20
 PENALTY = 0.3
 MIN_EVIDENCE = 4
 MIN_PROBABILITY = 0.5
 
+# A text gets one token for each of these shares of repeated words that it reaches, and each length that it does not.
+_REPEATED_SHARES = np.arange(1, 10) / 10
+_SHORT_LENGTHS = 1.5 ** np.arange(3, 15)
+
 # The grades that the quality and toxicity marks of the `labels` table stand for.
 JUNK, TOXIC, CLEAN = 0, 1, 2
 
 
 def hashed_features(texts: pa.Array) -> SparseRows:
-    """The damped counts of each text's words, numbers and runs of symbols.
+    """The damped counts of each text's words, numbers and runs of symbols, and of their stems.
 
-    Two more tokens tell what no single word shows: roughly how long the text is, and how much it repeats itself.
+    A few more tokens tell what no single word shows: how short the text is, and how much it repeats itself.
     """
     words = Words.of(texts, (*LETTERS, Kind.DIGIT, Kind.SYMBOL))
-    hashes = words.hashes()
+    hashes, stemmed = words.hashes(), words.take(words.ends - words.starts > STEM_LENGTH)
+    # The character before it keeps a stem apart from the word that is spelled the same.
+    stems = stemmed.span_hashes(stemmed.starts - 1, stemmed.starts + STEM_LENGTH)
     worded, lengths = np.unique(words.text_index, return_counts=True)
+    repeated = _repeats(words, hashes, len(texts))[worded] / lengths
+    marked, marks = np.nonzero(np.hstack([repeated[:, None] >= _REPEATED_SHARES, lengths[:, None] < _SHORT_LENGTHS]))
+    owners = np.concatenate([words.text_index, stemmed.text_index, worded[marked]])
+    tokens = np.concatenate([hashes, stems, scramble(marks.astype(np.uint64))])
+    rows, columns, counts = _tally(owners, tokens, FEATURE_BITS)
+    return SparseRows(len(texts), rows, columns, 1 + np.log(counts))
+
+
+def _repeats(words: Words, hashes: np.ndarray, texts: int) -> np.ndarray:
+    """Per text, the runs of three words that it has had before or, if those are more, its doubled words."""
     firsts = np.flatnonzero(words.text_index[:-2] == words.text_index[2:])
     triples = words.span_hashes(words.starts[firsts], words.ends[firsts + 2])
     owners, _, copies = _tally(words.text_index[firsts], triples, bits=40)
-    repeated = np.bincount(owners, copies - 1, len(texts))[worded] / lengths
-    shapes = scramble(np.concatenate([5 * repeated, 5 + np.log2(lengths)]).astype(np.uint64))
-    tokens = np.concatenate([words.text_index, worded, worded]), np.concatenate([hashes, shapes])
-    rows, columns, counts = _tally(*tokens, FEATURE_BITS)
-    return SparseRows(len(texts), rows, columns, 1 + np.log(counts))
+    doubled = np.bincount(words.text_index[firsts], hashes[firsts] == hashes[firsts + 1], texts)
+    return np.maximum(np.bincount(owners, copies - 1, texts), doubled)
 
 
 def _tally(rows: np.ndarray, hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
