@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,9 @@ log = logging.getLogger(__name__)
 
 ENGAGEMENT_CSV = CsvLayout({name: name for name in ("email", "opened", "clicked")}, order=["email"], line_end="\r\n")
 
+# Kind of event -> the column that counts its fallback events.
+_FALLBACKS = {"opened": "fallback_opens", "clicked": "fallback_clicks"}
+
 
 @dataclass(frozen=True)
 class Engagement:
@@ -91,43 +94,50 @@ class Engagement:
             "campaign_id", *columns, f"{state} AS fetch_state"
         )
 
+    def caveats(self) -> DataFrame:
+        """For each of the few chosen campaigns: its `fetch_state`, and the events that only its fallback counts."""
+        states = self.fetch_states("recency", "name")
+        fallbacks = self.attribution.fallback_tallies().groupBy("campaign_id", F.lit("ok").alias("fetch_state"))
+        counted = fallbacks.agg(*kind_sums(**_FALLBACKS))
+        caveats = attach_counts(states, counted, ["campaign_id", "fetch_state"])
+        return caveats.select(*states.columns, *_FALLBACKS.values())
+
     def run_summary(self) -> DataFrame:
-        """For each of the few chosen campaigns: its recipients, the report rows it adds, and its fallback events."""
+        """The `caveats`, with each campaign's `recipients`, the `new_emails` it adds, and the `report_rows` so far."""
         campaigns = self.catalog.campaigns
         new_emails = (
             self.mailing.per_campaign(audience_sets(self.mailing.emails()))
             .join(campaigns.derive(campaigns.rows.select("campaign_id", "recency")).for_join, "campaign_id")
-            .groupBy("audiences", F.col("count").alias("new_emails"))
-            .agg(F.min_by("campaign_id", "recency").alias("campaign_id"))
+            .groupBy("audiences", "count")
+            .agg(F.min("recency").alias("recency"))
+            .groupBy("recency")
+            .agg(F.sum("count").alias("new_emails"))
         )
-        parts = new_emails, self.recipients.counts(), self.attribution.fallback_tallies()
-        sums = (F.sum(name).alias(name) for name in ("recipients", "new_emails"))
-        counts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).groupBy("campaign_id")
-        states = self.fetch_states("channel", "recency", "name")
-        return attach_counts(states, counts.agg(*sums, *kind_sums()), "campaign_id").selectExpr(
-            *states.drop("channel").columns,
+        with_recipients = attach_counts(self.caveats(), self.recipients.counts(), "campaign_id")
+        return attach_counts(with_recipients, new_emails, "recency").selectExpr(
+            *("campaign_id", "recency", "name", "fetch_state"),
             "IF(fetch_state = 'recipients_failed', NULL, recipients) AS recipients",
             "new_emails",
-            "sum(new_emails) OVER (PARTITION BY channel ORDER BY recency) AS report_rows",
-            "IF(fetch_state = 'ok', opened, 0) AS fallback_opens",
-            "IF(fetch_state = 'ok', clicked, 0) AS fallback_clicks",
+            "sum(new_emails) OVER (ORDER BY recency) AS report_rows",
+            *_FALLBACKS.values(),
         )
 
 
 def log_run(summary: DataFrame) -> None:
-    """Log each chosen campaign of a `run_summary`, with a warning if its numbers are missing or inflated."""
+    """Warn about each campaign whose numbers are missing or inflated; of a `run_summary`, also log the counts."""
     failures = {
         "recipients_failed": "skipped, because an audience could not be fetched",
         "engagement_failed": "counted as zero, because its event request failed",
     }
     for row in sorted(summary.collect(), key=lambda row: row.recency):
         campaign = f"campaign {row.campaign_id} ({row.name})"
-        log.info("%s: %d recipients bring the report to %d rows", campaign, row.recipients or 0, row.report_rows)
+        if "recipients" in row:
+            log.info("%s: %d recipients bring the report to %d rows", campaign, row.recipients or 0, row.report_rows)
         if row.fetch_state in failures:
             log.warning("%s: %s", campaign, failures[row.fetch_state])
-        for kind, events in (("opened", row.fallback_opens), ("clicked", row.fallback_clicks)):
-            if events:
-                caveat = f"no {kind} event matches, so the fallback counts all {events} in its window"
+        for kind, column in _FALLBACKS.items():
+            if row[column]:
+                caveat = f"no {kind} event matches, so the fallback counts all {row[column]} in its window"
                 log.warning("%s: %s", campaign, caveat)
 
 
@@ -173,7 +183,8 @@ def read_latest_engagement(
 
 def _compute_and_log(report: Callable[[], DataFrame], engagement: Engagement) -> DataFrame:
     spark = engagement.mailing.listings.sparkSession
-    return side_by_side(spark, lambda: materialize(report()), lambda: log_run(engagement.run_summary()))[0]
+    summary = engagement.run_summary if log.isEnabledFor(logging.INFO) else engagement.caveats
+    return side_by_side(spark, lambda: materialize(report()), lambda: log_run(summary()))[0]
 
 
 def campaign_engagement(
