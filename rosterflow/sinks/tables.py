@@ -25,7 +25,8 @@ REWRITE_SHARE = 0.25
 class StoredTable:
     """A table under `path`. An upsert writes only the changed rows; reading lays them over the rest by `key`.
 
-    Filters skip folders by `partition_by` and row groups by `sort_by`. Readers need only the path.
+    Filters skip folders by `partition_by` and row groups by `sort_by`. Readers need only the path. Rows are
+    shuffled by `partition_by` before they are written, unless they come `clustered` by it.
 
     A change may carry a `progress` number, such as a batch ID or a fingerprint of the input. It is committed
     with the rows, so a job can tell exactly what the table already holds.
@@ -38,10 +39,12 @@ class StoredTable:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        clustered: bool = False,
     ):
         self._spark = spark
         self._versions = VersionedFolder(spark, path)
         self._key, self._partition_by, self._sort_by = list(key), partition_by, sort_by
+        self._clustered = clustered
 
     def exists(self) -> bool:
         return self._versions.current() is not None
@@ -103,7 +106,7 @@ class StoredTable:
         return {"schema": schema.jsonValue(), "key": self._key, "folders": [], "upserts": []}
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        if partition_by:
+        if partition_by and not self._clustered:
             # One file per partition value, but several for a value that is too large for one task.
             rows = rows.hint("rebalance", *partition_by)
         if self._sort_by:

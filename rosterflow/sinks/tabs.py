@@ -45,7 +45,10 @@ class Workbook:
         return self._table(tab).read()
 
     def publish(self, tab: str, records: DataFrame) -> TabShape:
-        """Create the tab or replace all its contents with `records` (`row_no`, `cells`)."""
+        """Create the tab or replace all its contents with `records` (`row_no`, `cells`).
+
+        They are not shuffled, so each partition should hold runs of consecutive rows, as those of `read_csv` do.
+        """
         table, shape = self._table(tab), measure(records)
         if shape.rows < self._min_rows:
             raise InputError(f"too few rows for the tab {tab}: {shape.rows} instead of at least {self._min_rows}")
@@ -63,7 +66,7 @@ class Workbook:
         return VersionedFolder(self._spark, self._path(tab)).undone_on_failure()
 
     def _table(self, tab: str) -> StoredTable:
-        return StoredTable(self._spark, self._path(tab), partition_by=["batch_no"], sort_by=["row_no"])
+        return StoredTable(self._spark, self._path(tab), partition_by=["batch_no"], sort_by=["row_no"], clustered=True)
 
     def _path(self, tab: str) -> str:
         if not _TAB_NAME.fullmatch(tab):

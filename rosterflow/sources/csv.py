@@ -49,6 +49,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     )
     joined = (
         numbered.where("NOT is_whole_record")
+        .repartitionByRange("row_no")
         .groupBy("row_no")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("id", "line")))["line"], "\n").alias("line"))
     )
