@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.text import comparable_email, null_if_empty
 from rosterflow.operators.graphs import star_edges, with_components
-from rosterflow.operators.joins import attach_counts, lookup
+from rosterflow.operators.joins import attach_counts, join_hot_keys_apart, lookup
 from rosterflow.operators.partitioning import spread
 from rosterflow.operators.similarity import one_edit_pairs
 from rosterflow.plans.subscriptions.terms import read_terms
@@ -42,7 +42,7 @@ def duplicate_accounts(spark: SparkSession, source: str) -> DataFrame:
     slips = one_edit_pairs(emails.selectExpr("email AS text")).withColumn("distance", F.lit(1))
     shared = emails.where("accounts > 1").selectExpr("email AS text_a", "email AS text_b", "0 AS distance")
     blocks = materialize(
-        lookup(accounts, emails, "email")
+        join_hot_keys_apart(accounts, emails, "email")
         .groupBy("email", F.expr("pmod(xxhash64(user_id), blocks) AS block"))
         .agg(F.collect_list("user_id").alias("ids"))
     )
