@@ -67,7 +67,8 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, waves: int = 4) -> DataFrame:
     """Replace `text` by `ids`, the array of its token IDs. A null or empty text has none.
 
-    More `waves` need less disk for the shuffles, and give the same result.
+    More `waves` need less disk for the shuffles, and give the same result. What counts as a letter or digit follows
+    the Unicode version of the `regex` package, so a tokenizer on an older one may cut the newest characters otherwise.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
