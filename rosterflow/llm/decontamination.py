@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm.arrays import expand_ranges, find_all
+from rosterflow.llm.arrays import expand_ranges
 from rosterflow.llm.cgk import END, WalkHashes, allowed_edits, calibrated_hashes, infix_distance
 from rosterflow.llm.corpus import read_corpus, whole_text
-from rosterflow.llm.tasks import per_value, pieces_of
+from rosterflow.llm.tasks import per_value, pieces_of, slices_by_size
 from rosterflow.llm.words import LETTERS, Kind, Words
 from rosterflow.operators.running import running_sum
 from rosterflow.storage.scratch import materialize
@@ -36,6 +36,7 @@ PASSAGE_WORDS = 64
 _CLASS_GROWTH = 1.25
 _GRAM_LENGTHS = (3, 2, 1)
 _WINDOWS_AT_ONCE = 512
+_COLLISIONS_AT_ONCE = 1 << 20
 
 _MATCHES = "array<struct<item_id: bigint, edits: int>>"
 _ARROW_MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()}))
@@ -131,12 +132,18 @@ class _SizeClass:
         return expand_ranges(np.maximum(lasts - reach, after_previous), marks[: len(lasts)] + 1)[1]
 
     def collisions(self, texts: _Sequences, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The distinct pairs (start of a window, start of a passage) that have a key in common."""
+        """Pairs (start of a window, start of a passage) that have a key in common, a bounded number at a time.
+
+        Items that were made from one template share keys, so a single window can meet all of them.
+        """
         for some in _in_turns(len(starts)):
-            keys = self.hashes.keys(texts.windows(starts[some], self.lengths[-1]))
-            probes, entries = find_all(self.keys, keys.ravel())
-            pairs = np.unique(starts[some][probes % keys.shape[2]] << 32 | self.places[entries])
-            yield pairs >> 32, pairs & 0xFFFFFFFF
+            keys = self.hashes.keys(texts.windows(starts[some], self.lengths[-1])).T
+            windows, keys = np.repeat(starts[some], keys[0].size), keys.ravel()
+            firsts, stops = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
+            for part in slices_by_size(stops - firsts, _COLLISIONS_AT_ONCE):
+                probes, entries = expand_ranges(firsts[part], stops[part])
+                pairs = np.unique(windows[part][probes] << 32 | self.places[entries])
+                yield pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _in_turns(count: int) -> Iterator[slice]:
@@ -180,9 +187,9 @@ class BenchmarkIndex:
                 found[text][item_id] = min(edits, found[text].get(item_id, edits))
         return pa.array([list(matches.items()) for matches in found], _ARROW_MATCHES)
 
-    def _candidates(self, texts: _Sequences) -> set[tuple[int, int, int]]:
+    def _candidates(self, texts: _Sequences) -> Iterator[tuple[int, int, int]]:
         """Triples of a text, an item, and a place at most the item's length before where a copy of it would start."""
-        candidates, cells = set(), {}
+        cells = {}
         for size_class in self.classes:
             shape = size_class.gram_length, len(size_class.grams)
             if shape not in cells:
@@ -191,8 +198,7 @@ class BenchmarkIndex:
                 text, item = np.searchsorted(texts.ends, windows), np.searchsorted(self.items.ends, passages)
                 start = windows - (passages - self.items.starts[item])
                 place = start - start % (self.items.ends[item] - self.items.starts[item])
-                candidates.update(zip(text.tolist(), item.tolist(), place.tolist()))
-        return candidates
+                yield from set(zip(text.tolist(), item.tolist(), place.tolist()))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:

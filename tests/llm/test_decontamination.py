@@ -7,6 +7,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from rosterflow.llm import decontamination
 from rosterflow.llm.cgk import infix_distance
 from rosterflow.llm.decontamination import BenchmarkIndex, Tolerance, benchmark_contamination, find_benchmark_items
 from tests.comparing import data_folder, plan_of, rows_of
@@ -67,6 +68,13 @@ def test_a_match_never_spans_two_texts():
     assert index.search(pa.array([" ".join(words[:15]), " ".join(words[15:])])).to_pylist() == [[], []]
 
 
+def test_items_of_one_template_are_told_apart_a_few_collisions_at_a_time(monkeypatch):
+    monkeypatch.setattr(decontamination, "_COLLISIONS_AT_ONCE", 500)
+    items = [f"{prose(0, 25)} {prose(number, 15)}" for number in range(1, 100)]
+    index = BenchmarkIndex(pa.table({"item_id": range(len(items)), "text": items}), Tolerance())
+    assert index.search(pa.array([prose(0, 90), items[7]])).to_pylist() == [[], [{"item_id": 7, "edits": 0}]]
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "a")], "item_id long, text string")
     assert find_benchmark_items(documents(spark, []), benchmark).collect() == []
