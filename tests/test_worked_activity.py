@@ -28,6 +28,7 @@ SITE = {
         (1, "ann", "2025-01-26 23:59:59", 1, "A"),
         (9, "gone", "2024-12-29 10:15:01", 1, "A"),
         (2, "bo", None, 1, "A"),
+        *((0, name, None, 0, "A") for name in ("ANN@x ", "an@x")),
     ),
     "user_points": numbered(
         (1, YESTERDAY, 10, "added"),
@@ -59,6 +60,29 @@ EXPECTED = {
     ],
     "unspent_points_aging": [(1, 1, 10, 7, 1), (2, 1, 10, 10, 1)],
     "unlock_counts": [(1, 1), (9, 2)],
+    "unlock_progress": [(1, 1, 1, [], True, True)],
+    "module_pairs": [(1, 5, 1, 1, 1, 2.0), (2, 3, 1, 1, 1, 2.0)],
+    "module_paths": [(1, 5, 1, 1.0, 200.0), (2, 3, 1, 1.0, 100.0)],
+    "points_monthly_totals": [
+        ("detail", "1970-01", "Added", 3, 2, 10),
+        ("detail", "1970-01", "Unlocked", 2, 1, 8),
+        ("detail", "1970-01", "expired", 1, 1, 3),
+        ("detail", "2025-06", "Added", 2, 1, 20),
+        ("detail", "unknown", "Added", 1, 1, 5),
+        ("period", "1970-01", "all", 6, 2, 21),
+        ("period", "2025-06", "all", 2, 1, 20),
+        ("period", "unknown", "all", 1, 1, 5),
+        ("status", "all", "Added", 6, 2, 35),
+        ("status", "all", "Unlocked", 2, 1, 8),
+        ("status", "all", "expired", 1, 1, 3),
+        ("total", "all", "all", 9, 2, 46),
+    ],
+    "failed_name_matches": [*(("an@x", user, 1, 1) for user in (1, 2, 4)), ("ann@x", 1, 0, 1), ("ann@x", 2, 0, 1)],
+    "double_entry_audit": [("login_log", 2, 3, 2)],
+    "late_arrival_audit": [
+        *(("login_log", 0, 10), ("login_log", 28, 1)),
+        *(("user_points", 0, 2), ("user_points", 20269, 6)),
+    ],
 }
 
 

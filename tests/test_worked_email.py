@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from datetime import date
 
 import pytest
 
@@ -101,6 +102,33 @@ EXPECTED = {
         ("C4", "ok", 1, 1, 0, 1, 0, 1.0, 0.0),
     ],
     "campaign_login_response": [("C1", 1, 0, 1, 1), ("C2", 2, 0, 0, 0), ("C3", 0, 0, 0, 0), ("C4", 1, 1, 0, 0)],
+    "audience_overlap": [("A", "B", 2, 1, 0, 0.0)],
+    "identity_clusters": [("ann@x", "ann@x", 2, 1, 1), ("bo@y", "bo@y", 1, 1, 1), ("old@x", "ann@x", 2, 1, 1)],
+    "engagement_by_weeks": [
+        *((weeks, email, 0, 0) for weeks in (1, 2) for email in ("ann@x", "bo@y", "old@x")),
+        *((weeks, *row) for weeks in (4, 6) for row in (("ann@x", 3, 1), ("bo@y", 1, 0), ("old@x", 3, 1))),
+    ],
+    "event_campaign_matches": [
+        ("C1", "e1", "clicked", "message"),
+        *(("C1", event, "opened", "message") for event in ("e2", "e3", "e5")),
+    ],
+    "attribution_match_counts": [
+        *(("C1", "clicked", 1, 1, False), ("C1", "opened", 4, 3, False)),
+        *((name, kind, 0, 0, False) for name in ("C2", "C3") for kind in ("clicked", "opened")),
+        *(("C4", "clicked", 0, 0, False), ("C4", "opened", 2, 0, True)),
+    ],
+    "report_window_events": [
+        ("C1", "e1", "clicked", "p", at("2025-06-11"), "message"),
+        *(("C1", event, "opened", "p", at("2025-06-12"), "message") for event in ("e2", "e3")),
+        ("C1", "e4", "opened", "p", at("2025-06-13"), None),
+        ("C1", "e5", "opened", "q", at("2025-06-13"), "message"),
+        ("C4", "e6", "opened", "q", at("2024-09-30"), None),
+        ("C4", "e7", "opened", None, at("2024-11-29 23:59:59"), None),
+    ],
+    "event_property_drift": [
+        (date(2025, 6, 1), "mc", "$message", 1, 0, 1.0),
+        (date(2025, 6, 1), "mo", "$message", 3, 0, 0.75),
+    ],
     "engagement_run_summary": [
         ("C1", 1, "Newsletter C1", "ok", 3, 2, 2, 0, 0),
         ("C2", 2, "Newsletter C2", "engagement_failed", 4, 1, 3, 0, 0),

@@ -33,6 +33,7 @@ SITE = {
         *((post, "_billing_period", plan) for post, plan in {11: "month", 12: "month", 13: "year", 21: "year"}.items()),
         *((22, "_billing_period", "month"), (22, "_billing_period", "week"), (31, "_billing_period", "NULL")),
         *((1, "_order_total", "10.00"), (3, "_order_total", "10,00"), (3, "_subscription_renewal", "11")),
+        *((post, "_subscription_resubscribe", earlier) for post, earlier in {12: "11", 13: "12", 22: "22"}.items()),
     ),
     "order_items": numbered(*((post, "line_item") for post in (11, 12, 12, 13, 21, 22, 1)), (11, "tax")),
     "order_item_meta": numbered(
@@ -44,6 +45,15 @@ SITE = {
     "user_points": numbered((1, 1736467199, 1, "", "redeemed", 1), (2, 1750000000, 1, "", "redeemed", 1)),
 }
 
+OWNED = {
+    11: (1, 11, at("2025-01-10"), "wc-cancelled"),
+    12: (1, 12, at("2025-02-01"), "wc-expired"),
+    13: (1, 13, at("2025-04-01"), "wc-on-hold"),
+    21: (2, 21, at("2025-01-20"), "wc-active"),
+    22: (2, 22, at("2025-01-20"), "wc-cancelled"),
+    31: (3, 31, at("2025-02-15"), "wc-cancelled"),
+}
+
 EXPECTED = {
     "subscription_terms": [
         (11, 1, "month", "wc-cancelled", at("2025-01-10"), at("2025-02-01"), True),
@@ -94,6 +104,28 @@ EXPECTED = {
     "live_product_mix": [("170209", "wc-on-hold", 2, 1, 1)],
     "paying_customers": [(1,), (3,)],
     "cancel_counts": [(1, 1), (2, 2), (3, 1)],
+    "subscription_owners": list(OWNED.values()),
+    "first_subscriptions": [OWNED[11], OWNED[21], OWNED[31]],
+    "subscription_periods": [
+        *((11, "month"), (12, "month"), (13, "year"), (21, "year")),
+        *((22, "month"), (22, "week"), (31, "NULL")),
+    ],
+    "qualifying_lines": [(13, 1, 4, "170209")] * 2,
+    "subscription_survival": [
+        *(("month", 22, 3, 1, pytest.approx(2 / 3)), ("month", 40, 2, 1, pytest.approx(1 / 3))),
+        *(("month", 58, 1, 1, 0.0), ("unknown", 0, 1, 1, 0.0)),
+    ],
+    "resubscription_chains": [
+        *((11, 11, 0, 3), (12, 11, 1, 3), (13, 11, 2, 3)),
+        *((21, 21, 0, 1), (22, None, None, None), (31, 31, 0, 1), (32, 32, 0, 1)),
+    ],
+    "repeated_meta_audit": [
+        ("order_item_meta", 1, "_line_total", 2, 2, 1, "10"),
+        ("order_item_meta", 4, "_product_id", 2, 1, 11, "170209"),
+        ("post_meta", 22, "_billing_period", 2, 2, 13, "month"),
+        ("post_meta", 31, "_customer_user", 2, 2, 6, "guest"),
+    ],
+    "mailing_list_gaps": [("ann@x", 1, 1, 0, "subscriber_not_mailed"), ("cy@x", 1, 0, 0, "account_not_mailed")],
 }
 
 
