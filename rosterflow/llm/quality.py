@@ -24,9 +24,12 @@ FEATURE_BITS = 18
 STEM_LENGTH = 4
 SAMPLE_BYTES = 24 << 20
 PENALTY = 0.3
-MIN_EVIDENCE = 4
 MIN_PROBABILITY = 0.5
 
+# A feature's G statistic must exceed the number of grades by the first; it has full relevance from the second per text.
+MIN_EVIDENCE = 4
+_FULL_EVIDENCE = 4
+
 # A text gets one token for each of these shares of repeated words that it reaches, and each length that it does not.
 _REPEATED_SHARES = np.arange(1, 10) / 10
 _SHORT_LENGTHS = 1.5 ** np.arange(3, 15)
@@ -78,7 +81,7 @@ def _relevance(features: SparseRows, levels: np.ndarray) -> np.ndarray:
     seen = seen.reshape(grades, -1)
     expected = np.outer(seen.sum(axis=1).clip(1), seen.sum(axis=0).clip(1)) / max(seen.sum(), 1)
     evidence = 2 * (seen * np.log(seen.clip(1) / expected)).sum(axis=0)
-    strength = np.sqrt((evidence / seen.sum(axis=0).clip(1) / 4).clip(0, 1))
+    strength = np.sqrt((evidence / seen.sum(axis=0).clip(1) / _FULL_EVIDENCE).clip(0, 1))
     return np.where(evidence > MIN_EVIDENCE + grades, strength, 0.0)
 
 
@@ -93,7 +96,8 @@ def learn_quality(rated: DataFrame, sample_bytes: int = SAMPLE_BYTES, penalty: f
     """Fit to `text` and its numeric `grade`, on whole texts of about `sample_bytes` that all grades share equally.
 
     Rows are weighted back to each grade's share of all rated rows, so that probabilities stay calibrated. Rows without
-    a grade or text teach nothing, and a text that is rated twice counts once for each of its grades.
+    a grade or text teach nothing, and a text that is rated twice counts once for each of its grades. A word gets a
+    weight only once a handful of rated texts have it; until some word does, every text gets the grades' shares.
     """
     features = per_value(rated.sparkSession, _feature_lists, "columns array<int>, values array<float>")
     sample = with_fields(labelled_sample(rated, "grade", sample_bytes), features("text"))
