@@ -6,6 +6,7 @@ Distrust flows against the links from blocked hosts, since linking to spam is a
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -49,12 +50,18 @@ _STEPS_PER_WRITE = 5
 class Propagation:
     """A host is blocked if its distrust reaches `min_distrust` and exceeds its trust.
 
-    Every seed starts with a score of 1, so the threshold means the same for any number of hosts.
+    Every seed starts with a score of 1, so the threshold means the same for any number of hosts. Scores spread until
+    each is provably within `tolerance` of its limit, unless `steps` says how many links they may travel at most.
     """
 
     damping: float = 0.85
-    steps: int = 15
+    steps: int | None = None
     min_distrust: float = 0.1
+    tolerance: float = 0.01
+
+    def __post_init__(self) -> None:
+        if not (0 <= self.damping < 1 and self.tolerance > 0):
+            raise ValueError("damping must be in [0, 1) and tolerance positive")
 
 
 def _url_part(url: ColumnOrName, group: int) -> Column:
@@ -102,13 +109,8 @@ def judge_hosts(links: DataFrame, seeds: DataFrame, propagation: Propagation = P
     degrees = flows.groupBy("signal", "host").agg((propagation.damping / F.count("*")).alias("share"))
     flows = materialize(lookup(flows, degrees, ["signal", "host"]))
     seeds = seeds.where(F.col("verdict").isin(ALLOW, BLOCK)).groupBy("host").agg(F.max("verdict").alias("signal"))
-    scores = restarts = materialize(seeds.select("signal", "host", F.lit(1.0).alias("score")))
-
-    for step in range(1, propagation.steps + 1):
-        passed = lookup(flows, scores, ["signal", "host"]).selectExpr("signal", "to AS host", "score * share AS score")
-        scores = passed.unionByName(restarts).groupBy("signal", "host").agg(F.sum("score").alias("score"))
-        if step % _STEPS_PER_WRITE == 0:
-            scores = materialize(scores)
+    restarts = materialize(seeds.select("signal", "host", F.lit(1.0).alias("score")))
+    scores = _propagate(flows, restarts, propagation)
 
     trust, distrust = (F.sum(F.when(F.col("signal") == kind, F.col("score")).otherwise(0.0)) for kind in (ALLOW, BLOCK))
     hosts = scores.groupBy("host").agg(trust.alias("trust"), distrust.alias("distrust"))
@@ -117,6 +119,29 @@ def judge_hosts(links: DataFrame, seeds: DataFrame, propagation: Propagation = P
     return hosts.join(restarts, "host", "left").select("host", "trust", "distrust", verdict.alias("verdict"))
 
 
+def _propagate(flows: DataFrame, restarts: DataFrame, propagation: Propagation) -> DataFrame:
+    """Power iteration. A step adds at most `damping` times what the one before did, which bounds all that is to come.
+
+    The number of steps grows with the logarithm of the number of seeds, and not with the size of the graph.
+    """
+
+    def total(scores: DataFrame) -> float:
+        return scores.agg(F.sum("score")).first()[0] or 0.0
+
+    decay = propagation.damping**_STEPS_PER_WRITE
+    steps_left = math.inf if propagation.steps is None else propagation.steps
+    scores, reached, to_come = restarts, total(restarts), math.inf
+    while steps_left > 0 and to_come > propagation.tolerance:
+        for _ in range(min(_STEPS_PER_WRITE, steps_left)):
+            sent = lookup(flows, scores, ["signal", "host"])
+            received = sent.selectExpr("signal", "to AS host", "score * share AS score")
+            scores = received.unionByName(restarts).groupBy("signal", "host").agg(F.sum("score").alias("score"))
+        scores, steps_left = materialize(scores), steps_left - _STEPS_PER_WRITE
+        before, reached = reached, total(scores)
+        to_come = (reached - before) * decay / (1 - decay)
+    return scores
+
+
 def filter_urls(
     pages: DataFrame,
     rules: Sequence[Rule] = DEFAULT_RULES,

@@ -59,6 +59,23 @@ def test_scores_match_matrix_iteration(spark):
     assert scores == pytest.approx(np.array([propagate(linked, [0, 1]), propagate(linked.T, [2])]))
 
 
+def test_distrust_of_many_seeds_travels_down_a_long_chain(spark):
+    edges = [("0", f"seed{n}") for n in range(4)] + [(str(n + 1), str(n)) for n in range(23)]
+    links = spark.createDataFrame([(f"x://{a}", f"x://{b}") for a, b in edges], "url string, target string")
+    seeds = spark.createDataFrame([(f"seed{n}", "block") for n in range(4)], "host string, verdict string")
+    verdicts = dict(rows_of(judge_hosts(links, seeds), "host", "verdict"))
+    assert [verdicts[str(n)] for n in range(24)] == ["block"] * 22 + ["allow"] * 2
+
+
+def test_scores_on_a_cycle_end_within_the_tolerance_of_their_limit(spark):
+    links = spark.createDataFrame([("x://a", "x://b"), ("x://b", "x://a")], "url string, target string")
+    seeds = spark.createDataFrame([("a", "allow")], "host string, verdict string")
+    trust = dict(rows_of(judge_hosts(links, seeds, Propagation(damping=0.5, tolerance=1e-4)), "host", "trust"))
+    assert trust == pytest.approx({"a": 4 / 3, "b": 2 / 3}, abs=1e-4)
+    with pytest.raises(ValueError, match="damping"):
+        Propagation(damping=1)
+
+
 def test_linking_to_spam_blocks_a_host_unless_it_is_vouched_for(spark):
     def page(url, *targets):
         return None, url and f"http://{url}", "".join(f'<a href="http://{target}/">' for target in targets)
