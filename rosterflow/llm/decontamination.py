@@ -13,18 +13,21 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.llm.arrays import expand_ranges
 from rosterflow.llm.cgk import END, WalkHashes, allowed_edits, calibrated_hashes, infix_distance
-from rosterflow.llm.corpus import read_corpus, whole_text
+from rosterflow.llm.corpus import read_corpus, spare_name, whole_text
 from rosterflow.llm.tasks import per_value, pieces_of, slices_by_size
 from rosterflow.llm.words import LETTERS, Kind, Words
+from rosterflow.operators.joins import SideTable, lookup
 from rosterflow.operators.running import running_sum
 from rosterflow.storage.scratch import materialize
 
@@ -201,19 +204,37 @@ class BenchmarkIndex:
                 yield from set(zip(text.tolist(), item.tolist(), place.tolist()))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     """The distinct items, in tables that hold at most `block_bytes` of text and one more item."""
     items = benchmark.select("item_id", "text", F.octet_length("text").alias("bytes")).where("bytes > 0").distinct()
     items = materialize(items.withColumn("all", F.lit(True)))
     placed = running_sum(items, ["all"], ["item_id", "text"], "bytes", "through")
     placed = materialize(placed.select("item_id", "text", F.expr(f"(through - bytes) div {block_bytes} AS block")))
-    for (block,) in placed.select("block").distinct().collect():
-        yield placed.where(F.col("block") == block).toArrow()
+    return [placed.where(F.col("block") == block) for (block,) in placed.select("block").distinct().collect()]
 
 
-def _search(spark: SparkSession, index: BenchmarkIndex) -> Column:
-    shared = spark.sparkContext.broadcast(index)
-    return per_value(spark, lambda texts: shared.value.search(texts), _MATCHES)(whole_text())
+def _share(block: DataFrame, tolerance: Tolerance) -> Broadcast[BenchmarkIndex]:
+    return block.sparkSession.sparkContext.broadcast(BenchmarkIndex(block.toArrow(), tolerance))
+
+
+def _search(spark: SparkSession, index: Broadcast[BenchmarkIndex]) -> Column:
+    return per_value(spark, lambda texts: index.value.search(texts), _MATCHES)(whole_text())
+
+
+def _text_hash() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
+def _stored_matches(docs: DataFrame, blocks: list[DataFrame], tolerance: Tolerance) -> SideTable:
+    """The `matches` per `text_hash` that has any. One block's index is freed before the next is built."""
+    passes = []
+    for block in blocks:
+        index = _share(block, tolerance)
+        found = docs.select("text", F.explode(_search(docs.sparkSession, index)).alias("match"))
+        passes.append(materialize(found.select(_text_hash().alias("text_hash"), "match")))
+        index.destroy()
+    matches = reduce(DataFrame.unionByName, passes).distinct()
+    return SideTable.of(matches.groupBy("text_hash").agg(F.collect_list("match").alias("matches")))
 
 
 def find_benchmark_items(
@@ -222,12 +243,19 @@ def find_benchmark_items(
     """Add `matches`: the sorted (`item_id`, fewest word `edits`) of the `benchmark` items that each text contains.
 
     Case, punctuation and spacing do not count. Items without words match nothing, and items with one ID, even null,
-    give one match. A benchmark of more than `block_bytes` takes one pass over the documents per block.
+    give one match. A benchmark of more than `block_bytes` takes one pass over the documents per block. Only the matches
+    of a pass are stored, never the documents, which should therefore be cheap to read again.
     """
-    docs = docs.withColumn("matches", F.array().cast(_MATCHES))
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        found = _search(docs.sparkSession, BenchmarkIndex(items, tolerance))
-        docs = (materialize(docs) if number else docs).withColumn("matches", F.sort_array(F.concat("matches", found)))
+    blocks = _blocks(benchmark, block_bytes)
+    if not blocks:
+        return docs.withColumn("matches", F.array().cast(_MATCHES))
+    found = _search(docs.sparkSession, _share(blocks.pop(), tolerance))
+    key, stored = spare_name(), spare_name()
+    if blocks:
+        earlier = _stored_matches(docs, blocks, tolerance).for_join.toDF(key, stored)
+        docs = lookup(docs.withColumn(key, _text_hash()), earlier, key, "left")
+        found = F.concat(found, F.coalesce(stored, F.array()))
+    docs = docs.withColumn("matches", F.sort_array(found)).drop(key, stored)
     best = "filter(matches, (one, place) -> place = 0 OR NOT one.item_id <=> get(matches, place - 1).item_id)"
     return docs.withColumn("matches", F.expr(best))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from rosterflow.llm import decontamination
 from rosterflow.llm.cgk import infix_distance
 from rosterflow.llm.decontamination import BenchmarkIndex, Tolerance, benchmark_contamination, find_benchmark_items
+from rosterflow.storage.scratch import materialize
 from tests.comparing import data_folder, plan_of, rows_of
 from tests.llm.texts import ODD_ROWS, documents, keeps_clashes, prose, sample_rows, with_clashes
 
@@ -62,6 +64,20 @@ def test_odd_rows_and_items_in_one_block_or_several(spark, block_bytes):
     assert found == [(901, [(1, 0)]), *[(903, [(None, 0)])] * 2]
 
 
+def test_a_benchmark_of_many_blocks_stores_matches_but_no_documents(spark, monkeypatch):
+    items = [(number, prose(number, 20)) for number in range(3)]
+    texts = [(n, prose(100 + n, 30)) for n in range(50)]
+    texts += [(50, " ".join(text for _, text in items)), (51, items[1][1])]
+    store = Mock(wraps=materialize)
+    monkeypatch.setattr(decontamination, "materialize", store)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    searched = find_benchmark_items(documents(spark, texts), benchmark, block_bytes=10)
+    expected = [*((n, []) for n in range(50)), (50, [(0, 0), (1, 0), (2, 0)]), (51, [(1, 0)])]
+    assert rows_of(searched, "doc_id", "matches") == expected
+    stored = [call.args[0].columns for call in store.call_args_list]
+    assert [columns for columns in stored if "item_id" not in columns] == [["text_hash", "match"]] * 2
+
+
 def test_a_match_never_spans_two_texts():
     words = prose(3, 30).split()
     index = BenchmarkIndex(pa.table({"item_id": [1], "text": [" ".join(words)]}), Tolerance())
