@@ -60,6 +60,15 @@ EXPECTED = {
     ],
     "unspent_points_aging": [(1, 1, 10, 7, 1), (2, 1, 10, 10, 1)],
     "unlock_counts": [(1, 1), (9, 2)],
+    "completed_counts": [(1, 1)],
+    "full_ledger": [
+        (1, YESTERDAY, date(2025, 6, 30), "ann@x", 10, "Added"),
+        (2, YESTERDAY, date(2025, 6, 30), "ann@x", -10, "Added"),
+        (3, None, None, "ann@x", 5, "Added"),
+        (4, 100, date(1970, 1, 1), "ann@x", -8, "Unlocked"),
+        (5, 200, date(1970, 1, 1), "ann@x", 0, "Unlocked"),
+        (6, 300, date(1970, 1, 1), "ann@x", 7, "Added"),
+    ],
     "unlock_progress": [(1, 1, 1, [], True, True)],
     "module_pairs": [(1, 5, 1, 1, 1, 2.0), (2, 3, 1, 1, 1, 2.0)],
     "module_paths": [(1, 5, 1, 1.0, 200.0), (2, 3, 1, 1.0, 100.0)],
