@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -91,6 +92,11 @@ def time_slot(time: ColumnOrName, length: timedelta) -> Column:
     return F.floor(seconds_between(time_literal(EPOCH), time) / length.total_seconds())
 
 
+def clock_angle(time: ColumnOrName) -> Column:
+    """The time of day, to the minute, in radians on a 24-hour dial, where 23:59 lies next to 00:00."""
+    return (F.hour(time) + F.minute(time) / 60) * (math.tau / 24)
+
+
 def send_anchor(send_time: ColumnOrName, as_of: datetime) -> Column:
     """The clock time, in whole seconds, that a campaign's window hangs on.
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from rosterflow.models import churn, opens, recommendations, segments
+from rosterflow.models import churn, opens, recommendations, scanners, segments, takeovers
 from rosterflow.models import logins as login_models
 from rosterflow.plans import dashboard
 from rosterflow.plans.email import (
@@ -139,6 +139,8 @@ _BATCH_JOBS = (
     recommendations.module_recommendations,
     login_models.login_forecast,
     login_models.login_anomaly_scores,
+    takeovers.takeover_risk,
+    scanners.scanner_profiles,
 )
 
 BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for job in _BATCH_JOBS}

@@ -5,14 +5,19 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.storage.scratch import materialize
+
 log = logging.getLogger(__name__)
 
+# One in so many is kept out of learning, to measure the result.
+HELD_OUT_ONE_IN = 5
+
 
 def feature_vector(features: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
@@ -37,6 +42,27 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: str,
     return 1 / (1 + F.exp(-linear_score(features, model.coefficients.toArray(), model.intercept)))
 
 
+def learn_from_verdicts(
+    rows: DataFrame, features: Sequence[Column], verdict: str, score: str, *, split_by: str
+) -> DataFrame:
+    """Fit a random forest to the boolean `verdict`, where there is one, and give every row its probability as `score`.
+
+    A forest suits outcomes that come about in several unlike ways. Also adds `held_out`, by a hash of `split_by`.
+    If the training rows do not show both outcomes, the score is their smoothed base rate. The trees draw their rows per
+    task, so scores vary slightly with the partitioning.
+    """
+    rows = materialize(rows.withColumn("held_out", F.crc32(F.col(split_by).cast("string")) % HELD_OUT_ONE_IN == 0))
+    vectors = rows.withColumns({"features": feature_vector(features), "label": F.col(verdict).cast("double")})
+    training = vectors.where("label IS NOT NULL AND NOT held_out")
+    total, positive = training.selectExpr("count(*)", f"count_if({verdict})").first()
+    if positive in (0, total):
+        return rows.withColumn(score, F.lit((positive + 1) / (total + 2)))
+    forest = RandomForestClassifier(numTrees=50, maxDepth=7, minInstancesPerNode=3, seed=0).fit(training)
+    scored = forest.transform(vectors).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(score))
+    report_quality(scored.where(f"held_out AND {verdict} IS NOT NULL"), score, verdict)
+    return scored
+
+
 def area_under_roc(scored: DataFrame, score: str, label: str) -> float | None:
     """The area under the ROC curve; None unless both outcomes occur."""
     total, positive = scored.selectExpr("count(*)", f"count_if({label})").first()

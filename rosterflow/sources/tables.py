@@ -43,7 +43,15 @@ EMAIL_TABLES = {
     "email_events": "event_id string, metric_id string, profile_id string, ts timestamp_ntz, props string",
 }
 
-SCHEMAS = SITE_TABLES | EMAIL_TABLES
+# Two further logs and staff's verdicts on them. Only the models that learn from those verdicts need them.
+REVIEWED_TABLES = {
+    "app_logins": SITE_TABLES["login_log"],
+    "security_cases": "case_id bigint, user_id bigint, ip string, opened_at timestamp_ntz, outcome string",
+    "partner_events": EMAIL_TABLES["email_events"],
+    "profile_reviews": "review_id bigint, profile_id string, reviewed_at timestamp_ntz, verdict string",
+}
+
+SCHEMAS = SITE_TABLES | EMAIL_TABLES | REVIEWED_TABLES
 
 
 def declared_schema(table: str) -> StructType:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,6 +60,12 @@ def assert_matches_sql(frame: DataFrame, sql: str, source: str) -> list[tuple]:
     return actual
 
 
+def area_by_pairs(rows: Sequence[tuple]) -> float:
+    """The area under the ROC curve of rows (name, score, label), by comparing every positive with every negative."""
+    positive, negative = (np.array([score for _, score, label in rows if label is side]) for side in (True, False))
+    return (np.sign(positive[:, None] - negative).mean() + 1) / 2
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; once the frame has been collected, the one that adaptive execution settled on."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -63,7 +63,20 @@ def messy_tables(seed: int) -> dict[str, list]:
     dice = _Dice(seed)
     tables = _accounts(dice) | _shop(dice) | _activity(dice) | _catalog(dice) | _feeds(dice) | _events(dice)
     _add_quiet_members(tables)
-    return tables
+    return tables | _reviewed(dice)
+
+
+def _reviewed(dice: _Dice) -> dict[str, list]:
+    attempts = _activity(dice)["login_log"]
+    outcomes, verdicts = ["takeover", "false_alarm", "open", None], ["person", "scanner", "unsure", None]
+    cases = [(user, ip, time, dice.choice(outcomes)) for _, user, _, time, _, ip in dice.sample(attempts, 150)]
+    reviews = [(_profile(dice), dice.time(), dice.choice(verdicts)) for _ in range(60)]
+    return {
+        "app_logins": attempts,
+        "security_cases": numbered(*dice.with_copies(cases)),
+        "partner_events": _events(dice)["email_events"],
+        "profile_reviews": numbered(*dice.with_copies(reviews)),
+    }
 
 
 def _add_quiet_members(tables: dict[str, list]) -> None:

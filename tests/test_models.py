@@ -17,7 +17,7 @@ from rosterflow.models.recommendations import module_recommendations
 from rosterflow.models.segments import member_segments
 from rosterflow.sources.tables import SCHEMAS
 from tests.building import METRICS_PAGE, at, numbered
-from tests.comparing import connect, data_folder, rows_of
+from tests.comparing import area_by_pairs, connect, data_folder, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -42,11 +42,6 @@ def query(folder, sql):
     return sorted(connect(folder).execute(sql).fetchall())
 
 
-def area_by_pairs(rows):
-    positive, negative = (np.array([score for _, score, label in rows if label is side]) for side in (True, False))
-    return (np.sign(positive[:, None] - negative).mean() + 1) / 2
-
-
 def assert_same_scores(rows, others):
     assert {row[0]: row[1] for row in rows} == pytest.approx({row[0]: row[1] for row in others}, abs=1e-6)
 
