@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from rosterflow.functions.text import null_if_empty
 from rosterflow.functions.times import calendar_date, time_slot
+from rosterflow.operators.days import near_days_of
 from rosterflow.operators.distinct import Expiry, count_distinct_so_far, distinct_rows
-from rosterflow.operators.intervals import time_span
 from rosterflow.operators.joins import SideTable, lookup
 from rosterflow.operators.running import OrderedGroups, number_sessions
 from rosterflow.plans.email.attribution import kind_sums
@@ -29,6 +29,11 @@ from rosterflow.streaming.base import LiveTable
 # The fallback is on or off for a campaign and kind of event.
 _PAIR = ["campaign_id", "kind"]
 
+_SESSION = ["profile_id", "started_at", "ended_at"]
+
+# Dates that are stored beside a session's times, for scans to skip by.
+_SESSION_DAYS = {"first_day": "started_at", "last_day": "ended_at"}
+
 
 class EventIngest(LiveTable):
     """Load event pages as they land into a table that holds each event once, from its first valid entry."""
@@ -79,12 +84,13 @@ class ReadingSessions(LiveTable):
     """Group each reader's opens and clicks into sessions; a late event can join two sessions into one.
 
     Spark's session windows emit a session only once a watermark has closed it. Here each batch is merged with the
-    stored sessions near it, and those it supersedes are deleted in the same commit.
+    stored sessions near it, and those it supersedes are deleted in the same commit. A late event makes the batch read
+    the sessions around its own day, not all those since then.
     """
 
     follows = "email_events"
     columns = "profile_id string, started_at timestamp_ntz, ended_at timestamp_ntz, opens bigint, clicks bigint"
-    key = ("profile_id", "started_at", "ended_at")
+    key = (*_SESSION, *_SESSION_DAYS)
     sort_by = ("ended_at",)
 
     def __init__(
@@ -105,7 +111,7 @@ class ReadingSessions(LiveTable):
         fresh = (
             events.groupBy("profile_id", time_slot("ts", self._gap).alias("slot"))
             .agg(F.expr("min(ts) AS started_at"), F.expr("max(ts) AS ended_at"), *kind_counts("opens", "clicks"))
-            .selectExpr(*self.key, "opens", "clicks", "false AS stored")
+            .selectExpr(*_SESSION, "opens", "clicks", "false AS stored")
         )
         pieces = fresh.unionByName(self._sessions_near(events).withColumn("stored", F.lit(True)))
         in_order = OrderedGroups.unsliced(pieces, ["profile_id"], ["started_at", "stored"])
@@ -117,9 +123,13 @@ class ReadingSessions(LiveTable):
             F.expr("sum(clicks) AS clicks"),
             F.expr("bool_and(stored) AS stored"),
         )
-        superseded = numbered.where("stored").join(merged, list(self.key), "left_anti")
+        superseded = numbered.where("stored").join(merged, _SESSION, "left_anti")
         changes = merged.where("NOT stored").unionByName(superseded)
-        return changes.drop("session_no").withColumnRenamed("stored", DELETED)
+        days = {name: calendar_date(time) for name, time in _SESSION_DAYS.items()}
+        return changes.drop("session_no").withColumns(days).withColumnRenamed("stored", DELETED)
+
+    def read(self) -> DataFrame:
+        return super().read().drop(*_SESSION_DAYS)
 
     def _sessions_near(self, events: DataFrame) -> DataFrame:
         if not self.table.exists():
@@ -127,11 +137,10 @@ class ReadingSessions(LiveTable):
         gap = F.lit(self._gap)
         reach = [(F.min("ts") - gap).alias("earliest"), (F.max("ts") + gap).alias("latest")]
         spans = SideTable.of(events.groupBy("profile_id").agg(*reach))
-        earliest, latest = time_span(spans.rows, "earliest", "latest")
         stored = self.table.read(only=spans.derive(spans.rows.select("profile_id")))
-        in_span = stored.where((F.col("ended_at") >= earliest) & (F.col("started_at") <= latest))
-        near = lookup(in_span, spans.for_join, "profile_id").where("ended_at >= earliest AND started_at <= latest")
-        return near.drop("earliest", "latest")
+        on_days = stored.where(near_days_of(events, "ts", self._gap, *_SESSION_DAYS))
+        near = lookup(on_days, spans.for_join, "profile_id").where("ended_at >= earliest AND started_at <= latest")
+        return near.drop("earliest", "latest", *_SESSION_DAYS)
 
 
 class LiveCampaignEngagement(LiveTable):

@@ -124,6 +124,20 @@ def test_a_late_event_joins_two_sessions(spark, source, output, deliver):
     ]
 
 
+def test_a_very_late_event_reads_the_sessions_around_it_but_not_those_since(spark, empty_source, output, set_conf):
+    set_conf("spark.sql.adaptive.enabled", False)
+    set_conf("parquet.block.row.count.limit", 200)
+    job, start = ReadingSessions(spark, empty_source, output), "timestampadd(HOUR, id, TIMESTAMP_NTZ'2020-01-01 00:50')"
+    hourly = spark.range(0, 40_000, 1, 1).selectExpr("'p' AS profile_id", f"{start} started_at", f"{start} ended_at")
+    job.table.replace(hourly.selectExpr("*", "date(started_at) AS first_day", "date(ended_at) AS last_day"))
+
+    events = [("p", at("2020-02-01 00:05")), ("p", at("2024-06-01 23:55"))]
+    near = job._sessions_near(spark.createDataFrame(events, "profile_id string, ts timestamp_ntz"))
+    assert {at("2020-01-31 23:50"), at("2024-06-01 23:50")} <= {row.started_at for row in near.collect()}
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 100 < scan.metrics().apply("numOutputRows").value() < 1000
+
+
 def test_the_first_match_takes_back_the_fallback_counts(spark, source, output, deliver):
     sent = "2025-06-01T00:00:00Z"
     site = source(
