@@ -26,9 +26,10 @@ class TimeWindows:
     max_length: timedelta
 
     def prune(self, points: DataFrame, time: str, month: str | None = None) -> DataFrame:
-        """Keep the points between the first start and the last end; the others are not even read.
+        """Keep the points between the first start and the last end; the others are dropped right after the scan.
 
-        If the points have a partition column `month`, the files of other months are not opened either.
+        Spark skips no Parquet row groups by a zone-less time. But if the points have a partition column `month`, the
+        files of other months are not opened.
         """
         first, last = time_span(self.table.rows, "window_start", "window_end")
         if month in points.columns:

@@ -102,28 +102,28 @@ def tag_email_events(spark: SparkSession, source: str, output: str | None = None
     """Publish the event history without repeats, with each event's message ID and campaign name.
 
     The table has a folder per `event_month`, sorted by time within, so that `read_tagged_events` opens only the
-    files of the months it is asked for, and reads only the wanted days in them.
+    files of the months it is asked for, and skips to the wanted days in them by the stored `event_day`.
     """
     made_from = input_fingerprint(spark, source, "tag_email_events")
     tagged = with_tags(read_table(spark, source, "email_events"), "message_id", "campaign_name")
     profile = null_if_empty("profile_id").alias("profile_id")
     events = each_once(tagged, "metric_id", profile, "ts", "message_id", "campaign_name")
-    by_month = events.withColumn("event_month", month_start("ts"))
-    return publish_table(by_month, output, ["event_month"], sort_by=["ts"], progress=made_from).drop("event_month")
+    dated = events.withColumns({"event_day": calendar_date("ts"), "event_month": month_start("ts")})
+    return publish_table(dated, output, ["event_month"], sort_by=["ts"], progress=made_from).select(*events.columns)
 
 
 def read_tagged_events(spark: SparkSession, output: str, first_day: date, last_day: date) -> DataFrame:
     """The events of a range of days from the table that `tag_email_events` published."""
     in_months = F.col("event_month").between(first_day.replace(day=1), last_day)
-    in_days = calendar_date("ts").between(first_day, last_day)
-    return StoredTable(spark, output).read().where(in_months & in_days).drop("event_month")
+    in_days = F.col("event_day").between(first_day, last_day)
+    return StoredTable(spark, output).read().where(in_months & in_days).drop("event_day", "event_month")
 
 
 def merge_pull(store: StoredTable, pulled: DataFrame) -> None:
     """Insert a pull's new events, and mark those of the history that it repeats as coming from both.
 
     Only these rows are written, in one commit, and merging the same pull again finds none. The store is searched
-    by its narrow columns; properties are read only for the time span of the events found.
+    by its narrow columns, and then scanned once more for the whole rows of the events found.
     """
     pulled = materialize(pulled.select("event_id", "metric_id", "profile_id", "ts", "props"))
     stored = store.read(only=SideTable.of(pulled.select("event_id")))
