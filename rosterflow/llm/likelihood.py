@@ -1,8 +1,8 @@
 """How likely each document is under a neural language model of the corpus, beside a unigram baseline.
 
-Word counts are exact and stay distributed. The commonest words are symbols of the log-bilinear model; all others
-share symbols by their last two characters, and split their symbol's probability by add-one counts. That keeps the
-model's size fixed while every word has a probability of its own.
+The model predicts a word's symbol, and then the word among those of that symbol. The commonest words have a symbol
+each; the others are grouped by their last two characters. Every training word is learned by itself, as context and as
+target (see `word_vectors`), so the model grows with the corpus. Word counts and word vectors stay distributed.
 """
 
 from __future__ import annotations
@@ -17,13 +17,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm.arrays import offsets_of
+from rosterflow.llm.arrays import offsets_of, scramble
 from rosterflow.llm.corpus import in_fold, read_corpus, spare_name
-from rosterflow.llm.log_bilinear import LogBilinear, NoiseContrastiveTrainer
-from rosterflow.llm.tasks import map_batches, per_value, pieces_of
+from rosterflow.llm.log_bilinear import DIMENSIONS, LogBilinear, NoiseContrastiveTrainer
+from rosterflow.llm.tasks import map_batches, pieces_of, slices_by_size
 from rosterflow.llm.word_join import Positions, WordJoin
+from rosterflow.llm.word_vectors import SYMBOL_BITS, WordVectors, leaf_codes, symbols_of
 from rosterflow.operators.joins import SideTable
-from rosterflow.storage.scratch import materialize
+from rosterflow.operators.partitioning import spread
 
 COMMON_WORDS = 1024
 ENDING_SYMBOLS = 512
@@ -34,6 +35,9 @@ LEARNING_RATES = (0.2, 0.1, 0.07, 0.04)
 # No word is empty, so the empty word can mark the end of a text.
 _END = b""
 
+_PIECE_TOKENS = 1 << 18
+_SHARDS_PER_BLOCK = 16
+
 
 def _tokens(text: str) -> list[bytes]:
     return [*text.encode().lower().split(), _END]
@@ -47,35 +51,35 @@ def score_likelihood(docs: DataFrame, training: Column, seed: int = 0) -> DataFr
     text, `base_score` by add-one unigrams and `score` by the neural model. Repeated rows each count. Without training
     rows the baseline is 0 and all symbols are equally likely. `score` varies slightly with the partitioning.
     """
-    sequence, share = spare_name(), spare_name()
+    sequence, share, block = spare_name(), spare_name(), spare_name()
     dealt = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(len(LEARNING_RATES)))
     words = WordJoin.of(docs.withColumn(share, F.when(training, dealt)), _tokens, F.isnotnull(share))
     vocabulary = _with_symbols(words.store(words.word_counts()))
     tokens, distinct = _symbol_totals(vocabulary)
-    # A shared symbol keeps one count for the words that were never seen.
-    log_masses = np.log10(tokens + distinct + (np.arange(len(tokens)) < ENDING_SYMBOLS))
     log_total = np.log10(tokens.sum() + distinct.sum() + 1)
 
     def summarize(positions: Positions) -> list[pa.Array | np.ndarray]:
-        counts, symbols = positions.column("count").to_numpy(), positions.column("symbol").to_numpy()
+        counts, keys = positions.column("count").to_numpy(), positions.column("key").to_numpy()
         log_counts, starts = np.log10(counts + 1), offsets_of(positions.lengths)[:-1]
         return [
             positions.lengths,
             np.add.reduceat(counts > 0, starts, dtype=np.int64),
             np.full(len(starts), tokens.sum()),
             np.add.reduceat(log_counts - log_total, starts),
-            np.add.reduceat(log_counts - log_masses[symbols], starts),
-            pa.array([text.tobytes() for text in np.split(symbols, starts[1:])]),
+            pa.array([text.tobytes() for text in np.split(keys, starts[1:])]),
+            np.full(len(starts), positions.block),
         ]
 
-    columns = f"n_tokens long, n_known long, train_tokens long, base_score double, score double, {sequence} binary"
-    texts = materialize(words.reassemble(vocabulary, summarize, columns))
+    columns = f"n_tokens long, n_known long, train_tokens long, base_score double, {sequence} binary, {block} long"
+    keyed = spread(vocabulary, "symbol").groupBy("symbol").applyInArrow(_with_keys, "word string, count long, key long")
+    texts = words.reassemble(keyed, summarize, columns).drop("score")
+    texts = texts.select(F.struct("*").dropFields(sequence, share, block), sequence, share, block)
+    texts = words.store_by_block(texts.toDF("row", "words", "share", "block"))
     model = LogBilinear.untrained(tokens, seed)
     for index, rate in enumerate(LEARNING_RATES):
-        sequences = texts.where(F.col(share) == index).select(F.col(sequence).alias("symbols"))
-        model = _train(model, sequences, rate, [seed, index])
-    score = F.col("score") + _symbol_scores(docs.sparkSession, model, sequence)
-    return texts.withColumn("score", score).drop(sequence, share)
+        model = _train(model, texts.where(F.col("share") == index).select("words"), rate, [seed, index])
+    shards = max(words.buckets, _SHARDS_PER_BLOCK * words.blocks.count())
+    return _score(model, texts, _learn_words(model, texts, shards, seed), shards)
 
 
 def _with_symbols(counts: DataFrame) -> DataFrame:
@@ -86,6 +90,16 @@ def _with_symbols(counts: DataFrame) -> DataFrame:
     return counts.join(SideTable.of(places).for_join, "word", "left").select("word", "count", symbol.alias("symbol"))
 
 
+def _with_keys(words: pa.Table) -> pa.Table:
+    """Place the words of one symbol in its tree. A shared symbol keeps one leaf for the words that were never seen."""
+    words = words.sort_by([("count", "descending"), ("word", "ascending")])
+    counts, symbol = words["count"].to_numpy(), words["symbol"][0].as_py()
+    masses = counts[counts > 0] + 1
+    codes = leaf_codes(np.append(masses, 1) if symbol < ENDING_SYMBOLS else masses)
+    keys = codes.take(np.arange(len(words)), mode="clip") << SYMBOL_BITS | symbol
+    return pa.table({"word": words["word"], "count": counts, "key": keys})
+
+
 def _symbol_totals(vocabulary: DataFrame) -> np.ndarray:
     """Two rows, by symbol: its training tokens, and the distinct words among them."""
     used = vocabulary.where("count > 0").groupBy("symbol").agg(F.sum("count"), F.count("*")).collect()
@@ -96,7 +110,12 @@ def _symbol_totals(vocabulary: DataFrame) -> np.ndarray:
 
 
 def _unpack(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(b"".join(sequences.to_pylist()), np.int16), pc.binary_length(sequences).to_numpy() // 2
+    return np.frombuffer(b"".join(sequences.to_pylist()), np.int64), pc.binary_length(sequences).to_numpy() // 8
+
+
+def _pieces(texts: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for piece in slices_by_size(pc.binary_length(texts["words"]).to_numpy() // 8, _PIECE_TOKENS):
+        yield _unpack(texts["words"][piece])
 
 
 def _train(model: LogBilinear, sequences: DataFrame, rate: float, seed: list[int]) -> LogBilinear:
@@ -105,8 +124,9 @@ def _train(model: LogBilinear, sequences: DataFrame, rate: float, seed: list[int
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer = NoiseContrastiveTrainer(model, rate, np.random.default_rng([*seed, TaskContext.get().partitionId()]))
         tokens, size = 0, len(model.parameters)
-        for piece in pieces_of(batches, "symbols"):
-            trigrams = model.trigrams(*_unpack(piece["symbols"]))
+        for piece in pieces_of(batches, "words"):
+            keys, lengths = _unpack(piece["words"])
+            trigrams = model.trigrams(symbols_of(keys), lengths)
             trainer.learn(trigrams)
             tokens += len(trigrams)
         if tokens:
@@ -117,15 +137,69 @@ def _train(model: LogBilinear, sequences: DataFrame, rate: float, seed: list[int
     return replace(model, parameters=means.sort_by("at")["value"].to_numpy()) if len(means) else model
 
 
-def _symbol_scores(spark: SparkSession, model: LogBilinear, sequence: str) -> Column:
-    shared = spark.sparkContext.broadcast(model)
+def _blank_vectors(model: LogBilinear, texts: pa.Table, shards: int) -> tuple[WordVectors, dict[int, np.ndarray]]:
+    """The vectors that a block of texts needs, and which of them belong to each shard."""
+    words = WordVectors(model, np.concatenate([pc.unique(keys).to_numpy() for keys, _ in _pieces(texts)]))
+    dealt = scramble(words.keys.view(np.uint64)) % shards
+    order = np.argsort(dealt, kind="stable")
+    numbers, starts = np.unique(dealt[order], return_index=True)
+    pa.default_memory_pool().release_unused()
+    return words, dict(zip(numbers.tolist(), np.split(order, starts[1:])))
+
 
-    def score(sequences: pa.Array) -> pa.Array:
-        symbols, lengths = _unpack(sequences)
-        logs = shared.value.log_probabilities(shared.value.trigrams(symbols, lengths))
-        return pa.array(np.add.reduceat(logs, offsets_of(lengths)[:-1], dtype=np.float64) / np.log(10))
+def _vectors_of(packed: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(packed.as_py(), np.float16).reshape(-1, DIMENSIONS)
+
+
+def _learn_words(model: LogBilinear, texts: DataFrame, shards: int, seed: int) -> DataFrame:
+    """The `vectors` that each `block` needs of each `shard` of the vocabulary.
+
+    Every block learns from all its training texts. A shard averages each of its vectors over the blocks, by how often
+    they used it, and sends it back to all blocks that need it.
+    """
+
+    def learn(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, number = pa.Table.from_batches(batches), key[0].as_py()
+        (words, by_shard), random = _blank_vectors(model, block, shards), np.random.default_rng([seed, number])
+        block = block.drop_null()
+        for keys, lengths in _pieces(block):
+            words.learn(keys, lengths, random)
+        for shard, some in by_shard.items():
+            arrays = {"keys": words.keys[some], "visits": words.visits[some], "vectors": np.half(words.vectors[some])}
+            packed = {name: [values.tobytes()] for name, values in arrays.items()}
+            yield pa.record_batch({"block": [number], "shard": [shard], **packed})
+
+    def average(parts: pa.Table) -> pa.Table:
+        keys, lengths = _unpack(parts["keys"])
+        distinct, which = np.unique(keys, return_inverse=True)
+        places = np.split(which, offsets_of(lengths)[1:-1])
+        sums, totals = np.zeros((len(distinct), DIMENSIONS)), np.zeros((len(distinct), 1))
+        for some, visits, vectors in zip(places, parts["visits"], parts["vectors"]):
+            weights = np.frombuffer(visits.as_py(), np.int32)[:, None]
+            sums[some] += weights * _vectors_of(vectors)
+            totals[some] += weights
+        means = np.half(sums / totals.clip(1))
+        return parts.select(["block", "shard"]).append_column("vectors", [[means[some].tobytes() for some in places]])
+
+    columns = "block long, shard long, keys binary, visits binary, vectors binary"
+    learned = texts.drop("row").groupBy("block").applyInArrow(learn, columns)
+    return spread(learned, "shard").groupBy("shard").applyInArrow(average, "block long, shard long, vectors binary")
+
+
+def _score(model: LogBilinear, texts: DataFrame, vectors: DataFrame, shards: int) -> DataFrame:
+    def score(block: pa.Table, parts: pa.Table) -> pa.Table:
+        words, by_shard = _blank_vectors(model, block, shards)
+        for shard, packed in zip(parts["shard"].to_pylist(), parts["vectors"]):
+            words.vectors[by_shard[shard]] = _vectors_of(packed)
+        logs = [
+            np.add.reduceat(words.log_probabilities(keys, lengths), offsets_of(lengths)[:-1], dtype=np.float64)
+            for keys, lengths in _pieces(block)
+        ]
+        return pa.table({"row": block["row"], "score": np.concatenate(logs) / np.log(10)})
 
-    return per_value(spark, score, "double")(sequence)
+    schema = texts.select("row", F.lit(0.0).alias("score")).schema
+    scored = texts.drop("share").groupBy("block").cogroup(vectors.groupBy("block")).applyInArrow(score, schema)
+    return scored.select("row.*", "score")
 
 
 def likelihood_scores(spark: SparkSession, source: str) -> DataFrame:

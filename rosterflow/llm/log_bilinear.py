@@ -6,8 +6,8 @@ symbol's logit is its log frequency, plus a bias, plus the product of its output
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,7 @@ DIMENSIONS = 16
 
 # Each training step takes so many groups of tokens, and the tokens of a group share their noise samples.
 _GROUPS, _GROUP_TOKENS, _NOISE_SAMPLES = 64, 64, 8
+_SOFTMAXES_AT_ONCE = 64
 
 
 class _Weights(NamedTuple):
@@ -55,9 +56,13 @@ class LogBilinear:
         weights.context[:] = np.tile(np.eye(DIMENSIONS), (2, 1)) / 2
         return cls((counts + 1) / (counts + 1).sum(), parameters)
 
-    def trigrams(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """One row (second last, last, symbol) per position of some non-empty texts."""
-        start, firsts = len(self.frequencies), offsets_of(lengths)[:-1]
+    @property
+    def weights(self) -> _Weights:
+        return _Weights.of(self.parameters, len(self.frequencies))
+
+    def trigrams(self, symbols: np.ndarray, lengths: np.ndarray, start: int | None = None) -> np.ndarray:
+        """One row (second last, last, symbol) per position of some non-empty texts. `start` precedes each text."""
+        start, firsts = len(self.frequencies) if start is None else start, offsets_of(lengths)[:-1]
         rows = np.empty((len(symbols), 3), np.intp)
         rows[:, 2] = symbols
         for column in (1, 0):
@@ -65,21 +70,45 @@ class LogBilinear:
             rows[firsts, column] = start
         return rows
 
+    def predict(self, history: np.ndarray, offsets: np.ndarray | float = 0.0) -> np.ndarray:
+        """The predicted vector after each pair of symbols, whose input vectors are moved by `offsets`."""
+        inputs, _, context, _ = self.weights
+        return (inputs.take(history, axis=0) + offsets).reshape(len(history), -1) @ context
+
     def log_probabilities(self, trigrams: np.ndarray) -> np.ndarray:
+        return self.log_softmax(self.predict(trigrams[:, :2]), trigrams[:, 2])
+
+    def log_softmax(self, predicted: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Natural logarithms, normalised exactly over all symbols."""
-        (far, near, symbol), (far_logits, near_logits, log_totals) = trigrams.T, self._tables
-        return far_logits[far, symbol] + near_logits[near, symbol] - log_totals[far, near]
+        _, outputs, _, biases = self.weights
+        priors, columns = (self.frequencies * np.exp(biases)).astype(np.float32), outputs.T.copy()
+        logs = np.einsum("td,td->t", predicted, outputs.take(symbols, axis=0)) + np.log(priors)[symbols]
+        for start in range(0, len(logs), _SOFTMAXES_AT_ONCE):
+            some = slice(start, start + _SOFTMAXES_AT_ONCE)
+            logits = predicted[some] @ columns
+            peaks = logits.max(axis=1)
+            logits -= peaks[:, None]
+            logs[some] -= peaks + np.log(np.exp(logits, out=logits) @ priors)
+        return logs
+
+    def steps(self, trigrams: np.ndarray, random: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The trigrams in random batches, each with a row of noise samples per group."""
+        shuffled, size = trigrams.take(random.permutation(len(trigrams)), axis=0), _GROUPS * _GROUP_TOKENS
+        bounds = np.cumsum(self.frequencies)[:-1]
+        for batch in np.split(shuffled, range(size, len(shuffled), size)):
+            groups = _GROUPS if len(batch) == size else len(batch)
+            yield batch, np.searchsorted(bounds, random.random((groups, _NOISE_SAMPLES)))
 
-    @cached_property
-    def _tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A logit is a sum of one term per context symbol, so one product of their exponentials sums every context."""
-        weights = _Weights.of(self.parameters, len(self.frequencies))
-        far, near = (weights.inputs @ matrix @ weights.outputs.T for matrix in np.split(weights.context, 2))
-        near += weights.biases + np.log(self.frequencies, dtype=np.float32)
-        for logits in (far, near):
-            logits -= logits.max(axis=1, keepdims=True)
-        totals = np.exp(far) @ np.exp(near).T
-        return far, near, np.log(totals, out=totals)
+    def contrast(self, predicted: np.ndarray, real: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The noise-contrastive gradients by the real logits, by the noise logits, and by the predicted vectors."""
+        (_, outputs, _, biases), log_odds = self.weights, np.float32(np.log(noise.shape[1]))
+        grouped = predicted.reshape(len(noise), -1, DIMENSIONS)
+        real_vectors, noise_vectors = outputs.take(real, axis=0), outputs.take(noise, axis=0)
+
+        # The log frequency is part of both the logit and the noise probability, and cancels.
+        pull = sigmoid(log_odds - np.einsum("td,td->t", predicted, real_vectors) - biases[real])
+        push = -sigmoid(noise_vectors @ grouped.mT + (biases[noise] - log_odds)[:, :, None])
+        return pull, push, pull[:, None] * real_vectors + (push.mT @ noise_vectors).reshape(-1, DIMENSIONS)
 
 
 class NoiseContrastiveTrainer:
@@ -87,44 +116,35 @@ class NoiseContrastiveTrainer:
 
     def __init__(self, model: LogBilinear, rate: float, random: np.random.Generator):
         self.parameters = model.parameters.copy()
-        self._weights = _Weights.of(self.parameters, len(model.frequencies))
-        self._noise_bounds = np.cumsum(model.frequencies)[:-1]
+        self._model = LogBilinear(model.frequencies, self.parameters)
         self._squares = np.ones_like(self.parameters)
         self._rate, self._random = np.float32(rate), random
 
     def learn(self, trigrams: np.ndarray) -> None:
-        shuffled, size = trigrams.take(self._random.permutation(len(trigrams)), axis=0), _GROUPS * _GROUP_TOKENS
-        for batch in np.split(shuffled, range(size, len(shuffled), size)):
-            groups = _GROUPS if len(batch) == size else len(batch)
-            noise = np.searchsorted(self._noise_bounds, self._random.random((groups, _NOISE_SAMPLES)))
+        for batch, noise in self._model.steps(trigrams, self._random):
             ascent = self.gradient(batch, noise)
             self._squares += ascent * ascent
             self.parameters += self._rate * ascent / np.sqrt(self._squares)
 
     def gradient(self, trigrams: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """The gradient of the log-likelihood that the trigrams are real and each group's row of `noise` is not."""
-        inputs, outputs, context, biases = self._weights
-        history, real, log_odds = trigrams[:, :2].ravel(), trigrams[:, 2], np.float32(np.log(noise.shape[1]))
+        inputs, outputs, context, biases = self._model.weights
+        history, real = trigrams[:, :2].ravel(), trigrams[:, 2]
         seen = inputs.take(history, axis=0).reshape(len(real), -1)
         predicted = seen @ context
         grouped = predicted.reshape(len(noise), -1, DIMENSIONS)
-        real_vectors, noise_vectors = outputs.take(real, axis=0), outputs.take(noise, axis=0)
-
-        # The log frequency is part of both the logit and the noise probability, and cancels.
-        pull = sigmoid(log_odds - np.einsum("td,td->t", predicted, real_vectors) - biases[real])
-        push = -sigmoid(noise_vectors @ grouped.mT + (biases[noise] - log_odds)[:, :, None])
-        by_predicted = pull[:, None] * real_vectors + (push.mT @ noise_vectors).reshape(-1, DIMENSIONS)
+        pull, push, by_predicted = self._model.contrast(predicted, real, noise)
         targets = np.concatenate([real, noise.ravel()])
         by_target = np.concatenate([pull[:, None] * predicted, (push @ grouped).reshape(-1, DIMENSIONS)])
         parts = (
-            _sum_vectors(history, by_predicted @ context.T, len(inputs)),
-            _sum_vectors(targets, by_target, len(outputs)),
+            sum_vectors(history, by_predicted @ context.T, len(inputs)),
+            sum_vectors(targets, by_target, len(outputs)),
             (seen.T @ by_predicted).ravel(),
             np.bincount(targets, np.concatenate([pull, push.sum(axis=2).ravel()]), len(biases)),
         )
         return np.concatenate(parts, dtype=np.float32)
 
 
-def _sum_vectors(symbols: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
+def sum_vectors(symbols: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
     cells = (symbols * DIMENSIONS)[:, None] + np.arange(DIMENSIONS)
     return np.bincount(cells.ravel(), vectors.ravel(), count * DIMENSIONS)

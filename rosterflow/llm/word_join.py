@@ -45,6 +45,7 @@ class Positions(NamedTuple):
     lengths: np.ndarray
     slots: np.ndarray
     values: pa.RecordBatch
+    block: int
 
     def column(self, name: str) -> pa.Array:
         return self.values[name].take(self.slots)
@@ -90,6 +91,10 @@ class WordJoin:
         """Compute a table with one row per word once, laid out so that `reassemble` need not shuffle it."""
         return _store([per_word], "word", self.buckets)
 
+    def store_by_block(self, rows: DataFrame) -> DataFrame:
+        """Compute a table once, laid out so that grouping it by `block` need not shuffle it."""
+        return _store([rows], "block", self.buckets, {"parquet.block.size": str(16 << 20)})
+
     def reassemble(self, per_word: DataFrame, summarize: Summarizer, columns: str, waves: int = 1) -> DataFrame:
         """The documents without their text, and with the `columns` that `summarize` derives from their words.
 
@@ -106,9 +111,10 @@ class WordJoin:
             rows, lengths = block["rows"][0].values, block["lengths"][0].values.to_numpy()
             slots, offsets = _unpack(block["slots"][0].as_buffer()), offsets_of(lengths)
             by_slot = pa.record_batch(values.sort_by("slot").to_struct_array().combine_chunks())
-            batches = []
+            batches, number = [], block["block"][0].as_py()
             for piece in slices_by_size(lengths + 1, _PIECE_WORDS):
-                positions = Positions(lengths[piece], slots[offsets[piece.start] : offsets[piece.stop]], by_slot)
+                words = slots[offsets[piece.start] : offsets[piece.stop]]
+                positions = Positions(lengths[piece], words, by_slot, number)
                 batches.append(pa.record_batch([*summarize(positions), rows[piece]], to_arrow_schema(schema)))
             return pa.Table.from_batches(batches)
 

@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rosterflow.llm.likelihood import ENDING_SYMBOLS, likelihood_scores, score_likelihood
+from rosterflow.llm.likelihood import COMMON_WORDS, ENDING_SYMBOLS, likelihood_scores, score_likelihood
 from rosterflow.llm.log_bilinear import DIMENSIONS, LogBilinear, NoiseContrastiveTrainer
+from rosterflow.llm.word_vectors import SYMBOL_BITS, WordVectors, leaf_codes
 from tests.comparing import in_order, rows_of
 from tests.llm.texts import ODD_ROWS, documents, keeps_clashes, sample_rows, with_clashes, write_documents
 
@@ -81,6 +82,26 @@ def test_exact_counts_and_a_model_that_beats_them_on_held_out_texts(spark, tmp_p
     assert 10 ** ((base - neural) / tokens) < 0.8
 
 
+def test_the_probabilities_of_all_words_add_up_to_one(model):
+    trees = [leaf_codes(np.arange(1 + 3 * symbol, 0, -1) ** 3) << SYMBOL_BITS | symbol for symbol in range(SYMBOLS)]
+    keys = np.concatenate(trees)
+    words = WordVectors(model, keys)
+    words.vectors[:] = np.random.default_rng(3).normal(0, 0.3, words.vectors.shape)
+    texts = np.array([(keys[3], keys[-1], key) for key in keys])
+    logs = words.log_probabilities(texts.ravel(), np.full(len(texts), 3))
+    assert np.exp(logs[2::3]).sum() == pytest.approx(1, rel=1e-4)
+
+
+def test_rarer_words_with_one_ending_are_told_apart_as_context_and_as_target(spark):
+    # Made-up texts, in which all of the filler's words are commoner than those of the pairs.
+    filler = " ".join(f"w{number}" for number in range(COMMON_WORDS + 50))
+    taught = [filler] * 301 + ["kalo milo", "tulo bolo"] * 300
+    asked = ["kalo milo", "kalo bolo", "tulo bolo", "tulo milo"]
+    docs = documents(spark, enumerate(asked + taught))
+    scores = [score for _, score in rows_of(score_likelihood(docs, F.col("doc_id") >= len(asked)), "doc_id", "score")]
+    assert scores[0] - scores[1] > math.log10(2) < scores[2] - scores[3]
+
+
 def test_without_training_rows_all_symbols_are_equally_likely(spark):
     docs = with_clashes(documents(spark, [(1, "a b"), (2, None)])).withColumn("score", F.lit("old"))
     rows = sorted(score_likelihood(docs, F.lit(None).cast("boolean")).collect())
