@@ -4,6 +4,9 @@ Texts are read as sequences of lower-cased words and numbers. Items of similar l
 of that size starts at every word of a document. Windows and items meet through CGK hashes (see `cgk`), and every
 candidate is verified by its exact edit distance, so there are no false matches.
 
+A text that lacks the whole item can still quote it: by any `QUOTE_WORDS` consecutive words of it, or by one of its
+passages with the same share of edits as an item may have.
+
 Most windows are never embedded: by the q-gram lemma, one that shares too few word q-grams with a class cannot match
 any item of it. That screen loses nothing. Documents are not shuffled; the benchmark is broadcast in bounded blocks.
 """
@@ -36,6 +39,9 @@ BLOCK_BYTES = 4 << 20
 # A longer item is hashed as several passages. If the item matches, one of them matches at the same edit ratio.
 PASSAGE_WORDS = 64
 
+# The length of the shortest passage that an item can be cut into.
+QUOTE_WORDS = PASSAGE_WORDS // 2
+
 _CLASS_GROWTH = 1.25
 _GRAM_LENGTHS = (3, 2, 1)
 _WINDOWS_AT_ONCE = 512
@@ -149,6 +155,30 @@ class _SizeClass:
                 yield pairs >> 32, pairs & 0xFFFFFFFF
 
 
+class _Runs:
+    """Every run of `QUOTE_WORDS` words in the items: their sorted hashes, their places, and a bitmap of the hashes."""
+
+    def __init__(self, items: _Sequences):
+        _, places = expand_ranges(items.starts, items.ends - QUOTE_WORDS + 1)
+        keys = items.gram_cells(QUOTE_WORDS, 1 << 32)[places]
+        order = np.argsort(keys)
+        self.items, self.keys, self.places = items, keys[order], places[order]
+        self.marks = np.zeros(1 << (32 * len(keys)).bit_length(), bool)
+        self.marks[keys & len(self.marks) - 1] = True
+
+    def quoted(self, texts: _Sequences) -> Iterator[tuple[int, int]]:
+        """Pairs of a text and an item that have a run in common, word for word."""
+        keys = texts.gram_cells(QUOTE_WORDS, 1 << 32)
+        starts = np.flatnonzero(self.marks.take(keys & len(self.marks) - 1))
+        firsts, stops = (np.searchsorted(self.keys, keys[starts], side) for side in ("left", "right"))
+        for part in slices_by_size(stops - firsts, _COLLISIONS_AT_ONCE // QUOTE_WORDS):
+            probes, entries = expand_ranges(firsts[part], stops[part])
+            windows, places = starts[part][probes], self.places[entries]
+            equal = (texts.windows(windows, QUOTE_WORDS) == self.items.windows(places, QUOTE_WORDS)).all(axis=1)
+            text, item = np.searchsorted(texts.ends, windows[equal]), np.searchsorted(self.items.ends, places[equal])
+            yield from set(zip(text.tolist(), item.tolist()))
+
+
 def _in_turns(count: int) -> Iterator[slice]:
     return (slice(start, start + _WINDOWS_AT_ONCE) for start in range(0, count, _WINDOWS_AT_ONCE))
 
@@ -171,27 +201,35 @@ class BenchmarkIndex:
         parts = -(-words // PASSAGE_WORDS)
         item, part = expand_ranges(np.zeros_like(parts), parts)
         starts, ends = (self.items.starts[item] + words[item] * cut // parts[item] for cut in (part, part + 1))
+        self.passage_ends, self.runs = ends, _Runs(self.items)
         self.classes = [
             _SizeClass.of(self.items, starts[chosen], (ends - starts)[chosen], lengths, tolerance)
             for lengths in _class_lengths()
             if (chosen := np.isin(ends - starts, lengths)).any()
         ]
 
-    def search(self, texts: pa.Array) -> pa.Array:
+    def search(self, texts: pa.Array, quotations: bool = False) -> pa.Array:
+        """The items in each text. With `quotations`, those that it only quotes are listed too, with null `edits`."""
         sequences = _Sequences.of(texts)
-        found: list[dict[int | None, int]] = [{} for _ in range(len(texts))]
-        for text, item, place in self._candidates(sequences):
-            words = self.items.symbols[self.items.starts[item] : self.items.ends[item]]
-            allowed, item_id = self.tolerance.edits(len(words)), self.item_ids[item]
+        found: list[dict[int | None, int | None]] = [{} for _ in range(len(texts))]
+        for text, item, first, last, place in self._candidates(sequences, quotations):
+            words, item_id = self.items.symbols[first:last], self.item_ids[item]
+            whole = len(words) == self.items.ends[item] - self.items.starts[item]
+            if not whole and item_id in found[text]:
+                continue
+            allowed, best = self.tolerance.edits(len(words)), found[text].get(item_id)
             start = max(place - allowed, sequences.starts[text])
             end = min(place + 2 * (len(words) + allowed), sequences.ends[text])
             edits = infix_distance(words.tolist(), sequences.symbols[start:end].tolist())
-            if edits <= allowed:
-                found[text][item_id] = min(edits, found[text].get(item_id, edits))
+            if edits <= allowed and (best is None or edits < best):
+                found[text][item_id] = edits if whole else None
+        if quotations:
+            for text, item in self.runs.quoted(sequences):
+                found[text].setdefault(self.item_ids[item])
         return pa.array([list(matches.items()) for matches in found], _ARROW_MATCHES)
 
-    def _candidates(self, texts: _Sequences) -> Iterator[tuple[int, int, int]]:
-        """Triples of a text, an item, and a place at most the item's length before where a copy of it would start."""
+    def _candidates(self, texts: _Sequences, quotations: bool) -> Iterator[tuple[int, ...]]:
+        """A text, an item, the bounds of the item or a passage, and a place at most that length before a copy of it."""
         cells = {}
         for size_class in self.classes:
             shape = size_class.gram_length, len(size_class.grams)
@@ -199,9 +237,15 @@ class BenchmarkIndex:
                 cells[shape] = texts.gram_cells(*shape)
             for windows, passages in size_class.collisions(texts, size_class.screen(cells[shape])):
                 text, item = np.searchsorted(texts.ends, windows), np.searchsorted(self.items.ends, passages)
-                start = windows - (passages - self.items.starts[item])
-                place = start - start % (self.items.ends[item] - self.items.starts[item])
-                yield from set(zip(text.tolist(), item.tolist(), place.tolist()))
+                spans = [(self.items.starts[item], self.items.ends[item])]
+                if quotations:
+                    spans.append((passages, self.passage_ends[np.searchsorted(self.passage_ends, passages, "right")]))
+                candidates = set()
+                for first, last in spans:
+                    start = windows - (passages - first)
+                    columns = text, item, first, last, start - start % (last - first)
+                    candidates.update(zip(*(column.tolist() for column in columns)))
+                yield from candidates
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
@@ -218,7 +262,7 @@ def _share(block: DataFrame, tolerance: Tolerance) -> Broadcast[BenchmarkIndex]:
 
 
 def _search(spark: SparkSession, index: Broadcast[BenchmarkIndex]) -> Column:
-    return per_value(spark, lambda texts: index.value.search(texts), _MATCHES)(whole_text())
+    return per_value(spark, lambda texts: index.value.search(texts, quotations=True), _MATCHES)(whole_text())
 
 
 def _text_hash() -> Column:
@@ -242,13 +286,15 @@ def find_benchmark_items(
 ) -> DataFrame:
     """Add `matches`: the sorted (`item_id`, fewest word `edits`) of the `benchmark` items that each text contains.
 
+    Also adds `quoted`: the sorted IDs of the other items, of which the text holds a passage or `QUOTE_WORDS` in a row.
+
     Case, punctuation and spacing do not count. Items without words match nothing, and items with one ID, even null,
     give one match. A benchmark of more than `block_bytes` takes one pass over the documents per block. Only the matches
     of a pass are stored, never the documents, which should therefore be cheap to read again.
     """
     blocks = _blocks(benchmark, block_bytes)
     if not blocks:
-        return docs.withColumn("matches", F.array().cast(_MATCHES))
+        return docs.withColumns({"matches": F.array().cast(_MATCHES), "quoted": F.array().cast("array<bigint>")})
     found = _search(docs.sparkSession, _share(blocks.pop(), tolerance))
     key, stored = spare_name(), spare_name()
     if blocks:
@@ -256,17 +302,20 @@ def find_benchmark_items(
         docs = lookup(docs.withColumn(key, _text_hash()), earlier, key, "left")
         found = F.concat(found, F.coalesce(stored, F.array()))
     docs = docs.withColumn("matches", F.sort_array(found)).drop(key, stored)
+    whole = "filter(matches, one -> one.edits IS NOT NULL)"
+    docs = docs.withColumn("quoted", F.expr(f"array_except(matches.item_id, {whole}.item_id)"))
     best = "filter(matches, (one, place) -> place = 0 OR NOT one.item_id <=> get(matches, place - 1).item_id)"
-    return docs.withColumn("matches", F.expr(best))
+    return docs.withColumn("matches", F.expr(whole)).withColumn("matches", F.expr(best))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """Keep the rows whose text contains no benchmark item."""
+    """Keep the rows whose text neither contains nor quotes a benchmark item."""
     searched = find_benchmark_items(docs.select(F.struct("*").alias("row"), "text"), benchmark, tolerance)
-    return searched.where("size(matches) = 0").select("row.*")
+    return searched.where("size(matches) + size(quoted) = 0").select("row.*")
 
 
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
-    """For every document, whether it is `contaminated` by benchmark items, and by which."""
+    """For every document, whether it is `contaminated` by benchmark items, and by which: whole, or `quoted` in part."""
     searched = find_benchmark_items(read_corpus(spark, source), read_corpus(spark, source, "benchmark"))
-    return searched.selectExpr("doc_id", "size(matches) > 0 AS contaminated", "size(matches) AS n_matches", "matches")
+    contaminated = "size(matches) + size(quoted) > 0 AS contaminated"
+    return searched.selectExpr("doc_id", contaminated, "size(matches) AS n_matches", "matches", "quoted")

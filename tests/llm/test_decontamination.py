@@ -78,6 +78,18 @@ def test_a_benchmark_of_many_blocks_stores_matches_but_no_documents(spark, monke
     assert [columns for columns in stored if "item_id" not in columns] == [["text_hash", "match"]] * 2
 
 
+@pytest.mark.parametrize("block_bytes", [150, 1 << 20])
+def test_a_quoted_part_of_an_item_contaminates(spark, block_bytes):
+    short, long = prose(1, 59).split(), prose(2, 200).split()
+    altered = ["zzz" if place % 12 == 11 else word for place, word in enumerate(long[50:100])]
+    parts = [short[7:52], long[150:], altered, long[34:66], short + long[:50], long[34:65]]
+    docs = documents(spark, [(n, f"before {' '.join(part)} after") for n, part in enumerate(parts)])
+    benchmark = spark.createDataFrame(pa.table({"item_id": [1, 2], "text": [" ".join(short), " ".join(long)]}))
+    assert rows_of(decontamination.drop_contaminated(docs, benchmark), "doc_id") == [(5,)]
+    found = rows_of(find_benchmark_items(docs, benchmark, block_bytes=block_bytes), "doc_id", "matches", "quoted")
+    assert found == [(0, [], [1]), (1, [], [2]), (2, [], [2]), (3, [], [2]), (4, [(1, 0)], [2]), (5, [], [])]
+
+
 def test_a_match_never_spans_two_texts():
     words = prose(3, 30).split()
     index = BenchmarkIndex(pa.table({"item_id": [1], "text": [" ".join(words)]}), Tolerance())
