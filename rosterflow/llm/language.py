@@ -2,6 +2,8 @@
 
 A word that any language has been seen with is scored by its log frequency in each language. Any other word backs off
 to the longest character n-grams of it that are known, and gets their mean score. A text's words are summed.
+
+That only ranks the learned languages. To be accepted, a text must also be familiar to the language that wins.
 """
 
 from __future__ import annotations
@@ -31,6 +33,11 @@ _LEVELS = (_WHOLE_WORD, 5, 4, 3, 2, 1)
 # A language that lacks a feature is scored as if the feature had this count among all languages together.
 _UNSEEN_COUNT = 0.5
 
+# A text is foreign if a language knows at most this part of the share that it is expected to know. As a few words can
+# all be new by chance, the odds against that must also be as high as this.
+_FOREIGN_PART = 0.5
+_FOREIGN_ODDS = 1e6
+
 _LETTER = r"\p{L}"
 
 
@@ -39,11 +46,13 @@ class _Level:
     """One entry per feature and language that has it, sorted by feature.
 
     A gain is the log frequency less the score of a language that lacks the feature, so those need no entry.
+    `coverage` is, by language, the share of a new text's features that it is expected to have (Good-Turing).
     """
 
     features: np.ndarray
     languages: np.ndarray
     gains: np.ndarray
+    coverage: np.ndarray
 
     @classmethod
     def of(cls, counts: pa.Table) -> _Level:
@@ -51,7 +60,13 @@ class _Level:
         languages, count = counts["language"].to_numpy(), counts["count"].to_numpy()
         gains = np.log(count / np.bincount(languages, count)[languages] * count.sum() / _UNSEEN_COUNT)
         order = np.argsort(features)
-        return cls(features[order], languages[order], gains[order].astype(np.float32))
+        coverage = np.bincount(languages, count * (count > 1)) / (np.bincount(languages, count) + 1)
+        return cls(features[order], languages[order], gains[order].astype(np.float32), coverage)
+
+    def has(self, features: np.ndarray, languages: np.ndarray) -> np.ndarray:
+        """Whether each feature was seen in the language beside it."""
+        found, entries = find_all(self.features, features)
+        return np.bincount(found, self.languages[entries] == languages[found], len(features)) > 0
 
 
 @dataclass(frozen=True)
@@ -68,6 +83,29 @@ class LanguageProfiles:
             scores[judged] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
 
+    def accepts(self, texts: pa.Array, min_score: float) -> pa.Array:
+        """Whether a language wins each text with at least `min_score`, and knows enough of its letters and words."""
+        names, scores = self.identify(texts).flatten()
+        winners = pc.index_in(names, pa.array(self.languages)).fill_null(0).to_numpy()
+        clear = pc.and_(pc.not_equal(names, UNDETERMINED), pc.greater_equal(scores, min_score))
+        return pc.and_not(clear, self._foreign(Words.of(texts, LETTERS), winners))
+
+    def _foreign(self, words: Words, winners: np.ndarray) -> np.ndarray:
+        languages, sizes = winners[words.text_index], np.bincount(words.text_index, minlength=len(winners))
+        examples, which = factorize(words.hashes() + languages.astype(np.uint64))
+
+        def shares(length: int) -> tuple[np.ndarray, np.ndarray]:
+            level, (owners, features) = self.levels[length], _features(words.take(examples), length)
+            per_word = np.bincount(owners, level.has(features, languages[examples][owners])) / np.bincount(owners)
+            return np.bincount(words.text_index, per_word[which], len(sizes)) / sizes.clip(1), level.coverage[winners]
+
+        (letters, expected_letters), (known, expected) = shares(1), shares(_WHOLE_WORD)
+        # The log likelihood ratio of the share that was found to the one that was expected.
+        outcomes = (known, expected), (1 - known, 1 - expected)
+        log_odds = sizes * sum(found * np.log(found.clip(1e-12) / usual.clip(1e-12)) for found, usual in outcomes)
+        strange_words = (known <= _FOREIGN_PART * expected) & (log_odds >= np.log(_FOREIGN_ODDS))
+        return strange_words | (letters <= _FOREIGN_PART * expected_letters)
+
     def _evidence(self, texts: pa.Array) -> np.ndarray:
         """Summed word scores by text and language, over the root of the word count, as words are not independent."""
         words = Words.of(texts, LETTERS)
@@ -144,14 +182,15 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
 
 def drop_unidentified(docs: DataFrame, profiles: LanguageProfiles, min_score: float = MIN_SCORE) -> DataFrame:
-    """Keep the rows that are in a learned language with at least `min_score`.
+    """Keep the rows that are in a learned language with at least `min_score`, and not foreign to it.
 
     If nothing was learned, there is no ground to doubt a text, and only those without letters go.
     """
     if not profiles.languages:
         return docs.where(F.col("text").rlike(_LETTER))
-    judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), profiles)
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(profiles)
+    return docs.where(per_value(spark, lambda texts: shared.value.accepts(texts, min_score), "boolean")(whole_text()))
 
 
 def language_predictions(spark: SparkSession, source: str, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:

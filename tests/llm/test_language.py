@@ -8,7 +8,7 @@ import pytest
 
 from rosterflow.llm.language import drop_unidentified, identify_languages, language_predictions, learn_languages
 from tests.comparing import data_folder, rows_of
-from tests.llm.texts import ODD_ROWS, documents, keeps_clashes, sample_rows, with_clashes
+from tests.llm.texts import ODD_ROWS, documents, keeps_clashes, prose, sample_rows, with_clashes
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +51,15 @@ def test_doubtful_texts_go_unless_nothing_was_learned(spark, profiles):
     assert identify_languages(documents(spark, []), profiles).collect() == []
 
 
+@pytest.mark.parametrize("languages", [1, 2])
+def test_untaught_languages_go_however_few_were_learned(spark, languages):
+    # Made-up languages. The untaught one has the letters of the first.
+    taught = [(1, prose(1, 3000), "aa"), (2, prose(2, 3000, ("zu", "gi", "pe", "dho")), "bb")]
+    texts = [prose(3, 60), "kalokalomiren", "щи да каша", prose(4, 60, ("ak", "ol", "nir", "sut")), None]
+    kept = drop_unidentified(documents(spark, enumerate(texts)), learn_languages(documents(spark, taught[:languages])))
+    assert rows_of(kept, "doc_id") == [(0,), (1,)]
+
+
 def test_held_out_accuracy(spark):
     labels = {row["doc_id"]: row["lang"] for row in sample_rows("documents")}
     rows = language_predictions(spark, data_folder("sf0.01")).collect()
