@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.columns import ColumnOrName, as_column
@@ -22,6 +22,10 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def _node_hash(level: str, content: Column) -> Column:
     """The level is hashed too, so that no text can pass for an inner node."""
     return F.sha2(F.concat_ws(":", F.lit(level), content), 256)
@@ -89,6 +93,30 @@ def likeness(tree: Column, other: Column) -> Column:
     return 2 - 2 / (1 + jaccard)
 
 
+def edits_between(before: Column, after: Column) -> Column:
+    """The paragraphs that only one of two trees has, as a sorted array of the structs that `locate_edits` describes.
+
+    Sections are compared first, and only those without a partner are opened. A null tree has no sections.
+    """
+
+    def branches(tree: Column, change: str) -> Column:
+        def branch(node: Column, index: Column) -> Column:
+            return _struct(hash=node["hash"], change=F.lit(change), section=index, paragraphs=node["paragraphs"])
+
+        return F.transform(tree["sections"], branch)
+
+    def leaves(branch: Column) -> Column:
+        def leaf(node: Column) -> Column:
+            place = {"change": branch["change"], "section": branch["section"], "paragraph": node["number"]}
+            return _struct(hash=node["hash"], **place, n_chars=node["n_chars"])
+
+        return F.transform(branch["paragraphs"], leaf)
+
+    sections = F.flatten(F.filter(F.array(branches(before, "removed"), branches(after, "added")), F.isnotnull))
+    paragraphs = F.flatten(F.transform(_unmatched(sections), leaves))
+    return F.sort_array(F.transform(_unmatched(paragraphs), lambda node: node.dropFields("hash")))
+
+
 def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare two versions of fingerprinted documents, descending only into the branches whose hashes differ.
 
@@ -102,16 +130,30 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
         for version, name in ((before, "old"), (after, "new"))
     )
     changed = old.join(new, "doc_id", "full").where("NOT old.root <=> new.root")
-    versions = changed.selectExpr("doc_id", "stack(2, 'removed', old, 'added', new) AS (change, tree)")
-    sections = versions.select("doc_id", "change", F.posexplode("tree.sections").alias("section", "node"))
-    paragraphs = _unmatched(sections, "section").withColumn("node", F.explode("node.paragraphs"))
-    edits = _unmatched(paragraphs, "node.number")
-    return edits.select("doc_id", "change", "section", F.col("node.number").alias("paragraph"), "node.n_chars")
-
-
-def _unmatched(nodes: DataFrame, order: str) -> DataFrame:
-    """The nodes that are left when equal hashes in a document's two versions are paired off in order."""
-    occurrence = F.row_number().over(Window.partitionBy("doc_id", "node.hash", "change").orderBy(order))
-    versions = F.count("*").over(Window.partitionBy("doc_id", "node.hash", "occurrence"))
-    counted = nodes.withColumn("occurrence", occurrence).withColumn("versions", versions)
-    return counted.where("versions = 1").select(*nodes.columns)
+    return changed.select("doc_id", F.inline(edits_between(F.col("old"), F.col("new"))))
+
+
+def _unmatched(nodes: Column) -> Column:
+    """The nodes (`hash`, `change`, place) that are left when equal hashes of the two versions pair off in order."""
+
+    def surplus(equal: Column) -> Column:
+        def after_pairs(added: Column) -> Column:
+            removed = F.size(equal) - added
+            return F.slice(equal, F.when(added > removed, removed).otherwise(2 * added) + 1, F.abs(added - removed))
+
+        return _let(F.size(F.filter(equal, lambda node: node["change"] == "added")), after_pairs)
+
+    def by_hash(ordered: Column) -> Column:
+        def end(node: Column, index: Column) -> Column:
+            return F.when(~node["hash"].eqNullSafe(F.get(ordered, index + 1)["hash"]), index + 1)
+
+        def cut_at(ends: Column) -> Column:
+            def run(stop: Column, index: Column) -> Column:
+                start = F.coalesce(F.get(ends, index - 1), F.lit(0))
+                return F.slice(ordered, start + 1, stop - start)
+
+            return F.transform(ends, run)
+
+        return _let(F.filter(F.transform(ordered, end), F.isnotnull), cut_at)
+
+    return F.flatten(F.transform(_let(F.sort_array(nodes), by_hash), surplus))
