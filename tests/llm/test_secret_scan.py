@@ -15,12 +15,12 @@ RANDOM = "qW3eR5tY7uI9oP1aS2dF4gH6jK8lZ0xC"
 
 def test_spans_of_the_known_forms(spark, tmp_path):
     cases = {
-        f'😀 Api_Key" = "{HEX}"': ("assign:14:38,hex:14:38", ",live:14:38"),
+        f'😀 Api_Key" = "{HEX}"': ("assign:2:38,hex:14:38", ",live:14:38"),
         f"{ACCESS[:-1]} {HEX[:-1]} {HEX.upper()} token=short ſecret=abcdefg token\n=abcdefg": ("", ""),
-        f"secret={ACCESS}": ("assign:7:27,access:7:27", ",live:7:27"),
-        "token=token=abcdef": ("assign:6:18", ",live:6:18"),
+        f"secret={ACCESS}": ("assign:0:27,access:7:27", ",live:7:27"),
+        "token=token=abcdef": ("assign:0:18", ",live:6:18"),
         "token=token: abcdef": ("", ""),
-        "password: changeme " + "a" * 30: ("assign:10:18,hex:19:49", ""),
+        "password: changeme " + "a" * 30: ("assign:0:18,hex:19:49", ""),
         f"key {RANDOM}": ("", "live:4:36"),
         None: ("", ""),
     }
@@ -30,6 +30,12 @@ def test_spans_of_the_known_forms(spark, tmp_path):
         assert row[1:6] == (*counts, sha256(base.encode()).hexdigest(), base + added)
 
 
+def test_an_assignment_spans_its_name_and_a_live_span_only_its_value(spark, tmp_path):
+    (row,) = secret_spans(spark, write_documents(tmp_path, [(1, f"{HEX}api_key: '{ACCESS}'")])).collect()
+    assert row.base_sha256 == sha256(b"hex:0:25,assign:24:54,access:34:54").hexdigest()
+    assert row.spans == "hex:0:25,live:0:25,live:0:31,assign:24:54,access:34:54,live:34:54"
+
+
 def test_only_values_with_many_owners_and_repositories_are_examples(spark):
     rows = [(n, f"{n} {HEX}", None, f"owner {n % 3}") for n in range(4)]
     rows += [(n, f"{n} {ACCESS}", None, ["one", None][n % 2]) for n in range(10, 40)]
