@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+ROWS_PER_TASK = 500_000
+
 
 def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -12,3 +14,12 @@ def shuffle_tasks(spark: SparkSession) -> int:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over the full number of shuffle tasks, which adaptive execution then does not merge."""
     return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
+
+
+def spread_by_count(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Prepare `count` rows for a grouping that merges few of them, so that no task holds much over `ROWS_PER_TASK`.
+
+    Adaptive execution merges a grouping's tasks but never adds any. The grouping must include the `keys`.
+    """
+    tasks = -(-count // ROWS_PER_TASK)
+    return rows.repartition(tasks, *keys) if tasks > shuffle_tasks(rows.sparkSession) else rows

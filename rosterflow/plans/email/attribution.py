@@ -21,6 +21,7 @@ from rosterflow.functions.text import names_overlap
 from rosterflow.functions.times import WINDOW_AFTER, WINDOW_BEFORE, seconds_between
 from rosterflow.operators.intervals import TimeWindows
 from rosterflow.operators.joins import SideTable, attach_counts, lookup
+from rosterflow.operators.partitioning import spread_by_count
 from rosterflow.plans.email.campaigns import prepare_campaigns, sent_campaigns
 from rosterflow.plans.email.events import each_once, metric_ids, opens_and_clicks, read_events, with_tags
 from rosterflow.settings import AS_OF
@@ -63,8 +64,11 @@ class Catalog:
 
     def label(self, email_events: DataFrame, *columns: str) -> DataFrame:
         """Like `labelled_events`, but also for events that no window holds."""
-        tagged = with_tags(opens_and_clicks(email_events, self.metrics), "message_id", "campaign_name")
-        return each_once(self.windows.coarsen(tagged, "ts", "moment"), *LABEL, *columns)
+        events = opens_and_clicks(email_events, self.metrics)
+        labelled = self.windows.coarsen(with_tags(events, "message_id", "campaign_name"), "ts", "moment")
+        if not events.isStreaming:
+            labelled = spread_by_count(labelled, events.count(), "event_id")
+        return each_once(labelled, *LABEL, *columns)
 
     def in_windows(self, labelled: DataFrame) -> DataFrame:
         """Each row once per campaign whose window holds it, with the campaign's columns and `matched_by`."""
@@ -111,7 +115,12 @@ class Attribution:
         fetched = replace(catalog, campaigns=campaigns.derive(campaigns.rows.where("NOT events_failed")))
         self._kept = ("profile_id", *details)
         events = fetched.labelled_events(email_events, *(name for name in self._kept if name != "event_id"))
-        self._tallies = materialize(events.groupBy(*LABEL, *self._kept).agg(F.count("*").alias("events")))
+        if "event_id" in details:
+            # Distinct events are their own tallies; grouping them again would hold each in memory twice more.
+            tallies = events.withColumn("events", F.lit(1).cast("long"))
+        else:
+            tallies = events.groupBy(*LABEL, *self._kept).agg(F.count("*").alias("events"))
+        self._tallies = materialize(tallies)
         self._matches = fetched.matches(self._tallies)
         # Settled before events without a profile are dropped: one anonymous match switches the fallback off.
         matched_kinds = self._matches.rows.selectExpr("campaign_id", "kind AS lacking").distinct()

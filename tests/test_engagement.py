@@ -7,8 +7,8 @@ import json
 import pytest
 
 from rosterflow.errors import InputError
-from rosterflow.operators import joins
-from rosterflow.plans.email.attribution import read_catalog_and_events
+from rosterflow.operators import joins, partitioning
+from rosterflow.plans.email.attribution import Attribution, read_catalog_and_events
 from rosterflow.plans.email.campaigns import latest_sent_campaigns
 from rosterflow.plans.email.engagement import campaign_engagement, engagement_horizons
 from tests.building import METRICS_PAGE, at, campaign, detail_page, error_page, export_text, member, metric, page
@@ -116,6 +116,16 @@ def test_negative_numbers_of_campaigns_are_rejected(spark, empty_source):
         engagement_horizons(spark, empty_source, horizons=[2, -1])
 
 
+@pytest.mark.parametrize("details", [(), ("event_id", "ts")])
+def test_more_events_get_more_tasks_and_the_same_tallies(spark, site, monkeypatch, details):
+    catalog, events = read_catalog_and_events(spark, site(), OPTIONS["as_of"])
+    expected, twice = rows_of(Attribution(catalog, events, *details).tallies()), events.union(events)
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 1)
+    tasks = [catalog.labelled_events(rows).rdd.getNumPartitions() for rows in (events, twice)]
+    assert tasks[1] == 2 * tasks[0] > 2 * partitioning.shuffle_tasks(spark)
+    assert expected and rows_of(Attribution(catalog, twice, *details).tallies()) == expected
+
+
 def test_metrics_and_time_span_reach_the_event_scan(spark, site, set_conf):
     set_conf("spark.sql.maxMetadataStringLength", 1000)
     catalog, events = read_catalog_and_events(spark, site(), OPTIONS["as_of"])
