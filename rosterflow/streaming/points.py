@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -17,6 +18,9 @@ from rosterflow.settings import EXCLUDED_MODULE_IDS
 from rosterflow.sources.tables import read_table
 from rosterflow.streaming.base import LiveTable
 
+# Members whose IDs differ only in so many low bits share a state entry, which costs far more than the unlocks in it.
+_RANGE_BITS = 6
+
 
 class LivePointsBalances(LiveTable):
     """Keep each member's points balance current; a batch writes only the members that it changes."""
@@ -53,27 +57,37 @@ class CompletionMilestones(LiveTable):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Keyed state holds each member's earliest unlock of each module, and gives a row only if that changes."""
-        required = self._required
+        required, names = self._required, ["user_id", "module_id", "transaction_date"]
 
         def advance(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            before = dict(zip(*state.get)) if state.exists else {}
-            earliest = dict(before)
+            earliest, changed = defaultdict(dict), set()
+            for member, module, seconds in zip(*state.get) if state.exists else ():
+                earliest[member][module] = seconds
             for batch in batches:
-                for module, seconds in zip(batch["module_id"].tolist(), batch["transaction_date"].tolist()):
-                    earliest[module] = min(seconds, earliest.get(module, seconds))
-            if earliest != before:
-                state.update((list(earliest), list(earliest.values())))
-                if 0 < required <= len(earliest):
-                    reached = sorted(earliest.values())[required - 1]
-                    yield pd.DataFrame({"user_id": key, "seconds": reached, "unlocked": len(earliest)})
+                for member, module, seconds in zip(*(batch[name].tolist() for name in names)):
+                    if module not in earliest[member] or seconds < earliest[member][module]:
+                        earliest[member][module] = seconds
+                        changed.add(member)
+            if changed:
+                entries = ((member, *unlock) for member, modules in earliest.items() for unlock in modules.items())
+                state.update(tuple(map(list, zip(*entries))))
+
+            # A worker holds all new states in memory until it has a full batch of rows to send with them. So every
+            # member gives a row, with 0 seconds if there is nothing to record.
+            rows = []
+            for member, modules in earliest.items():
+                news = member in changed and 0 < required <= len(modules)
+                rows.append((member, sorted(modules.values())[required - 1] if news else 0, len(modules)))
+            yield pd.DataFrame(rows, columns=["user_id", "seconds", "unlocked"])
 
         unlocks = redemptions(without_modules(stream, self._excluded_ids)).where("transaction_date > 0")
-        members = thin_out(unlocks.select("user_id", "module_id", "transaction_date"), least="transaction_date")
-        completed = members.groupBy("user_id").applyInPandasWithState(
+        members = thin_out(unlocks.select(*names), least="transaction_date")
+        ranges = members.withColumn("id_range", F.shiftright("user_id", _RANGE_BITS)).groupBy("id_range")
+        completed = ranges.applyInPandasWithState(
             advance,
             outputStructType="user_id bigint, seconds bigint, unlocked bigint",
-            stateStructType="modules array<bigint>, seconds array<bigint>",
+            stateStructType="members array<bigint>, modules array<bigint>, seconds array<bigint>",
             outputMode="update",
             timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+        ).where("seconds > 0")
         return completed.select("user_id", epoch_time("seconds").alias("completed_at"), "unlocked")

@@ -10,6 +10,7 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import GroupedData
 
 from rosterflow.sources.tables import stream_table
 from rosterflow.streaming.email import DailyEmailActivity, EventIngest, LiveCampaignEngagement, ReadingSessions
@@ -77,6 +78,28 @@ def test_a_late_redemption_moves_the_milestone_earlier(spark, source, output, de
     assert deliver(job, redeemed(6, 30, 9)) == [(1, at("1970-01-01 00:00:30"), 3)]
 
 
+def test_members_without_a_milestone_do_not_pile_up_in_a_worker(spark, source, output, deliver, monkeypatch):
+    with_state, given = GroupedData.applyInPandasWithState, spark.sparkContext.accumulator(0)
+
+    def counting_rows(groups, advance, **options):
+        def counted(key, batches, state):
+            for rows in advance(key, batches, state):
+                given.add(len(rows))
+                yield rows
+
+        return with_state(groups, counted, **options)
+
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", counting_rows)
+    job = CompletionMilestones(spark, source(point_rules=[(n, "wlm_add_to_membership", 10) for n in (1, 2)]), output)
+    members = [-(2**63), *range(-100, 100), 2**63 - 1]
+    assert deliver(job, *((n, n, 20, 10, "deducted", "redeemed", 1) for n in members)) == []
+    # Only rows make a worker hand over its states.
+    assert given.value == len(members)
+    completing = [-(2**63), -1, 63, 64, 2**63 - 1]
+    milestones = deliver(job, *((n, n, 10, 10, "deducted", "redeemed", 2) for n in completing))
+    assert sorted(milestones) == [(n, at("1970-01-01 00:00:20"), 2) for n in completing]
+
+
 def test_the_earliest_listed_copy_of_an_event_wins_whenever_it_lands(spark, empty_source, output, deliver):
     def copy(page_no, *more):
         event = pulled_event("E", "2025-01-01T00:00:00Z", f"p{page_no}", {"a": 1})
