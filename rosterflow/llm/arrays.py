@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from numpy.typing import ArrayLike
+from numpy.typing import ArrayLike, DTypeLike
 
 
 def offsets_of(lengths: ArrayLike) -> np.ndarray:
@@ -37,6 +37,20 @@ def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return examples, codes
 
 
+def compress(values: np.ndarray) -> bytes:
+    """Numbers in few bytes, without loss. All their first bytes are compressed together, then all second ones, etc."""
+    planes = values.ravel().view(np.uint8).reshape(-1, values.itemsize).T
+    frames = (pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes)
+    return b"".join([values.nbytes.to_bytes(4), *frames])
+
+
+def decompress(packed: pa.BinaryScalar, dtype: DTypeLike) -> np.ndarray:
+    """The flat array that `compress` was given."""
+    content = packed.as_py()
+    planes = np.frombuffer(pa.decompress(content[4:], int.from_bytes(content[:4]), "zstd", asbytes=True), np.uint8)
+    return np.stack(np.split(planes, np.dtype(dtype).itemsize), axis=1).ravel().view(dtype)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: each bit of a result depends on all bits of the unsigned 64-bit value."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -17,14 +17,15 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm.arrays import offsets_of, scramble
+from rosterflow.llm.arrays import compress, decompress, offsets_of, scramble
 from rosterflow.llm.corpus import in_fold, read_corpus, spare_name
 from rosterflow.llm.log_bilinear import DIMENSIONS, LogBilinear, NoiseContrastiveTrainer
 from rosterflow.llm.tasks import map_batches, pieces_of, slices_by_size
-from rosterflow.llm.word_join import Positions, WordJoin
+from rosterflow.llm.word_join import Positions, WordJoin, store_large_rows
 from rosterflow.llm.word_vectors import SYMBOL_BITS, WordVectors, leaf_codes, symbols_of
 from rosterflow.operators.joins import SideTable
 from rosterflow.operators.partitioning import spread
+from rosterflow.storage.scratch import scratch_path, scratch_scope
 
 COMMON_WORDS = 1024
 ENDING_SYMBOLS = 512
@@ -51,9 +52,24 @@ def score_likelihood(docs: DataFrame, training: Column, seed: int = 0) -> DataFr
     text, `base_score` by add-one unigrams and `score` by the neural model. Repeated rows each count. Without training
     rows the baseline is 0 and all symbols are equally likely. `score` varies slightly with the partitioning.
     """
-    sequence, share, block = spare_name(), spare_name(), spare_name()
+    spark, share = docs.sparkSession, spare_name()
     dealt = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(len(LEARNING_RATES)))
-    words = WordJoin.of(docs.withColumn(share, F.when(training, dealt)), _tokens, F.isnotnull(share))
+    # Only the encoded texts outlast the scope, so the tables that they are made from take no disk during training.
+    path = scratch_path(spark, "texts")
+    with scratch_scope(spark):
+        words = WordJoin.of(docs.withColumn(share, F.when(training, dealt)), _tokens, F.isnotnull(share))
+        texts, tokens = _encode(words, share, path)
+        buckets, shards = words.buckets, max(words.buckets, _SHARDS_PER_BLOCK * words.blocks.count())
+    model = LogBilinear.untrained(tokens, seed)
+    for index, rate in enumerate(LEARNING_RATES):
+        model = _train(model, texts.where(F.col("share") == index).select("words"), rate, [seed, index])
+    means = store_large_rows(_learn_words(model, texts, shards, seed), "shard", buckets)
+    return _score(model, texts, _vectors_per_block(means), shards)
+
+
+def _encode(words: WordJoin, share: str, path: str) -> tuple[DataFrame, np.ndarray]:
+    """The texts as the keys of their `words`, with the baseline's figures in `row`; and the tokens of each symbol."""
+    sequence, block = spare_name(), spare_name()
     vocabulary = _with_symbols(words.store(words.word_counts()))
     tokens, distinct = _symbol_totals(vocabulary)
     log_total = np.log10(tokens.sum() + distinct.sum() + 1)
@@ -74,12 +90,7 @@ def score_likelihood(docs: DataFrame, training: Column, seed: int = 0) -> DataFr
     keyed = spread(vocabulary, "symbol").groupBy("symbol").applyInArrow(_with_keys, "word string, count long, key long")
     texts = words.reassemble(keyed, summarize, columns).drop("score")
     texts = texts.select(F.struct("*").dropFields(sequence, share, block), sequence, share, block)
-    texts = words.store_by_block(texts.toDF("row", "words", "share", "block"))
-    model = LogBilinear.untrained(tokens, seed)
-    for index, rate in enumerate(LEARNING_RATES):
-        model = _train(model, texts.where(F.col("share") == index).select("words"), rate, [seed, index])
-    shards = max(words.buckets, _SHARDS_PER_BLOCK * words.blocks.count())
-    return _score(model, texts, _learn_words(model, texts, shards, seed), shards)
+    return words.store_by_block(texts.toDF("row", "words", "share", "block"), path), tokens
 
 
 def _with_symbols(counts: DataFrame) -> DataFrame:
@@ -148,14 +159,22 @@ def _blank_vectors(model: LogBilinear, texts: pa.Table, shards: int) -> tuple[Wo
 
 
 def _vectors_of(packed: pa.BinaryScalar) -> np.ndarray:
-    return np.frombuffer(packed.as_py(), np.float16).reshape(-1, DIMENSIONS)
+    return decompress(packed, np.float16).reshape(-1, DIMENSIONS)
+
+
+def _as_gaps(ascending: np.ndarray) -> bytes:
+    return compress(np.diff(ascending, prepend=0))
+
+
+def _from_gaps(packed: pa.BinaryScalar) -> np.ndarray:
+    return np.cumsum(decompress(packed, np.int64))
 
 
 def _learn_words(model: LogBilinear, texts: DataFrame, shards: int, seed: int) -> DataFrame:
-    """The `vectors` that each `block` needs of each `shard` of the vocabulary.
+    """The `vectors` of each `shard` of the vocabulary, and the `places` among them that each of its `blocks` needs.
 
     Every block learns from all its training texts. A shard averages each of its vectors over the blocks, by how often
-    they used it, and sends it back to all blocks that need it.
+    they used it. A vector that a block did not use has no weight, and is not sent.
     """
 
     def learn(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,25 +184,41 @@ def _learn_words(model: LogBilinear, texts: DataFrame, shards: int, seed: int) -
         for keys, lengths in _pieces(block):
             words.learn(keys, lengths, random)
         for shard, some in by_shard.items():
-            arrays = {"keys": words.keys[some], "visits": words.visits[some], "vectors": np.half(words.vectors[some])}
-            packed = {name: [values.tobytes()] for name, values in arrays.items()}
+            visits = words.visits[some]
+            used = np.half(words.vectors[some[visits > 0]])
+            packed = {"keys": [_as_gaps(words.keys[some])], "visits": [compress(visits)], "vectors": [compress(used)]}
             yield pa.record_batch({"block": [number], "shard": [shard], **packed})
 
     def average(parts: pa.Table) -> pa.Table:
-        keys, lengths = _unpack(parts["keys"])
-        distinct, which = np.unique(keys, return_inverse=True)
-        places = np.split(which, offsets_of(lengths)[1:-1])
+        keys = [_from_gaps(packed) for packed in parts["keys"]]
+        distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+        places = np.split(which, offsets_of([len(some) for some in keys])[1:-1])
         sums, totals = np.zeros((len(distinct), DIMENSIONS)), np.zeros((len(distinct), 1))
-        for some, visits, vectors in zip(places, parts["visits"], parts["vectors"]):
-            weights = np.frombuffer(visits.as_py(), np.int32)[:, None]
-            sums[some] += weights * _vectors_of(vectors)
-            totals[some] += weights
-        means = np.half(sums / totals.clip(1))
-        return parts.select(["block", "shard"]).append_column("vectors", [[means[some].tobytes() for some in places]])
+        for some, packed, vectors in zip(places, parts["visits"], parts["vectors"]):
+            visits = decompress(packed, np.int32)
+            used, weights = some[visits > 0], visits[visits > 0, None]
+            sums[used] += weights * _vectors_of(vectors)
+            totals[used] += weights
+        means = compress(np.half(sums / totals.clip(1)))
+        needs = {"blocks": [parts["block"].to_pylist()], "places": [[_as_gaps(some) for some in places]]}
+        return pa.table({"shard": parts["shard"][:1], "vectors": [means], **needs})
 
     columns = "block long, shard long, keys binary, visits binary, vectors binary"
-    learned = texts.drop("row").groupBy("block").applyInArrow(learn, columns)
-    return spread(learned, "shard").groupBy("shard").applyInArrow(average, "block long, shard long, vectors binary")
+    learned = spread(texts.drop("row").groupBy("block").applyInArrow(learn, columns), "shard").groupBy("shard")
+    return learned.applyInArrow(average, "shard long, vectors binary, blocks array<long>, places array<binary>")
+
+
+def _vectors_per_block(means: DataFrame) -> DataFrame:
+    """The `vectors` that each `block` needs of each `shard`."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_struct_array():
+                vectors, blocks = _vectors_of(row["vectors"]), row["blocks"].values
+                needed = [compress(vectors.take(_from_gaps(some), axis=0)) for some in row["places"].values]
+                yield pa.record_batch({"block": blocks, "shard": [row["shard"]] * len(blocks), "vectors": needed})
+
+    return map_batches(means, deal, "block long, shard long, vectors binary")
 
 
 def _score(model: LogBilinear, texts: DataFrame, vectors: DataFrame, shards: int) -> DataFrame:

@@ -74,7 +74,7 @@ class WordJoin:
         blocks = map_batches(rows, lambda batches: _cut_blocks(batches, split, max_words), schema)
         buckets = min(shuffle_tasks(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
         numbered = blocks.withColumn("block", F.monotonically_increasing_id())
-        return cls(_store([numbered], "block", buckets, {"parquet.block.row.count.limit": "1"}), buckets)
+        return cls(store_large_rows(numbered, "block", buckets), buckets)
 
     def _occurrences(self, *columns: str) -> DataFrame:
         entries = self.blocks.select("block", F.posexplode(F.arrays_zip(*columns)).alias("slot", "entry"))
@@ -91,9 +91,9 @@ class WordJoin:
         """Compute a table with one row per word once, laid out so that `reassemble` need not shuffle it."""
         return _store([per_word], "word", self.buckets)
 
-    def store_by_block(self, rows: DataFrame) -> DataFrame:
-        """Compute a table once, laid out so that grouping it by `block` need not shuffle it."""
-        return _store([rows], "block", self.buckets, {"parquet.block.size": str(16 << 20)})
+    def store_by_block(self, rows: DataFrame, path: str) -> DataFrame:
+        """Compute a table once into a new folder, laid out so that grouping it by `block` need not shuffle it."""
+        return _store([rows], "block", self.buckets, {"path": path, "parquet.block.size": str(16 << 20)})
 
     def reassemble(self, per_word: DataFrame, summarize: Summarizer, columns: str, waves: int = 1) -> DataFrame:
         """The documents without their text, and with the `columns` that `summarize` derives from their words.
@@ -179,6 +179,11 @@ def _unpack(packed: pa.Buffer) -> np.ndarray:
     return np.frombuffer(packed, np.uint8).reshape(4, -1).T.ravel().view(np.uint32)
 
 
+def store_large_rows(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Compute a table whose rows take megabytes once, so that they are read one at a time, and free its shuffles."""
+    return _store([rows], key, buckets, {"parquet.block.row.count.limit": "1"})
+
+
 def _store(parts: Sequence[DataFrame], key: str, buckets: int, options: dict[str, str] | None = None) -> DataFrame:
     """Write one part after the other to a scratch table bucketed by `key`, freeing the shuffle files of each.
 

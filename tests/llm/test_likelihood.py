@@ -7,13 +7,17 @@ from dataclasses import replace
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rosterflow.llm.arrays import compress, decompress
 from rosterflow.llm.likelihood import COMMON_WORDS, ENDING_SYMBOLS, likelihood_scores, score_likelihood
 from rosterflow.llm.log_bilinear import DIMENSIONS, LogBilinear, NoiseContrastiveTrainer
 from rosterflow.llm.word_vectors import SYMBOL_BITS, WordVectors, leaf_codes
-from tests.comparing import in_order, rows_of
+from rosterflow.storage.files import Location
+from rosterflow.storage.scratch import application_folder
+from tests.comparing import in_order, plan_of, rows_of
 from tests.llm.texts import ODD_ROWS, documents, keeps_clashes, sample_rows, with_clashes, write_documents
 
 SYMBOLS = 5
@@ -102,6 +106,23 @@ def test_rarer_words_with_one_ending_are_told_apart_as_context_and_as_target(spa
     assert scores[0] - scores[1] > math.log10(2) < scores[2] - scores[3]
 
 
+@pytest.mark.parametrize("dtype", [np.float16, np.int32, np.int64])
+@pytest.mark.parametrize("size", [0, 8, 80_000])
+def test_compression_keeps_every_bit(dtype, size):
+    content = np.random.default_rng(4).bytes(size)
+    restored = decompress(pa.scalar(compress(np.frombuffer(content, dtype))), dtype)
+    assert restored.dtype == dtype and restored.tobytes() == content
+
+
+def test_scoring_keeps_only_the_texts_the_vectors_and_one_shuffle_on_disk(spark):
+    folder = Location(spark, application_folder(spark))
+    before = set(folder.names())
+    scored = score_likelihood(documents(spark, [(1, "a b"), (2, "b c")]), F.col("doc_id") == 1)
+    assert len(set(folder.names()) - before - {name for name in folder.names() if name.startswith("library")}) == 2
+    assert plan_of(scored).count("Exchange hashpartitioning") == 1
+    assert rows_of(scored, "doc_id", "n_known") == [(1, 3), (2, 2)]
+
+
 def test_without_training_rows_all_symbols_are_equally_likely(spark):
     docs = with_clashes(documents(spark, [(1, "a b"), (2, None)])).withColumn("score", F.lit("old"))
     rows = sorted(score_likelihood(docs, F.lit(None).cast("boolean")).collect())
