@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike, DTypeLike
@@ -12,6 +14,10 @@ def offsets_of(lengths: ArrayLike) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def slices_of(count: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, count, size))
+
+
 def lists_of(lengths: ArrayLike, values: pa.Array | np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
@@ -37,6 +43,25 @@ def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return examples, codes
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """What `np.unique` returns, by sorting, which is faster for integers than its hashing."""
+    ascending = np.sort(values)
+    return np.concatenate([ascending[:1], ascending[1:].compress(ascending[1:] != ascending[:-1])])
+
+
+def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and the lengths of the runs of equal values."""
+    borders = np.ones(len(values) + 1, bool)
+    borders[1:-1] = values[1:] != values[:-1]
+    offsets = np.flatnonzero(borders)
+    return offsets[:-1], np.diff(offsets)
+
+
+def longer_than(lengths: np.ndarray) -> list[int]:
+    """How many lengths exceed 0, 1 and so on. Of runs in descending length, so many have a first, a second... item."""
+    return (len(lengths) - np.bincount(lengths)[:-1].cumsum()).tolist()
+
+
 def compress(values: np.ndarray) -> bytes:
     """Numbers in few bytes, without loss. All their first bytes are compressed together, then all second ones, etc."""
     planes = values.ravel().view(np.uint8).reshape(-1, values.itemsize).T

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm.arrays import compress, decompress, offsets_of, scramble
+from rosterflow.llm.arrays import compress, decompress, offsets_of, scramble, sorted_distinct
 from rosterflow.llm.corpus import in_fold, read_corpus, spare_name
 from rosterflow.llm.log_bilinear import DIMENSIONS, LogBilinear, NoiseContrastiveTrainer
 from rosterflow.llm.tasks import map_batches, pieces_of, slices_by_size
@@ -39,6 +39,9 @@ _END = b""
 _PIECE_TOKENS = 1 << 18
 _SHARDS_PER_BLOCK = 16
 
+# Keys that differ only in so many last bits share a shard, which keeps the gaps between them small to store.
+_NEIGHBOUR_BITS = 9
+
 
 def _tokens(text: str) -> list[bytes]:
     return [*text.encode().lower().split(), _END]
@@ -120,8 +123,14 @@ def _symbol_totals(vocabulary: DataFrame) -> np.ndarray:
     return totals
 
 
-def _unpack(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(b"".join(sequences.to_pylist()), np.int64), pc.binary_length(sequences).to_numpy() // 8
+def _unpack(sequences: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of some texts, not copied if they lie in one chunk, and how many each text has."""
+    if isinstance(sequences, pa.ChunkedArray):
+        sequences = sequences.chunk(0) if sequences.num_chunks == 1 else sequences.combine_chunks()
+    sequences = sequences.cast(pa.large_binary())
+    _, offsets, content = sequences.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(sequences) + 1, 8 * sequences.offset)
+    return np.frombuffer(content[offsets[0] : offsets[-1]], np.int64), np.diff(offsets) // 8
 
 
 def _pieces(texts: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -150,9 +159,9 @@ def _train(model: LogBilinear, sequences: DataFrame, rate: float, seed: list[int
 
 def _blank_vectors(model: LogBilinear, texts: pa.Table, shards: int) -> tuple[WordVectors, dict[int, np.ndarray]]:
     """The vectors that a block of texts needs, and which of them belong to each shard."""
-    words = WordVectors(model, np.concatenate([pc.unique(keys).to_numpy() for keys, _ in _pieces(texts)]))
-    dealt = scramble(words.keys.view(np.uint64)) % shards
-    order = np.argsort(dealt, kind="stable")
+    words = WordVectors(model, np.concatenate([sorted_distinct(keys) for keys, _ in _pieces(texts)]))
+    dealt = (scramble(words.keys.view(np.uint64) >> _NEIGHBOUR_BITS) % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(dealt, kind="stable").astype(np.int32)
     numbers, starts = np.unique(dealt[order], return_index=True)
     pa.default_memory_pool().release_unused()
     return words, dict(zip(numbers.tolist(), np.split(order, starts[1:])))
@@ -224,13 +233,13 @@ def _vectors_per_block(means: DataFrame) -> DataFrame:
 def _score(model: LogBilinear, texts: DataFrame, vectors: DataFrame, shards: int) -> DataFrame:
     def score(block: pa.Table, parts: pa.Table) -> pa.Table:
         words, by_shard = _blank_vectors(model, block, shards)
+        # The vectors stay as narrow as they arrive, which leaves memory for scoring the whole block at once.
+        words.vectors = np.zeros(words.vectors.shape, np.float16)
         for shard, packed in zip(parts["shard"].to_pylist(), parts["vectors"]):
             words.vectors[by_shard[shard]] = _vectors_of(packed)
-        logs = [
-            np.add.reduceat(words.log_probabilities(keys, lengths), offsets_of(lengths)[:-1], dtype=np.float64)
-            for keys, lengths in _pieces(block)
-        ]
-        return pa.table({"row": block["row"], "score": np.concatenate(logs) / np.log(10)})
+        keys, lengths = _unpack(block["words"])
+        logs = np.split(words.log_probabilities(keys, lengths), offsets_of(lengths)[1:-1])
+        return pa.table({"row": block["row"], "score": [text.sum(dtype=np.float64) / np.log(10) for text in logs]})
 
     schema = texts.select("row", F.lit(0.0).alias("score")).schema
     scored = texts.drop("share").groupBy("block").cogroup(vectors.groupBy("block")).applyInArrow(score, schema)

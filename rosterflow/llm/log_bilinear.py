@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
+from math import exp, prod
 from typing import NamedTuple
 
 import numpy as np
 
-from rosterflow.llm.arrays import offsets_of, sigmoid
+from rosterflow.llm.arrays import longer_than, offsets_of, sigmoid, slices_of
 
 DIMENSIONS = 16
 
@@ -20,6 +22,9 @@ DIMENSIONS = 16
 _GROUPS, _GROUP_TOKENS, _NOISE_SAMPLES = 64, 64, 8
 _SOFTMAXES_AT_ONCE = 64
 
+# A product of two exponentials of numbers up to this size lies well within the range of 32-bit floats.
+_SAFE_EXPONENT = 30
+
 
 class _Weights(NamedTuple):
     """Views of one flat vector. The last input vector stands for the start of a text."""
@@ -36,8 +41,8 @@ class _Weights(NamedTuple):
     @classmethod
     def of(cls, flat: np.ndarray, symbols: int) -> _Weights:
         shapes = cls.shapes(symbols)
-        parts = np.split(flat, np.cumsum([np.prod(shape) for shape in shapes[:-1]]))
-        return cls(*map(np.reshape, parts, shapes))
+        bounds = pairwise(accumulate(map(prod, shapes), initial=0))
+        return cls(*(flat[start:stop].reshape(shape) for (start, stop), shape in zip(bounds, shapes)))
 
 
 @dataclass(frozen=True)
@@ -73,23 +78,12 @@ class LogBilinear:
     def predict(self, history: np.ndarray, offsets: np.ndarray | float = 0.0) -> np.ndarray:
         """The predicted vector after each pair of symbols, whose input vectors are moved by `offsets`."""
         inputs, _, context, _ = self.weights
-        return (inputs.take(history, axis=0) + offsets).reshape(len(history), -1) @ context
+        return (inputs.take(history, axis=0) + offsets).reshape(-1, len(context)) @ context
 
     def log_probabilities(self, trigrams: np.ndarray) -> np.ndarray:
-        return self.log_softmax(self.predict(trigrams[:, :2]), trigrams[:, 2])
-
-    def log_softmax(self, predicted: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Natural logarithms, normalised exactly over all symbols."""
-        _, outputs, _, biases = self.weights
-        priors, columns = (self.frequencies * np.exp(biases)).astype(np.float32), outputs.T.copy()
-        logs = np.einsum("td,td->t", predicted, outputs.take(symbols, axis=0)) + np.log(priors)[symbols]
-        for start in range(0, len(logs), _SOFTMAXES_AT_ONCE):
-            some = slice(start, start + _SOFTMAXES_AT_ONCE)
-            logits = predicted[some] @ columns
-            peaks = logits.max(axis=1)
-            logits -= peaks[:, None]
-            logs[some] -= peaks + np.log(np.exp(logits, out=logits) @ priors)
-        return logs
+        softmax, predicted = Softmax(self), self.predict(trigrams[:, :2])
+        return softmax.logits(predicted, trigrams[:, 2]) - softmax.log_totals(predicted)
 
     def steps(self, trigrams: np.ndarray, random: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The trigrams in random batches, each with a row of noise samples per group."""
@@ -111,6 +105,61 @@ class LogBilinear:
         return pull, push, pull[:, None] * real_vectors + (push.mT @ noise_vectors).reshape(-1, DIMENSIONS)
 
 
+class Softmax:
+    """A symbol's log probability is its logit less the log of a total: the sum of exp(logit) over all symbols."""
+
+    def __init__(self, model: LogBilinear):
+        _, self._outputs, _, biases = model.weights
+        self._priors, self._columns = (model.frequencies * np.exp(biases)).astype(np.float32), self._outputs.T.copy()
+
+    def logits(self, predicted: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        return np.einsum("td,td->t", predicted, self._outputs.take(symbols, axis=0)) + np.log(self._priors)[symbols]
+
+    def log_totals(self, predicted: np.ndarray) -> np.ndarray:
+        totals = np.empty(len(predicted), np.float32)
+        with np.errstate(over="ignore", invalid="ignore"):
+            for some in slices_of(len(totals), _SOFTMAXES_AT_ONCE):
+                totals[some] = self._factors(predicted[some]) @ self._priors
+        logs = _safe_logs(totals)
+        extreme = np.flatnonzero(np.isnan(logs))
+        for some in slices_of(len(extreme), _SOFTMAXES_AT_ONCE):
+            products = predicted[extreme[some]] @ self._columns
+            peaks = products.max(axis=1)
+            logs[extreme[some]] = peaks + np.log(np.exp(products - peaks[:, None]) @ self._priors)
+        return logs
+
+    def table(self, parts: np.ndarray) -> np.ndarray:
+        """For each part of a predicted vector, exp(logit) of all symbols if it were the only part. NaN if extreme."""
+        table = parts @ self._columns
+        table[np.maximum(table.max(axis=1), -table.min(axis=1)) > _SAFE_EXPONENT] = np.nan
+        return np.multiply(np.exp(table, out=table), self._priors, out=table)
+
+    def paired_log_totals(
+        self, parts: np.ndarray, lengths: np.ndarray, rows: np.ndarray, table: np.ndarray
+    ) -> np.ndarray:
+        """The log totals of each of `parts` added to the parts behind its run of `rows` of a table. NaN if extreme.
+
+        As exp(a + b) = exp(a) exp(b), a part needs its exponentials once, and each of its pairs one dot product.
+        """
+        starts, order, totals = offsets_of(lengths), np.argsort(-lengths), np.empty(len(rows), np.float32)
+        with np.errstate(over="ignore", invalid="ignore"):
+            for some in slices_of(len(order), _SOFTMAXES_AT_ONCE):
+                factors, pairs = self._factors(parts.take(order[some], axis=0)), starts[order[some]] - 1
+                for count in longer_than(lengths[order[some]]):
+                    pairs = pairs[:count] + 1
+                    totals[pairs] = np.vecdot(factors[:count], table.take(rows[pairs], axis=0))
+        return _safe_logs(totals)
+
+    def _factors(self, parts: np.ndarray) -> np.ndarray:
+        products = parts @ self._columns
+        return np.exp(products, out=products)
+
+
+def _safe_logs(totals: np.ndarray) -> np.ndarray:
+    """NaN where a total is so large or so small that its terms may have left the range of 32-bit floats."""
+    return np.log(np.where((totals > exp(-_SAFE_EXPONENT)) & (totals < exp(_SAFE_EXPONENT)), totals, np.nan))
+
+
 class NoiseContrastiveTrainer:
     """Improves a copy of a model's parameters with Adagrad, by telling real symbols from sampled ones."""
 

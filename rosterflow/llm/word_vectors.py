@@ -12,16 +12,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow.compute as pc
 
-from rosterflow.llm.arrays import factorize, offsets_of, sigmoid
-from rosterflow.llm.log_bilinear import DIMENSIONS, LogBilinear, sum_vectors
+from rosterflow.llm.arrays import expand_ranges, longer_than, offsets_of, runs_of, sigmoid, slices_of, sorted_distinct
+from rosterflow.llm.log_bilinear import DIMENSIONS, LogBilinear, Softmax
 
 SYMBOL_BITS = 16
 
 _START = 0
 _RATE = 0.2
 _TOKENS_AT_ONCE = 4096
+_SORTED_AT_ONCE = 1 << 17
+
+# These affect speed and memory only: the words whose exponentials are kept, and the longest sums made side by side.
+_TABLED_WORDS = 4096
+_SHORT_SUM = 12
 
 
 def symbols_of(keys: np.ndarray) -> np.ndarray:
@@ -48,67 +52,174 @@ def _parents(keys: np.ndarray) -> np.ndarray:
     return np.where(codes > 0, codes << SYMBOL_BITS | symbols_of(keys), _START)
 
 
+def _levels(words: np.ndarray) -> list[np.ndarray]:
+    """By depth, the sorted keys of some words and of the nodes above them."""
+    leaves, levels = sorted_distinct(words), [words[:0]]
+    for depth in reversed(range(int(leaves[-1] >> SYMBOL_BITS).bit_length())):
+        leaves, deepest = np.split(leaves, [np.searchsorted(leaves, 1 << depth + SYMBOL_BITS)])
+        levels.append(sorted_distinct(np.concatenate([deepest, _parents(levels[-1])])))
+    return levels[:0:-1]
+
+
+def _put(vectors: np.ndarray, places: np.ndarray, values: np.ndarray) -> None:
+    """`vectors[places] = values`, with each vector seen as one item, which numpy copies faster than a row."""
+    whole = np.dtype((np.void, vectors.strides[0]))
+    vectors.view(whole).put(places, values.view(whole))
+
+
+def _sum_by_node(nodes: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct nodes, how many vectors each has, and their sums."""
+    tagged = np.sort(nodes.astype(np.int64) << 32 | np.arange(len(nodes)))
+    nodes, places = tagged >> 32, tagged & (1 << 32) - 1
+    starts, counts = runs_of(nodes)
+    capped = np.minimum(counts, _SHORT_SUM + 1).astype(np.int8)
+    order, long = np.argsort(-capped, kind="stable"), np.count_nonzero(capped > _SHORT_SUM)
+    starts, counts = starts.take(order), counts.take(order)
+    sums = vectors.take(places.take(starts), axis=0)
+    repeated = sums[: np.count_nonzero(capped > 1)].astype(np.float64)
+    for rank, stop in enumerate(longer_than(capped[capped > 1])[1:], 1):
+        repeated[long:stop] += vectors.take(places.take(starts[long:stop] + rank), axis=0)
+    terms = vectors.take(places.take(expand_ranges(starts[:long], starts[:long] + counts[:long])[1]), axis=0)
+    repeated[:long] = np.add.reduceat(terms.astype(np.float64), offsets_of(counts[:long])[:-1])
+    sums[: len(repeated)] = repeated
+    return nodes.take(starts), counts, sums
+
+
 class WordVectors:
     """The vectors that some words need, by sorted `keys`: the start of a text, the words, and the nodes above them."""
 
     def __init__(self, model: LogBilinear, words: np.ndarray):
-        levels = [np.array([_START]), pc.unique(words).to_numpy()]
-        while levels[-1].any():
-            levels.append(pc.unique(_parents(levels[-1])).to_numpy())
-        keys = np.sort(np.concatenate(levels))
-        self.model, self.keys = model, keys[np.diff(keys, prepend=-1) > 0]
+        levels = [np.array([_START]), *_levels(words)]
+        self.model, self.keys = model, np.concatenate(levels)
         self.vectors = np.zeros((len(self.keys), DIMENSIONS), np.float32)
         self.visits = np.zeros(len(self.keys), np.int32)
         self._squares = np.ones(len(self.keys), np.float32)
-        self._parents = np.searchsorted(self.keys, _parents(self.keys)).astype(np.int32)
-        self._sides = (2 * (self.keys >> SYMBOL_BITS & 1) - 1).astype(np.int8)
-        self._symbols = np.where(self.keys == _START, len(model.frequencies), symbols_of(self.keys)).astype(np.int32)
+        self._depths = np.repeat(np.int8([0, *range(len(levels) - 1)]), [len(keys) for keys in levels])
+        # Twice the place of a node's parent, plus the branch that leads from there to the node.
+        links = (2 * np.searchsorted(self.keys, _parents(keys)) + (keys >> SYMBOL_BITS & 1) for keys in levels)
+        self._links = np.concatenate([some.astype(np.int32) for some in links])
+        self._symbols = symbols_of(self.keys).astype(np.uint16)
+        self._symbols[_START] = len(model.frequencies)
 
     def learn(self, words: np.ndarray, lengths: np.ndarray, random: np.random.Generator) -> None:
         """Improve the vectors with Adagrad on some non-empty texts. The model of the symbols stays as it is."""
-        for batch, noise in self.model.steps(self._trigrams(words, lengths), random):
-            predicted = self._predict(batch)
-            by_predicted = self.model.contrast(predicted, self._symbols[batch[:, 2]], noise)[2]
-            nodes, ascents = [], []
-            for tokens, above, sides in self._paths(batch[:, 2]):
-                vectors, seen = self.vectors.take(above, axis=0), predicted.take(tokens, axis=0)
-                pull = (sides * sigmoid(-sides * np.einsum("td,td->t", seen, vectors)))[:, None]
-                by_predicted[tokens] += pull * vectors
+        for batch, noise in self.model.steps(self.model.trigrams(self._places(words), lengths, _START), random):
+            predicted = self._predict(batch[:, :2])
+            by_predicted = self.model.contrast(predicted, self._symbols.take(batch[:, 2]), noise)[2]
+            order = self._deepest_first(batch[:, 2])
+            targets, seen, by_seen = (rows.take(order, axis=0) for rows in (batch[:, 2], predicted, by_predicted))
+            nodes, filled = [batch[:, :2].ravel()], 2 * len(batch)
+            ascents = np.empty((filled + self._depths.take(targets).sum(), DIMENSIONS), np.float32)
+            for count, above, sides in self._paths(targets):
+                vectors = self.vectors.take(above, axis=0)
+                pull = sides * sigmoid(-sides * np.einsum("td,td->t", seen[:count], vectors))
+                pull = pull.repeat(DIMENSIONS).reshape(-1, DIMENSIONS)
+                by_seen[:count] += np.multiply(pull, vectors, out=vectors)
+                np.multiply(pull, seen[:count], out=ascents[filled : filled + count])
                 nodes.append(above)
-                ascents.append(pull * seen)
-            by_context = (by_predicted @ self.model.weights.context.T).reshape(-1, DIMENSIONS)
-            self._ascend(np.concatenate([batch[:, :2].ravel(), *nodes]), np.concatenate([by_context, *ascents]))
+                filled += count
+            _put(by_predicted, order, by_seen)
+            ascents[: 2 * len(batch)] = (by_predicted @ self.model.weights.context.T).reshape(-1, DIMENSIONS)
+            self._ascend(np.concatenate(nodes), ascents)
 
     def log_probabilities(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For each position of some non-empty texts, a natural logarithm that is normalised exactly over all words."""
-        trigrams, parts = self._trigrams(words, lengths), []
-        for batch in np.split(trigrams, range(_TOKENS_AT_ONCE, len(trigrams), _TOKENS_AT_ONCE)):
-            predicted = self._predict(batch)
-            logs = self.model.log_softmax(predicted, self._symbols[batch[:, 2]])
-            for tokens, above, sides in self._paths(batch[:, 2]):
-                odds = sides * np.einsum("td,td->t", predicted.take(tokens, axis=0), self.vectors.take(above, axis=0))
-                logs[tokens] += np.minimum(odds, 0) - np.log1p(np.exp(-np.abs(odds)))
-            parts.append(logs)
-        return np.concatenate(parts)
-
-    def _trigrams(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        distinct, which = np.unique(words, return_inverse=True)
-        return self.model.trigrams(np.searchsorted(self.keys, distinct)[which], lengths, _START)
-
-    def _predict(self, trigrams: np.ndarray) -> np.ndarray:
-        return self.model.predict(self._symbols.take(trigrams[:, :2]), self.vectors.take(trigrams[:, :2], axis=0))
-
-    def _paths(self, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Level by level towards the roots: the tokens that are not there yet, their next nodes, and their branches."""
-        tokens = np.arange(len(nodes))
-        while len(below := np.flatnonzero(above := self._parents.take(nodes))):
-            tokens, sides, nodes = tokens[below], self._sides.take(nodes[below]), above[below]
-            yield tokens, nodes, sides
+        """For each position of some non-empty texts, a natural logarithm that is normalised exactly over all words.
+
+        Positions share the work of normalising, so many texts at once take less time than one after the other.
+        """
+        is_word = np.ones(len(words) + 2 * len(lengths), bool)
+        is_word[offsets_of(lengths + 2)[:-1, None] + np.arange(2)] = False
+        places = np.full(len(is_word), _START, np.int32)
+        places[is_word] = self._places(words)
+        softmax, targets, is_word = Softmax(self.model), places[2:], is_word[2:]
+        logs = self._log_totals(places[:-1], softmax)
+        for some in slices_of(len(logs), _TOKENS_AT_ONCE):
+            at = some.start + np.flatnonzero(is_word[some])
+            at = at.take(self._deepest_first(targets[at]))
+            predicted = self._predict(np.column_stack([places[at], places[at + 1]]))
+            sums = softmax.logits(predicted, self._symbols.take(targets[at])) - logs[at]
+            for count, above, sides in self._paths(targets[at]):
+                vectors = self.vectors.take(above, axis=0).astype(np.float32, copy=False)
+                odds = sides * np.einsum("td,td->t", predicted[:count], vectors)
+                sums[:count] += np.minimum(odds, 0) - np.log1p(np.exp(-np.abs(odds)))
+            logs[at] = sums
+        return logs[is_word]
+
+    def _log_totals(self, places: np.ndarray, softmax: Softmax) -> np.ndarray:
+        """The softmax's log total after each two neighbours in a sequence, computed once per distinct pair.
+
+        Pairs are grouped by their rarer word. The other one is mostly so common that it has a row in a table.
+        """
+        counts = np.zeros(len(self.keys), np.int32)
+        for some in slices_of(len(places), _SORTED_AT_ONCE):
+            np.add.at(counts, places[some], np.int32(1))
+        pairs, logs = (places[:-1], places[1:]), np.empty(len(places) - 1, np.float32)
+        shares = len(places) // _SORTED_AT_ONCE + 1
+        groups = np.empty(len(logs), np.min_scalar_type(2 * shares))
+        for some in slices_of(len(logs), _SORTED_AT_ONCE):
+            far, near = pairs[0][some], pairs[1][some]
+            side = counts.take(near) < counts.take(far)
+            groups[some] = np.where(side, near, far) % shares * 2 + side
+        used = np.flatnonzero(counts)
+        commonest = used[np.argsort(-counts[used])[:_TABLED_WORDS]]
+        row_of = np.full(len(self.keys), -1, np.int16)
+        row_of[commonest] = np.arange(len(commonest))
+        for side in (0, 1):
+            table = softmax.table(self._parts(commonest, 1 - side))
+            for share in range(shares):
+                at = np.flatnonzero(groups == 2 * share + side)
+                numbers = pairs[side][at].astype(np.int64) << 32 | pairs[1 - side][at]
+                numbers, which = np.unique(numbers, return_inverse=True)
+                rarer, other = numbers >> 32, numbers & (1 << 32) - 1
+                logs[at] = self._pair_log_totals(rarer, other, side, softmax, table, row_of.take(other))[which]
+            del table
+        return logs
+
+    def _pair_log_totals(
+        self, rarer: np.ndarray, other: np.ndarray, side: int, softmax: Softmax, table: np.ndarray, rows: np.ndarray
+    ) -> np.ndarray:
+        """For pairs sorted by the `rarer` word, which stands on `side`. `rows` is -1 where `other` is not tabled."""
+        tabled, logs = np.flatnonzero(rows >= 0), np.full(len(rarer), np.nan, np.float32)
+        starts, lengths = runs_of(rarer[tabled])
+        logs[tabled] = softmax.paired_log_totals(self._parts(rarer[tabled[starts]], side), lengths, rows[tabled], table)
+        rest = np.flatnonzero(np.isnan(logs))
+        history = np.column_stack([other[rest], rarer[rest]] if side else [rarer[rest], other[rest]])
+        logs[rest] = softmax.log_totals(self._predict(history))
+        return logs
+
+    def _places(self, words: np.ndarray) -> np.ndarray:
+        places = np.empty(len(words), np.int32)
+        for some in slices_of(len(words), _SORTED_AT_ONCE):
+            distinct, which = np.unique(words[some], return_inverse=True)
+            places[some] = np.searchsorted(self.keys, distinct)[which]
+        return places
+
+    def _predict(self, history: np.ndarray) -> np.ndarray:
+        return self.model.predict(self._symbols.take(history), self.vectors.take(history, axis=0))
+
+    def _parts(self, places: np.ndarray, side: int) -> np.ndarray:
+        """What words add to the predicted vector as the second last word (side 0) or as the last (side 1)."""
+        inputs, _, context, _ = self.model.weights
+        seen = inputs.take(self._symbols.take(places), axis=0) + self.vectors.take(places, axis=0)
+        return seen @ np.split(context, 2)[side]
+
+    def _deepest_first(self, nodes: np.ndarray) -> np.ndarray:
+        return np.argsort(-self._depths.take(nodes), kind="stable")
+
+    def _paths(self, nodes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Level by level towards the roots: how many tokens are not there yet, their next nodes, and their branches.
+
+        The deepest nodes must come first, so that the tokens on their way are always the first ones.
+        """
+        for count in longer_than(self._depths.take(nodes)):
+            links = self._links.take(nodes[:count])
+            nodes = links >> 1
+            yield count, nodes, (2 * (links & 1) - 1).astype(np.float32)
 
     def _ascend(self, nodes: np.ndarray, ascents: np.ndarray) -> None:
-        examples, which = factorize(nodes)
-        nodes, sums = nodes[examples], sum_vectors(which, ascents, len(examples))
-        sums = sums.astype(np.float32).reshape(-1, DIMENSIONS)
-        self.visits[nodes] += np.bincount(which)
-        self._squares[nodes] += np.einsum("td,td->t", sums, sums) / DIMENSIONS
-        self.vectors[nodes] = self.vectors.take(nodes, axis=0) + (_RATE / np.sqrt(self._squares[nodes]))[:, None] * sums
+        nodes, counts, sums = _sum_by_node(nodes, ascents)
+        np.add.at(self.visits, nodes, counts.astype(np.int32))
+        self._squares[nodes] = squares = self._squares.take(nodes) + np.einsum("td,td->t", sums, sums) / DIMENSIONS
+        sums *= (_RATE / np.sqrt(squares))[:, None]
+        sums += self.vectors.take(nodes, axis=0)
+        _put(self.vectors, nodes, sums)

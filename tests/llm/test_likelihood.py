@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rosterflow.llm import likelihood, word_vectors
 from rosterflow.llm.arrays import compress, decompress
 from rosterflow.llm.likelihood import COMMON_WORDS, ENDING_SYMBOLS, likelihood_scores, score_likelihood
 from rosterflow.llm.log_bilinear import DIMENSIONS, LogBilinear, NoiseContrastiveTrainer
@@ -96,6 +97,67 @@ def test_the_probabilities_of_all_words_add_up_to_one(model):
     assert np.exp(logs[2::3]).sum() == pytest.approx(1, rel=1e-4)
 
 
+def tree_keys(words, symbols=SYMBOLS):
+    return (leaf_codes(10_000 // np.arange(1, words + 1))[:, None] << SYMBOL_BITS | np.arange(symbols)).ravel()
+
+
+def plain_log_probability(words, far, near, target):
+    """In 64-bit floats, from three keys. The key 0 is the start of a text."""
+    vector_of = dict(zip(words.keys, np.float64(words.vectors)))
+    inputs, outputs, context, biases = words.model.weights
+    seen = [inputs[key % (1 << SYMBOL_BITS) if key else SYMBOLS] + vector_of[key] for key in (far, near)]
+    predicted, (code, symbol) = np.concatenate(seen) @ context, divmod(target, 1 << SYMBOL_BITS)
+    logits = outputs @ predicted + biases + np.log(words.model.frequencies)
+    log = logits[symbol] - np.logaddexp.reduce(logits)
+    while code > 1:
+        code, branch = divmod(code, 2)
+        log -= np.logaddexp(0, (1 - 2 * branch) * vector_of[code << SYMBOL_BITS | symbol] @ predicted)
+    return log
+
+
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("tabled", [1, 10, 1000])
+@pytest.mark.parametrize("spread", [0.3, 8, 60])
+def test_shared_totals_give_each_position_its_own_probability(model, monkeypatch, spread, tabled):
+    monkeypatch.setattr(word_vectors, "_TABLED_WORDS", tabled)
+    monkeypatch.setattr(word_vectors, "_SORTED_AT_ONCE", 16)
+    monkeypatch.setattr(word_vectors, "_TOKENS_AT_ONCE", 50)
+    random, lengths = np.random.default_rng(5), np.array([1, 2, 400, 1, 196])
+    keys = tree_keys(30).take(random.zipf(1.2, lengths.sum()) % (30 * SYMBOLS))
+    words = WordVectors(model, keys)
+    words.vectors[:] = random.normal(0, spread, words.vectors.shape)
+    texts = [[0, 0, *text] for text in np.split(keys, lengths.cumsum()[:-1])]
+    expected = [plain_log_probability(words, *three) for text in texts for three in zip(text, text[1:], text[2:])]
+    assert words.log_probabilities(keys, lengths) == pytest.approx(expected, rel=1e-4, abs=1e-4)
+
+
+def test_the_exponentials_of_a_common_word_are_not_computed_at_every_position(monkeypatch):
+    symbols, random, exp, computed = 500, np.random.default_rng(6), np.exp, []
+    keys = random.choice(tree_keys(1, 100), 20_000)
+    words = WordVectors(LogBilinear.untrained(np.ones(symbols), seed=0), keys)
+    monkeypatch.setattr(np, "exp", lambda values, **options: computed.append(values.size) or exp(values, **options))
+    assert words.log_probabilities(keys, np.full(100, 200)) == pytest.approx(-math.log(symbols), rel=1e-5)
+    assert sum(computed) < 5 * 100 * symbols
+
+
+@pytest.mark.parametrize("counts", [[1], [1, 1, 1], [2, 1, 3], [500], range(1, 30)])
+def test_every_vector_is_added_to_its_node(counts):
+    random = np.random.default_rng(7)
+    nodes = random.permutation(np.repeat(np.arange(len(counts)), counts))
+    vectors = random.integers(100, size=(len(nodes), DIMENSIONS)).astype(np.float32)
+    summed = zip(*(column.tolist() for column in word_vectors._sum_by_node(nodes, vectors)))
+    assert sorted(summed) == [(n, count, vectors[nodes == n].sum(axis=0).tolist()) for n, count in enumerate(counts)]
+
+
+def test_the_keys_of_a_block_travel_to_their_shards_in_few_bytes():
+    texts, model = pa.table({"words": [tree_keys(300, 512).tobytes()]}), LogBilinear.untrained(np.ones(512), seed=0)
+    words, by_shard = likelihood._blank_vectors(model, texts, 32)
+    packed = [likelihood._as_gaps(words.keys[some]) for some in by_shard.values()]
+    arrived = np.concatenate([likelihood._from_gaps(pa.scalar(some)) for some in packed])
+    assert np.array_equal(np.sort(arrived), words.keys) and len(packed) == 32
+    assert sum(map(len, packed)) < len(words.keys) / 4
+
+
 def test_rarer_words_with_one_ending_are_told_apart_as_context_and_as_target(spark):
     # Made-up texts, in which all of the filler's words are commoner than those of the pairs.
     filler = " ".join(f"w{number}" for number in range(COMMON_WORDS + 50))
