@@ -21,7 +21,7 @@ from rosterflow.llm.arrays import compress, decompress, offsets_of, scramble, so
 from rosterflow.llm.corpus import in_fold, read_corpus, spare_name
 from rosterflow.llm.log_bilinear import DIMENSIONS, LogBilinear, NoiseContrastiveTrainer
 from rosterflow.llm.tasks import map_batches, pieces_of, slices_by_size
-from rosterflow.llm.word_join import Positions, WordJoin, store_large_rows
+from rosterflow.llm.word_join import ArraySplitter, Positions, WordJoin, store_large_rows
 from rosterflow.llm.word_vectors import SYMBOL_BITS, WordVectors, leaf_codes, symbols_of
 from rosterflow.operators.joins import SideTable
 from rosterflow.operators.partitioning import spread
@@ -33,9 +33,6 @@ ENDING_SYMBOLS = 512
 # One pass per rate. Each takes an equal share of the training texts, so together they learn from every text once.
 LEARNING_RATES = (0.2, 0.1, 0.07, 0.04)
 
-# No word is empty, so the empty word can mark the end of a text.
-_END = b""
-
 _PIECE_TOKENS = 1 << 18
 _SHARDS_PER_BLOCK = 16
 
@@ -43,8 +40,10 @@ _SHARDS_PER_BLOCK = 16
 _NEIGHBOUR_BITS = 9
 
 
-def _tokens(text: str) -> list[bytes]:
-    return [*text.encode().lower().split(), _END]
+def _tokens(texts: pa.StringArray) -> pa.ListArray:
+    """No word is empty, so the empty word marks the end of a text. It is what a space at the end splits off."""
+    closed = pc.binary_join_element_wise(pc.ascii_lower(texts), "", " ")
+    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(closed))
 
 
 def score_likelihood(docs: DataFrame, training: Column, seed: int = 0) -> DataFrame:
@@ -60,7 +59,7 @@ def score_likelihood(docs: DataFrame, training: Column, seed: int = 0) -> DataFr
     # Only the encoded texts outlast the scope, so the tables that they are made from take no disk during training.
     path = scratch_path(spark, "texts")
     with scratch_scope(spark):
-        words = WordJoin.of(docs.withColumn(share, F.when(training, dealt)), _tokens, F.isnotnull(share))
+        words = WordJoin.of(docs.withColumn(share, F.when(training, dealt)), ArraySplitter(_tokens), F.isnotnull(share))
         texts, tokens = _encode(words, share, path)
         buckets, shards = words.buckets, max(words.buckets, _SHARDS_PER_BLOCK * words.blocks.count())
     model = LogBilinear.untrained(tokens, seed)

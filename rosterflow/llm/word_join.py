@@ -39,6 +39,12 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 Splitter = Callable[[str], Sequence[str | bytes]]
 
 
+class ArraySplitter(NamedTuple):
+    """A function from an array of texts, none of them null, to their lists of words. Faster than a `Splitter`."""
+
+    function: Callable[[pa.StringArray], pa.ListArray]
+
+
 class Positions(NamedTuple):
     """The words of some consecutive documents: word number i of them all has the values in row `slots[i]`."""
 
@@ -61,7 +67,11 @@ class WordJoin:
 
     @classmethod
     def of(
-        cls, docs: DataFrame, split: Splitter, counted: Column | None = None, max_words: int = BLOCK_WORDS
+        cls,
+        docs: DataFrame,
+        split: Splitter | ArraySplitter,
+        counted: Column | None = None,
+        max_words: int = BLOCK_WORDS,
     ) -> WordJoin:
         """Cut every text into words, once. Word counts cover the documents for which `counted` is true."""
         spark = docs.sparkSession
@@ -123,46 +133,83 @@ class WordJoin:
         return results.withColumn("row", F.col("row").dropFields(*added.names)).select("row.*", *added.names)
 
 
-class _Block:
-    """Collects documents and gives their distinct words slots, in order of appearance."""
+class _TextNumbering:
+    """Gives distinct words slots in order of appearance, one text at a time."""
 
     def __init__(self, split: Splitter):
         self.split = split
         self.slot_of = defaultdict(count().__next__)
         self.slots = array("I")
+
+    def add(self, texts: pa.Array) -> list[int]:
+        """Returns how many words each text has."""
+        lengths = []
+        for text in texts.to_pylist():
+            words = self.split(text or "")
+            self.slots.extend(map(self.slot_of.__getitem__, words))
+            lengths.append(len(words))
+        return lengths
+
+    def slots_and_words(self) -> tuple[np.ndarray, pa.Array]:
+        return np.frombuffer(self.slots, np.uint32), pa.array(list(self.slot_of), pa.string())
+
+
+class _ArrayNumbering:
+    """Gives the same slots without making a Python object of any word."""
+
+    def __init__(self, split: ArraySplitter):
+        self.split = split.function
+        self.pieces: list[pa.DictionaryArray] = []
+
+    def add(self, texts: pa.Array) -> list[int]:
+        words = self.split(texts.fill_null("").cast(pa.string()))
+        self.pieces.append(words.flatten().dictionary_encode())
+        return words.value_lengths().to_pylist()
+
+    def slots_and_words(self) -> tuple[np.ndarray, pa.Array]:
+        merged = pa.concat_arrays(self.pieces)
+        return merged.indices.to_numpy().view(np.uint32), merged.dictionary
+
+
+class _Block:
+    """Collects documents and gives their distinct words slots, in order of appearance."""
+
+    def __init__(self, split: Splitter | ArraySplitter):
+        self.numbering = _ArrayNumbering(split) if isinstance(split, ArraySplitter) else _TextNumbering(split)
         self.lengths: list[int] = []
         self.documents: list[pa.RecordBatch] = []
-        self.bytes = 0
+        self.words = self.bytes = 0
 
     def add(self, batch: pa.RecordBatch) -> None:
-        for text in batch["text"].to_pylist():
-            words = self.split(text or "")
-            self.slots.extend(map(self.slot_of.__getitem__, words))
-            self.lengths.append(len(words))
+        lengths = self.numbering.add(batch["text"])
+        self.lengths += lengths
+        self.words += sum(lengths)
         # A copy, since a slice would keep the texts of the whole input batch in memory.
         self.documents.append(batch.drop_columns("text").take(np.arange(len(batch))))
         self.bytes += batch.nbytes
 
     def to_row(self) -> pa.RecordBatch:
-        documents, slots = pa.concat_batches(self.documents), np.frombuffer(self.slots, np.uint32)
-        counts = np.zeros(len(self.slot_of), np.int64)
+        documents, (slots, words) = pa.concat_batches(self.documents), self.numbering.slots_and_words()
+        counts = np.zeros(len(words), np.int64)
         np.add.at(counts, slots[np.repeat(documents["counted"].to_numpy(zero_copy_only=False), self.lengths)], 1)
         return pa.record_batch(
             {
                 "lengths": lists_of([len(documents)], np.array(self.lengths, np.int64)),
                 "slots": pa.array([_pack(slots)]),
-                "words": lists_of([len(counts)], pa.array(list(self.slot_of), pa.string())),
+                "words": lists_of([len(counts)], words),
                 "counts": lists_of([len(counts)], counts),
                 "rows": lists_of([len(documents)], documents["row"]),
             }
         )
 
 
-def _cut_blocks(batches: Iterator[pa.RecordBatch], split: Splitter, max_words: int) -> Iterator[pa.RecordBatch]:
+def _cut_blocks(
+    batches: Iterator[pa.RecordBatch], split: Splitter | ArraySplitter, max_words: int
+) -> Iterator[pa.RecordBatch]:
     block = _Block(split)
     for piece in pieces_of(batches, "text"):
         block.add(piece)
-        if len(block.slots) >= max_words or block.bytes >= BLOCK_BYTES:
+        if block.words >= max_words or block.bytes >= BLOCK_BYTES:
             yield block.to_row()
             block = _Block(split)
     if block.lengths:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rosterflow.llm import likelihood, word_vectors
+from rosterflow.llm import likelihood, word_join, word_vectors
 from rosterflow.llm.arrays import compress, decompress
 from rosterflow.llm.likelihood import COMMON_WORDS, ENDING_SYMBOLS, likelihood_scores, score_likelihood
 from rosterflow.llm.log_bilinear import DIMENSIONS, LogBilinear, NoiseContrastiveTrainer
@@ -140,6 +140,15 @@ def test_the_exponentials_of_a_common_word_are_not_computed_at_every_position(mo
     assert sum(computed) < 5 * 100 * symbols
 
 
+@pytest.mark.parametrize("max_words", [1, word_join.BLOCK_WORDS])
+def test_whole_arrays_are_cut_into_the_same_blocks_as_single_texts(max_words):
+    texts = [text for _, text in ODD_ROWS] + ["  Both  ends\n", "a\x1cb\x85c\u2003d\x0be", " "]
+    batch = pa.record_batch({"row": range(len(texts)), "text": texts, "counted": np.arange(len(texts)) % 3 > 0})
+    splitters = word_join.ArraySplitter(likelihood._tokens), lambda text: [*text.encode().lower().split(), b""]
+    by_array, by_text = (list(word_join._cut_blocks([batch, batch[5:]], split, max_words)) for split in splitters)
+    assert by_array == by_text
+
+
 @pytest.mark.parametrize("counts", [[1], [1, 1, 1], [2, 1, 3], [500], range(1, 30)])
 def test_every_vector_is_added_to_its_node(counts):
     random = np.random.default_rng(7)
