@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -106,27 +106,18 @@ class ReadingSessions(LiveTable):
         return distinct_rows(readings, ["event_id"], self._expiry)
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        events = self.settle(batch)
         # Events in one slot as long as the gap share a session, so a reader has few pieces however many events.
-        fresh = (
-            events.groupBy("profile_id", time_slot("ts", self._gap).alias("slot"))
+        fresh = self.settle(
+            batch.groupBy("profile_id", time_slot("ts", self._gap).alias("slot"))
             .agg(F.expr("min(ts) AS started_at"), F.expr("max(ts) AS ended_at"), *kind_counts("opens", "clicks"))
-            .selectExpr(*_SESSION, "opens", "clicks", "false AS stored")
+            .drop("slot")
         )
-        pieces = fresh.unionByName(self._sessions_near(events).withColumn("stored", F.lit(True)))
+        # No piece is longer than the gap, so a session near any of its events is near one of its ends.
+        near = self._sessions_near(fresh.selectExpr("profile_id", "explode(array(started_at, ended_at)) AS ts"))
+        pieces = fresh.withColumn("stored", F.lit(False)).unionByName(near.withColumn("stored", F.lit(True)))
         in_order = OrderedGroups.unsliced(pieces, ["profile_id"], ["started_at", "stored"])
-        numbered = materialize(number_sessions(in_order, "ended_at", self._gap).drop("previous_end"))
-        merged = numbered.groupBy("profile_id", "session_no").agg(
-            F.expr("min(started_at) AS started_at"),
-            F.expr("max(ended_at) AS ended_at"),
-            F.expr("sum(opens) AS opens"),
-            F.expr("sum(clicks) AS clicks"),
-            F.expr("bool_and(stored) AS stored"),
-        )
-        superseded = numbered.where("stored").join(merged, _SESSION, "left_anti")
-        changes = merged.where("NOT stored").unionByName(superseded)
-        days = {name: calendar_date(time) for name, time in _SESSION_DAYS.items()}
-        return changes.drop("session_no").withColumns(days).withColumnRenamed("stored", DELETED)
+        changes = _session_changes(number_sessions(in_order, "ended_at", self._gap))
+        return changes.withColumns({name: calendar_date(time) for name, time in _SESSION_DAYS.items()})
 
     def read(self) -> DataFrame:
         return super().read().drop(*_SESSION_DAYS)
@@ -143,6 +134,25 @@ class ReadingSessions(LiveTable):
         return near.drop("earliest", "latest", *_SESSION_DAYS)
 
 
+def _session_changes(pieces: DataFrame) -> DataFrame:
+    """The rows to upsert, from fresh and `stored` pieces with their `session_no`.
+
+    A session's first fresh piece becomes the merged session. A stored piece is deleted unless it has the session's
+    start and end: then it is either untouched or replaced under its own key.
+    """
+    session = Window.partitionBy("profile_id", "session_no")
+    merges = {"started_at": F.min, "ended_at": F.max, "opens": F.sum, "clicks": F.sum}
+    merged = pieces.select(
+        "*",
+        *(merge(name).over(session).alias(f"merged_{name}") for name, merge in merges.items()),
+        F.min(F.when(~F.col("stored"), F.col("started_at"))).over(session).alias("first_fresh"),
+    )
+    superseded = F.expr("stored AND (started_at > merged_started_at OR ended_at < merged_ended_at)")
+    return merged.where(superseded | F.expr("NOT stored AND started_at = first_fresh")).selectExpr(
+        "profile_id", *(f"IF(stored, {name}, merged_{name}) AS {name}" for name in merges), f"stored AS {DELETED}"
+    )
+
+
 class LiveCampaignEngagement(LiveTable):
     """Keep the recipient engagement report current, taking back fallback counts once a real match appears.
 

@@ -12,12 +12,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import GroupedData
 
+from rosterflow.sinks.tables import DELETED
 from rosterflow.sources.tables import stream_table
 from rosterflow.streaming.email import DailyEmailActivity, EventIngest, LiveCampaignEngagement, ReadingSessions
 from rosterflow.streaming.logins import FailedLoginAlerts, LiveLoginReport
 from rosterflow.streaming.points import CompletionMilestones, LivePointsBalances
 from tests.building import METRICS_PAGE, at, campaign, detail_page, member, page, pulled_event, write_rows
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.stopping import stop_at_commit
 
 
@@ -147,6 +148,40 @@ def test_a_late_event_joins_two_sessions(spark, source, output, deliver):
     ]
 
 
+def test_sessions_survive_repeats_ties_missing_profiles_and_empty_batches(spark, source, output, deliver):
+    job = ReadingSessions(spark, source(catalog_pages=[METRICS_PAGE]), output)
+    start, middle, end = (at(f"2025-01-01 10:{minute}") for minute in (10, 20, 35))
+    first, nameless = ("a", "mo", "p", start), [("x", "mo", None, start), ("y", "mc", "", start)]
+    assert deliver(job, *nameless) == []
+    assert deliver(job, first, first, ("b", "mo", "p", end)) == [("p", start, end, 2, 0)]
+    within = [("c", "mc", "p", start), ("d", "mc", "p", middle), ("e", "mo", "p", end)]
+    assert deliver(job, *within) == [("p", start, end, 3, 2)]
+    assert deliver(job, first, *nameless) == [("p", start, end, 3, 2)]
+
+
+def test_sessions_are_merged_in_one_pass_and_only_changes_are_written(spark, empty_source, output):
+    def minute(number):
+        return at("2025-01-01 23:00") + timedelta(minutes=number)
+
+    def opens(*minutes):
+        rows = [("p", "opened", minute(number)) for number in minutes]
+        return spark.createDataFrame(rows, "profile_id string, kind string, ts timestamp_ntz")
+
+    job = ReadingSessions(spark, empty_source, output)
+    first = job.changes(opens(0, 85, 200, 300))
+    assert (plan_of(first).count("FileScan"), plan_of(first).count("Exchange")) == (1, 2)
+    job.table.upsert(first)
+
+    changes = job.changes(opens(30, 40, 55, 300))
+    assert "LeftAnti" not in plan_of(changes)
+    assert rows_of(changes, "started_at", "ended_at", "opens", DELETED) == [
+        (minute(0), minute(0), 1, True),
+        (minute(0), minute(85), 5, False),
+        (minute(85), minute(85), 1, True),
+        (minute(300), minute(300), 2, False),
+    ]
+
+
 def test_a_very_late_event_reads_the_sessions_around_it_but_not_those_since(spark, empty_source, output, set_conf):
     set_conf("spark.sql.adaptive.enabled", False)
     set_conf("parquet.block.row.count.limit", 200)
