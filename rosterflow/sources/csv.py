@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.errors import InputError
@@ -41,24 +41,37 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     if not Location(spark, path).exists():
         raise InputError(f"{path} does not exist")
     lines = materialize(_lines_for_both_states(spark, path))
-    numbered = lines.join(_split_starts(lines, path), ["file", "offset"]).selectExpr(
+    # The filter reaches the scan, which skips all but the last Parquet page of each split.
+    splits = lines.where("offset IS NOT NULL").drop("line").collect()
+    starts, record_count = _split_starts(spark, splits, path)
+    numbered = lines.where("offset IS NULL").join(starts, "split").selectExpr(
         f"records_before + IF(begins = {_INSIDE}, records_1, records_0) AS row_no",
         f"IF(begins = {_INSIDE}, before_1 + after_1, before_0 + after_0) = 0 AS is_whole_record",
         "id",
         "line",
     )
-    joined = (
+    line_count = sum(last.id - last.split + 1 for last in splits)
+    records = numbered if line_count == record_count else _join_broken_records(numbered)
+    return records.select("row_no", _cells(F.col("line")).alias("cells"))
+
+
+def _join_broken_records(numbered: DataFrame) -> DataFrame:
+    """One `line` per `row_no`. Records of several lines are put together once, however often the result is read."""
+    joined = materialize(
         numbered.where("NOT is_whole_record")
-        .repartitionByRange("row_no")
         .groupBy("row_no")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("id", "line")))["line"], "\n").alias("line"))
+        .repartitionByRange("row_no")
     )
-    records = numbered.where("is_whole_record").select("row_no", "line").unionByName(joined)
-    return records.select("row_no", _cells(F.col("line")).alias("cells"))
+    return numbered.where("is_whole_record").select("row_no", "line").unionByName(joined)
 
 
 def _lines_for_both_states(spark: SparkSession, path: str) -> DataFrame:
-    """Per line and state `s` of its split: the states `before_s` and `after_s` the line, and `records_s` so far."""
+    """Per line and state `s` of its split: the states `before_s` and `after_s` the line, and `records_s` so far.
+
+    A `split` is named by the `id` of its first line. It ends with a summary row: its last line once more, with the
+    split's `file` and `offset`, which are null in all other rows.
+    """
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS offset",
@@ -72,13 +85,11 @@ def _lines_for_both_states(spark: SparkSession, path: str) -> DataFrame:
 
     def add_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A task reads each of its splits in order, so the states are carried along without a shuffle."""
-        split, carried = None, {}
-        for batch in batches:
-            files, offsets = batch["file"].dictionary_encode().indices.to_numpy(), batch["offset"].to_numpy()
-            for start, stop in pairwise([0, *np.flatnonzero(np.diff(files) | np.diff(offsets)) + 1, len(batch)]):
-                run = batch[start:stop]
-                if split != (run["file"][0], run["offset"][0]):
-                    split, carried = (run["file"][0], run["offset"][0]), {state: (state, 0) for state in _STATES}
+        for (file, offset), runs in groupby(_runs(batches), lambda run: (run["file"][0], run["offset"][0])):
+            split, carried = None, {state: (state, 0) for state in _STATES}
+            for run in runs:
+                split = run["id"][0] if split is None else split
+                states = run.select(["id", "line"]).append_column("split", pa.repeat(split, len(run)))
                 # A line keeps the state, flips it, or sets it. So the state is the last one set, flipped since.
                 outside, inside = (run[f"ends_{state}"].to_numpy() for state in _STATES)
                 flips = np.cumsum(outside > inside)
@@ -89,12 +100,26 @@ def _lines_for_both_states(spark: SparkSession, path: str) -> DataFrame:
                     records = count + np.cumsum(before == _OUTSIDE)
                     carried[state] = after[-1], records[-1]
                     for name, values in (("before", before), ("after", after), ("records", records)):
-                        run = run.append_column(f"{name}_{state}", pa.array(values))
-                yield run
+                        states = states.append_column(f"{name}_{state}", pa.array(values))
+                yield _with_origin(states, None, None)
+            yield _with_origin(states[-1:], file.as_py(), offset.as_py())
 
     lines = lines.withColumns({f"ends_{state}": ends_in(state) for state in _STATES})
-    added = (f"{name}_{state} bigint" for state in _STATES for name in ("before", "after", "records"))
-    return lines.mapInArrow(add_states, ", ".join([lines.schema.toDDL(), *added])).drop("ends_0", "ends_1")
+    added = ", ".join(f"{name}_{state} bigint" for state in _STATES for name in ("before", "after", "records"))
+    return lines.mapInArrow(add_states, f"id bigint, line string, split bigint, {added}, file string, offset bigint")
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever another split begins."""
+    for batch in batches:
+        files, offsets = batch["file"].dictionary_encode().indices.to_numpy(), batch["offset"].to_numpy()
+        for start, stop in pairwise([0, *np.flatnonzero(np.diff(files) | np.diff(offsets)) + 1, len(batch)]):
+            yield batch[start:stop]
+
+
+def _with_origin(rows: pa.RecordBatch, file: str | None, offset: int | None) -> pa.RecordBatch:
+    with_file = rows.append_column("file", pa.repeat(pa.scalar(file, pa.string()), len(rows)))
+    return with_file.append_column("offset", pa.repeat(pa.scalar(offset, pa.int64()), len(rows)))
 
 
 def _natural_order(name: str) -> list[str | int]:
@@ -102,22 +127,19 @@ def _natural_order(name: str) -> list[str | int]:
     return [int(part) if index % 2 else part for index, part in enumerate(re.split(r"([0-9]+)", name))]
 
 
-def _split_starts(lines: DataFrame, path: str) -> DataFrame:
-    """Per split, the state in which it `begins` and the number of `records_before` it."""
-    last_line = [F.expr(f"max_by({name}_{s}, id)") for name in ("after", "records") for s in _STATES]
-    splits = lines.groupBy("file", "offset").agg(F.array(*last_line[:2]), F.array(*last_line[2:])).collect()
+def _split_starts(spark: SparkSession, splits: list[Row], path: str) -> tuple[DataFrame, int]:
+    """Per `split`, the state in which it `begins` and the number of `records_before` it; and the number of all."""
     if not splits:
         raise InputError(f"{path} is empty")
     starts, state_of_file, total = [], {}, 0
-    splits.sort(key=lambda split: (_natural_order(unquote(split.file)), split.file, split.offset))
-    for file, offset, after, records in splits:
-        state = state_of_file.get(file, _OUTSIDE)
-        starts.append({"file": file, "offset": offset, "begins": state, "records_before": total})
-        state_of_file[file] = after[state]
-        total += records[state]
+    for last in sorted(splits, key=lambda last: (_natural_order(unquote(last.file)), last.file, last.offset)):
+        state = state_of_file.get(last.file, _OUTSIDE)
+        starts.append({"split": last.split, "begins": state, "records_before": total})
+        state_of_file[last.file] = last[f"after_{state}"]
+        total += last[f"records_{state}"]
     if _INSIDE in state_of_file.values():
         raise InputError(f"{path} is cut off inside a quoted cell")
-    return lines.sparkSession.createDataFrame(pa.Table.from_pylist(starts))
+    return spark.createDataFrame(pa.Table.from_pylist(starts)), total
 
 
 def _cells(record: Column) -> Column:

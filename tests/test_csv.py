@@ -12,7 +12,7 @@ from rosterflow.errors import InputError
 from rosterflow.sinks.csv import CsvLayout, export_csv
 from rosterflow.sources.csv import read_csv
 from tests.building import export_text
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 PIECES = ["", "a", " ", ",", '"', '""', "\n", "\r\n", "\r", "\t", "\\", "#", "NULL", "é😀", "\u2028"]
 
@@ -70,6 +70,25 @@ def test_one_ragged_file_in_many_splits_reads_like_the_csv_module(spark, tmp_pat
     assert rows_of(read_csv(spark, str(tmp_path / "in put.csv"))) == list(enumerate(expected, 1))
 
 
+@pytest.mark.parametrize(("cell", "tables"), [("one, line", 1), ("two\nlines", 2)])
+def test_using_the_records_takes_one_scan_per_stored_table_and_no_shuffle(spark, tmp_path, cell, tables):
+    (tmp_path / "in.csv").write_text(f'a,b\n"{cell}",c\nd\n')
+    records = read_csv(spark, str(tmp_path / "in.csv"))
+    stored = {file.rpartition("/")[0] for file in records.inputFiles()}
+    assert plan_of(records).count("FileScan") == len(stored) == tables
+    assert " Exchange" not in plan_of(records)
+    assert rows_of(records) == [(1, ["a", "b"]), (2, [cell, "c"]), (3, ["d"])]
+
+
+def test_empty_files_blank_lines_and_repeats_keep_their_places_within_one_task(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.minPartitionNum", 1)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    for number, text in enumerate(["a\na\n", "", "\n", 'a\n"\n"\n,\n', "a"]):
+        (tmp_path / f"{number}.csv").write_text(text)
+    expected = [["a"], ["a"], [""], ["a"], ["\n"], ["", ""], ["a"]]
+    assert rows_of(read_csv(spark, str(tmp_path))) == list(enumerate(expected, 1))
+
+
 def test_parts_are_read_in_the_order_of_their_numbers(spark, tmp_path):
     names = ["header.csv", "part-10001-x.txt", "part-99999-x.txt", "part-100000-x.txt"]
     for name in names:
