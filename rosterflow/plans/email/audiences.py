campaign_conversions: drop events far from any purchase first

Symptom: Every open and click was parsed, stored and rescanned, though only those shortly before their reader's purchase can be credited.
Evidence: Eight scans of over a million rows each made up most of 18,561,127 rows read; only 198,852 of 2,244,000 events lie near a purchase.
Fix: Semi-join the history once to the buyers' look-back spans, by profile and time slot, and attribute only the events that are left.
Effect: at 1 GB of input CPU 1540 -> 1036 s, shuffle 5.07 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 1.28 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 738 -> 671 MB; at 6 GB of input CPU 5638 -> 2192 s, shuffle 31.56 -> 15.64 GB, spill 0.00 -> 0.00 GB, read 21.95 -> 7.48 GB, longest task 41 -> 18 s, peak JVM execution memory of a task 739 -> 739 MB; with hot keys, at 1 GB of input CPU 1719 -> 997 s, shuffle 4.80 -> 2.63 GB, spill 0.05 -> 0.00 GB, read 3.20 -> 1.27 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 1175 -> 571 MB.

@@ -142,6 +142,10 @@ class Recipients:
         """Each campaign's number of `recipients`: its distinct profiles and emails as listed."""
         return self.mailing.reach(self._addresses, "recipients")
 
+    def profiles(self) -> DataFrame:
+        """Each `profile_id` with every `email` that it is listed with, credited or not."""
+        return self._addresses.where("profile_id != ''").select("profile_id", "email")
+
     def credit(self, per_profile: DataFrame) -> DataFrame:
         """Add to rows per `campaign_id` and `profile_id` the `email` that they count for; drop non-recipients."""
         addressed = per_profile.join(self._addresses, "profile_id").where(_CREDITED)

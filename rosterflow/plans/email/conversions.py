@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.concurrency import side_by_side
 from rosterflow.functions.text import parse_amount, parse_id
+from rosterflow.functions.times import calendar_date
 from rosterflow.operators.attributes import attribute_rows, shown_attributes
 from rosterflow.operators.joins import lookup
 from rosterflow.operators.running import as_of_join
 from rosterflow.plans.accounts import account_emails
-from rosterflow.plans.email.attribution import read_catalog_and_events
+from rosterflow.plans.email.attribution import Catalog, read_catalog_and_events
 from rosterflow.plans.email.audiences import Mailing, Recipients
+from rosterflow.plans.email.events import opens_and_clicks
 from rosterflow.plans.subscriptions.posts import ORDER_TOTAL_KEY, OWNER_KEY, RENEWAL_KEY, completed_orders
 from rosterflow.settings import AS_OF
 from rosterflow.sinks.tables import publish_table
@@ -38,11 +40,39 @@ def purchases(posts: DataFrame, post_meta: DataFrame, users: DataFrame) -> DataF
     return bought.selectExpr("post_id AS id", "user_id", "amount", "email", "post_date AS time")
 
 
-def read_touches(spark: SparkSession, source: str, as_of: datetime) -> DataFrame:
-    """Per credited `email`, `kind` and `time`, the `touch` with the lowest event ID, and its one campaign."""
-    catalog, email_events = read_catalog_and_events(spark, source, as_of)
-    recipients = Recipients(Mailing(catalog.campaigns, read_table(spark, source, "feed_pages")))
-    assigned = catalog.assigned_events(catalog.labelled_events(email_events, "profile_id", "ts"))
+def before_purchases(events: DataFrame, orders: DataFrame, profiles: DataFrame, reach: timedelta) -> DataFrame:
+    """At least those events that come at most `reach` before a purchase by one of their profile's emails.
+
+    Times are cut into slots of that length. So a purchase looks back into two slots, an event meets one span per email
+    however often that buys, and a busy profile's events are spread over many tasks.
+    """
+
+    def slot(time: Column) -> Column:
+        return F.floor(F.unix_date(calendar_date(time)) / max(reach.days, 1))
+
+    start = F.col("time") - F.lit(reach)
+    spans = (
+        orders.withColumn("slot", F.explode(F.sequence(slot(start), slot(F.col("time")))))
+        .groupBy("email", "slot")
+        .agg(F.min(start).alias("earliest"), F.max("time").alias("latest"))
+        .join(profiles.withColumnRenamed("profile_id", "buyer"), "email")
+    )
+    in_span = F.expr("profile_id = buyer AND ts BETWEEN earliest AND latest")
+    return events.join(spans, in_span & (slot(F.col("ts")) == F.col("slot")), "left_semi")
+
+
+def read_touches(
+    catalog: Catalog, feed_pages: DataFrame, email_events: DataFrame, orders: DataFrame, reach: timedelta
+) -> DataFrame:
+    """Per credited `email`, `kind` and `time`, the `touch` with the lowest event ID, and its one campaign.
+
+    An event's campaign does not depend on other events, so those out of `reach` of the `orders` are dropped before
+    their properties are parsed. The history is read once; all later steps read only what is left of it.
+    """
+    recipients = Recipients(Mailing(catalog.campaigns, feed_pages))
+    events = opens_and_clicks(catalog.windows.prune(email_events, "ts", "event_month"), catalog.metrics)
+    in_reach = materialize(before_purchases(events.drop("kind"), orders, recipients.profiles(), reach))
+    assigned = catalog.assigned_events(catalog.labelled_events(in_reach, "profile_id", "ts"))
     return (
         recipients.credit(assigned.where("campaign_id IS NOT NULL"))
         .groupBy("email", "kind", F.col("ts").alias("time"))
@@ -58,13 +88,15 @@ def campaign_conversions(
 
     Each campaign's number of credited `orders` and their total `amount` are published as a table.
     """
-    orders, touches = side_by_side(
+    orders, (catalog, email_events) = side_by_side(
         spark,
         lambda: materialize(purchases(*read_tables(spark, source, "posts", "post_meta", "users"))),
-        lambda: materialize(read_touches(spark, source, as_of)),
+        lambda: read_catalog_and_events(spark, source, as_of),
     )
+    reach = timedelta(days)
+    touches = materialize(read_touches(catalog, read_table(spark, source, "feed_pages"), email_events, orders, reach))
     latest = {kind: F.when(F.col("kind") == kind, F.col("touch")) for kind in TOUCH_KINDS}
-    in_time = (F.when(F.col("time") - F.col(kind)["ts"] <= F.lit(timedelta(days)), F.col(kind)) for kind in TOUCH_KINDS)
+    in_time = (F.when(F.col("time") - F.col(kind)["ts"] <= F.lit(reach), F.col(kind)) for kind in TOUCH_KINDS)
     credited = materialize(
         as_of_join(orders, touches, ["email"], "time", "id", latest)
         .withColumn("best", F.coalesce(*in_time))
